@@ -17,7 +17,8 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
-_TIME_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+# Java matches spelled-out digits twice as fast as counted ones. Its \d means the ASCII digits only.
+_TIME_SHAPE = r"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 

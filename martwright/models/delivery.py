@@ -17,7 +17,7 @@ from martwright.models.features import encoders, with_log_features
 from martwright.operators.cleaning import parse_times
 from martwright.operators.joins import lookup
 from martwright.operators.rows import last_per_id
-from martwright.schemas import DELIVERED, DELIVERY, DELTA_DATE, ESTIMATE, POSITION, PURCHASE
+from martwright.schemas import APPROVAL, CARRIER, DELIVERED, DELIVERY, DELTA_DATE, ESTIMATE, POSITION, PURCHASE
 from martwright.sources.files import Location
 from martwright.sources.versions import latest_version, write_version
 
@@ -40,7 +40,7 @@ def order_examples(orders: DataFrame, customers: DataFrame, items: DataFrame, se
     The route runs from the seller of the order's first item to its customer.
     """
     times = [PURCHASE, DELIVERY, ESTIMATE]
-    versions = parse_times(orders.select(POSITION, "order_id", "customer_id", "order_status", *times, DELTA_DATE), times)
+    versions = parse_times(orders, times).drop(APPROVAL, CARRIER)
     baskets = items.groupBy("order_id").agg(
         F.count("*").alias("n_items"),
         F.avg(finite("price")).alias("mean_price"),

@@ -49,7 +49,7 @@ def fit_freight(items: DataFrame) -> FreightModel | None:
 
 
 def flag_overcharged(items: DataFrame, model: FreightModel | None, n_errors: float = 3.0) -> DataFrame:
-    """Add ``expected_freight``, and ``is_suspect`` where freight exceeds it by more than ``n_errors`` typical errors."""
+    """Add ``expected_freight``, and ``is_suspect`` where freight exceeds it by over ``n_errors`` typical errors."""
     if model is None:
         return items.withColumns({"expected_freight": F.lit(None).cast("double"), "is_suspect": F.lit(False)})
     expected = F.when(F.col("freight_value").isNotNull(), model.expected())

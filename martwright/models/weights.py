@@ -20,7 +20,7 @@ _SIDES = {"length": "product_length_cm", "height": "product_height_cm", "width":
 _RIDGE = 0.001
 
 
-def predict_weights(products: DataFrame, n_folds: int = 4) -> DataFrame:
+def predict_weights(products: DataFrame, n_folds: int = 3) -> DataFrame:
     """Add ``known_weight_g``, ``predicted_weight_g`` and ``filled_weight_g`` to raw products.
 
     Weight is about volume times the density of the category, so its logarithm is linear in those of the sides.

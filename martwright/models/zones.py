@@ -24,11 +24,11 @@ def find_zone_centres(points: DataFrame, n_zones: int, tolerance: float = 0.05,
     The many passes of k-means run on a weighted grid, whose size hardly grows with the number of points. The
     centres are then checked against all points and moved until they fit, which seldom takes a second pass.
     """
-    n_points, variance = points.agg(F.count("*"), sum(F.var_pop(name) for name in _COORDINATES)).first()
-    if not n_points:
-        return []
-    cell = math.sqrt(variance) / _CELLS_PER_SPREAD or 1.0
     mean = F.array(*[F.avg(name) for name in _COORDINATES]).alias("mean")
+    middle, variance = points.agg(mean, sum(F.var_pop(name) for name in _COORDINATES)).first()
+    if not variance:
+        return [] if variance is None else [tuple(middle)]
+    cell = math.sqrt(variance) / _CELLS_PER_SPREAD
     grid = points.groupBy(*[F.floor(F.col(name) / cell) for name in _COORDINATES]).agg(mean, F.count("*").alias("n"))
     with cached(grid.select(array_to_vector("mean").alias("features"), "n")) as cells:
         model = KMeans(k=n_zones, weightCol="n", tol=cell / 10, maxIter=30, seed=seed).fit(cells)
@@ -48,4 +48,5 @@ def assign_zones(points: DataFrame, centres: list[Point]) -> DataFrame:
     measured = points.withColumn("_distances", F.expr(f"CAST(array({distances}) AS array<double>)"))
     zone = (F.array_position("_distances", F.array_min("_distances")) - 1).cast("int")
     centre = F.lit([list(point) for point in centres]).cast("array<array<double>>")[F.col("zone")]
-    return measured.withColumn("zone", zone).drop("_distances").withColumns({"zone_lat": centre[0], "zone_lng": centre[1]})
+    zoned = measured.select(*points.columns, zone.alias("zone"))
+    return zoned.withColumns({"zone_lat": centre[0], "zone_lng": centre[1]})

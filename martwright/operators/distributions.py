@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.batches import batch_rank, rank_day
 from martwright.functions.numbers import finite
 from martwright.operators.quantiles import value_counts
+from martwright.runtime import materialize, small_frame
 from martwright.schemas import DELTA_DATE
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
@@ -49,7 +51,7 @@ def kernel_density(df: DataFrame, column: str, n_points: int) -> DataFrame:
     values = _finite_values(df, column)
     n, low, high, deviation = values.agg(F.count("*"), F.min("value"), F.max("value"), F.stddev("value")).first()
     if low == high:
-        return df.sparkSession.createDataFrame([], "point int, value double, density double, bandwidth double")
+        return small_frame(df.sparkSession, [], "point int, value double, density double, bandwidth double")
     bandwidth, step = deviation * n ** (-1 / 5), (high - low) / (n_points - 1)
     location = low + F.col("slot") * (high - low) / (n_points - 1)
 
@@ -65,28 +67,29 @@ def kernel_density(df: DataFrame, column: str, n_points: int) -> DataFrame:
     )
 
 
-def drift_from_initial(df: DataFrame, column: str) -> DataFrame:
-    """Per delta: its rows, its values that the initial extract lacks, and the total variation distance to it.
+def drift_from_initial(values: DataFrame) -> DataFrame:
+    """Compare each delta with the initial extract, given rows of ``column_name``, ``delta_date`` and ``value``.
 
-    That distance, half the summed differences between shares, equals one minus the summed overlap of the shares.
-    Values that a delta lacks have no overlap, so deltas need not be paired with all initial values.
+    Returns the delta's rows, its values that the initial extract lacks, and the total variation distance. That
+    distance, half the summed differences between shares, equals one minus the summed overlap of the shares. Values
+    that a delta lacks have no overlap, so deltas need not be paired with all initial values.
     """
-    # In a struct, null is a value like any other to the join below.
-    counts = df.groupBy(DELTA_DATE, F.struct(column).alias("value")).agg(F.count("*").alias("n"))
-    sizes = df.groupBy(F.col(DELTA_DATE).alias("day")).agg(F.count("*").alias("n_rows"))
-    # There is one row of sizes per day.
-    sized = counts.join(F.broadcast(sizes), F.col(DELTA_DATE).eqNullSafe(F.col("day")))
-    shares = sized.select(DELTA_DATE, "value", "n_rows", (F.col("n") / F.col("n_rows")).alias("share"))
-
-    initial = shares.where(F.col(DELTA_DATE).isNull()).select("value", F.col("share").alias("initial_share"))
-    compared = shares.where(F.col(DELTA_DATE).isNotNull()).join(initial, "value", "left")
+    # Within a struct, null is a value like any other to the join below.
+    keys = "column_name", batch_rank().alias("rank"), F.struct("value").alias("value")
+    counts = materialize(values.groupBy("column_name", DELTA_DATE, "value").count().select(*keys, "count"))
+    is_initial = rank_day("rank").isNull()
+    sizes = counts.groupBy("column_name", "rank").agg(F.sum("count").alias("n_rows"))
+    batches = sizes.withColumn("has_initial", F.bool_or(is_initial).over(Window.partitionBy("column_name")))
+    # There is one row of batches per column and day, whatever the size of the data.
+    shares = counts.join(F.broadcast(batches), ["column_name", "rank"]).selectExpr("*", "count / n_rows AS share")
+
+    initial = shares.where(is_initial).selectExpr("column_name", "value", "share AS initial_share")
+    compared = shares.where(~is_initial).join(initial, ["column_name", "value"], "left")
     overlap = F.sum(F.least("share", F.coalesce("initial_share", F.lit(0.0))))
-    drift = compared.groupBy(DELTA_DATE, "n_rows").agg(
+    return compared.groupBy("column_name", rank_day("rank").alias(DELTA_DATE), "n_rows").agg(
         F.count_if(F.col("initial_share").isNull()).alias("n_new_values"),
-        F.greatest(1 - overlap, F.lit(0.0)).alias("distance"),
+        F.when(F.bool_or("has_initial"), F.greatest(1 - overlap, F.lit(0.0))).alias("distance"),
     )
-    has_initial = df.where(F.col(DELTA_DATE).isNull()).exists()
-    return drift.withColumn("distance", F.when(has_initial, F.col("distance")))
 
 
 def _finite_values(df: DataFrame, column: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import sum_or_zero
-from martwright.operators.joins import distinct_keys, flag_known
+from martwright.operators.joins import flag_known
 from martwright.operators.rows import union_all
 from martwright.runtime import small_frame
 from martwright.schemas import POSITION
@@ -59,8 +59,12 @@ def screen_foreign_key(df: DataFrame, key: str, parent: DataFrame) -> DataFrame:
 
 
 def missing_parents(children: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    """Each non-null key that ``children`` name and ``parent`` lacks, once: the stubs that ``parent`` needs."""
-    return distinct_keys(children, key).join(parent.select(key), key, "left_anti")
+    """Each non-null key that ``children`` name and ``parent`` lacks, once: the stubs that ``parent`` needs.
+
+    This is one aggregation rather than an anti join, which the optimizer may move ahead of the deduplication.
+    """
+    keys = children.selectExpr(key, "true AS child").union(parent.selectExpr(key, "false")).dropna()
+    return keys.groupBy(key).agg(F.bool_and("child").alias("no_parent")).where("no_parent").select(key)
 
 
 def count_key_defects(df: DataFrame, key: str) -> DataFrame:
@@ -111,7 +115,8 @@ def foreign_key_violations(tables: dict[str, DataFrame], links: Sequence[Link])
     spark = tables[links[0].child_table].sparkSession
 
     def keys(table: str, column: str, index: int, is_child: bool) -> DataFrame:
-        return tables[table].selectExpr(f"{index} AS link", f"CAST(`{column}` AS string) AS key", f"{is_child} AS child")
+        key = f"CAST(`{column}` AS string) AS key"
+        return tables[table].selectExpr(f"{index} AS link", key, f"{is_child} AS child")
 
     children = [keys(link.child_table, link.child_column, index, True) for index, link in enumerate(links)]
     parents = [keys(link.parent_table, link.parent_column, index, False) for index, link in enumerate(links)]

@@ -14,13 +14,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     Nothing is hinted: Spark broadcasts ``dimension`` if it finds it small, and otherwise shuffles both sides
     and splits the partitions that turn out oversized. It splits only if both inputs come straight from a
     shuffle and no later step reuses the join's partitioning, and that fails in the most common case, where
-    ``dimension`` was just reduced to one row per key. Joining on the key's hash as well gives the join a
-    partitioning of its own, so both conditions always hold.
+    ``dimension`` was just reduced to one row per key. Matching the key's length as well changes no result but
+    gives the join a partitioning of its own, so both conditions always hold.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (facts, dimension))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    key_length = F.expr(f"octet_length(CAST(`{keys[0]}` AS string))")
+    left, right = (side.withColumn("_key_length", key_length) for side in (facts, dimension))
+    return left.join(right, [*keys, "_key_length"], how).drop("_key_length")
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:

@@ -138,7 +138,7 @@ def _trim_in_task(by: str, factor: float):
         while True:
             last_ranks = counts.cumsum() - 1
             positions = last_ranks[-1] * np.array([0.25, 0.75])
-            below, above = (values[last_ranks.searchsorted(ranks)] for ranks in (np.floor(positions), np.ceil(positions)))
+            below, above = values[last_ranks.searchsorted([np.floor(positions), np.ceil(positions)])]
             q1, q3 = below + (above - below) * (positions % 1)
             inside = (values >= q1 - factor * (q3 - q1)) & (values <= q3 + factor * (q3 - q1))
             if inside.all():

@@ -15,7 +15,8 @@ from martwright.runtime import shuffle_partitions
 from martwright.schemas import POSITION
 
 # More ranges than partitions, so that hashing the ranges to partitions comes out even.
-_RANGES_PER_PARTITION = 4
+_RANGES_PER_PARTITION = 8
+_SAMPLES_PER_RANGE = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -77,17 +78,23 @@ def append_member(df: DataFrame, values: dict[str, str], order_by: str = POSITIO
 def number_rows(df: DataFrame, name: str, order_by: str = POSITION) -> DataFrame:
     """Add ids 0, 1, 2, ... in the order of a unique numeric column, without sorting in one task.
 
-    Two scans of that column cut it into ranges of similar size and count each range. Rows are then numbered
+    Scans of that column alone cut it into ranges of similar size and count each range. Rows are then numbered
     within their range, on top of the count of all earlier ranges. The cuts are constants in the final plan, so
     a retried task gives every row the same id again.
     """
-    n_ranges = _RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    cuts = df.approxQuantile(order_by, [i / n_ranges for i in range(1, n_ranges)], 0.25 / n_ranges) or [0.0]
-    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol=order_by, outputCol="_range")
+    cuts = _even_cuts(df.select(order_by), _RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession))
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order_by, outputCol="_range")
     ranged = ranges.transform(df).withColumn("_range", F.col("_range").cast("int"))
 
     sizes = dict(ranged.groupBy("_range").count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(n_ranges)), initial=0))
+    starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
     range_start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_range")]
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(order_by)) - 1
     return ranged.withColumn(name, range_start + within_range).drop("_range")
+
+
+def _even_cuts(positions: DataFrame, n_ranges: int) -> list[float]:
+    """Boundaries of about ``n_ranges`` ranges, from a sample of fixed size. They affect the balance, never the ids."""
+    fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(positions.count(), 1))
+    sample = sorted(float(position) for (position,) in positions.sample(fraction, seed=0).collect())
+    return sorted(set(sample[::_SAMPLES_PER_RANGE])) or [0.0]

@@ -38,7 +38,7 @@ def duration_statistics(durations: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.count("micros").alias("n"), F.sum(F.col("micros").cast("decimal(28, 0)")).alias("micros"))
         .where(F.col("n") > 0)
     )
-    quartiles = F.percentile("days", [0.25, 0.75], F.col("n")).over(Window.partitionBy(*by))
+    quartiles = F.expr("percentile(days, array(0.25, 0.75), n)").over(Window.partitionBy(*by))
     ranked = per_day.withColumn("quartiles", quartiles).selectExpr("*", "quartiles[0] AS q1", "quartiles[1] AS q3")
     usual = within_fences("days")
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martwright.functions.batches import batch_name
 from martwright.operators.cleaning import parse_times
 from martwright.operators.integrity import accepted
-from martwright.runtime import concurrently, given_or_scratch, materialize, small_frame, temporary_folder
+from martwright.runtime import concurrently, given_or_scratch, small_frame
 from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, RAW_CUSTOMERS, RAW_ORDERS
 from martwright.sources.extracts import Source, open_extracts
 from martwright.sources.files import Location
@@ -30,12 +30,10 @@ from martwright.warehouse.strict import load_or_reject
 
 
 def merge_customer_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Add each batch's unseen customers. A stored customer never changes, even if they come again with a new address."""
+    """Add each batch's unseen customers. A stored customer never changes, not even to a new address."""
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    days = [None, *extracts.delta_days(RAW_CUSTOMERS)]
-    with temporary_folder(spark, "places") as folder:
-        given = {GEOLOCATION: materialize(views.places(extracts), folder)}
-        load_batches(warehouse, [Batch(CUSTOMER, extracts.batch(RAW_CUSTOMERS, day), day, given=given) for day in days])
+    days, given = [None, *extracts.delta_days(RAW_CUSTOMERS)], {GEOLOCATION: views.places(extracts)}
+    load_batches(warehouse, [Batch(CUSTOMER, extracts.batch(RAW_CUSTOMERS, day), day, given=given) for day in days])
     return warehouse.read(CUSTOMER, DELTA_DATE)
 
 
@@ -65,17 +63,15 @@ def merge_payment_deltas(spark: SparkSession, source: Source, location: str | No
 def archive_delta_snapshots(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Keep each cleaned customer delta as a dated snapshot, and return the archive."""
     extracts, archive = open_extracts(spark, source), _open_warehouse(spark, location).archive(CUSTOMER)
-    days = extracts.delta_days(RAW_CUSTOMERS)
-    with temporary_folder(spark, "places") as folder:
-        places = materialize(views.places(extracts), folder)
+    days, places = extracts.delta_days(RAW_CUSTOMERS), views.places(extracts)
 
-        def snapshot(day: date) -> None:
-            archive.write(batch_name(day), accepted(clean_customers(extracts.batch(RAW_CUSTOMERS, day), places)))
+    def snapshot(day: date) -> None:
+        archive.write(batch_name(day), accepted(clean_customers(extracts.batch(RAW_CUSTOMERS, day), places)))
 
-        concurrently(spark, [partial(snapshot, day) for day in days if not archive.has(batch_name(day))])
+    concurrently(spark, [partial(snapshot, day) for day in days if not archive.has(batch_name(day))])
+    if days:
         # The latest day may still receive rows, so every run replaces its snapshot.
-        for day in days[-1:]:
-            snapshot(day)
+        snapshot(days[-1])
     return archive.read().select(POSITION, F.col("load_date").cast("date"), *CUSTOMER.columns)
 
 

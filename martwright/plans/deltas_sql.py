@@ -17,7 +17,9 @@ def _appended_facts(extract: str, row_id: str, fields: str) -> str:
     """A batch uses up the ids as far as its last kept row."""
     return f"""
     WITH arrivals AS (SELECT order_id, min({DAY}) AS arrival FROM raw_orders GROUP BY order_id),
-    numbered AS (SELECT *, {DAY} AS day, row_number() OVER (PARTITION BY day ORDER BY src_pos) AS number FROM {extract}),
+    numbered AS (
+        SELECT *, {DAY} AS day, row_number() OVER (PARTITION BY day ORDER BY src_pos) AS number FROM {extract}
+    ),
     kept AS (SELECT * FROM numbered LEFT JOIN arrivals USING (order_id) WHERE order_id IS NULL OR arrival <= day),
     starts AS (SELECT day, sum(max(number)) OVER (ORDER BY day) - max(number) AS first_id FROM kept GROUP BY day)
     SELECT (first_id + number - 1)::BIGINT AS {row_id}, {fields}, delta_date FROM kept JOIN starts USING (day)

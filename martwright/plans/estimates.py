@@ -31,7 +31,7 @@ def approx_key_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     extracts = open_extracts(spark, source)
 
     def cardinalities(extract: schemas.Extract) -> DataFrame:
-        ids = [name for name in extract.fields if name.endswith("_id")]
+        ids = [name for name, kind in extract.fields.items() if name.endswith("_id") and kind == "string"]
         return approx_cardinalities(extracts.read(extract), ids).select(F.lit(extract.name).alias("table_name"), "*")
 
     return union_all(cardinalities(extract) for extract in schemas.EXTRACTS if extract.has_deltas)
@@ -45,7 +45,8 @@ def approx_frequent_values(spark: SparkSession, source: Source) -> DataFrame:
         schemas.RAW_CUSTOMERS: ["customer_city"],
         schemas.RAW_GEOLOCATION: ["geolocation_zip_code_prefix"],
     }
-    return union_all(frequent_values(extracts.read(extract), names, min_share=0.0075) for extract, names in watched.items())
+    # Cutting halfway between the two promises leaves the most room for the sketch's error.
+    return union_all(frequent_values(extracts.read(extract), names, 0.0075) for extract, names in watched.items())
 
 
 def approx_buyers_across_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
@@ -66,4 +67,5 @@ def approx_buyers_across_deltas(spark: SparkSession, source: Source, location: s
     days = [None, *extracts.delta_days(schemas.RAW_CUSTOMERS)]
     concurrently(spark, [partial(summarise, day) for day in days if not sketches.has(batch_name(day))])
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("customer_state").orderBy(label_day("batch")))
-    return sketches.read().select("batch", "customer_state", "n_rows", F.hll_sketch_estimate(so_far).alias("approx_buyers"))
+    buyers = F.hll_sketch_estimate(so_far).alias("approx_buyers")
+    return sketches.read().select("batch", "customer_state", "n_rows", buyers)

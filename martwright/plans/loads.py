@@ -82,7 +82,7 @@ def initial_load(spark: SparkSession, source: Source, location: str | None = Non
     """Run or resume the first load of all ten tables, and count what each holds and what it left out."""
     extracts = open_extracts(spark, source)
     sizes = inspection.table_sizes(_load(spark, extracts, location, *TABLES, audit=True))
-    offered = union_all(extracts.initial(table.extract).select(F.lit(table.name).alias("table_name")) for table in TABLES)
+    offered = union_all(extracts.initial(table.extract).selectExpr(f"'{table.name}' AS table_name") for table in TABLES)
     default_member = (F.col("table_name") == model.CATEGORY_PRODUCT.name).cast("int")
     n_not_loaded = F.coalesce("count", F.lit(0)) + default_member - (F.col("n_rows") - F.col("n_stubs"))
     counted = sizes.join(offered.groupBy("table_name").count(), "table_name", "left")
@@ -109,7 +109,8 @@ def resume_initial_load(spark: SparkSession, source: Source) -> DataFrame:
     """
     extracts, location = open_extracts(spark, source), scratch_folder(spark, "warehouse").uri
     with suppress(RunStopped):
-        load_initial(Warehouse(spark, location, progress=stop_after(model.DATA_ORDER, None, Step.ROWS_STORED)), extracts)
+        stop = stop_after(model.DATA_ORDER, None, Step.ROWS_STORED)
+        load_initial(Warehouse(spark, location, progress=stop), extracts)
     load_initial(Warehouse(spark, location), extracts)
     return inspection.first_load_status(_load(spark, extracts, location, *TABLES, audit=True))
 
@@ -127,8 +128,8 @@ def backfill_parent_stubs(spark: SparkSession, source: Source, location: str | N
     backfill_stubs(warehouse, mentions)
 
     def stubs_of(parent: Table) -> DataFrame:
-        stubs = warehouse.read(parent, "is_stub").where("is_stub")
-        counted = mentions[parent].groupBy(parent.key).count().join(stubs, parent.key, "left_semi")
+        stubs = warehouse.read(parent, "is_stub").where("is_stub").select(parent.key)
+        counted = mentions[parent].groupBy(parent.key).count().join(stubs, parent.key)
         return counted.select(F.lit(parent.name), "*").toDF("table_name", "key_value", "n_references")
 
     return union_all(map(stubs_of, mentions))

@@ -206,3 +206,46 @@ known(table_name, key_value) AS (
 SELECT table_name, key_value, count(*) AS n_references
 FROM mentions ANTI JOIN known USING (table_name, key_value) WHERE key_value IS NOT NULL GROUP BY ALL
 """
+
+
+def _turned_away(table: str, rows: str, unusable: str = "false", reason: str = "", key: str | None = None) -> str:
+    """Rows that are unusable come first; among the others, a natural key must be present and new."""
+    broken_key = f"""
+        WHEN {key} IS NULL THEN 'null_key'
+        WHEN row_number() OVER (PARTITION BY unusable, {key} ORDER BY src_pos) > 1 THEN 'repeated_key'
+    """
+    return f"""
+    SELECT '{table}' AS table_name, NULL::DATE AS delta_date, reason, count(*) AS n_rows, min(src_pos) AS first_src_pos
+    FROM (
+        SELECT src_pos, CASE WHEN unusable THEN '{reason}' {broken_key if key else ""} END AS reason
+        FROM (SELECT *, coalesce({unusable}, true) AS unusable FROM {rows})
+    ) WHERE reason IS NOT NULL GROUP BY reason
+    """
+
+
+_INITIAL = "WHERE delta_date IS NULL"
+_NO_ORDER = f"NOT ({_OF_INITIAL_ORDER})"
+_NO_PLACE = f"zip_code_prefix NOT IN (SELECT zip_code FROM ({ZIP_PLACES}))"
+_NO_TRANSLATION = f"""
+coalesce(product_category_name, 'sin_categoria') NOT IN (SELECT product_category_name FROM ({LOAD_CATEGORIES}))
+"""
+_INCOMPLETE = f"mql_id || seller_id || business_segment IS NULL OR {time('won_date')} IS NULL"
+_CATEGORIES = """
+(FROM raw_categories UNION ALL SELECT coalesce(max(src_pos) + 1, 0), 'sin_categoria', 'NoCategory' FROM raw_categories)
+"""
+
+QUARANTINE_REPORT = union(
+    [
+        _turned_away("category_product", _CATEGORIES, key="product_category_name_english"),
+        _turned_away("seller", "raw_sellers", f"seller_{_NO_PLACE}", "unknown_zip", "seller_id"),
+        _turned_away("closed_deal", "raw_closed_deals", _INCOMPLETE, "incomplete"),
+        _turned_away("customer", f"raw_customers {_INITIAL}", f"customer_{_NO_PLACE}", "unknown_zip", "customer_id"),
+        _turned_away("data_order", f"raw_orders {_INITIAL}", key="order_id"),
+        _turned_away("product", "raw_products", _NO_TRANSLATION, "unknown_category", "product_id"),
+        *[
+            _turned_away(table.name, f"{table.extract.name} {_INITIAL}", _NO_ORDER, "unknown_order_id")
+            for table in TABLES
+            if table.requires
+        ],
+    ]
+)

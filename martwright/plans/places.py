@@ -40,7 +40,7 @@ def cluster_delivery_zones(spark: SparkSession, source: Source, n_zones: int = 2
 def match_places_fuzzy(spark: SparkSession, source: Source, max_edits: int = 3) -> DataFrame:
     """Geocode each spelling of a city by the closest gazetteer entry of its state, ignoring case."""
     extracts = open_extracts(spark, source)
-    distinct = _points(spark, extracts).select("state", "city").dropna().distinct()
+    distinct = materialize(_points(spark, extracts).select("state", "city").dropna().distinct())
     spellings = with_state_names(distinct, extracts.read(RAW_STATES)).withColumn("typed", F.lower("city"))
 
     # The name of a state may itself hold a comma, so every comma is tried as the one that ends it.
@@ -66,7 +66,7 @@ def normalize_city_names(spark: SparkSession, source: Source) -> DataFrame:
     sellers = extracts.read(RAW_SELLERS).select("seller_state", "seller_city")
     cities = customers.union(sellers).toDF("state", "city").where("state IS NOT NULL AND city IS NOT NULL")
     counted = cities.groupBy("state", "city").agg(F.count("*").alias("n_rows"))
-    spellings = counted.withColumn("city_key", F.coalesce(spelling_key("city"), F.lit("")))
+    spellings = materialize(counted.withColumn("city_key", spelling_key("city")))
 
     commonest = spellings.groupBy("state", "city_key").agg(_commonest_city().alias("commonest"))
     standard = F.when(F.col("city_key") == "", F.col("city")).otherwise(F.col("commonest"))
@@ -88,7 +88,7 @@ def cluster_city_spellings(spark: SparkSession, source: Source, max_edits: int =
     left = in_zips.select("state", "zip_code", "node", F.lower("city").alias("text"))
     right = left.withColumnsRenamed({"node": "other_node", "text": "other_text"})
     links = similar_pairs(left, right, "text", "other_text", ["state", "zip_code"], max_edits)
-    roots = connected_components(links.select("node", "other_node"))
+    roots = connected_components(links.where("node > other_node").select("node", "other_node"))
 
     members = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     clusters = members.groupBy("root").agg(_commonest_city().alias("cluster_city"), F.count("*").alias("cluster_size"))

@@ -32,7 +32,9 @@ def _edits(left: str, right: str) -> str:
 
 
 MATCH_PLACES_FUZZY = f"""
-WITH spellings AS (SELECT DISTINCT state, city, nome FROM ({POINTS}) JOIN raw_states ON state = sigla WHERE city IS NOT NULL),
+WITH spellings AS (
+    SELECT DISTINCT state, city, nome FROM ({POINTS}) JOIN raw_states ON state = sigla WHERE city IS NOT NULL
+),
 pairs AS (SELECT *, place[len(nome) + 2:] AS listed FROM spellings JOIN gazetteer ON starts_with(place, nome || ',')),
 best AS (
     SELECT *, {_edits("city", "listed")} AS distance FROM pairs
@@ -46,19 +48,22 @@ WITH spellings AS (
     SELECT state, city, trim(regexp_replace(strip_accents(lower(city)), '[^a-z0-9]+', ' ', 'g')) AS city_key,
            count(*) AS n_rows
     FROM (
-        SELECT customer_state, customer_city FROM raw_customers UNION ALL SELECT seller_state, seller_city FROM raw_sellers
+        SELECT customer_state, customer_city FROM raw_customers
+        UNION ALL SELECT seller_state, seller_city FROM raw_sellers
     ) t(state, city)
     WHERE state IS NOT NULL AND city IS NOT NULL GROUP BY ALL
 )
 SELECT state, city, city_key,
-       if(city_key = '', city, first(city) OVER (PARTITION BY state, city_key ORDER BY n_rows DESC, city)) AS standard_city,
+       if(city_key = '', city, first(city) OVER (PARTITION BY state, city_key ORDER BY n_rows DESC, city))
+           AS standard_city,
        n_rows
 FROM spellings
 """
 
 CLUSTER_CITY_SPELLINGS = f"""
 WITH RECURSIVE uses AS (
-    SELECT state, city, zip_code, count(*) AS n FROM ({POINTS}) WHERE state IS NOT NULL AND city IS NOT NULL GROUP BY ALL
+    SELECT state, city, zip_code, count(*) AS n FROM ({POINTS})
+    WHERE state IS NOT NULL AND city IS NOT NULL GROUP BY ALL
 ),
 spellings AS (SELECT state, city, sum(n)::BIGINT AS n_rows FROM uses GROUP BY ALL),
 neighbours AS (SELECT DISTINCT state, a.city AS one, b.city AS other FROM uses a JOIN uses b USING (state, zip_code)),

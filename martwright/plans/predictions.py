@@ -37,9 +37,10 @@ def fit_freight_model(spark: SparkSession, source: Source) -> DataFrame:
     """Fit freight on price and product weight, and flag the items charged far more than expected."""
     extracts = open_extracts(spark, source)
     products = extracts.read(RAW_PRODUCTS).select(POSITION, "product_id", finite("product_weight_g").alias("weight"))
-    weighed = lookup(null_non_finite(extracts.read(RAW_ITEMS)), first_per_id(products, "product_id").drop(POSITION), "product_id")
+    weights = first_per_id(products, "product_id").drop(POSITION)
+    weighed = lookup(null_non_finite(extracts.read(RAW_ITEMS)), weights, "product_id")
     items = materialize(weighed.select(POSITION, "price", "weight", "freight_value"))
-    return flag_overcharged(items, fit_freight(items)).select(POSITION, "freight_value", "expected_freight", "is_suspect")
+    return flag_overcharged(items, fit_freight(items)).drop("price", "weight")
 
 
 def impute_product_weight(spark: SparkSession, source: Source) -> DataFrame:

@@ -81,13 +81,15 @@ def profile_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Profile payments, with the instalment and sequence values in use and the share of outlying amounts."""
     payments = _fields(spark, source, schemas.RAW_PAYMENTS)
     outliers = outlier_figures(payments, ["payment_value"], ["outliers", "outlier_percent"])
-    return union_all([overview(payments), frequencies(payments, "payment_installments", "payment_sequential"), outliers])
+    counts = frequencies(payments, "payment_installments", "payment_sequential")
+    return union_all([overview(payments), counts, outliers])
 
 
 def profile_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Profile reviews, with the missing share of each column and the spread of scores."""
     reviews = _fields(spark, source, schemas.RAW_REVIEWS)
-    shares = [figure("null_percent", percent_of(rows_where(F.isnull(name)), rows_where()), name) for name in reviews.columns]
+    nulls = {name: rows_where(F.isnull(name)) for name in reviews.columns}
+    shares = [figure("null_percent", percent_of(n_null, rows_where()), name) for name, n_null in nulls.items()]
     return union_all([overview(reviews, *shares), frequencies(reviews, "review_score")])
 
 

@@ -7,7 +7,8 @@ from martwright.plans.common_sql import finite, time, union
 
 
 def _figure(metric: str, value: str, column: str = "", item: str = "''", rest: str = "") -> str:
-    return f"SELECT '{metric}' AS metric, '{column}' AS column_name, {item} AS item, ({value})::DOUBLE AS value FROM t {rest}"
+    labels = f"'{metric}' AS metric, '{column}' AS column_name, {item} AS item"
+    return f"SELECT {labels}, ({value})::DOUBLE AS value FROM t {rest}"
 
 
 def _profile(extract: schemas.Extract, *figures: str) -> str:
@@ -48,7 +49,8 @@ PROFILE_CATEGORIES = _profile(schemas.RAW_CATEGORIES)
 
 PROFILE_CUSTOMERS = _profile(
     schemas.RAW_CUSTOMERS,
-    *[_figure("duplicate_keys", f"count(*) - {_n_distinct(key)}", key) for key in ("customer_id", "customer_unique_id")],
+    _figure("duplicate_keys", f"count(*) - {_n_distinct('customer_id')}", "customer_id"),
+    _figure("duplicate_keys", f"count(*) - {_n_distinct('customer_unique_id')}", "customer_unique_id"),
     _counts("customer_city"),
 )
 

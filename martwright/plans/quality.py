@@ -14,7 +14,7 @@ from martwright.functions.numbers import percent_of
 from martwright.functions.times import out_of_order, parse_time
 from martwright.operators.cleaning import has_invalid_time, invalid_times, normalize_missing, parse_times
 from martwright.operators.integrity import Link, foreign_key_violations, primary_key_violations
-from martwright.operators.joins import distinct_keys, lookup
+from martwright.operators.joins import distinct_keys, flag_known, lookup
 from martwright.operators.profiling import missing_patterns
 from martwright.operators.rows import first_rows, union_all
 from martwright.runtime import concurrently, given_or_scratch
@@ -98,12 +98,13 @@ def lookup_loss_report(spark: SparkSession, source: Source) -> DataFrame:
     states, category = extracts.read(RAW_STATES), "product_category_name"
     points = cleaning.with_state_names(cleaning.geolocation_points(extracts.read(RAW_GEOLOCATION)), states)
     zips = distinct_keys(points, "zip_code")
-    translations = cleaning.clean_categories(extracts.read(RAW_CATEGORIES)).dropna(subset="product_category_name_english")
+    categories = cleaning.clean_categories(extracts.read(RAW_CATEGORIES))
+    translations = categories.dropna(subset="product_category_name_english")
 
     def losses(extract: Extract, column: str, known: DataFrame) -> DataFrame:
         rows = extracts.read(extract)
-        lost = rows.groupBy(column).count().join(known.toDF(column), column, "left_anti")
-        return lost.select(
+        counted = flag_known(rows.groupBy(column).count(), known.toDF(column), column, "known")
+        return counted.where("NOT known").select(
             F.lit(extract.name).alias("table_name"),
             F.coalesce(F.col(column).cast("string"), F.lit("")).alias("lookup_value"),
             F.isnull(column).alias("is_null"),
@@ -117,7 +118,7 @@ def lookup_loss_report(spark: SparkSession, source: Source) -> DataFrame:
             losses(RAW_CUSTOMERS, "customer_zip_code_prefix", zips),
             losses(RAW_SELLERS, "seller_zip_code_prefix", zips),
             # A product without a category gets the default one and is not lost.
-            losses(RAW_PRODUCTS, category, translations.select(category)).where("NOT is_null"),
+            losses(RAW_PRODUCTS, category, distinct_keys(translations, category)).where("NOT is_null"),
         ]
     )
 
@@ -150,10 +151,9 @@ def timeline_repair_audit(spark: SparkSession, source: Source) -> DataFrame:
     parsed = parse_times(open_extracts(spark, source).initial(RAW_ORDERS), MILESTONES)
     repaired = cleaning.repair_orders(parsed.withColumn("old", F.struct(*mendable)))
     changes = [
-        F.struct(F.lit(name).alias("column_name"), F.col("old")[name].alias("old_value"), F.col(name).alias("new_value"))
-        for name in mendable
+        F.expr(f"struct('{name}' AS column_name, old.{name} AS old_value, {name} AS new_value)") for name in mendable
     ]
-    values = repaired.select(POSITION, "order_id", out_of_order(MILESTONES).alias("unsolved"), F.inline(F.array(*changes)))
+    values = repaired.select("*", out_of_order(MILESTONES).alias("unsolved"), F.inline(F.array(*changes)))
     return values.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
         POSITION,
         "column_name",

@@ -50,7 +50,8 @@ CHECK_FOREIGN_KEYS = union(
 ORDERS_WITHOUT_CUSTOMER = f"""
 WITH arrivals AS (SELECT customer_id, min({DAY}) AS customer_date FROM raw_customers GROUP BY customer_id)
 SELECT src_pos, order_id, customer_id,
-       CASE WHEN customer_id IS NULL THEN 'null_key' WHEN customer_date IS NULL THEN 'unknown' ELSE 'late' END AS reason,
+       CASE WHEN customer_id IS NULL THEN 'null_key'
+            WHEN customer_date IS NULL THEN 'unknown' ELSE 'late' END AS reason,
        customer_date
 FROM raw_orders LEFT JOIN arrivals USING (customer_id) WHERE customer_date IS NULL OR customer_date > {DAY}
 """
@@ -71,7 +72,7 @@ LOOKUP_LOSS_REPORT = union(
         _losses("raw_geolocation", "geolocation_state", "geolocation_state IN (SELECT sigla FROM raw_states)"),
         *[
             _losses(table, column, f"{column} IN (SELECT zip_code FROM ({ZIP_PLACES}))")
-            for table, column in (("raw_customers", "customer_zip_code_prefix"), ("raw_sellers", "seller_zip_code_prefix"))
+            for table, column in ((f"raw_{party}s", f"{party}_zip_code_prefix") for party in ("customer", "seller"))
         ],
         _losses(
             "raw_products",
@@ -136,7 +137,8 @@ def _missing_names(extract: schemas.Extract) -> str:
 MISSING_VALUE_PATTERNS = union(
     f"""
     SELECT '{extract.name}' AS table_name, array_to_string(missing, ',') AS missing_columns,
-           len(missing)::INT AS n_missing, count(*) AS n_rows, 100 * count(*) / sum(count(*)) OVER () AS percent_of_table
+           len(missing)::INT AS n_missing, count(*) AS n_rows,
+           100 * count(*) / sum(count(*)) OVER () AS percent_of_table
     FROM (SELECT list_sort({_missing_names(extract)}) AS missing FROM {extract.name}) GROUP BY missing
     """
     for extract in (schemas.RAW_PRODUCTS, schemas.RAW_CLOSED_DEALS, schemas.RAW_ORDERS)

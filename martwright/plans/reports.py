@@ -57,7 +57,8 @@ def on_time_delivery(spark: SparkSession, source: Source) -> DataFrame:
     extracts = open_extracts(spark, source)
     orders = _current_orders(extracts, "customer_id", "order_status", PURCHASE, DELIVERY, ESTIMATE)
     delivered = orders.where(F.col("order_status") == DELIVERED).dropna(subset=[PURCHASE, DELIVERY, ESTIMATE])
-    delays = delivered.select("customer_id", _purchase_month(), calendar_days_between(ESTIMATE, DELIVERY).alias("delay"))
+    delay = calendar_days_between(ESTIMATE, DELIVERY)
+    delays = delivered.select("customer_id", _purchase_month(), delay.alias("delay"))
     placed = lookup(delays, _current_customers(extracts, "customer_state"), "customer_id")
     n_on_time = F.count_if(F.col("delay") <= 0)
     return placed.groupBy("purchase_month", or_unknown("customer_state").alias("customer_state")).agg(
@@ -74,7 +75,8 @@ def stage_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     orders = first_per_id(repaired.select(POSITION, "order_id", "order_status", *MILESTONES), "order_id")
     delivered = orders.where((F.col("order_status") == DELIVERED) & F.col(PURCHASE).isNotNull())
     stages, by = STAGES | {"total": (PURCHASE, DELIVERY)}, ["purchase_month", "stage"]
-    durations = stage_durations(delivered.select("*", _purchase_month()), stages, "purchase_month").where("seconds >= 0")
+    dated = delivered.select("*", _purchase_month())
+    durations = stage_durations(dated, stages, "purchase_month").where("seconds >= 0")
 
     counts = materialize(value_counts(durations.withColumn("value", F.col("seconds") / SECONDS_PER_HOUR), by))
     means = counts.groupBy(*by).agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean_hours"))
@@ -132,7 +134,8 @@ def customer_satisfaction(spark: SparkSession, source: Source) -> DataFrame:
     """Track each order's last valid review by month, split by whether the order arrived on time."""
     extracts = open_extracts(spark, source)
     month = month_of(parse_time("review_creation_date")).alias("review_month")
-    reviews = last_per_id(_valid_reviews(extracts).select(POSITION, "order_id", "review_score", month).dropna(), "order_id")
+    dated = _valid_reviews(extracts).select(POSITION, "order_id", "review_score", month).dropna()
+    reviews = last_per_id(dated, "order_id")
     delay = calendar_days_between(ESTIMATE, DELIVERY)
     delivery = F.when(delay > 0, "late").when(delay <= 0, "on_time").otherwise(UNKNOWN)
     return (
@@ -236,7 +239,8 @@ def deal_activation(spark: SparkSession, source: Source) -> DataFrame:
     deals = keep_first(ranked, "seller_id", order_by="rank").drop("rank")
 
     items = lookup(extracts.read(RAW_ITEMS), deals, "seller_id", "inner")
-    sales = lookup(items, _current_orders(extracts, PURCHASE), "order_id", "inner").where(F.col(PURCHASE) >= F.col("won_date"))
+    purchases = lookup(items, _current_orders(extracts, PURCHASE), "order_id", "inner")
+    sales = purchases.where(F.col(PURCHASE) >= F.col("won_date"))
     is_early = seconds_between("won_date", PURCHASE) < 90 * SECONDS_PER_DAY
     activity = sales.groupBy("seller_id").agg(
         F.min(PURCHASE).alias("first_sale"), F.sum(F.when(is_early, finite("price"))).alias("revenue")
@@ -268,13 +272,14 @@ def buyer_retention(spark: SparkSession, source: Source) -> DataFrame:
 def freight_by_distance(spark: SparkSession, source: Source, band_km: int = 250) -> DataFrame:
     """Relate the loaded items' freight to the distance from seller to customer. Band -1 holds unknown routes."""
     extracts = open_extracts(spark, source)
-    locations = materialize(views.locations(extracts))
+    locations = views.locations(extracts)
 
     def located(parties: DataFrame, key: str, end: str) -> DataFrame:
         coordinates = F.col("geolatitud").alias(f"{end}_lat"), F.col("geolongitud").alias(f"{end}_lng")
         return lookup(parties.select(key, "zip_code"), locations, "zip_code").select(key, *coordinates)
 
-    destinations = lookup(views.orders(extracts), located(views.customers(extracts, locations), "customer_id", "to"), "customer_id")
+    addresses = located(views.customers(extracts, locations), "customer_id", "to")
+    destinations = lookup(views.orders(extracts), addresses, "customer_id")
     items = null_non_finite(extracts.initial(RAW_ITEMS)).where(F.col("freight_value").isNotNull())
     loaded = lookup(items, destinations.withColumn("known", F.lit(True)), "order_id").where("known OR order_id IS NULL")
     routes = lookup(loaded, located(views.sellers(extracts, locations), "seller_id", "from"), "seller_id")
@@ -291,7 +296,8 @@ def _current_orders(extracts: Extracts, *columns: str) -> DataFrame:
 
 
 def _current_customers(extracts: Extracts, column: str) -> DataFrame:
-    return last_per_id(extracts.read(RAW_CUSTOMERS).select(POSITION, "customer_id", column), "customer_id").drop(POSITION)
+    versions = extracts.read(RAW_CUSTOMERS).select(POSITION, "customer_id", column)
+    return last_per_id(versions, "customer_id").drop(POSITION)
 
 
 def _valid_reviews(extracts: Extracts) -> DataFrame:

@@ -28,7 +28,8 @@ WHERE order_status = 'delivered' AND p IS NOT NULL AND delay IS NOT NULL GROUP B
 
 STAGE_LEAD_TIMES = f"""
 WITH durations AS (
-    SELECT date_trunc('month', p)::DATE AS purchase_month, unnest(['approval', 'dispatch', 'transit', 'total']) AS stage,
+    SELECT date_trunc('month', p)::DATE AS purchase_month,
+           unnest(['approval', 'dispatch', 'transit', 'total']) AS stage,
            unnest([epoch(a) - epoch(p), epoch(c) - epoch(a), epoch(d) - epoch(c), epoch(d) - epoch(p)]) / 3600 AS hours
     FROM ({LOAD_ORDERS}) t(order_id, customer_id, order_status, p, a, c, d)
     WHERE order_status = 'delivered' AND p IS NOT NULL
@@ -53,7 +54,8 @@ FROM valued GROUP BY purchase_month
 
 FREIGHT_SHARE_BY_CATEGORY = f"""
 SELECT coalesce(product_category_name_english, 'unknown') AS category, count(*) AS n_items,
-       100 * sum(freight_value) / sum(price) AS freight_percent, median(freight_value * 100 / price) AS median_item_percent,
+       100 * sum(freight_value) / sum(price) AS freight_percent,
+       median(freight_value * 100 / price) AS median_item_percent,
        count(*) FILTER (freight_value > price) AS n_freight_above_price
 FROM raw_items LEFT JOIN ({LOAD_PRODUCTS}) USING (product_id)
 WHERE isfinite(price) AND price > 0 AND isfinite(freight_value) GROUP BY 1
@@ -101,7 +103,9 @@ FROM due FULL JOIN paid USING (order_id) WHERE order_id IS NOT NULL AND due_cent
 """
 
 SELLER_SCORECARD = f"""
-WITH scores AS (SELECT order_id, review_score FROM raw_reviews WHERE review_score BETWEEN 1 AND 5 {last_per("order_id")}),
+WITH scores AS (
+    SELECT order_id, review_score FROM raw_reviews WHERE review_score BETWEEN 1 AND 5 {last_per("order_id")}
+),
 rated AS (
     SELECT seller_id, avg(review_score) AS mean_score
     FROM (SELECT DISTINCT seller_id, order_id FROM raw_items) JOIN scores USING (order_id) GROUP BY ALL

@@ -5,7 +5,9 @@ from __future__ import annotations
 from martwright.plans.common_sql import finite, last_per
 from martwright.plans.loads_sql import PAYMENT_FIELDS
 
-PUBLISH_TO_DATABASE = f"SELECT row_number() OVER (ORDER BY src_pos) - 1 AS payment_id, {PAYMENT_FIELDS} FROM raw_payments"
+PUBLISH_TO_DATABASE = f"""
+SELECT row_number() OVER (ORDER BY src_pos) - 1 AS payment_id, {PAYMENT_FIELDS} FROM raw_payments
+"""
 
 CLUSTER_ORDER_FACTS = f"""
 SELECT order_id, order_status,

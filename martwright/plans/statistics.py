@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright import schemas
 from martwright.functions.batches import batch_label
 from martwright.functions.missing import or_unknown
 from martwright.functions.numbers import finite, percent_of, whole_cents
@@ -16,7 +15,19 @@ from martwright.operators.outliers import boxplots, flag_outliers, outlying_valu
 from martwright.operators.quantiles import column_values, exact_quantiles, for_every_column, value_counts
 from martwright.operators.rows import union_all
 from martwright.operators.timeline import duration_statistics, stage_durations
-from martwright.schemas import POSITION, PRODUCT_MEASURES, RAW_ITEMS, RAW_PAYMENTS, RAW_PRODUCTS
+from martwright.schemas import (
+    DELTA_DATE,
+    MILESTONES,
+    POSITION,
+    PRODUCT_MEASURES,
+    RAW_CUSTOMERS,
+    RAW_ITEMS,
+    RAW_ORDERS,
+    RAW_PAYMENTS,
+    RAW_PRODUCTS,
+    RAW_REVIEWS,
+    STAGES,
+)
 from martwright.sources.extracts import Extracts, Source, open_extracts
 from martwright.warehouse.cleaning import payment_kind
 
@@ -40,7 +51,7 @@ def exact_money_quantiles(
     counts = value_counts(money_values(open_extracts(spark, source)), ["column_name"])
     names = {f"p{percent}": percent for percent in percents}
     wide = for_every_column(exact_quantiles(counts, ["column_name"], names), MONEY, ["n_values"])
-    pairs = [F.struct(F.lit(percent).alias("percent"), F.col(name).alias("quantile")) for name, percent in names.items()]
+    pairs = [F.expr(f"struct({percent} AS percent, {name} AS quantile)") for name, percent in names.items()]
     return wide.select("*", F.inline(F.array(*pairs))).select("column_name", "percent", "n_values", "quantile")
 
 
@@ -89,8 +100,8 @@ def freight_density(spark: SparkSession, source: Source, n_points: int = 200) ->
 
 def stage_duration_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Per batch and delivery stage, compute the fences in whole days and the mean duration within them."""
-    orders = parse_times(open_extracts(spark, source).read(schemas.RAW_ORDERS), schemas.MILESTONES)
-    durations = stage_durations(orders.withColumn("batch", batch_label()), schemas.STAGES, "batch")
+    orders = parse_times(open_extracts(spark, source).read(RAW_ORDERS), MILESTONES)
+    durations = stage_durations(orders.withColumn("batch", batch_label()), STAGES, "batch")
     in_micros = durations.withColumn("micros", F.col("seconds") * MICROS_PER_SECOND)
     return duration_statistics(in_micros, ["batch", "stage"]).select(
         "batch",
@@ -108,7 +119,8 @@ def stage_duration_statistics(spark: SparkSession, source: Source) -> DataFrame:
 def trim_outliers_until_stable(spark: SparkSession, source: Source) -> DataFrame:
     """Find the usual range and mean of each payment type, in cents, by removing outliers until none remain."""
     payments = open_extracts(spark, source).read(RAW_PAYMENTS)
-    cents = payments.select(or_unknown(payment_kind()).alias("payment_type"), finite(whole_cents("payment_value")).alias("value"))
+    kind, value = or_unknown(payment_kind()), finite(whole_cents("payment_value"))
+    cents = payments.select(kind.alias("payment_type"), value.alias("value"))
     trimmed = trim_until_stable(value_counts(cents, ["payment_type"]), "payment_type")
     return trimmed.toDF("payment_type", "n_values", "n_kept", "n_rounds", "min_cents", "max_cents", "mean_cents")
 
@@ -116,11 +128,12 @@ def trim_outliers_until_stable(spark: SparkSession, source: Source) -> DataFrame
 def delta_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how far each delta's statuses, scores and states have moved from those of the initial extract."""
     extracts = open_extracts(spark, source)
-    watched = {"order_status": schemas.RAW_ORDERS, "review_score": schemas.RAW_REVIEWS, "customer_state": schemas.RAW_CUSTOMERS}
-    return union_all(
-        drift_from_initial(extracts.read(extract), column).select(F.lit(column).alias("column_name"), "*")
-        for column, extract in watched.items()
+    watched = {"order_status": RAW_ORDERS, "review_score": RAW_REVIEWS, "customer_state": RAW_CUSTOMERS}
+    values = union_all(
+        extracts.read(extract).selectExpr(f"'{name}' AS column_name", DELTA_DATE, f"CAST({name} AS string) AS value")
+        for name, extract in watched.items()
     )
+    return drift_from_initial(values)
 
 
 def _boxplot_counts(extracts: Extracts) -> DataFrame:

@@ -51,11 +51,14 @@ BOXPLOT_OUTLIER_POINTS = union(
 
 
 def _outlier_flag(column: str) -> str:
-    outliers = f"SELECT src_pos FROM ({_fenced('raw_products', column)}) WHERE x NOT BETWEEN lower_fence AND upper_fence"
+    fenced = _fenced("raw_products", column)
+    outliers = f"SELECT src_pos FROM ({fenced}) WHERE x NOT BETWEEN lower_fence AND upper_fence"
     return f"src_pos IN ({outliers}) AS {column.split('_')[1]}_outlier"
 
 
-FLAG_PRODUCT_OUTLIERS = f"SELECT src_pos, product_id, {', '.join(map(_outlier_flag, PRODUCT_MEASURES))} FROM raw_products"
+FLAG_PRODUCT_OUTLIERS = f"""
+SELECT src_pos, product_id, {", ".join(map(_outlier_flag, PRODUCT_MEASURES))} FROM raw_products
+"""
 
 HIGH_FREIGHT_ITEMS = f"""
 SELECT src_pos, order_id, product_id, seller_id, {finite("price")} AS price, freight_value,
@@ -76,7 +79,9 @@ FROM span, range(100) t(bin) WHERE lo < hi OR (lo = hi AND bin = 0)
 FREIGHT_DENSITY = f"""
 WITH amounts AS ({_FREIGHT}),
 span AS (SELECT min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(count(*), -0.2) AS h FROM amounts),
-grid AS (SELECT point::INT AS point, lo + point * (hi - lo) / 199 AS freight, h FROM span, range(200) t(point) WHERE lo < hi),
+grid AS (
+    SELECT point::INT AS point, lo + point * (hi - lo) / 199 AS freight, h FROM span, range(200) t(point) WHERE lo < hi
+),
 curve AS (
     SELECT point, freight, h, avg(exp(-pow((freight - x) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS estimate
     FROM grid, amounts GROUP BY point, freight, h
@@ -118,5 +123,9 @@ DELTA_DRIFT_REPORT = union(
            if(count(at_first) > 0, sum(abs(coalesce(now, 0) - coalesce(at_first, 0))) / 2, NULL) AS distance
     FROM compared GROUP BY day
     """
-    for column, table in (("order_status", "raw_orders"), ("review_score", "raw_reviews"), ("customer_state", "raw_customers"))
+    for column, table in (
+        ("order_status", "raw_orders"),
+        ("review_score", "raw_reviews"),
+        ("customer_state", "raw_customers"),
+    )
 )

@@ -18,8 +18,12 @@ from martwright.sources.files import Location
 from martwright.sources.versions import latest_version, write_version
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-# Spark reads a quoted empty field as null unless null is given another spelling. This one is no valid text.
-_NEVER_IN_TEXT = "\uffff\ufffe"
+_LOSSLESS = {
+    # Spark reads a quoted empty field as null unless null is given another spelling. This one is no valid text.
+    "nullValue": "\uffff\ufffe",
+    # By default NUL plays this part, and vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -41,7 +45,7 @@ class CsvFormat:
     def options(self) -> dict:
         """Options for Spark's reader: a header that does not match the schema or a broken record is an error."""
         strict = {"enforceSchema": False, "mode": "FAILFAST"}
-        return _DIALECT | strict | {"multiLine": self.multiline, "nullValue": _NEVER_IN_TEXT}
+        return _DIALECT | _LOSSLESS | strict | {"multiLine": self.multiline}
 
     def typed(self, texts: DataFrame, columns: Columns) -> DataFrame:
         """Convert fields that were read as text to their declared types."""
@@ -65,8 +69,9 @@ def read_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFo
 
 def stream_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """Like :func:`read_csv`, as a stream of the files that appear anywhere below a folder."""
-    reader = spark.readStream.schema(_as_text(columns)).options(**csv_format.options(), recursiveFileLookup=True)
-    return csv_format.typed(reader.csv(path), columns)
+    reader = spark.readStream.schema(_as_text(columns)).options(**csv_format.options())
+    # By default Spark ignores a file that was last modified a week before the newest one.
+    return csv_format.typed(reader.options(recursiveFileLookup=True, maxFileAge="36500d").csv(path), columns)
 
 
 def count_records(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> int:

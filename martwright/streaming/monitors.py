@@ -85,7 +85,8 @@ class DailyStatusMonitor:
             return
         if not self.orders.changes.has(epoch):
             self._move_orders(versions, epoch)
-        moves = self.orders.changes.read([epoch]).selectExpr("stack(2, cell, 1L, previous_cell, -1L) AS (cell, n_orders)")
+        moved = self.orders.changes.read([epoch])
+        moves = moved.selectExpr("stack(2, cell, 1L, previous_cell, -1L) AS (cell, n_orders)")
         changes = moves.select("cell.*", "n_orders").where(F.col("purchase_day").isNotNull())
         cells = union_all([self.counts.read_last(), changes]).groupBy("purchase_day", "order_status")
         self.counts.write(epoch, cells.agg(F.sum("n_orders").alias("n_orders")).where("n_orders > 0"))

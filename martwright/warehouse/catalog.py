@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     uri = Location(spark, location).qualified()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(uri)}")
     actual = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())["Location"]
-    if actual != uri:
+    if unquote(actual) != uri:
         raise ValueError(f"database {database} already exists at {actual}")
 
 

@@ -60,7 +60,7 @@ def zip_places(raw: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def clean_geolocation(raw: DataFrame, states: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """:func:`zip_places` with restored signs. A point still outside the country moves to its city, if that is listed."""
+    """:func:`zip_places` with restored signs. A point still outside the country moves to its city, if listed."""
     places = zip_places(raw, states).withColumns(
         {
             "geolatitud": signed_latitude("geolatitud"),

@@ -35,18 +35,24 @@ class DeltaFile(NamedTuple):
     location: Location
 
 
-def find_delta_files(spark: SparkSession, folder: str) -> list[DeltaFile]:
-    """The files named exactly after a table, by day and then parents first. Everything else is ignored."""
-    files = []
-    for day_folder in Location(spark, folder).children():
-        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", day_folder.name):
-            day, present = date.fromisoformat(day_folder.name), {file.name: file for file in day_folder.children()}
-            files += [DeltaFile(day, table, file) for table in TABLES if (file := present.get(f"{table.name}.csv"))]
-    return files
+def find_delta_files(spark: SparkSession, folder: str, day: date | None = None) -> list[DeltaFile]:
+    """The files named exactly after a table, by day and then parents first. Everything else is ignored.
+
+    If ``day`` is given, ``folder`` holds that day's files directly instead of a subfolder per day.
+    """
+    entries = {entry.name: entry for entry in Location(spark, folder).children()}
+    if day:
+        return [DeltaFile(day, table, file) for table in TABLES if (file := entries.get(f"{table.name}.csv"))]
+    days = [name for name in entries if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name)]
+    return [file for name in days for file in find_delta_files(spark, entries[name].uri, date.fromisoformat(name))]
 
 
 def apply_deltas(
-    warehouse: Warehouse, folder: str, tables: Sequence[Table] = DELTA_TABLES, csv_format: CsvFormat = DEFAULT_FORMAT
+    warehouse: Warehouse,
+    folder: str,
+    tables: Sequence[Table] = DELTA_TABLES,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
+    day: date | None = None,
 ) -> dict[DeltaFile, Receipt | None]:
     """Load the files of ``tables`` that are not consumed yet. Returns every file's receipt; None if it was skipped.
 
@@ -54,7 +60,7 @@ def apply_deltas(
     the file's size, so a corrected file that replaces one of the same day is loaded as a further delivery.
     """
     spark = warehouse.spark
-    files = find_delta_files(spark, folder)
+    files = find_delta_files(spark, folder, day)
     wanted = [file for file in files if file.table in tables]
     with temporary_folder(spark, "landing") as landing:
 
@@ -79,7 +85,8 @@ def delta_report(
             return file.day, file.table.name, True, n_received, 0, 0, None
         n_received = receipt.n_inserted + sum(receipt.rejected.values())
         n_rows_after = warehouse.ledger.row_count(file.table.name, through=file.day)
-        return file.day, file.table.name, False, n_received, receipt.n_inserted, sum(receipt.stubs.values()), n_rows_after
+        n_stubs = sum(receipt.stubs.values())
+        return file.day, file.table.name, False, n_received, receipt.n_inserted, n_stubs, n_rows_after
 
     rows = concurrently(warehouse.spark, [partial(describe, *entry) for entry in receipts.items()])
     return small_frame(warehouse.spark, rows, _REPORT).where("n_received > 0")

@@ -37,7 +37,7 @@ def first_load_status(warehouse: Warehouse) -> DataFrame:
     receipts = {table.name: warehouse.ledger.find(table.name, INITIAL) for table in TABLES}
     runs = [(name, receipt and receipt.run) for name, receipt in receipts.items()]
     keys = union_all(
-        warehouse.read(table).select(F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("key"))
+        warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", f"CAST({table.key} AS string) AS key")
         for table in TABLES
     )
     counts = keys.groupBy("table_name").agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
@@ -76,4 +76,5 @@ def customer_activity(warehouse: Warehouse) -> DataFrame:
     reviews = warehouse.read(DATA_REVIEW).groupBy("order_id").agg(F.count("*").alias("n_reviews"))
     orders = warehouse.read(DATA_ORDER).join(reviews, "order_id", "left")
     activity = orders.groupBy("customer_id").agg(F.count("*").alias("n_orders"), F.sum("n_reviews").alias("n_reviews"))
-    return warehouse.read(CUSTOMER, "is_stub").join(activity, "customer_id", "left").fillna(0, ["n_orders", "n_reviews"])
+    customers = warehouse.read(CUSTOMER, "is_stub")
+    return customers.join(activity, "customer_id", "left").fillna(0, ["n_orders", "n_reviews"])

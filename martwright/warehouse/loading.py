@@ -109,7 +109,9 @@ def initial_batches(
     return [first_batch(table) for table in TABLES if table in tables and not warehouse.is_loaded(table)]
 
 
-def load_initial(warehouse: Warehouse, extracts: Extracts, tables: Sequence[Table] = TABLES, audit: bool = True) -> None:
+def load_initial(
+    warehouse: Warehouse, extracts: Extracts, tables: Sequence[Table] = TABLES, audit: bool = True
+) -> None:
     """Run or resume the first load. Tables that are loaded already are not touched."""
     load_batches(warehouse, initial_batches(warehouse, extracts, tables, audit))
 
@@ -157,22 +159,21 @@ class _Load:
         return self.warehouse.publish(self.staging, receipt)
 
     def _stage(self) -> Receipt:
-        table, batch = self.table, self.batch
+        spark, table, batch = self.warehouse.spark, self.table, self.batch
         raw = batch.rows if isinstance(batch.rows, DataFrame) else batch.rows()
-        clean, *inputs = _CLEANING[table]
-        staged = self._write_by_outcome(self._screen(clean(raw, *map(self._input, inputs))))
+        staged, _ = concurrently(spark, [partial(self._stage_rows, raw), partial(self._report_invalid_times, raw)])
         inserted = staged.where(F.col(REASON) == INSERTED).select(*table.columns)
         cleaned = staged.where(~F.col(REASON).isin(*cleaning.CLEANING_REASONS))
 
         # A delta announces all the parents that it names, also through rows that are not inserted.
         stubs = [partial(self._stage_stubs, parent, cleaned if batch.day else inserted) for parent in batch.backfills]
-        chores = [partial(self._keep_copy, cleaned, inserted), partial(self._report_invalid_times, raw)]
+        chores = [partial(self._keep_copy, cleaned, inserted)]
         if batch.audit:
             chores.append(partial(self._audit_primary_key, inserted))
             chores += [partial(self._audit_foreign_key, inserted, parent) for parent in table.looks_up + table.requires]
         last_id = F.max(table.row_id or F.lit(None)).alias("last_id")
         tally = staged.groupBy(REASON).agg(F.count("*").alias("n"), last_id).collect
-        outcomes, *results = concurrently(self.warehouse.spark, [tally, *stubs, *chores])
+        outcomes, *results = concurrently(spark, [tally, *stubs, *chores])
 
         counts = {row[REASON]: row.n for row in outcomes}
         return Receipt(
@@ -191,15 +192,18 @@ class _Load:
         self._wait_for(table)
         if table.row_id:
             rows = rows.withColumn(table.row_id, F.col(table.row_id) + ledger.next_id(table.name))
-        if table.key != table.row_id:
-            stored = self.warehouse.read(table) if ledger.row_count(table.name) else None
-            rows = screen_primary_key(rows, table.key, stored)
+        is_empty = not ledger.row_count(table.name)
+        # Row ids are unique by construction, and cleaning leaves one geolocation row per zip.
+        if table.key != table.row_id and not (table is model.GEOLOCATION and is_empty):
+            rows = screen_primary_key(rows, table.key, None if is_empty else self.warehouse.read(table))
         for parent in table.requires:
             rows = screen_foreign_key(rows, parent.key, self._input(parent))
         return rows
 
-    def _write_by_outcome(self, screened: DataFrame) -> DataFrame:
+    def _stage_rows(self, raw: DataFrame) -> DataFrame:
         """Write all rows once, split by outcome. Publishing moves the inserted ones out and quarantines the rest."""
+        clean, *inputs = _CLEANING[self.table]
+        screened = self._screen(clean(raw, *map(self._input, inputs)))
         rows = conform(screened, self.table.columns | {POSITION: "bigint", REASON: "string"}).fillna({REASON: INSERTED})
         folder = self.staging / QUARANTINE
         rows.write.partitionBy(REASON).parquet(folder.uri)

@@ -100,14 +100,15 @@ class Warehouse:
         return self.ledger.find(table.name, INITIAL) is not None
 
     def read(self, table: Table, *lineage: str) -> DataFrame:
-        """The stored rows. ``lineage`` may ask for ``delta_date`` (of the inserting batch), ``is_stub`` and ``src_pos``."""
+        """The stored rows. ``lineage`` may add ``delta_date`` (of the insert), ``is_stub`` and ``src_pos``."""
         rows = self._read(self.folder_of(table.name), table.columns | {POSITION: "bigint"})
-        return rows.withColumn("is_stub", F.substring_index("load", "-", 1) != table.name).select(*table.columns, *lineage)
+        loaded_for_another_table = F.substring_index("load", "-", 1) != table.name
+        return rows.withColumn("is_stub", loaded_for_another_table).select(*table.columns, *lineage)
 
     def quarantine(self, table: Table) -> DataFrame:
         """The rows that were offered but not loaded, with their position, batch and reason."""
         rows = self._read(self.root / QUARANTINE / table.name, table.columns | {POSITION: "bigint", REASON: "string"})
-        return rows.select(*table.columns, POSITION, DELTA_DATE, REASON)
+        return rows.where(F.col(REASON) != INSERTED).select(*table.columns, POSITION, DELTA_DATE, REASON)
 
     def invalid_times(self, table: Table) -> DataFrame:
         """The time values of the table's extracts that could not be parsed."""

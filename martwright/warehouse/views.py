@@ -1,7 +1,7 @@
-"""What the first load would store, computed from the extracts without writing anything.
+"""What the first load would store, computed from the extracts without a warehouse.
 
-Reports use these views, and so does the load of a table whose parents are not in the warehouse yet. To stay lazy
-and cheap they leave out what needs extra passes over the data: row ids, filled measures and repaired times.
+Reports use these views, and so does the load of a table whose parents are not in the warehouse yet. To stay cheap
+they leave out what needs extra passes over the data: row ids, filled measures and repaired times.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from martwright import schemas
 from martwright.operators.integrity import accepted
 from martwright.operators.joins import distinct_keys
 from martwright.operators.rows import first_per_id
+from martwright.runtime import materialize
 from martwright.schemas import DELTA_DATE, POSITION
 from martwright.sources.extracts import Extracts
 from martwright.warehouse import cleaning
@@ -27,15 +28,18 @@ def categories(extracts: Extracts) -> DataFrame:
 
 
 def places(extracts: Extracts) -> DataFrame:
-    """The city and state name of each zip."""
+    """The city and state name of each zip.
+
+    The result is stored, because Spark would estimate its size from the points and never dare to broadcast it.
+    """
     points = cleaning.zip_places(extracts.read(schemas.RAW_GEOLOCATION), extracts.read(schemas.RAW_STATES))
-    return points.select("zip_code", "city", "state_name")
+    return materialize(points.select("zip_code", "city", "state_name"))
 
 
 def locations(extracts: Extracts) -> DataFrame:
     """:func:`places` with corrected coordinates."""
     inputs = map(extracts.read, (schemas.RAW_GEOLOCATION, schemas.RAW_STATES, schemas.GAZETTEER))
-    return cleaning.clean_geolocation(*inputs).drop(POSITION)
+    return materialize(cleaning.clean_geolocation(*inputs).drop(POSITION))
 
 
 def sellers(extracts: Extracts, zips: DataFrame | None = None) -> DataFrame:

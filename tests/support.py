@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -83,3 +87,25 @@ def _sort_key(value) -> tuple:
     if value is None:
         return (0,)
     return (1,) if isinstance(value, float) and math.isnan(value) else (2, value)
+
+
+def files_below(folder: Path) -> dict[str, int]:
+    """Every file below a folder with its time of modification, to tell whether anything was written."""
+    return {str(file): file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+def write_csv_file(path: Path, columns: Iterable[str], rows: list[dict]) -> None:
+    """Write rows as another system would: CRLF line ends, text in quotes and null as an empty field."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, list(columns), restval=None, extrasaction="ignore", quoting=csv.QUOTE_STRINGS)
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def executed_plan(df: DataFrame) -> str:
+    """Run ``df`` and return the plan that adaptive execution settled on."""
+    df.collect()
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
