@@ -6,23 +6,31 @@ can be accounted for.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import fingerprint
 from martwright.functions.numbers import sum_or_zero
-from martwright.operators.joins import flag_known
+from martwright.operators.joins import distinct_keys, flag_known
 from martwright.operators.rows import union_all
-from martwright.runtime import small_frame
+from martwright.runtime import materialize, shuffle_partitions, small_frame
 from martwright.schemas import POSITION
+from martwright.sources.files import Location
 
 REASON = "reason"
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
 ALREADY_STORED = "already_stored"
 
+# Hot keys are looked for in a share of the rows. These figures affect the balance between tasks, never a verdict.
+_SCOUTED_SHARE = 0.01
+_MIN_SIGHTINGS = 10
+_PIECES_PER_TASK = 4
+
 
 def reject(df: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Mark the rows where ``condition`` holds, unless an earlier rule has."""
@@ -35,36 +43,73 @@ def accepted(df: DataFrame) -> DataFrame:
     return df.where(F.col(REASON).isNull()).drop(REASON) if REASON in df.columns else df
 
 
-def screen_primary_key(df: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
+def screen_primary_key(
+    df: DataFrame,
+    key: str,
+    stored: DataFrame | Callable[[], DataFrame | None] | None = None,
+    n_buckets: int | None = None,
+) -> DataFrame:
     """Reject null keys, all but the first row of a repeated key, and keys that ``stored`` already has.
 
-    The verdict on a key is joined back by the position of its first row. Positions are unique, so the rows
-    spread evenly even if one key fills most of the table.
+    The rows are shuffled once, by key, and with ``n_buckets`` come out aligned with a table of so many buckets.
+    ``stored`` may be a function, which is called after the work that does not need it.
     """
     keyed = reject(df, F.col(key).isNull(), NULL_KEY)
-    firsts = accepted(keyed).groupBy(key).agg(F.min(POSITION).alias(POSITION))
-    if stored is None:
-        verdicts = firsts.select(POSITION, F.lit(False).alias("_stored"))
-    else:
-        matched = firsts.join(stored.select(key, F.lit(True).alias("_stored")), key, "left")
-        verdicts = matched.select(POSITION, F.col("_stored").isNotNull().alias("_stored"))
-    judged = reject(keyed.join(verdicts, POSITION, "left"), F.col("_stored").isNull(), REPEATED_KEY)
-    return reject(judged, F.col("_stored"), ALREADY_STORED).drop("_stored")
+    salted = _salt_hot_keys(keyed, key, n_buckets or shuffle_partitions(df.sparkSession))
+    spread = salted.repartition(n_buckets, "_slot") if n_buckets else salted
+    rank = F.row_number().over(Window.partitionBy("_slot").orderBy(F.col(REASON).isNotNull(), POSITION))
+    judged = reject(spread, rank > 1, REPEATED_KEY)
+
+    stored = stored() if callable(stored) else stored
+    if stored is not None:
+        matched = judged.join(stored.selectExpr(f"CAST({key} AS string) AS _slot", "true AS _stored"), "_slot", "left")
+        judged = reject(matched, F.col("_stored"), ALREADY_STORED)
+    return judged.select(*keyed.columns)
+
 
+def _salt_hot_keys(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
+    """Add ``_slot``: the key as text, with a salt for the rejected rows of a hot key.
+
+    A row that comes after another of its key is a repeat. So one early sighting of a hot key is enough to reject
+    all but about a hundred of its rows before the shuffle, and these need not meet in one task.
+    """
+    n_pieces = _PIECES_PER_TASK * n_tasks
+    seen_at = F.min(F.when(F.col(REASON).isNull(), F.col(POSITION))).alias("seen_at")
+    sightings = rows.sample(_SCOUTED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("n"), seen_at)
+    # Any key beyond the commonest n_pieces is smaller than one piece. That bounds the broadcast below.
+    commonest = sightings.where(F.col("n") >= _MIN_SIGHTINGS).orderBy(F.desc("n")).take(n_pieces)
+    if not commonest:
+        return rows.withColumn("_slot", F.col(key).cast("string"))
+
+    total = sum(row.n for row in commonest)
+    hot = small_frame(
+        rows.sparkSession,
+        [(row[key], row.seen_at, math.ceil(n_pieces * row.n / total)) for row in commonest],
+        f"_hot_key {dict(rows.dtypes)[key]}, _seen_at bigint, _n_pieces bigint",
+    )
+    scouted = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    thinned = reject(scouted, F.col(POSITION) > F.col("_seen_at"), REPEATED_KEY)
+    salt = F.when(F.col(REASON).isNotNull(), F.pmod(F.xxhash64(POSITION), "_n_pieces"))
+    return thinned.select(*rows.columns, F.concat_ws("#", key, salt).alias("_slot"))
 
-def screen_foreign_key(df: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    """Reject rows whose key ``parent`` lacks, as ``unknown_<key>``. A null key passes, as it does in SQL."""
-    flagged = flag_known(df, parent, key, "_known")
-    return reject(flagged, F.col(key).isNotNull() & ~F.col("_known"), f"unknown_{key}").drop("_known")
+
+def screen_foreign_key(df: DataFrame, key: str, parent: DataFrame, scratch: Location | None = None) -> DataFrame:
+    """Reject rows whose key ``parent`` lacks, as ``unknown_<key>``. A null key passes, as it does in SQL.
+
+    The unknown keys are stored first, in ``scratch`` if given. Spark then knows their size, and if they are few it
+    marks the rows without shuffling them.
+    """
+    unknown = materialize(missing_parents(df, key, parent), scratch)
+    return reject(flag_known(df, unknown, key, "_unknown"), F.col("_unknown"), f"unknown_{key}").drop("_unknown")
 
 
 def missing_parents(children: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     """Each non-null key that ``children`` name and ``parent`` lacks, once: the stubs that ``parent`` needs.
 
-    This is one aggregation rather than an anti join, which the optimizer may move ahead of the deduplication.
+    The keys are deduplicated before the join, so a hot one is a single row, and a bucketed parent is not shuffled.
     """
-    keys = children.selectExpr(key, "true AS child").union(parent.selectExpr(key, "false")).dropna()
-    return keys.groupBy(key).agg(F.bool_and("child").alias("no_parent")).where("no_parent").select(key)
+    matched = distinct_keys(children, key).join(parent.selectExpr(key, "true AS _known"), key, "left")
+    return matched.where("_known IS NULL").select(key)
 
 
 def count_key_defects(df: DataFrame, key: str) -> DataFrame:
@@ -77,15 +122,22 @@ def count_key_defects(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def broken_keys(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that a primary key forbids: null, and those that are repeated."""
+    return df.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).select(key)
+
+
 def primary_key_violations(df: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """One row per repeated key, and one for all null keys, in each ``within`` group.
 
-    ``conflicting`` tells rows that differ from mere copies of one row.
+    ``conflicting`` tells rows that differ from mere copies of one row. Only their fingerprints are shuffled.
     """
-    content = [name for name in df.columns if name != POSITION]
-    versions = df.groupBy(*content).agg(F.count("*").alias("n"), F.min(POSITION).alias(POSITION))
+    content = fingerprint([name for name in df.columns if name != POSITION])
+    versions = df.select(*within, key, POSITION, content.alias("_content"))
     keys = versions.groupBy(*within, key).agg(
-        F.sum("n").alias("n_rows"), F.min(POSITION).alias("first_src_pos"), (F.count("*") > 1).alias("conflicting")
+        F.count("*").alias("n_rows"),
+        F.min(POSITION).alias("first_src_pos"),
+        (F.min("_content") != F.max("_content")).alias("conflicting"),
     )
     return keys.where(F.col(key).isNull() | (F.col("n_rows") > 1)).select(
         *within,

@@ -29,8 +29,11 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Rows with a non-null key that ``stored`` lacks: what an insert-only merge adds."""
-    return lookup(rows.where(F.col(key).isNotNull()), stored.select(key), key, "left_anti").select(*rows.columns)
+    """Rows with a non-null key that ``stored`` lacks: what an insert-only merge adds.
+
+    Meant for rows that were reduced to one per key. Unlike :func:`lookup`, it does not shuffle a bucketed table.
+    """
+    return rows.where(F.col(key).isNotNull()).join(stored.select(key), key, "left_anti").select(*rows.columns)
 
 
 def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:

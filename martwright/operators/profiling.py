@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import fingerprint
 from martwright.functions.numbers import percent_of, sum_or_zero
 from martwright.operators.outliers import boxplots
 from martwright.operators.quantiles import column_counts
 
-_COPIES = "_copies"
-
 
 def figure(metric: str, value: Column, column_name: Column | str = "", item: Column | str = "") -> Column:
     """One row of a profile, as a struct. Labels given as text are literal."""
@@ -29,22 +28,21 @@ def figure(metric: str, value: Column, column_name: Column | str = "", item: Col
     )
 
 
-def rows_where(condition: Column | None = None) -> Column:
-    """For figures of :func:`overview`: the number of rows, repeats included, in which ``condition`` holds."""
-    return sum_or_zero(_COPIES if condition is None else F.when(condition, F.col(_COPIES)))
-
-
 def overview(df: DataFrame, *more_figures: Column) -> DataFrame:
-    """'rows', 'columns', 'duplicate_rows', each column's 'nulls' and ``more_figures``, from one scan."""
-    distinct_rows = df.groupBy(*df.columns).agg(F.count("*").alias(_COPIES))
+    """'rows', 'columns', 'duplicate_rows', each column's 'nulls' and ``more_figures``.
+
+    Only the repeats need a shuffle, and it carries a 128-bit fingerprint in place of each row, however long its
+    texts are. Among a trillion rows, the chance that any two different ones share it is about 1e-15.
+    """
     figures = F.array(
-        figure("rows", rows_where()),
+        figure("rows", F.count("*")),
         figure("columns", F.lit(len(df.columns))),
-        figure("duplicate_rows", rows_where() - F.count("*")),
-        *[figure("nulls", rows_where(F.col(name).isNull()), name) for name in df.columns],
+        *[figure("nulls", F.count("*") - F.count(name), name) for name in df.columns],
         *more_figures,
     )
-    return distinct_rows.agg(figures.alias("figures")).select(F.inline("figures"))
+    totals = df.agg(figures.alias("figures")).select(F.inline("figures"))
+    halves = [fingerprint(df.columns, variant).alias(f"half_{variant}") for variant in range(2)]
+    return totals.union(_as_rows(_count_repeats(df, *halves), figure("duplicate_rows", F.col("n"))))
 
 
 def frequencies(df: DataFrame, *columns: str) -> DataFrame:
@@ -63,8 +61,7 @@ def distinct_count(df: DataFrame, column: str) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, column: str) -> DataFrame:
     """'duplicate_keys': the rows that repeat an earlier row's value of a candidate key, null included."""
-    repeats = df.groupBy(column).count().agg(sum_or_zero(F.col("count") - 1).alias("n"))
-    return _as_rows(repeats, figure("duplicate_keys", F.col("n"), column))
+    return _as_rows(_count_repeats(df, F.col(column)), figure("duplicate_keys", F.col("n"), column))
 
 
 def nulls_by_group(df: DataFrame, group: str, columns: Sequence[str], metric: str) -> DataFrame:
@@ -105,5 +102,9 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     )
 
 
+def _count_repeats(df: DataFrame, *keys: Column) -> DataFrame:
+    return df.groupBy(*keys).count().agg(sum_or_zero(F.col("count") - 1).alias("n"))
+
+
 def _as_rows(df: DataFrame, *figures: Column) -> DataFrame:
     return df.select(F.inline(F.array(*figures)))

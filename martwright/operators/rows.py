@@ -88,6 +88,7 @@ def number_rows(df: DataFrame, name: str, order_by: str = POSITION) -> DataFrame
 
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
+    # As JSON, thousands of numbers reach the plan in one call and are folded into a single constant.
     range_start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_range")]
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(order_by)) - 1
     return ranged.withColumn(name, range_start + within_range).drop("_range")

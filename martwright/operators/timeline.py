@@ -9,7 +9,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.times import floor_days, seconds_between, to_micros, to_nearest_second
+from martwright.functions.columns import any_of
+from martwright.functions.times import floor_days, out_of_order, seconds_between, to_micros, to_nearest_second
 from martwright.operators.outliers import with_fences, within_fences
 from martwright.runtime import cached
 
@@ -66,13 +67,20 @@ def repair_timeline(df: DataFrame, milestones: Sequence[str], complete_if: Colum
     and mended in turn, so each sees the corrections before it. Rows where ``complete_if`` holds then get their
     missing milestones in the same way. A fill does not look ahead, so it can leave a row out of order.
     """
-    in_micros = df.withColumns({name: to_micros(name) for name in milestones})
-    typical = _measure_stages(in_micros.select(*milestones), milestones)
+    typical = _measure_stages(df.select(*[to_micros(name).alias(name) for name in milestones]), milestones)
+
+    # Converting and rounding times is costly, so rows that need no change get no working copy of theirs.
+    incomplete = complete_if & any_of(F.isnull(name) for name in milestones[1:])
+    copies = [f"_{name}" for name in milestones]
+    pairs = list(zip(milestones, copies, strict=True))
+    rows = df.withColumn("_changes", out_of_order(milestones[1:]) | incomplete)
+    rows = rows.withColumns({copy: F.when(F.col("_changes"), to_micros(name)) for name, copy in pairs})
     for stage, duration in enumerate(typical):
-        in_micros = _mend_stage(in_micros, milestones, stage, duration)
-    for (start, end), duration in zip(pairwise(milestones), typical, strict=True):
-        in_micros = in_micros.withColumn(end, F.coalesce(end, F.when(complete_if, F.col(start) + duration)))
-    return in_micros.withColumns({name: to_nearest_second(name) for name in milestones})
+        rows = _mend_stage(rows, copies, stage, duration)
+    for (start, end), duration in zip(pairwise(copies), typical, strict=True):
+        rows = rows.withColumn(end, F.coalesce(end, F.when(complete_if, F.col(start) + duration)))
+    final = {name: F.when(F.col("_changes"), to_nearest_second(copy)).otherwise(F.col(name)) for name, copy in pairs}
+    return rows.withColumns(final).select(*df.columns)
 
 
 def _measure_stages(times: DataFrame, milestones: Sequence[str]) -> list[Column]:

@@ -13,14 +13,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.batches import batch_name
+from martwright.functions.batches import batch_name, batch_rank
 from martwright.operators.cleaning import parse_times
 from martwright.operators.integrity import accepted
-from martwright.runtime import concurrently, given_or_scratch, small_frame
+from martwright.runtime import concurrently, given_or_scratch, small_frame, temporary_folder
 from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, RAW_CUSTOMERS, RAW_ORDERS
 from martwright.sources.extracts import Source, open_extracts
 from martwright.sources.files import Location
-from martwright.sources.versions import BatchTable
+from martwright.sources.versions import KeyedTable
 from martwright.warehouse import upserts, views
 from martwright.warehouse.cleaning import clean_customers
 from martwright.warehouse.loading import Batch, initial_batches, load_batches
@@ -78,12 +78,9 @@ def archive_delta_snapshots(spark: SparkSession, source: Source, location: str |
 def bulk_load_all_or_nothing(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load each order delta whole, or reject it whole if it has a null or repeated id, and report on each."""
     extracts = open_extracts(spark, source)
-    target = BatchTable(Location(spark, given_or_scratch(spark, location, "orders")), DATA_ORDER.columns)
-    days = extracts.delta_days(RAW_ORDERS)
-    verdicts = [
-        load_or_reject(target, DATA_ORDER.key, parse_times(extracts.batch(RAW_ORDERS, day), ORDER_TIMES), day)
-        for day in days
-    ]
+    folder = Location(spark, given_or_scratch(spark, location, "orders"))
+    target, days = KeyedTable(folder, DATA_ORDER.key, DATA_ORDER.columns), extracts.delta_days(RAW_ORDERS)
+    verdicts = [load_or_reject(target, parse_times(extracts.batch(RAW_ORDERS, day), ORDER_TIMES), day) for day in days]
     sizes = accumulate(verdict.n_inserted for verdict in verdicts)
     return small_frame(
         spark,
@@ -113,12 +110,17 @@ def complete_customer_stubs(spark: SparkSession, source: Source, location: str |
 
 def _append_order_facts(spark: SparkSession, source: Source, location: str | None, table: Table) -> DataFrame:
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
+    days = [None, *extracts.delta_days(table.extract)]
+    if new_days := [day for day in days if not warehouse.ledger.find(table.name, batch_name(day))]:
+        with temporary_folder(spark, "order-arrivals") as folder:
+            arrivals = views.order_arrivals(extracts, folder)
 
-    def batch(day: date | None) -> Batch:
-        orders = {DATA_ORDER: views.order_ids(extracts, through=day)}
-        return Batch(table, extracts.batch(table.extract, day), day, given=orders, add_stubs=False)
+            def batch(day: date | None) -> Batch:
+                orders = arrivals.where(F.col("arrival") <= batch_rank(F.lit(day).cast("date")))
+                rows = extracts.batch(table.extract, day)
+                return Batch(table, rows, day, given={DATA_ORDER: orders}, add_stubs=False)
 
-    load_batches(warehouse, map(batch, [None, *extracts.delta_days(table.extract)]))
+            load_batches(warehouse, map(batch, new_days))
     return warehouse.read(table, DELTA_DATE)
 
 

@@ -20,7 +20,6 @@ from martwright.operators.profiling import (
     nulls_by_group,
     outlier_figures,
     overview,
-    rows_where,
 )
 from martwright.operators.rows import union_all
 from martwright.plans.statistics import FREIGHT_THRESHOLDS, PRODUCT_FIGURES
@@ -49,7 +48,7 @@ def profile_products(spark: SparkSession, source: Source) -> DataFrame:
 def profile_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Profile sellers, with each column's type and filled count and the number of cities."""
     sellers = _fields(spark, source, schemas.RAW_SELLERS)
-    filled = [figure("filled", rows_where(F.isnotnull(name)), name, kind) for name, kind in sellers.dtypes]
+    filled = [figure("filled", F.count(name), name, kind) for name, kind in sellers.dtypes]
     return union_all([overview(sellers, *filled), distinct_count(sellers, "seller_city")])
 
 
@@ -72,7 +71,7 @@ def profile_orders(spark: SparkSession, source: Source) -> DataFrame:
 def profile_items(spark: SparkSession, source: Source) -> DataFrame:
     """Profile order items, with the frequency of item numbers and the amount of extreme freight."""
     items, freight = _fields(spark, source, schemas.RAW_ITEMS), "freight_value"
-    above = [figure("above", rows_where(F.col(freight) > limit), freight, str(limit)) for limit in FREIGHT_THRESHOLDS]
+    above = [figure("above", F.count_if(F.col(freight) > limit), freight, str(limit)) for limit in FREIGHT_THRESHOLDS]
     summary = overview(items, figure("max", F.max(freight), freight), *above)
     return union_all([summary, frequencies(items, "order_item_id")])
 
@@ -88,8 +87,8 @@ def profile_payments(spark: SparkSession, source: Source) -> DataFrame:
 def profile_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Profile reviews, with the missing share of each column and the spread of scores."""
     reviews = _fields(spark, source, schemas.RAW_REVIEWS)
-    nulls = {name: rows_where(F.isnull(name)) for name in reviews.columns}
-    shares = [figure("null_percent", percent_of(n_null, rows_where()), name) for name, n_null in nulls.items()]
+    nulls = {name: F.count_if(F.isnull(name)) for name in reviews.columns}
+    shares = [figure("null_percent", percent_of(n_null, F.count("*")), name) for name, n_null in nulls.items()]
     return union_all([overview(reviews, *shares), frequencies(reviews, "review_score")])
 
 

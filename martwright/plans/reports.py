@@ -156,19 +156,22 @@ def warehouse_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
     buyers = lookup(delivered, views.customers(extracts), "customer_id").select(
         "order_id", "customer_unique_id", or_unknown("state_name").alias("state_name")
     )
-    # The rollup and its two distinct counts copy each row nine times, so items are first summed per order.
+    # Summed per category, even the largest order is a few dozen rows, so the window and the join need no salt.
     baskets = (
         _with_category(null_non_finite(extracts.initial(RAW_ITEMS)), extracts)
         .groupBy("order_id", "category")
         .agg(F.count("*").alias("n"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+        .withColumn("opens_order", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
     )
+    # A second distinct count would make Spark copy each row nine times instead of three.
+    n_orders = F.when(F.grouping("category") == 0, F.count("*")).otherwise(F.count_if("opens_order"))
     totals = (
-        lookup(baskets, buyers, "order_id", "inner")
+        baskets.join(buyers, "order_id")
         .rollup("state_name", "category")
         .agg(
             (2 - F.grouping("state_name") - F.grouping("category")).cast("int").alias("level"),
             F.sum("n").alias("n_items"),
-            F.count_distinct("order_id").alias("n_orders"),
+            n_orders.alias("n_orders"),
             F.count_distinct("customer_unique_id").alias("n_buyers"),
             sum_or_zero("price").alias("revenue"),
             sum_or_zero("freight").alias("freight"),

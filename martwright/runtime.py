@@ -71,11 +71,8 @@ def given_or_scratch(spark: SparkSession, path: str | None, label: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
     """A scratch folder that lasts as long as the ``with`` block."""
-    folder = scratch_folder(spark, label)
-    try:
+    with scratch_folder(spark, label) as folder:
         yield folder
-    finally:
-        folder.discard()
 
 
 def materialize(df: DataFrame, folder: Location | None = None) -> DataFrame:
@@ -105,6 +102,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def sql_text(text: str) -> str:
+    """Quote text for a Spark SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

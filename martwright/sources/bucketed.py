@@ -2,14 +2,74 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.runtime import shuffle_partitions, small_frame, sql_text
+from martwright.schemas import Columns, ddl
+from martwright.sources.files import Location
+
 # A bucket is oversized if it exceeds both of these.
 _OVERSIZED_BYTES = 256 * 2**20
 _OVERSIZED_FACTOR = 2
 
 
+class Buckets:
+    """The layout of the Parquet folders below ``home`` that are bucketed by a unique key.
+
+    A batch is matched against such a folder without shuffling what is stored. The number of buckets is the session's
+    number of shuffle partitions at the time of the first :meth:`record`, and never changes afterwards.
+    """
+
+    def __init__(self, home: Location):
+        self.spark = home.spark
+        self._file = home / "_buckets"
+        self.count = int(self._file.read_text()) if self._file.exists() else shuffle_partitions(self.spark)
+
+    def record(self) -> None:
+        """Fix the number of buckets for all later runs."""
+        if not self._file.exists():
+            self._file.write_text(str(self.count))
+
+    def clause(self, key: str) -> str:
+        """The layout as part of a ``CREATE TABLE`` statement."""
+        return f"CLUSTERED BY (`{key}`) INTO {self.count} BUCKETS"
+
+    def align(self, rows: DataFrame, key: str) -> DataFrame:
+        """Bring each bucket's rows into one task. Spark skips the shuffle if they are there already."""
+        return rows.repartition(self.count, key)
+
+    def write(self, rows: DataFrame, key: str, folder: Location, *partition_by: str) -> None:
+        """Write a new folder. Each task writes a file for every bucket that it holds, so ``rows`` should be aligned."""
+        with self._catalog_entry() as name:
+            writer = rows.write.bucketBy(self.count, key).partitionBy(*partition_by)
+            writer.saveAsTable(name, format="parquet", path=folder.qualified())
+
+    def read(self, folder: Location, key: str, columns: Columns) -> DataFrame:
+        """Read all files below ``folder``, however many writes they came from."""
+        if not folder.exists():
+            return small_frame(self.spark, [], ddl(columns))
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({ddl(columns)}) USING parquet OPTIONS (recursiveFileLookup true) "
+                f"{self.clause(key)} LOCATION {sql_text(folder.qualified())}"
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark knows buckets only for catalog tables. This one is external, so dropping it leaves the files."""
+        name = f"martwright_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def write_bucketed(df: DataFrame, table: str, key: str, n_buckets: int) -> None:
     """Store ``df`` as a catalog table that is bucketed and sorted by ``key``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -25,40 +26,45 @@ class Location:
         return self.uri.rpartition("/")[2]
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def is_folder(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.isDirectory(path)
 
     def children(self) -> list[Location]:
         """The entries of a folder in name order; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self._resolved
         statuses = system.listStatus(path) if system.isDirectory(path) else []
         return [self / name for name in sorted(status.getPath().getName() for status in statuses)]
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.getContentSummary(path).getLength()
 
+    def last_modified(self) -> int:
+        """When this file, or the newest entry of this folder, was changed, in milliseconds since 1970."""
+        system, path = self._resolved
+        return max((status.getModificationTime() for status in system.listStatus(path)), default=0)
+
     def qualified(self) -> str:
         """The full URI, with scheme, as a catalog reports it."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.makeQualified(path).toString()
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self._resolved
         system.mkdirs(path)
 
     def touch(self) -> None:
         """Create an empty file."""
-        system, path = self._resolve()
+        system, path = self._resolved
         system.create(path, False).close()
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self._resolved
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -68,7 +74,7 @@ class Location:
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
-        system, path = draft._resolve()
+        system, path = draft._resolved
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
@@ -78,25 +84,35 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist."""
-        system, path = self._resolve()
-        _, destination = target._resolve()
+        system, path = self._resolved
+        _, destination = target._resolved
         if system.exists(destination):
             raise FileExistsError(target.uri)
         system.mkdirs(destination.getParent())
         if not system.rename(path, destination):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 class OwnedFolder(Location):
-    """A uniquely named folder made by this run: the only kind of path that the library ever removes."""
+    """A uniquely named folder made by this run: the only kind of path that the library ever removes.
+
+    As a context manager it is removed at the end of the ``with`` block.
+    """
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
 
+    def __enter__(self) -> OwnedFolder:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.discard()
+
     def discard(self) -> None:
-        system, path = self._resolve()
+        system, path = self._resolved
         system.delete(path, True)

@@ -8,15 +8,19 @@ retention rules.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.runtime import small_frame
 from martwright.schemas import Columns, ddl
+from martwright.sources.bucketed import Buckets
 from martwright.sources.files import Location
 
 _VERSION = "version="
 _FINISHED = "_FINISHED"
+_ORIGIN = "_origin"
 
 
 def write_version(folder: Location, write: Callable[[str], None]) -> Location:
@@ -55,7 +59,7 @@ class BatchTable:
         return [name for name in names if self.has(name)]
 
     def write(self, batch: str, rows: DataFrame) -> None:
-        write_version(self._folder_of(batch), rows.select(*self.columns).write.parquet)
+        write_version(self._folder_of(batch), partial(self._write_files, rows.select(*self.columns)))
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with the batch's name in the partition column."""
@@ -70,6 +74,9 @@ class BatchTable:
         """The rows of the last batch, for a table in which each batch is a complete snapshot."""
         return self.read(self.batches()[-1:]).drop(self.partition)
 
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def _folder_of(self, batch: str) -> Location:
         return self.folder / f"{self.partition}={batch}"
 
@@ -78,3 +85,28 @@ class BatchTable:
         if version is None:
             raise FileNotFoundError(f"{self.folder.uri} has no batch {batch}")
         return version
+
+
+class KeyedTable(BatchTable):
+    """A :class:`BatchTable` whose batches hold each ``key`` at most once, and which is bucketed by it."""
+
+    def __init__(self, folder: Location, key: str, columns: Columns, partition: str = "batch"):
+        super().__init__(folder, columns, partition)
+        self.key = key
+        self.buckets = Buckets(folder)
+
+    def read_by_key(self, batches: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all, ready to be joined or grouped on the key without a shuffle."""
+        wanted = [_origin(self._current(batch).uri) for batch in (self.batches() if batches is None else batches)]
+        rows = self.buckets.read(self.folder, self.key, self.columns | {_ORIGIN: "string"})
+        return rows.where(F.col(_ORIGIN).isin(wanted)).drop(_ORIGIN)
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        self.buckets.record()
+        marked = self.buckets.align(rows, self.key).withColumn(_ORIGIN, F.lit(_origin(path)))
+        self.buckets.write(marked, self.key, Location(self.folder.spark, path))
+
+
+def _origin(version_path: str) -> str:
+    """A version's path within its table. A bucketed read takes in all versions, so each row carries its own."""
+    return "/".join(version_path.split("/")[-2:])

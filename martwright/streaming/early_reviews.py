@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.batches import batch_rank, rank_day
-from martwright.operators.joins import lookup, unseen
+from martwright.operators.joins import distinct_keys, lookup, unseen
 from martwright.operators.rows import union_all
 from martwright.runtime import cached
 from martwright.schemas import POSITION, RAW_ORDERS, RAW_REVIEWS
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, stream_csv
 from martwright.sources.files import Location
-from martwright.sources.versions import BatchTable
+from martwright.sources.versions import BatchTable, KeyedTable
 from martwright.streaming.files import start
 
 _REVIEW = {POSITION: "bigint", "order_id": "string", "review_score": "int", "outcome": "string", "released_on": "date"}
@@ -29,7 +29,7 @@ class EarlyReviews:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Location(spark, location)
-        self.orders = BatchTable(self.root / "orders", {"order_id": "string", "order_rank": "int"}, "epoch")
+        self.orders = KeyedTable(self.root / "orders", "order_id", {"order_id": "string", "order_rank": "int"}, "epoch")
         self.released = BatchTable(self.root / "released", _REVIEW, "epoch")
         self.waiting = BatchTable(self.root / "waiting", _REVIEW | {"rank": "int"}, "epoch")
 
@@ -45,7 +45,7 @@ class EarlyReviews:
                 orders.select("order_id", rank, F.lit(True).alias("is_order")),
             ]
         )
-        return start(stream, self._release, (self.root / "checkpoint").uri, interval)
+        return start(stream, self._process, (self.root / "checkpoint").uri, interval)
 
     def read(self) -> DataFrame:
         """Every review so far, with its ``outcome``.
@@ -56,15 +56,19 @@ class EarlyReviews:
         epochs = self.waiting.batches()
         return union_all([self.released.read(epochs), self.waiting.read(epochs[-1:])]).select(*_REVIEW)
 
-    def _release(self, arrived: DataFrame, epoch: str) -> None:
+    def _process(self, arrived: DataFrame, epoch: str) -> None:
         """Process one micro-batch on top of the earlier ones. Writing the waiting list finishes it."""
         earlier = self.waiting.batches()
         if epoch in earlier:
             return
-        new_orders = arrived.where("is_order").groupBy("order_id").agg(F.min("rank").alias("order_rank"))
-        self.orders.write(epoch, unseen(new_orders, self.orders.read(earlier), "order_id"))
+        with cached(arrived):
+            new_orders = arrived.where("is_order").groupBy("order_id").agg(F.min("rank").alias("order_rank"))
+            self.orders.write(epoch, unseen(new_orders, self.orders.read_by_key(earlier), "order_id"))
+            reviews = union_all([arrived.where("NOT is_order"), self.waiting.read(earlier[-1:])]).drop("epoch")
+            self._release(reviews, self.orders.read_by_key([*earlier, epoch]), epoch)
 
-        reviews = union_all([arrived.where("NOT is_order"), self.waiting.read(earlier[-1:])]).drop("epoch")
+    def _release(self, reviews: DataFrame, orders: DataFrame, epoch: str) -> None:
+        named = orders.join(distinct_keys(reviews, "order_id"), "order_id", "left_semi")
         waited = F.col("order_rank") > F.col("rank")
         outcome = (
             F.when(F.col("order_id").isNull(), "no_key")
@@ -73,6 +77,6 @@ class EarlyReviews:
             .otherwise("direct")
         )
         verdict = {"outcome": outcome, "released_on": F.when(waited, rank_day("order_rank"))}
-        with cached(lookup(reviews, self.orders.read([*earlier, epoch]), "order_id").withColumns(verdict)) as judged:
+        with cached(lookup(reviews, named, "order_id").withColumns(verdict)) as judged:
             self.released.write(epoch, judged.where("outcome != 'pending'"))
             self.waiting.write(epoch, judged.where("outcome = 'pending'"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.batches import batch_day, batch_label
+from martwright.functions.columns import fingerprint
 from martwright.operators.rows import union_all
 from martwright.runtime import temporary_folder
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, stream_csv
@@ -40,7 +41,7 @@ def stream_deltas(
 
     def load(arrived: DataFrame, _epoch: str) -> None:
         with temporary_folder(spark, "landing") as landing:
-            labelled = arrived.distinct().withColumn("batch", batch_label())
+            labelled = arrived.withColumn("batch", batch_label())
             labelled.write.partitionBy("table", "batch").parquet(landing.uri)
             load_batches(warehouse, _split(spark.read.schema(labelled.schema).parquet(landing.uri), add_stubs))
 
@@ -48,11 +49,17 @@ def stream_deltas(
 
 
 def _split(landed: DataFrame, add_stubs: bool) -> list[Batch]:
-    """One batch for each table and day among the rows, in load order."""
-    content = F.hex(F.bit_xor(F.xxhash64(*sorted(landed.columns))))
+    """One batch for each table and day among the rows, in load order.
+
+    A row has a unique position, so it can occur twice only if its file was dropped twice. Comparing fingerprints
+    first spares all other batches the shuffle that removes such copies.
+    """
+    copies = landed.groupBy("table", "batch", fingerprint(sorted(landed.columns)).alias("row")).count()
+    summaries = copies.groupBy("table", "batch").agg(F.hex(F.bit_xor("row")), F.max("count"))
     batches = []
-    for table_name, batch, delivery in landed.groupBy("table", "batch").agg(content).collect():
+    for table_name, batch, delivery, n_copies in summaries.collect():
         table = TABLES_BY_NAME[table_name]
         rows = landed.where((F.col("table") == table_name) & (F.col("batch") == batch)).select(*table.extract.columns)
+        rows = rows.distinct() if n_copies > 1 else rows
         batches.append(Batch(table, rows, batch_day(batch), delivery, add_stubs=add_stubs))
     return sorted(batches, key=lambda batch: (batch.day or date.min, TABLES.index(batch.table)))

@@ -7,12 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.functions.batches import INITIAL
-from martwright.operators.cleaning import conform
 from martwright.operators.integrity import missing_parents
-from martwright.runtime import concurrently, materialize
+from martwright.runtime import concurrently
 from martwright.warehouse.ledger import Receipt
 from martwright.warehouse.model import Table
-from martwright.warehouse.store import STUBS, Warehouse
+from martwright.warehouse.store import Warehouse
 
 
 def backfill_stubs(warehouse: Warehouse, mentions: dict[Table, DataFrame]) -> dict[str, int]:
@@ -24,8 +23,8 @@ def backfill_stubs(warehouse: Warehouse, mentions: dict[Table, DataFrame]) -> di
     staging = warehouse.new_staging("backfill")
 
     def stage(parent: Table) -> tuple[str, int]:
-        missing = missing_parents(mentions[parent], parent.key, warehouse.read(parent))
-        return parent.name, materialize(conform(missing, parent.columns), staging / STUBS / parent.name).count()
+        missing = missing_parents(mentions[parent], parent.key, warehouse.read_by_key(parent))
+        return parent.name, warehouse.stage_stubs(staging, parent, missing)
 
     counts: dict[str, int] = {}
     try:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import union_all
+from martwright.runtime import sql_text
 from martwright.schemas import ddl
 from martwright.sources.files import Location
 from martwright.warehouse.model import TABLES
@@ -23,7 +24,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a valid database name")
     uri = Location(spark, location).qualified()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(uri)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(uri)}")
     actual = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())["Location"]
     if unquote(actual) != uri:
         raise ValueError(f"database {database} already exists at {actual}")
@@ -36,14 +37,16 @@ def create_tables(spark: SparkSession, database: str, location: str) -> Warehous
     """
     create_database(spark, database, location)
     warehouse = Warehouse(spark, location, database)
+    warehouse.buckets.record()
     for table in TABLES:
         folder = warehouse.folder_of(table.name)
         folder.make_folder()
         keys = {_PRIMARY_KEY: table.key} | {_FOREIGN_KEY + parent.key: parent.name for parent in table.parents}
+        layout = warehouse.buckets.clause(table.key) if table.bucketed else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.{table.name} ({ddl(table.columns)}) "
-            f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_literal(folder.qualified())} "
-            f"TBLPROPERTIES ({', '.join(f'{_literal(name)} = {_literal(value)}' for name, value in keys.items())})"
+            f"USING parquet OPTIONS (recursiveFileLookup true) {layout} LOCATION {sql_text(folder.qualified())} "
+            f"TBLPROPERTIES ({', '.join(f'{sql_text(name)} = {sql_text(value)}' for name, value in keys.items())})"
         )
     return warehouse
 
@@ -68,7 +71,3 @@ def _describe_table(spark: SparkSession, database: str, name: str) -> DataFrame:
         for column, kind in rows.dtypes
     ]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,7 +9,10 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.batches import batch_name
+from martwright.operators.rows import union_all
 from martwright.runtime import concurrently, materialize, small_frame, temporary_folder
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, count_records
 from martwright.sources.extracts import read_csv_extract
@@ -57,11 +60,13 @@ def apply_deltas(
     """Load the files of ``tables`` that are not consumed yet. Returns every file's receipt; None if it was skipped.
 
     Files stay where they are. The ledger entry, which follows the rows, is what marks one as consumed. It includes
-    the file's size, so a corrected file that replaces one of the same day is loaded as a further delivery.
+    a checksum: a file that is dropped again adds nothing, while other content under the same name and day is loaded
+    as a further delivery.
     """
     spark = warehouse.spark
     files = find_delta_files(spark, folder, day)
     wanted = [file for file in files if file.table in tables]
+    deliveries = _name_deliveries(warehouse, wanted)
     with temporary_folder(spark, "landing") as landing:
 
         def land(file: DeltaFile) -> DataFrame:
@@ -69,7 +74,7 @@ def apply_deltas(
             rows = read_csv_extract(spark, file.location.uri, file.table.extract, csv_format)
             return materialize(rows, landing / f"{file.day}-{file.table.name}")
 
-        batches = [Batch(file.table, partial(land, file), file.day, str(file.location.size())) for file in wanted]
+        batches = [Batch(file.table, partial(land, file), file.day, deliveries[file]) for file in wanted]
         receipts = load_batches(warehouse, batches)
     return dict.fromkeys(files) | dict(zip(wanted, receipts, strict=True))
 
@@ -90,3 +95,34 @@ def delta_report(
 
     rows = concurrently(warehouse.spark, [partial(describe, *entry) for entry in receipts.items()])
     return small_frame(warehouse.spark, rows, _REPORT).where("n_received > 0")
+
+
+def _name_deliveries(warehouse: Warehouse, files: Sequence[DeltaFile]) -> dict[DeltaFile, str]:
+    """Name each file ``<checksum>_<stamp>``, unless a loaded one of its table and day shares either part.
+
+    The stamp is the size and time of modification. It spares reading the files of all earlier days on every run.
+    """
+    warehouse.finish_interrupted()
+
+    def loaded_as(file: DeltaFile, part: str) -> str | None:
+        receipts = warehouse.ledger.of_batch(file.table.name, batch_name(file.day))
+        return next((receipt.delivery for receipt in receipts if part in receipt.delivery.split("_")), None)
+
+    stamps = {file: f"{file.location.size()}.{file.location.last_modified()}" for file in files}
+    names = {file: loaded_as(file, stamps[file]) for file in files}
+    changed = [file for file in files if not names[file]]
+    for file, checksum in zip(changed, _checksums([file.location for file in changed]), strict=True):
+        names[file] = loaded_as(file, checksum) or f"{checksum}_{stamps[file]}"
+    return names
+
+
+def _checksums(locations: Sequence[Location]) -> list[str]:
+    """The summed hashes of each location's lines, which do not depend on how Spark splits the files."""
+    if not locations:
+        return []
+    lines = union_all(
+        location.spark.read.text(location.uri).withColumn("index", F.lit(index))
+        for index, location in enumerate(locations)
+    )
+    sums = dict(lines.groupBy("index").agg(F.sum(F.xxhash64("value").cast("decimal(28, 0)"))).collect())
+    return [f"{int(sums.get(index, 0)) % 2**64:016x}" for index in range(len(locations))]

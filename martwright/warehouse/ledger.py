@@ -52,8 +52,11 @@ class Ledger:
 
     def find(self, table: str, batch: str, delivery: str | None = None) -> Receipt | None:
         """The receipt of a delivery, or without ``delivery`` the first of any for that table and batch."""
-        of_batch = (receipt for receipt in self.receipts if (receipt.table, receipt.batch) == (table, batch))
-        return next((receipt for receipt in of_batch if delivery in (None, receipt.delivery)), None)
+        return next((receipt for receipt in self.of_batch(table, batch) if delivery in (None, receipt.delivery)), None)
+
+    def of_batch(self, table: str, batch: str) -> list[Receipt]:
+        """The receipts of all deliveries for a table and batch."""
+        return [receipt for receipt in self.receipts if (receipt.table, receipt.batch) == (table, batch)]
 
     def record(self, receipt: Receipt, holder: Location) -> Receipt:
         """Finish a load by moving ``holder``, the folder with its saved receipt, into the ledger."""

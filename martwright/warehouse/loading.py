@@ -16,23 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.batches import batch_name
-from martwright.operators.cleaning import conform, invalid_times
-from martwright.operators.integrity import (
-    REASON,
-    count_key_defects,
-    missing_parents,
-    screen_foreign_key,
-    screen_primary_key,
-)
+from martwright.operators.cleaning import invalid_times
+from martwright.operators.integrity import REASON, broken_keys, missing_parents, screen_foreign_key, screen_primary_key
 from martwright.operators.rows import number_rows, union_all
-from martwright.runtime import concurrently, materialize
+from martwright.runtime import concurrently
 from martwright.schemas import GAZETTEER, POSITION, RAW_STATES, Extract
 from martwright.sources.csv import write_csv
 from martwright.sources.extracts import Extracts
+from martwright.sources.files import Location, OwnedFolder
 from martwright.warehouse import cleaning, model, views
 from martwright.warehouse.ledger import Receipt
 from martwright.warehouse.model import TABLES, Table
-from martwright.warehouse.store import INSERTED, INVALID_TIMES, NORMALIZED, QUARANTINE, STUBS, Warehouse
+from martwright.warehouse.store import INSERTED, INVALID_TIMES, NORMALIZED, Warehouse
 
 MAX_LOADS_AT_ONCE = 6
 
@@ -167,57 +162,46 @@ class _Load:
 
         # A delta announces all the parents that it names, also through rows that are not inserted.
         stubs = [partial(self._stage_stubs, parent, cleaned if batch.day else inserted) for parent in batch.backfills]
-        chores = [partial(self._keep_copy, cleaned, inserted)]
-        if batch.audit:
-            chores.append(partial(self._audit_primary_key, inserted))
-            chores += [partial(self._audit_foreign_key, inserted, parent) for parent in table.looks_up + table.requires]
         last_id = F.max(table.row_id or F.lit(None)).alias("last_id")
         tally = staged.groupBy(REASON).agg(F.count("*").alias("n"), last_id).collect
-        outcomes, *results = concurrently(spark, [tally, *stubs, *chores])
+        outcomes, _, *n_stubs = concurrently(spark, [tally, partial(self._keep_copy, cleaned, inserted), *stubs])
+        if batch.audit:
+            self._audit(inserted)
 
         counts = {row[REASON]: row.n for row in outcomes}
         return Receipt(
             *batch.identity,
             n_inserted=counts.pop(INSERTED, 0),
             rejected=counts,
-            stubs={parent.name: n_stubs for parent, n_stubs in zip(batch.backfills, results, strict=False)},
+            stubs={parent.name: n for parent, n in zip(batch.backfills, n_stubs, strict=True)},
             last_id=next((row.last_id for row in outcomes if row[REASON] == INSERTED), None),
         )
 
-    def _screen(self, rows: DataFrame) -> DataFrame:
+    def _stage_rows(self, raw: DataFrame) -> DataFrame:
+        clean, *inputs = _CLEANING[self.table]
+        with OwnedFolder(self.staging, "scratch") as scratch:
+            screened = self._screen(clean(raw, *map(self._input, inputs)), scratch)
+            return self.warehouse.stage_rows(self.staging, self.table, screened)
+
+    def _screen(self, rows: DataFrame, scratch: Location) -> DataFrame:
         """Number the rows, then mark those that would break a key. Rejected rows leave gaps in the ids."""
-        table, ledger = self.table, self.warehouse.ledger
+        table, warehouse = self.table, self.warehouse
         if table.row_id:
             rows = number_rows(rows, table.row_id)
-        self._wait_for(table)
+        for parent in table.requires:
+            rows = screen_foreign_key(rows, parent.key, self._input(parent), scratch / parent.name)
         if table.row_id:
-            rows = rows.withColumn(table.row_id, F.col(table.row_id) + ledger.next_id(table.name))
-        is_empty = not ledger.row_count(table.name)
+            self._wait_for(table)
+            rows = rows.withColumn(table.row_id, F.col(table.row_id) + warehouse.ledger.next_id(table.name))
         # Row ids are unique by construction, and cleaning leaves one geolocation row per zip.
-        if table.key != table.row_id and not (table is model.GEOLOCATION and is_empty):
-            rows = screen_primary_key(rows, table.key, None if is_empty else self.warehouse.read(table))
-        for parent in table.requires:
-            rows = screen_foreign_key(rows, parent.key, self._input(parent))
-        return rows
-
-    def _stage_rows(self, raw: DataFrame) -> DataFrame:
-        """Write all rows once, split by outcome. Publishing moves the inserted ones out and quarantines the rest."""
-        clean, *inputs = _CLEANING[self.table]
-        screened = self._screen(clean(raw, *map(self._input, inputs)))
-        rows = conform(screened, self.table.columns | {POSITION: "bigint", REASON: "string"}).fillna({REASON: INSERTED})
-        folder = self.staging / QUARANTINE
-        rows.write.partitionBy(REASON).parquet(folder.uri)
-        return self.warehouse.spark.read.schema(rows.schema).parquet(folder.uri)
+        if table.key == table.row_id or (table is model.GEOLOCATION and self._stored(table) is None):
+            return rows
+        n_buckets = warehouse.buckets.count if table.bucketed else None
+        return screen_primary_key(rows, table.key, partial(self._stored, table), n_buckets)
 
     def _stage_stubs(self, parent: Table, children: DataFrame) -> int:
-        self._wait_for(parent)
-        sources = [self.warehouse.read(parent), self.batch.given.get(parent)]
-        known = union_all(rows.select(parent.key) for rows in sources if rows is not None)
-        missing = conform(missing_parents(children, parent.key, known), parent.columns)
-        stubs = materialize(missing, self.staging / STUBS / parent.name)
-        if self.batch.audit:
-            self._audit_foreign_key(children, parent, union_all([known, stubs]))
-        return stubs.count()
+        missing = missing_parents(children, parent.key, self._known_keys(parent))
+        return self.warehouse.stage_stubs(self.staging, parent, missing)
 
     def _keep_copy(self, cleaned: DataFrame, inserted: DataFrame) -> None:
         if self.batch.day:
@@ -229,14 +213,29 @@ class _Load:
         if self.table.extract.times:
             invalid_times(raw, self.table.extract.times).write.parquet((self.staging / INVALID_TIMES).uri)
 
-    def _audit_primary_key(self, rows: DataFrame) -> None:
-        _, n_null, n_repeated = count_key_defects(rows, self.table.key).first()
-        if n_null or n_repeated:
-            raise KeyViolation(f"{self.table.name}.{self.table.key} has {n_null} null and {n_repeated} repeated keys")
+    def _audit(self, inserted: DataFrame) -> None:
+        """Look for null, repeated and orphaned keys among the staged rows, in one query."""
+        table = self.table
+        parents = {parent: self._input(parent) for parent in table.looks_up + table.requires}
+        for parent in self.batch.backfills:
+            parents[parent] = self._known_keys(parent).union(self.warehouse.staged_stubs(self.staging, parent))
+        defects = {f"{table.key} is null or repeated": broken_keys(inserted, table.key)} | {
+            f"{parent.key} is missing from {parent.name}": missing_parents(inserted, parent.key, known)
+            for parent, known in parents.items()
+        }
+        found = union_all(keys.select(F.lit(defect).alias("defect")) for defect, keys in defects.items())
+        if violation := found.orderBy("defect").first():
+            raise KeyViolation(f"{table.name}.{violation.defect}")
+
+    def _stored(self, table: Table) -> DataFrame | None:
+        """What ``table`` holds once the earlier loads are published; None if that is nothing."""
+        self._wait_for(table)
+        return self.warehouse.read_by_key(table) if self.warehouse.ledger.row_count(table.name) else None
 
-    def _audit_foreign_key(self, rows: DataFrame, parent: Table, known: DataFrame | None = None) -> None:
-        if n_missing := missing_parents(rows, parent.key, self._input(parent) if known is None else known).count():
-            raise KeyViolation(f"{self.table.name}.{parent.key} has {n_missing} values that {parent.name} lacks")
+    def _known_keys(self, parent: Table) -> DataFrame:
+        """The keys that need no stub: those stored, and those of the parent's stand-in."""
+        sources = [rows for rows in (self._stored(parent), self.batch.given.get(parent)) if rows is not None]
+        return union_all(rows.select(parent.key) for rows in sources or [self.warehouse.read(parent)])
 
     def _input(self, source: Table | Extract) -> DataFrame:
         if source in self.batch.given:
@@ -244,7 +243,7 @@ class _Load:
         if isinstance(source, Table):
             self._wait_for(source)
             if self.warehouse.is_loaded(source):
-                return self.warehouse.read(source)
+                return self.warehouse.read_by_key(source)
         raise LookupError(f"{self.table.name} cannot be loaded without {source.name}")
 
     def _wait_for(self, table: Table) -> None:

@@ -12,8 +12,9 @@ from martwright.schemas import ORDER_TIMES, PRODUCT_MEASURES, Columns, Extract
 class Table:
     """A warehouse table and how its loads keep its keys valid.
 
-    ``row_id`` is a column that numbers the rows by their position in the extract. A foreign key has the name of
-    its parent's primary key, and parents are listed by what a load does with a key that they lack:
+    ``row_id`` is a column that numbers the rows by their position in the extract. The large tables in which loads
+    look keys up are ``bucketed`` by their key. A foreign key has the name of its parent's primary key, and parents
+    are listed by what a load does with a key that they lack:
 
     - ``looks_up``: cleaning takes the value from the parent, so it is always known;
     - ``requires``: the row is rejected;
@@ -25,6 +26,7 @@ class Table:
     key: str
     columns: Columns
     row_id: str | None = None
+    bucketed: bool = False
     looks_up: tuple[Table, ...] = ()
     requires: tuple[Table, ...] = ()
     backfills: tuple[Table, ...] = ()
@@ -63,6 +65,7 @@ SELLER = Table(
     schemas.RAW_SELLERS,
     key="seller_id",
     columns={"seller_id": "string", **_PLACE},
+    bucketed=True,
     looks_up=(GEOLOCATION,),
 )
 CLOSED_DEAL = Table(
@@ -84,6 +87,7 @@ CUSTOMER = Table(
     schemas.RAW_CUSTOMERS,
     key="customer_id",
     columns={"customer_id": "string", "customer_unique_id": "string", **_PLACE},
+    bucketed=True,
     looks_up=(GEOLOCATION,),
 )
 DATA_ORDER = Table(
@@ -96,6 +100,7 @@ DATA_ORDER = Table(
         "order_status": "string",
         **dict.fromkeys(ORDER_TIMES, "timestamp_ntz"),
     },
+    bucketed=True,
     backfills=(CUSTOMER,),
 )
 DATA_REVIEW = Table(
@@ -115,6 +120,7 @@ PRODUCT = Table(
         "product_category_name_english": "string",
         **dict.fromkeys(PRODUCT_MEASURES, "double"),
     },
+    bucketed=True,
     looks_up=(CATEGORY_PRODUCT,),
 )
 PAYMENT = Table(

@@ -9,6 +9,7 @@
     archive/<table>/load_date=<day>/                  each cleaned delta
     staging/                                          loads in progress
     ledger/                                           receipts of finished loads
+    _buckets                                          the number of buckets of the bucketed tables
 
 A load writes all its output to a staging folder and saves its receipt there. From then on only renames remain:
 stubs, then rows, then the receipt. A run that finds a staged receipt completes those renames, so a load stopped at
@@ -26,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.batches import INITIAL, batch_name, label_day
+from martwright.operators.cleaning import conform
 from martwright.operators.integrity import REASON
 from martwright.runtime import small_frame
 from martwright.schemas import DELTA_DATE, POSITION, Columns, ddl
+from martwright.sources.bucketed import Buckets
 from martwright.sources.files import Location, OwnedFolder
 from martwright.sources.versions import BatchTable
 from martwright.warehouse.ledger import Ledger, Receipt
@@ -91,6 +94,7 @@ class Warehouse:
         self.database = database
         self.progress = progress
         self.ledger = Ledger(self.root / "ledger")
+        self.buckets = Buckets(self.root)
 
     def folder_of(self, table_name: str) -> Location:
         return self.root / "tables" / table_name
@@ -105,6 +109,12 @@ class Warehouse:
         loaded_for_another_table = F.substring_index("load", "-", 1) != table.name
         return rows.withColumn("is_stub", loaded_for_another_table).select(*table.columns, *lineage)
 
+    def read_by_key(self, table: Table) -> DataFrame:
+        """The stored rows for a join on the primary key, which does not shuffle them if the table is bucketed."""
+        if not table.bucketed:
+            return self.read(table)
+        return self.buckets.read(self.folder_of(table.name), table.key, table.columns)
+
     def quarantine(self, table: Table) -> DataFrame:
         """The rows that were offered but not loaded, with their position, batch and reason."""
         rows = self._read(self.root / QUARANTINE / table.name, table.columns | {POSITION: "bigint", REASON: "string"})
@@ -122,8 +132,33 @@ class Warehouse:
     def new_staging(self, label: str) -> OwnedFolder:
         return OwnedFolder(self.root / "staging", label)
 
+    def stage_rows(self, staging: Location, table: Table, screened: DataFrame) -> DataFrame:
+        """Write screened rows once, split by outcome, and read them back.
+
+        Publishing moves the inserted ones into the table and quarantines the rest.
+        """
+        rows = conform(screened, table.columns | {POSITION: "bigint", REASON: "string"}).fillna({REASON: INSERTED})
+        folder = staging / QUARANTINE
+        if table.bucketed:
+            self.buckets.write(rows, table.key, folder, REASON)
+        else:
+            rows.write.partitionBy(REASON).parquet(folder.uri)
+        return self.spark.read.schema(rows.schema).parquet(folder.uri)
+
+    def stage_stubs(self, staging: Location, parent: Table, keys: DataFrame) -> int:
+        """Write a row for each of ``keys`` that holds nothing else, and count them."""
+        stubs = self.buckets.align(conform(keys, parent.columns), parent.key)
+        self.buckets.write(stubs, parent.key, staging / STUBS / parent.name)
+        return self.staged_stubs(staging, parent).count()
+
+    def staged_stubs(self, staging: Location, parent: Table) -> DataFrame:
+        """The keys that :meth:`stage_stubs` has written."""
+        schema = ddl({parent.key: parent.columns[parent.key]})
+        return self.spark.read.schema(schema).parquet((staging / STUBS / parent.name).uri)
+
     def publish(self, staging: Location, receipt: Receipt) -> Receipt:
         """Make a completely staged load part of the warehouse."""
+        self.buckets.record()
         receipt.save(staging)
         return self._move_in(staging, receipt)
 

@@ -12,7 +12,7 @@ from martwright.operators.cleaning import conform
 from martwright.operators.integrity import count_key_defects
 from martwright.operators.joins import unseen
 from martwright.runtime import cached
-from martwright.sources.versions import BatchTable
+from martwright.sources.versions import KeyedTable
 
 
 class Verdict(NamedTuple):
@@ -25,7 +25,7 @@ class Verdict(NamedTuple):
     n_inserted: int
 
 
-def load_or_reject(target: BatchTable, key: str, rows: DataFrame, day: date | None) -> Verdict:
+def load_or_reject(target: KeyedTable, rows: DataFrame, day: date | None) -> Verdict:
     """Append the rows with unseen keys, unless a key is null or repeated within the batch: then store nothing.
 
     The batch is staged in the target's types for the duration of the call. Offering it again adds nothing and
@@ -33,9 +33,9 @@ def load_or_reject(target: BatchTable, key: str, rows: DataFrame, day: date | No
     """
     batch = batch_name(day)
     with cached(conform(rows, target.columns)) as staged:
-        defects = count_key_defects(staged, key).first()
+        defects = count_key_defects(staged, target.key).first()
         if defects.n_null_keys or defects.n_repeated_keys:
             return Verdict(*defects, accepted=False, n_inserted=0)
         if not target.has(batch):
-            target.write(batch, unseen(staged, target.read(), key))
+            target.write(batch, unseen(staged, target.read_by_key(), target.key))
     return Verdict(*defects, accepted=True, n_inserted=target.read([batch]).count())

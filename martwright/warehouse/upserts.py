@@ -13,7 +13,7 @@ from martwright.operators.joins import distinct_keys
 from martwright.operators.rows import first_per_id, keep_last, last_per_id
 from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, Columns
 from martwright.sources.files import Location
-from martwright.sources.versions import BatchTable
+from martwright.sources.versions import KeyedTable
 from martwright.warehouse.model import DATA_ORDER
 
 _REVISION = "revision"
@@ -22,18 +22,18 @@ _REVISION = "revision"
 class UpsertTable:
     """A keyed table that stores the rows which each batch changed; readers see the last version of each.
 
-    A merge therefore writes as much as the batch holds, however large the table is, and a merge that fails leaves
-    the table as it was.
+    A merge therefore shuffles and writes as much as the batch holds, however large the table is, and a merge that
+    fails leaves the table as it was.
     """
 
     def __init__(self, folder: Location, key: str, columns: Columns):
         self.key = key
         self.columns = columns
-        self.changes = BatchTable(folder, columns | {_REVISION: "int"})
+        self.changes = KeyedTable(folder, key, columns | {_REVISION: "int"})
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key occurs in ``keys``, which must not repeat it."""
-        versions = self.changes.read().select(*self.changes.columns)
+        versions = self.changes.read_by_key()
         if keys is not None:
             versions = versions.join(keys.select(self.key), self.key, "left_semi")
         return keep_last(versions, self.key, order_by=_REVISION).select(*self.columns)

@@ -6,18 +6,19 @@ they leave out what needs extra passes over the data: row ids, filled measures a
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright import schemas
+from martwright.functions.batches import batch_rank
 from martwright.operators.integrity import accepted
 from martwright.operators.joins import distinct_keys
 from martwright.operators.rows import first_per_id
 from martwright.runtime import materialize
-from martwright.schemas import DELTA_DATE, POSITION
+from martwright.schemas import POSITION
+from martwright.sources.bucketed import Buckets
 from martwright.sources.extracts import Extracts
+from martwright.sources.files import Location
 from martwright.warehouse import cleaning
 
 
@@ -66,7 +67,18 @@ def orders(extracts: Extracts) -> DataFrame:
     return first_per_id(rows, "order_id").drop(POSITION)
 
 
-def order_ids(extracts: Extracts, through: date | None = None) -> DataFrame:
-    """The ids of the initial orders, and of those that deltas brought up to and including ``through``."""
-    arrived = F.col(DELTA_DATE).isNull() | (F.col(DELTA_DATE) <= F.lit(through))
-    return distinct_keys(extracts.read(schemas.RAW_ORDERS).where(arrived), "order_id")
+def order_ids(extracts: Extracts) -> DataFrame:
+    """The ids of the initial orders."""
+    return distinct_keys(extracts.initial(schemas.RAW_ORDERS), "order_id")
+
+
+def order_arrivals(extracts: Extracts, folder: Location) -> DataFrame:
+    """Every order id with the rank of its first batch as ``arrival``.
+
+    The result is stored in ``folder``, bucketed like the order table, so that the ids are shuffled only once
+    however many batches are checked against them.
+    """
+    orders, buckets = extracts.read(schemas.RAW_ORDERS).where(F.col("order_id").isNotNull()), Buckets(folder)
+    arrivals = orders.groupBy("order_id").agg(F.min(batch_rank()).alias("arrival"))
+    buckets.write(buckets.align(arrivals, "order_id"), "order_id", folder)
+    return buckets.read(folder, "order_id", dict(arrivals.dtypes))
