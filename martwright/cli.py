@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.plans import (
     deltas,
     estimates,
+    history,
     loads,
     places,
     predictions,
@@ -24,7 +25,7 @@ from martwright.plans import (
     serving,
     statistics,
 )
-from martwright.runtime import build_session
+from martwright.runtime import build_session, scratch_scope
 from martwright.sources.csv import CsvFormat, export_csv_once, infer_types, write_csv
 from martwright.sources.database import Database
 from martwright.sources.extracts import Extracts
@@ -39,9 +40,11 @@ from martwright.warehouse.mirror import mirror_warehouse
 from martwright.warehouse.model import TABLES, TABLES_BY_NAME, Table
 from martwright.warehouse.store import Warehouse
 
+_PLANS = (loads, deltas, history, serving, profiles, quality, places, statistics, reports, estimates, predictions)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (loads, deltas, serving, profiles, quality, places, statistics, reports, estimates, predictions)
+    for module in _PLANS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")
@@ -50,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 _INSPECTIONS = {
     "sizes": inspection.table_sizes,
+    "batches": inspection.rows_per_batch,
     "status": inspection.first_load_status,
     "foreign-keys": inspection.stored_foreign_keys,
     "quarantine": inspection.quarantine_summary,
@@ -66,9 +70,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
-    result = args.command(spark, args)
-    if result is None:
-        return
+    with scratch_scope():
+        result = args.command(spark, args)
+        if result is not None:
+            _deliver(result, args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if not args.output:
         result.show(args.rows, truncate=60)
     elif args.output.endswith(".csv"):

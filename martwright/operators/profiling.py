@@ -45,6 +45,16 @@ def overview(df: DataFrame, *more_figures: Column) -> DataFrame:
     return totals.union(_as_rows(_count_repeats(df, *halves), figure("duplicate_rows", F.col("n"))))
 
 
+def describe_columns(df: DataFrame) -> DataFrame:
+    """Each column's position from 1, type and count of non-null values, next to the count of rows."""
+    columns = [
+        f"struct('{name}' AS column_name, {position} AS column_position, '{kind}' AS data_type, "
+        f"count(*) AS n_rows, count(`{name}`) AS n_filled)"
+        for position, (name, kind) in enumerate(df.dtypes, start=1)
+    ]
+    return df.agg(F.array(*map(F.expr, columns)).alias("columns")).select(F.inline("columns"))
+
+
 def frequencies(df: DataFrame, *columns: str) -> DataFrame:
     """'count': how often each non-null value of the columns occurs."""
     texts = df.select(*[F.col(name).cast("string") for name in columns])

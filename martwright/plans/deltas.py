@@ -21,14 +21,23 @@ from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, RAW_CUSTOMERS,
 from martwright.sources.extracts import Source, open_extracts
 from martwright.sources.files import Location
 from martwright.sources.versions import KeyedTable
-from martwright.warehouse import upserts, views
+from martwright.warehouse import inspection, upserts, views
 from martwright.warehouse.cleaning import clean_customers
-from martwright.warehouse.loading import Batch, initial_batches, load_batches
-from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, GEOLOCATION, ITEM, PAYMENT, Table
+from martwright.warehouse.loading import Batch, in_load_order, initial_batches, load_batches
+from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, GEOLOCATION, ITEM, PAYMENT, TABLES, Table
 from martwright.warehouse.store import Warehouse
 from martwright.warehouse.strict import load_or_reject
 
 
+def refresh_warehouse(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+    """Bring all ten tables up to date, from the first load to the latest delta, and count what each batch added."""
+    extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
+    days = {table: extracts.delta_days(table.extract) for table in TABLES if table.extract.has_deltas}
+    deltas = [Batch(table, partial(extracts.batch, table.extract, day), day) for table in days for day in days[table]]
+    load_batches(warehouse, in_load_order(initial_batches(warehouse, extracts) + deltas))
+    return inspection.rows_per_batch(warehouse)
+
+
 def merge_customer_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Add each batch's unseen customers. A stored customer never changes, not even to a new address."""
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)

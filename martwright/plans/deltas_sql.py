@@ -2,8 +2,19 @@
 
 from __future__ import annotations
 
-from martwright.plans.common_sql import DAY, PARSED_ORDERS, first_per
-from martwright.plans.loads_sql import ITEM_FIELDS, PAYMENT_FIELDS, PLACED_CUSTOMERS, REPAIRED_ORDERS, REVIEW_FIELDS
+from martwright.plans.common_sql import DAY, PARSED_ORDERS, first_per, union
+from martwright.plans.loads_sql import (
+    COMPLETE_DEALS,
+    ITEM_FIELDS,
+    LOAD_CATEGORIES,
+    LOAD_GEOLOCATION,
+    LOAD_PRODUCTS,
+    LOAD_SELLERS,
+    PAYMENT_FIELDS,
+    PLACED_CUSTOMERS,
+    REPAIRED_ORDERS,
+    REVIEW_FIELDS,
+)
 from martwright.schemas import ORDER_TIMES
 
 _ARRIVAL = f"{DAY}, src_pos"
@@ -30,6 +41,56 @@ MERGE_REVIEW_DELTAS = _appended_facts("raw_reviews", "review_id", REVIEW_FIELDS)
 MERGE_ITEM_DELTAS = _appended_facts("raw_items", "orderitem_id", ITEM_FIELDS)
 MERGE_PAYMENT_DELTAS = _appended_facts("raw_payments", "payment_id", PAYMENT_FIELDS)
 
+# Customers, orders and reviews after all deltas. A customer stays a stub if an order named them before their row came.
+MERGED_WAREHOUSE = f"""
+WITH data_order AS ({MERGE_ORDER_DELTAS}), data_review AS ({MERGE_REVIEW_DELTAS}), arrived AS ({MERGE_CUSTOMER_DELTAS}),
+mentions AS (
+    SELECT customer_id, delta_date FROM data_order
+    UNION ALL SELECT customer_id, delta_date FROM raw_orders WHERE delta_date IS NOT NULL
+),
+named AS (SELECT customer_id, min({DAY}) AS first_named FROM mentions WHERE customer_id IS NOT NULL GROUP BY ALL),
+stubs AS (
+    SELECT customer_id, first_named AS delta_date FROM named n
+    WHERE NOT EXISTS (SELECT 1 FROM arrived WHERE customer_id = n.customer_id AND {DAY} <= first_named)
+),
+customer AS (
+    SELECT *, false AS is_stub FROM arrived ANTI JOIN stubs USING (customer_id)
+    UNION ALL BY NAME SELECT *, true AS is_stub FROM stubs
+)
+"""
+
+
+def _with_item_stubs(rows: str, key: str, *more_mentions: str) -> str:
+    sources = ("item", "raw_items WHERE delta_date IS NOT NULL")
+    mentions = [f"SELECT {key}, delta_date FROM {items}" for items in sources]
+    return f"""
+    WITH loaded AS ({rows})
+    SELECT NULL, false FROM loaded UNION ALL
+    SELECT min({DAY}), true FROM ({union([*mentions, *more_mentions])}) ANTI JOIN loaded USING ({key})
+    WHERE {key} IS NOT NULL GROUP BY {key}
+    """
+
+
+# The day on which each stored row came, and whether it is a stub.
+_STORED_ROWS = {
+    "category_product": f"SELECT NULL::DATE, false FROM ({LOAD_CATEGORIES})",
+    "geolocation": f"SELECT NULL::DATE, false FROM ({LOAD_GEOLOCATION})",
+    "closed_deal": f"SELECT NULL::DATE, false FROM ({COMPLETE_DEALS})",
+    "seller": _with_item_stubs(LOAD_SELLERS, "seller_id", f"SELECT seller_id, NULL FROM ({COMPLETE_DEALS})"),
+    "product": _with_item_stubs(LOAD_PRODUCTS, "product_id"),
+    "customer": "SELECT delta_date, is_stub FROM customer",
+    **{name: f"SELECT delta_date, false FROM {name}" for name in ("data_order", "data_review", "payment", "item")},
+}
+
+REFRESH_WAREHOUSE = f"{MERGED_WAREHOUSE}, payment AS ({MERGE_PAYMENT_DELTAS}), item AS ({MERGE_ITEM_DELTAS})" + union(
+    f"""
+    SELECT '{name}' AS table_name, if(day > DATE '0001-01-01', day::VARCHAR, 'initial') AS batch,
+           count(*) AS n_rows, count(*) FILTER (is_stub) AS n_stubs
+    FROM ({rows}) t(day, is_stub) GROUP BY batch
+    """
+    for name, rows in _STORED_ROWS.items()
+)
+
 ARCHIVE_DELTA_SNAPSHOTS = f"""
 SELECT src_pos, delta_date AS load_date, customer_id, customer_unique_id, zip_code, city, state_name
 FROM ({PLACED_CUSTOMERS}) WHERE delta_date IS NOT NULL

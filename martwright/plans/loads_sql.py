@@ -127,12 +127,16 @@ LOAD_REVIEWS = _initial_facts("raw_reviews", "review_id", REVIEW_FIELDS)
 LOAD_PAYMENTS = _initial_facts("raw_payments", "payment_id", PAYMENT_FIELDS)
 LOAD_ITEMS = _initial_facts("raw_items", "orderitem_id", ITEM_FIELDS)
 
-LOAD_PRODUCTS = f"""
+TRANSLATED_PRODUCTS = f"""
 WITH translations AS (SELECT * FROM ({LOAD_CATEGORIES}) {first_per("product_category_name", "product_name_id")})
+SELECT p.*, product_category_name_english
+FROM raw_products p JOIN translations t ON t.product_category_name = coalesce(p.product_category_name, 'sin_categoria')
+"""
+
+LOAD_PRODUCTS = f"""
 SELECT product_id, product_category_name_english,
        {", ".join(f"coalesce({finite(name)}, median({finite(name)}) OVER ()) AS {name}" for name in PRODUCT_MEASURES)}
-FROM raw_products p JOIN translations t ON t.product_category_name = coalesce(p.product_category_name, 'sin_categoria')
-{first_per("product_id")}
+FROM ({TRANSLATED_PRODUCTS}) {first_per("product_id")}
 """
 
 

@@ -10,13 +10,18 @@ from martwright.functions.text import spelling_key
 from martwright.models.zones import assign_zones, find_zone_centres
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
-from martwright.operators.rows import dedupe_rows
+from martwright.operators.quantiles import exact_quantiles, value_counts
+from martwright.operators.rows import dedupe_rows, first_per_id, union_all
 from martwright.operators.similarity import similar_pairs
 from martwright.runtime import materialize
 from martwright.schemas import GAZETTEER, POSITION, RAW_CUSTOMERS, RAW_GEOLOCATION, RAW_SELLERS, RAW_STATES
 from martwright.sources.extracts import Source, open_extracts
+from martwright.warehouse import views
 from martwright.warehouse.cleaning import geolocation_points, with_state_names
 
+# A step is about 11 metres.
+_STEPS_PER_DEGREE = 10_000
+
 
 def dedupe_geolocation_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Remove fully repeated points, keeping each one's first position and its number of copies."""
@@ -30,10 +35,49 @@ def audit_coordinates(spark: SparkSession, source: Source) -> DataFrame:
     return points.select(POSITION, "zip_code", "geolatitud", "geolongitud", *flags)
 
 
+def zip_location_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how far each zip's loaded location, which comes from its first point, lies from the median of all."""
+    extracts, by = open_extracts(spark, source), ["zip_code", "axis"]
+    coordinates = _points_inside(spark, extracts).unpivot("zip_code", ["geolatitud", "geolongitud"], "axis", "degrees")
+    # Whole steps leave few distinct values to sort, however many points a zip has.
+    steps = coordinates.dropna().withColumn("value", F.floor(F.col("degrees") * _STEPS_PER_DEGREE + 0.5))
+    medians = exact_quantiles(value_counts(steps, by), by, {"median": 50})
+
+    def median_of(axis: str) -> Column:
+        return F.max(F.when(F.col("axis") == axis, F.col("median") / _STEPS_PER_DEGREE))
+
+    middles = medians.groupBy("zip_code", F.col("n_values").alias("n_points")).agg(
+        median_of("geolatitud").alias("median_lat"), median_of("geolongitud").alias("median_lng")
+    )
+    compared = views.locations(extracts).select("zip_code", "geolatitud", "geolongitud").join(middles, "zip_code")
+    distance = geo.great_circle_km("geolatitud", "geolongitud", "median_lat", "median_lng")
+    return compared.withColumn("off_by_km", distance)
+
+
+def address_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the typed addresses that the load overwrites with another state or city, because the zip says so.
+
+    Cities that differ only in case, accents or punctuation agree, and so does anything with a missing value.
+    """
+    extracts = open_extracts(spark, source)
+    typed = union_all(
+        extracts.read(extract)
+        .select(F.lit(extract.name), f"{party}_zip_code_prefix", f"{party}_state", f"{party}_city")
+        .toDF("table_name", "zip_code", "typed_state", "typed_city")
+        for party, extract in (("customer", RAW_CUSTOMERS), ("seller", RAW_SELLERS))
+    )
+    addresses = typed.groupBy(*typed.columns).agg(F.count("*").alias("n_rows"))
+    points = with_state_names(_points(spark, extracts), extracts.read(RAW_STATES))
+    places = first_per_id(points.select(POSITION, "zip_code", "state", "city"), "zip_code")
+    other_city = spelling_key("typed_city") != spelling_key("city")
+    differs_in = F.when(F.col("typed_state") != F.col("state"), "state").when(other_city, "city")
+    compared = lookup(addresses, places, "zip_code", "inner").withColumn("differs_in", differs_in)
+    return compared.dropna(subset="differs_in").select(*typed.columns, "state", "city", "differs_in", "n_rows")
+
+
 def cluster_delivery_zones(spark: SparkSession, source: Source, n_zones: int = 20) -> DataFrame:
     """Divide all points inside the country into compact zones, and give each point its zone's centre."""
-    points = _corrected_points(spark, source).where("NOT out_of_bounds")
-    inside = points.select(POSITION, "geolatitud", "geolongitud").dropna()
+    inside = _points_inside(spark, source).drop("zip_code")
     return assign_zones(inside, find_zone_centres(inside, n_zones))
 
 
@@ -104,6 +148,11 @@ def _points(spark: SparkSession, source: Source) -> DataFrame:
     return geolocation_points(open_extracts(spark, source).read(RAW_GEOLOCATION))
 
 
+def _points_inside(spark: SparkSession, source: Source) -> DataFrame:
+    points = _corrected_points(spark, source).where("NOT out_of_bounds").dropna(subset=["geolatitud", "geolongitud"])
+    return points.select(POSITION, "zip_code", "geolatitud", "geolongitud")
+
+
 def _corrected_points(spark: SparkSession, source: Source) -> DataFrame:
     corrections = {
         "lat_flipped": geo.latitude_lost_sign("geolatitud"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from martwright.plans.common_sql import finite
+from martwright.plans.common_sql import finite, first_per
+from martwright.plans.loads_sql import LOAD_GEOLOCATION
 
 POINTS = f"""
 SELECT src_pos, geolocation_zip_code_prefix AS zip_code, {finite("geolocation_lat")} AS lat,
@@ -43,10 +44,14 @@ best AS (
 SELECT state, city, place, distance, latitude, longitude FROM spellings LEFT JOIN best USING (state, city)
 """
 
-NORMALIZE_CITY_NAMES = """
+
+def _spelling_key(text: str) -> str:
+    return f"trim(regexp_replace(strip_accents(lower({text})), '[^a-z0-9]+', ' ', 'g'))"
+
+
+NORMALIZE_CITY_NAMES = f"""
 WITH spellings AS (
-    SELECT state, city, trim(regexp_replace(strip_accents(lower(city)), '[^a-z0-9]+', ' ', 'g')) AS city_key,
-           count(*) AS n_rows
+    SELECT state, city, {_spelling_key("city")} AS city_key, count(*) AS n_rows
     FROM (
         SELECT customer_state, customer_city FROM raw_customers
         UNION ALL SELECT seller_state, seller_city FROM raw_sellers
@@ -78,3 +83,30 @@ clusters AS (
 )
 SELECT * FROM spellings JOIN clusters USING (state, city)
 """
+
+ZIP_LOCATION_AUDIT = f"""
+WITH signed AS (SELECT zip_code, if(lat > 5, -lat, lat) AS lat, -abs(lng) AS lng FROM ({POINTS})),
+middles AS (
+    SELECT zip_code, count(*) AS n_points, median(floor(lat * 1e4 + 0.5)) / 1e4 AS median_lat,
+           median(floor(lng * 1e4 + 0.5)) / 1e4 AS median_lng
+    FROM signed WHERE lat BETWEEN -33 AND 5 AND lng BETWEEN -73 AND -34 GROUP BY zip_code
+)
+SELECT * EXCLUDE (city, state_name), 2 * 6371 * asin(sqrt(
+           pow(sin((radians(median_lat) - radians(geolatitud)) / 2), 2)
+           + cos(radians(geolatitud)) * cos(radians(median_lat))
+             * pow(sin((radians(median_lng) - radians(geolongitud)) / 2), 2)
+       )) AS off_by_km
+FROM ({LOAD_GEOLOCATION}) JOIN middles USING (zip_code)
+"""
+
+ADDRESS_MISMATCHES = f"""
+WITH typed(table_name, zip_code, typed_state, typed_city) AS (
+    SELECT 'raw_customers', customer_zip_code_prefix, customer_state, customer_city FROM raw_customers
+    UNION ALL SELECT 'raw_sellers', seller_zip_code_prefix, seller_state, seller_city FROM raw_sellers
+),
+places AS (SELECT zip_code, state, city FROM ({POINTS}) JOIN raw_states ON sigla = state {first_per("zip_code")})
+SELECT *, CASE WHEN typed_state != state THEN 'state'
+               WHEN {_spelling_key("typed_city")} != {_spelling_key("city")} THEN 'city' END AS differs_in,
+       count(*) AS n_rows
+FROM typed JOIN places USING (zip_code) WHERE differs_in IS NOT NULL GROUP BY ALL
+"""

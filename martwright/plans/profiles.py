@@ -1,7 +1,7 @@
 """Profiles of the raw extracts, to be read before deciding how to clean them.
 
-Each is a long table of ``metric``, ``column_name``, ``item`` and ``value``, and starts with the counts of rows,
-columns, repeated rows and nulls. All batches count, and text compares exactly.
+A profile is a long table of ``metric``, ``column_name``, ``item`` and ``value``, and starts with the counts of
+rows, columns, repeated rows and nulls. All batches count, and text compares exactly.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from martwright import schemas
 from martwright.functions.numbers import percent_of, two_decimals
 from martwright.operators.cleaning import null_non_finite, parse_times
 from martwright.operators.profiling import (
+    describe_columns,
     distinct_count,
     duplicate_keys,
     figure,
@@ -26,6 +27,14 @@ from martwright.plans.statistics import FREIGHT_THRESHOLDS, PRODUCT_FIGURES
 from martwright.sources.extracts import Source, open_extracts
 
 
+def describe_extracts(spark: SparkSession, source: Source) -> DataFrame:
+    """List every field of every extract with its type and how many rows fill it."""
+    return union_all(
+        describe_columns(_fields(spark, source, extract)).select(F.lit(extract.name).alias("table_name"), "*")
+        for extract in schemas.EXTRACTS
+    )
+
+
 def profile_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Check the category translations for missing values and repeated rows."""
     return overview(_fields(spark, source, schemas.RAW_CATEGORIES))

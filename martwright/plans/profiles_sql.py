@@ -114,3 +114,13 @@ PROFILE_GEOLOCATION = _profile(
     _figure("distinct", _n_distinct("geolocation_zip_code_prefix"), "geolocation_zip_code_prefix"),
     _counts("geolocation_state"),
 )
+
+DESCRIBE_EXTRACTS = union(
+    f"""
+    SELECT '{extract.name}' AS table_name, '{name}' AS column_name, {position} AS column_position,
+           '{kind}' AS data_type, count(*) AS n_rows, count({finite(name) if kind == "double" else name}) AS n_filled
+    FROM {extract.name}
+    """
+    for extract in schemas.EXTRACTS
+    for position, (name, kind) in enumerate(extract.fields.items(), start=1)
+)

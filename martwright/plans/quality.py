@@ -13,11 +13,12 @@ from martwright.functions.columns import any_of
 from martwright.functions.numbers import percent_of
 from martwright.functions.times import out_of_order, parse_time
 from martwright.operators.cleaning import has_invalid_time, invalid_times, normalize_missing, parse_times
-from martwright.operators.integrity import Link, foreign_key_violations, primary_key_violations
+from martwright.operators.integrity import Link, accepted, foreign_key_violations, primary_key_violations
 from martwright.operators.joins import distinct_keys, flag_known, lookup
 from martwright.operators.profiling import missing_patterns
+from martwright.operators.quantiles import exact_quantiles
 from martwright.operators.rows import first_rows, union_all
-from martwright.runtime import concurrently, given_or_scratch
+from martwright.runtime import concurrently, given_or_scratch, materialize
 from martwright.schemas import (
     APPROVAL,
     CARRIER,
@@ -37,7 +38,7 @@ from martwright.schemas import (
 from martwright.sources.extracts import Source, open_extracts
 from martwright.sources.files import Location
 from martwright.sources.versions import write_version
-from martwright.warehouse import cleaning
+from martwright.warehouse import cleaning, views
 
 _RAW_PRIMARY_KEYS = {
     RAW_ORDERS: "order_id",
@@ -181,6 +182,22 @@ def products_missing_details(spark: SparkSession, source: Source) -> DataFrame:
     return products.where("no_category OR no_measure")
 
 
+def product_fill_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Show, per category and measure, how many gaps the load fills and how well the overall median suits them."""
+    extracts, by = open_extracts(spark, source), ["category", "column_name"]
+    products = accepted(cleaning.translate_products(extracts.read(RAW_PRODUCTS), views.categories(extracts)))
+    category = F.col("product_category_name_english").alias("category")
+    values = products.unpivot([category], list(schemas.PRODUCT_MEASURES), "column_name", "value")
+    counts = materialize(values.groupBy(*by, "value").agg(F.count("*").alias("n")))
+
+    known = counts.where("value IS NOT NULL")
+    overall = known.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    fills = exact_quantiles(overall, ["column_name"], {"filled_with": 50}).drop("n_values")
+    medians = exact_quantiles(known, by, {"category_median": 50})
+    gaps = counts.where("value IS NULL").join(fills, "column_name", "left").join(medians, by, "left")
+    return gaps.selectExpr(*by, "n AS n_missing", "ifnull(n_values, 0) AS n_known", "filled_with", "category_median")
+
+
 def normalize_missing_markers(spark: SparkSession, source: Source) -> DataFrame:
     """Turn every spelling of a missing value in the won deals into null, counting the changes in each row."""
     return normalize_missing(open_extracts(spark, source).read(RAW_CLOSED_DEALS), count_as="n_changed")

@@ -3,8 +3,18 @@
 from __future__ import annotations
 
 from martwright import schemas
-from martwright.plans.common_sql import BATCH, DAY, MARKERS, ORDER_TIMELINES, PARSED_ORDERS, TIME_SHAPE, time, union
-from martwright.plans.loads_sql import REPAIRED_ORDERS, ZIP_PLACES
+from martwright.plans.common_sql import (
+    BATCH,
+    DAY,
+    MARKERS,
+    ORDER_TIMELINES,
+    PARSED_ORDERS,
+    TIME_SHAPE,
+    finite,
+    time,
+    union,
+)
+from martwright.plans.loads_sql import REPAIRED_ORDERS, TRANSLATED_PRODUCTS, ZIP_PLACES
 
 CHECK_PRIMARY_KEYS = union(
     f"""
@@ -149,3 +159,13 @@ SELECT {BATCH} AS batch, (row_number() OVER (PARTITION BY delta_date ORDER BY sr
        src_pos, order_id, customer_id, order_status, order_purchase_timestamp
 FROM raw_orders QUALIFY row_no < 2
 """
+
+PRODUCT_FILL_AUDIT = f"WITH products AS ({TRANSLATED_PRODUCTS})" + union(
+    f"""
+    SELECT product_category_name_english AS category, '{name}' AS column_name,
+           count(*) - count({finite(name)}) AS n_missing, count({finite(name)}) AS n_known,
+           (SELECT median({finite(name)}) FROM products) AS filled_with, median({finite(name)}) AS category_median
+    FROM products GROUP BY category HAVING n_missing > 0
+    """
+    for name in schemas.PRODUCT_MEASURES
+)

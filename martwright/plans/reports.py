@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import holds
 from martwright.functions.geo import great_circle_km
 from martwright.functions.missing import UNKNOWN, or_unknown
 from martwright.functions.numbers import finite, percent_of, sum_or_zero, whole_cents
@@ -15,6 +16,7 @@ from martwright.functions.times import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     calendar_days_between,
+    day_of,
     month_of,
     parse_time,
     seconds_between,
@@ -44,7 +46,7 @@ from martwright.schemas import (
 )
 from martwright.sources.extracts import Extracts, Source, open_extracts
 from martwright.warehouse import views
-from martwright.warehouse.cleaning import clean_items, clean_orders
+from martwright.warehouse.cleaning import clean_items, clean_orders, clean_payments
 
 FAILED_STATUSES = ("canceled", "unavailable")
 
@@ -84,6 +86,24 @@ def stage_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     return means.join(quantiles, by).selectExpr(*by, "n_values AS n_orders", "mean_hours", "median_hours", "p90_hours")
 
 
+def daily_stage_backlog(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the orders that enter and leave each delivery stage per day, and those in it at the end of that day.
+
+    An order counts for a stage if both its times are known and in order, or if it has begun the stage and is
+    neither delivered nor failed. The running total sees one row per day on which anything moved.
+    """
+    orders = _current_orders(open_extracts(spark, source), "order_status", *MILESTONES)
+    spans = [F.expr(f"struct('{stage}' AS stage, {a} AS began, {b} AS ended)") for stage, (a, b) in STAGES.items()]
+    is_open = F.col("ended").isNull() & ~holds(F.col("order_status").isin(DELIVERED, *FAILED_STATUSES))
+    stays = orders.select("order_status", F.inline(F.array(*spans))).where(is_open | (F.col("began") <= F.col("ended")))
+    moves = stays.selectExpr("stage", "stack(2, began, true, ended, false) AS (time, enters)").dropna()
+    days = moves.groupBy("stage", day_of("time").alias("day")).agg(
+        F.count_if("enters").alias("n_entered"), F.count_if(~F.col("enters")).alias("n_left")
+    )
+    growth = F.col("n_entered") - F.col("n_left")
+    return days.withColumn("n_waiting", F.sum(growth).over(Window.partitionBy("stage").orderBy("day")))
+
+
 def uncompleted_sales_share(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the monthly share of orders that failed or are still open, and the value of those that failed."""
     extracts = open_extracts(spark, source)
@@ -181,6 +201,28 @@ def warehouse_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
     return totals.where("n_items > 0").fillna("").select(*shown)
 
 
+def payment_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how buyers pay, per purchase month and payment type: payments, orders, amount and mean instalments."""
+    extracts = open_extracts(spark, source)
+    payments = clean_payments(extracts.read(RAW_PAYMENTS))
+    per_order = payments.groupBy("order_id", or_unknown("payment_type").alias("payment_type")).agg(
+        F.count("*").alias("n"),
+        F.sum("payment_value").alias("paid"),
+        F.max("payment_installments").alias("installments"),
+    )
+    months = _current_orders(extracts, PURCHASE).select("order_id", _purchase_month()).dropna()
+    return (
+        lookup(per_order, months, "order_id", "inner")
+        .groupBy("purchase_month", "payment_type")
+        .agg(
+            F.sum("n").alias("n_payments"),
+            F.count("*").alias("n_orders"),
+            sum_or_zero("paid").alias("paid"),
+            F.avg("installments").alias("mean_installments"),
+        )
+    )
+
+
 def reconcile_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Find the orders whose payments, in whole cents, do not add up to the price and freight of their items.
 

@@ -10,6 +10,7 @@ from martwright.plans.loads_sql import (
     LOAD_ORDERS,
     LOAD_PRODUCTS,
     LOAD_SELLERS,
+    PAYMENT_FIELDS,
 )
 
 _ORDERS = f"""
@@ -158,3 +159,29 @@ SELECT coalesce(floor(km / 250) * 250, -1)::INT AS band_km, count(*) AS n_items,
        avg(km) AS mean_km
 FROM routes GROUP BY 1
 """
+
+DAILY_STAGE_BACKLOG = f"""
+WITH stays AS (
+    FROM (
+        SELECT order_status, unnest(['approval', 'dispatch', 'transit']) AS stage,
+               unnest([p, a, c]) AS began, unnest([a, c, d]) AS ended
+        FROM {_ORDERS}
+    ) WHERE began <= ended OR ended IS NULL AND ifnull(order_status, '') NOT IN ('delivered', 'canceled', 'unavailable')
+),
+spans AS (SELECT stage, began::DATE AS began, ended::DATE AS ended, count(*) AS n FROM stays GROUP BY ALL),
+days AS (SELECT DISTINCT stage, unnest([began, ended]) AS day FROM spans)
+SELECT stage, day, sum(if(began = day, n, 0))::BIGINT AS n_entered, sum(if(ended = day, n, 0))::BIGINT AS n_left,
+       sum(if(began <= day AND (ended IS NULL OR ended > day), n, 0))::BIGINT AS n_waiting
+FROM days JOIN spans USING (stage) WHERE day IS NOT NULL GROUP BY stage, day
+"""
+
+PAYMENT_MIX = f"""
+WITH per_order AS (
+    SELECT purchase_month, ifnull(payment_type, 'unknown') AS payment_type, order_id, count(*) AS n,
+           sum(payment_value) AS paid, max(payment_installments) AS installments
+    FROM (SELECT {PAYMENT_FIELDS} FROM raw_payments) JOIN {_ORDERS} USING (order_id) WHERE p IS NOT NULL GROUP BY ALL
+)
+SELECT purchase_month, payment_type, sum(n)::BIGINT AS n_payments, count(DISTINCT order_id) AS n_orders,
+       ifnull(sum(paid), 0) AS paid, avg(installments) AS mean_installments
+FROM per_order GROUP BY ALL
+"""

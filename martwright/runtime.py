@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -30,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_scratch_scopes: list[ExitStack] = []
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; ``settings`` override them."""
@@ -60,7 +62,20 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
         root = context.getCheckpointDir()
-    return OwnedFolder(Location(spark, root), label)
+    folder = OwnedFolder(Location(spark, root), label)
+    return _scratch_scopes[-1].enter_context(folder) if _scratch_scopes else folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the ``with`` block, remove the scratch folders that any thread made during it.
+
+    A job's result may still read its scratch data, so it must be saved or shown inside the block.
+    """
+    with ExitStack() as folders:
+        _scratch_scopes.append(folders)
+        folders.callback(_scratch_scopes.remove, folders)
+        yield
 
 
 def given_or_scratch(spark: SparkSession, path: str | None, label: str) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +12,8 @@ from martwright.operators.rows import union_all
 from martwright.runtime import temporary_folder
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, stream_csv
 from martwright.streaming.files import start
-from martwright.warehouse.loading import Batch, load_batches
-from martwright.warehouse.model import TABLES, TABLES_BY_NAME, Table
+from martwright.warehouse.loading import Batch, in_load_order, load_batches
+from martwright.warehouse.model import TABLES_BY_NAME, Table
 from martwright.warehouse.store import Warehouse
 
 
@@ -62,4 +60,4 @@ def _split(landed: DataFrame, add_stubs: bool) -> list[Batch]:
         rows = landed.where((F.col("table") == table_name) & (F.col("batch") == batch)).select(*table.extract.columns)
         rows = rows.distinct() if n_copies > 1 else rows
         batches.append(Batch(table, rows, batch_day(batch), delivery, add_stubs=add_stubs))
-    return sorted(batches, key=lambda batch: (batch.day or date.min, TABLES.index(batch.table)))
+    return in_load_order(batches)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.batches import INITIAL
+from martwright.functions.batches import INITIAL, batch_label
 from martwright.functions.columns import count_true
 from martwright.functions.numbers import sum_or_zero
 from martwright.operators.integrity import REASON, Link, foreign_key_violations
@@ -32,6 +32,17 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def rows_per_batch(warehouse: Warehouse) -> DataFrame:
+    """Per table, the rows that each batch added, and the stubs among them."""
+    rows = union_all(
+        warehouse.read(table, DELTA_DATE, "is_stub").selectExpr(f"'{table.name}' AS table_name", DELTA_DATE, "is_stub")
+        for table in TABLES
+    )
+    return rows.groupBy("table_name", batch_label().alias("batch")).agg(
+        F.count("*").alias("n_rows"), F.count_if("is_stub").alias("n_stubs")
+    )
+
+
 def first_load_status(warehouse: Warehouse) -> DataFrame:
     """Per table, its rows, its distinct primary keys, and the run that finished its first load, if any has."""
     receipts = {table.name: warehouse.ledger.find(table.name, INITIAL) for table in TABLES}

@@ -86,6 +86,11 @@ class Batch:
         return self.table.backfills if self.add_stubs else ()
 
 
+def in_load_order(batches: Iterable[Batch]) -> list[Batch]:
+    """Sort batches by day, and within a day parents first."""
+    return sorted(batches, key=lambda batch: (batch.day or date.min, TABLES.index(batch.table)))
+
+
 def initial_batches(
     warehouse: Warehouse, extracts: Extracts, tables: Sequence[Table] = TABLES, audit: bool = False
 ) -> list[Batch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from datetime import date
 from pathlib import Path
@@ -13,6 +14,7 @@ from martwright.plans import deltas
 from martwright.schemas import RAW_CUSTOMERS, RAW_ORDERS, RAW_REVIEWS
 from martwright.sources.extracts import Extracts
 from martwright.warehouse import inspection, upserts
+from martwright.warehouse.catalog import create_tables
 from martwright.warehouse.drop_folder import DELTA_TABLES, apply_deltas, delta_report
 from martwright.warehouse.loading import Batch, load_batches
 from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, PAYMENT
@@ -90,6 +92,26 @@ def test_a_file_that_replaces_a_consumed_one_is_a_further_delivery(spark, loaded
     assert rows_of(stored.select("review_id", "review_score")) == [(0, 1), (1, 3), (2, 4), (3, 5)]
 
 
+def test_a_dropped_file_is_known_by_its_content_not_its_size_or_age(spark, loaded, tmp_path):
+    file = tmp_path / "today" / "data_review.csv"
+    for age, score in enumerate([3, 3, 4, 3]):
+        write_csv_file(file, RAW_REVIEWS.fields, [review("o1", score)])
+        os.utime(file, (age, age))
+        apply_deltas(Warehouse(spark, loaded), str(file.parent), day=MONDAY)
+    stored = Warehouse(spark, loaded).read(DATA_REVIEW)
+    assert rows_of(stored.select("review_id", "review_score")) == [(0, 1), (1, 3), (2, 4)]
+
+
+def test_the_buckets_stay_as_they_are_when_the_session_changes(spark, loaded, drops, merged, configure):
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = create_tables(spark, "resized", loaded)
+    apply_deltas(warehouse, drops)
+    assert contents(warehouse) == contents(merged)
+    for key in ("c1", "c2", "c3", "c4"):
+        found = spark.sql("SELECT customer_id FROM resized.customer WHERE customer_id = ?", [key])
+        assert rows_of(found) == [(key,)]
+
+
 def test_other_tables_take_deltas_on_request(spark, loaded, drops):
     warehouse = Warehouse(spark, loaded)
     apply_deltas(warehouse, drops, tables=(DATA_ORDER, PAYMENT))
@@ -126,6 +148,15 @@ def test_a_later_run_applies_only_new_batches(spark, shop, tmp_path, job):
     assert files_below(store) == all_files
 
 
+def test_a_refresh_adds_what_is_new_and_then_nothing(spark, shop, loaded):
+    added = [row for row in rows_of(deltas.refresh_warehouse(spark, shop, loaded)) if row[1] == str(MONDAY)]
+    counts = {"customer": (2, 1), "data_order": (2, 0), "data_review": (1, 0), "payment": (1, 0)}
+    assert {row[0]: row[2:] for row in added} == counts
+    before = files_below(Path(loaded))
+    deltas.refresh_warehouse(spark, shop, loaded)
+    assert files_below(Path(loaded)) == before
+
+
 def test_a_rejected_batch_stores_nothing_and_stops_nothing(spark, tmp_path):
     days = [date(2024, 3, day) for day in range(1, 5)]
     keys = (["a", "b"], ["c", "d", "d"], ["e", None], ["b", "c"])

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from martwright.operators import cleaning, integrity, joins, rows
+from martwright.operators import cleaning, integrity, joins, profiling, rows
 from tests.support import rows_of
 
 KEYED = "src_pos bigint, key string"
@@ -81,3 +81,9 @@ def test_copies_do_not_conflict(frame):
     df = frame(f"{KEYED}, x double", [*copies, *rivals, (5, "c", 1.0)])
     violations = integrity.primary_key_violations(df, "key")
     assert rows_of(violations) == [("repeated", "a", 2, 1, False), ("repeated", "b", 2, 3, True)]
+
+
+def test_a_value_in_another_column_makes_another_row(frame):
+    df = frame(f"{KEYED}, a string, b string", [(1, "k", "x", None), (2, "k", None, "x")])
+    assert integrity.primary_key_violations(df, "key").first().conflicting
+    assert profiling.overview(df.drop("src_pos")).where("metric = 'duplicate_rows'").first().value == 0

@@ -12,7 +12,10 @@ from martwright.operators import integrity, quantiles, rows
 from martwright.operators.joins import lookup
 from martwright.plans.serving import cluster_order_facts
 from martwright.sources.bucketed import read_bucketed, write_bucketed
-from tests.support import executed_plan
+from martwright.sources.files import Location
+from martwright.warehouse.model import CUSTOMER
+from martwright.warehouse.upserts import UpsertTable
+from tests.support import executed_plan, rows_of
 
 N_ROWS = 90_000
 READ_ONLY_JOBS = [
@@ -58,6 +61,40 @@ def test_numbering_and_screening_spread_over_many_tasks(facts):
     assert largest_share(integrity.screen_primary_key(facts, "key")) < 0.05
 
 
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_salting_a_hot_key_changes_no_verdict(facts, frame, hot_key):
+    key = F.when(F.col("key") == "hot", hot_key).otherwise(F.concat(F.lit("hot#"), F.col("src_pos") % 50_000))
+    offered = integrity.reject(facts.select("src_pos", key.alias("key")), F.col("src_pos") < 9_000, "unknown_zip")
+    screened = integrity.screen_primary_key(offered, "key", frame("key string", ["hot#1", "hot#2"]), n_buckets=64)
+
+    seen, expected = set(), []
+    for position, value, reason in rows_of(offered):
+        if not reason:
+            first = "already_stored" if value in ("hot#1", "hot#2") else None
+            reason = "null_key" if value is None else "repeated_key" if value in seen else first
+            seen.add(value)
+        expected.append((position, value, reason))
+    assert rows_of(screened) == expected
+    assert largest_share(screened) < 0.05
+
+
+def test_a_batch_is_checked_without_shuffling_the_stored_table(first_load, facts):
+    batch, stored = facts.withColumnRenamed("key", "customer_id"), first_load.read_by_key(CUSTOMER)
+    plan = executed_plan(integrity.screen_primary_key(batch, "customer_id", stored, first_load.buckets.count))
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stored_versions_are_matched_and_merged_without_a_shuffle(spark, facts, tmp_path):
+    table = UpsertTable(Location(spark, str(tmp_path)), "src_pos", dict(facts.dtypes))
+    table.write("first", facts.where("src_pos < 200"))
+    table.write("second", facts.where("src_pos BETWEEN 100 AND 299"))
+    assert "Exchange" not in executed_plan(table.read())
+    missing = integrity.missing_parents(facts.where("src_pos <= 300"), "src_pos", table.read())
+    assert executed_plan(missing).count("Exchange") == 1
+    assert rows_of(missing) == [(300,)]
+
+
 def test_rows_are_reduced_before_they_are_shuffled(facts):
     assert "partial_min_by" in executed_plan(rows.keep_first(facts, "key"))
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(rows.first_rows(facts, ["key"], 2)))

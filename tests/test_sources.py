@@ -10,12 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from martwright import runtime
-from martwright.schemas import GAZETTEER, RAW_ORDERS, RAW_SELLERS, RAW_STATES
+from martwright.operators.cleaning import normalize_missing, null_non_finite, parse_times
+from martwright.schemas import GAZETTEER, RAW_ITEMS, RAW_ORDERS, RAW_REVIEWS, RAW_SELLERS, RAW_STATES
 from martwright.sources import csv
 from martwright.sources.database import Database, embedded_database, publish_table, read_table
 from martwright.sources.extracts import Extracts
 from martwright.sources.files import Location
-from martwright.sources.versions import BatchTable
+from martwright.sources.versions import BatchTable, KeyedTable
+from martwright.warehouse import exchange
 from tests.support import files_below, rows_of, write_csv_file
 
 
@@ -93,6 +95,29 @@ def test_writing_a_batch_again_replaces_only_that_batch(spark, tmp_path):
     assert all("batch=007" in file for file in table.read(["007"]).inputFiles())
 
 
+def test_a_bucketed_read_skips_replaced_and_unfinished_versions(spark, tmp_path):
+    table = KeyedTable(Location(spark, str(tmp_path)), "id", {"id": "bigint"})
+    assert table.read_by_key().isEmpty()
+    for batch, key in (("a", 1), ("b", 2), ("b", 3), ("c", 4)):
+        table.write(batch, spark.range(key, key + 1))
+    (tmp_path / "batch=c" / "version=1" / "_FINISHED").unlink()
+    assert rows_of(table.read_by_key()) == [(1,), (3,)]
+    assert rows_of(table.read_by_key(["b"])) == [(3,)]
+    assert not spark.catalog.listTables(pattern="martwright_*")
+
+
+def test_reviews_and_items_cross_as_typed_csv(spark, odd, tmp_path):
+    extracts = Extracts(spark, odd)
+    csv.write_csv(extracts.read(RAW_REVIEWS), str(tmp_path / "reviews"))
+    expected = parse_times(normalize_missing(extracts.read(RAW_REVIEWS)), RAW_REVIEWS.times)
+    assert rows_of(exchange.read_reviews(spark, str(tmp_path / "reviews"))) == rows_of(expected)
+
+    items, path = extracts.read(RAW_ITEMS), str(tmp_path / "items")
+    assert (exchange.export_items(items, path), exchange.export_items(items.limit(1), path)) == (True, False)
+    exported = exchange.read_exported_items(spark, path).select("src_pos", "price")
+    assert rows_of(exported) == rows_of(null_non_finite(items).select("src_pos", "price"))
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_csv_extracts_are_bound_by_name_and_ordered_by_file(spark, configure, tmp_path, multiline):
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"})
@@ -149,3 +174,12 @@ def test_temporary_folders_lie_in_the_shared_space_and_vanish(spark):
         shared = spark.conf.get(runtime.SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
         assert folder.exists() and folder.uri.startswith(shared)
     assert not folder.exists()
+
+
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    earlier = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope():
+        folder = runtime.scratch_folder(spark, "trial")
+        assert runtime.materialize(earlier, folder).count() == 3
+    assert not folder.exists()
+    assert earlier.count() == 3
