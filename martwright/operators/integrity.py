@@ -7,7 +7,7 @@ can be accounted for.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,36 +44,31 @@ def accepted(df: DataFrame) -> DataFrame:
 
 
 def screen_primary_key(
-    df: DataFrame,
-    key: str,
-    stored: DataFrame | Callable[[], DataFrame | None] | None = None,
-    n_buckets: int | None = None,
+    df: DataFrame, key: str, stored: DataFrame | None = None, n_buckets: int | None = None
 ) -> DataFrame:
     """Reject null keys, all but the first row of a repeated key, and keys that ``stored`` already has.
 
     The rows are shuffled once, by key, and with ``n_buckets`` come out aligned with a table of so many buckets.
-    ``stored`` may be a function, which is called after the work that does not need it.
+    :func:`salt_hot_keys` is applied first, unless the caller has done so while waiting for ``stored``.
     """
-    keyed = reject(df, F.col(key).isNull(), NULL_KEY)
-    salted = _salt_hot_keys(keyed, key, n_buckets or shuffle_partitions(df.sparkSession))
+    salted = df if "_slot" in df.columns else salt_hot_keys(df, key)
     spread = salted.repartition(n_buckets, "_slot") if n_buckets else salted
     rank = F.row_number().over(Window.partitionBy("_slot").orderBy(F.col(REASON).isNotNull(), POSITION))
     judged = reject(spread, rank > 1, REPEATED_KEY)
-
-    stored = stored() if callable(stored) else stored
     if stored is not None:
         matched = judged.join(stored.selectExpr(f"CAST({key} AS string) AS _slot", "true AS _stored"), "_slot", "left")
         judged = reject(matched, F.col("_stored"), ALREADY_STORED)
-    return judged.select(*keyed.columns)
+    return judged.drop("_slot", "_stored")
 
 
-def _salt_hot_keys(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
-    """Add ``_slot``: the key as text, with a salt for the rejected rows of a hot key.
+def salt_hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """Reject null keys and most repeats of hot keys, and add ``_slot``: the key as text, salted for those rows.
 
     A row that comes after another of its key is a repeat. So one early sighting of a hot key is enough to reject
-    all but about a hundred of its rows before the shuffle, and these need not meet in one task.
+    all but about a hundred of its rows before any shuffle, and the rejected ones need not meet in one task.
     """
-    n_pieces = _PIECES_PER_TASK * n_tasks
+    rows = reject(df, F.col(key).isNull(), NULL_KEY)
+    n_pieces = _PIECES_PER_TASK * shuffle_partitions(df.sparkSession)
     seen_at = F.min(F.when(F.col(REASON).isNull(), F.col(POSITION))).alias("seen_at")
     sightings = rows.sample(_SCOUTED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("n"), seen_at)
     # Any key beyond the commonest n_pieces is smaller than one piece. That bounds the broadcast below.
@@ -93,22 +88,27 @@ def _salt_hot_keys(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
     return thinned.select(*rows.columns, F.concat_ws("#", key, salt).alias("_slot"))
 
 
-def screen_foreign_key(df: DataFrame, key: str, parent: DataFrame, scratch: Location | None = None) -> DataFrame:
+def screen_foreign_key(
+    df: DataFrame, key: str, parent: DataFrame, n_buckets: int | None = None, scratch: Location | None = None
+) -> DataFrame:
     """Reject rows whose key ``parent`` lacks, as ``unknown_<key>``. A null key passes, as it does in SQL.
 
     The unknown keys are stored first, in ``scratch`` if given. Spark then knows their size, and if they are few it
     marks the rows without shuffling them.
     """
-    unknown = materialize(missing_parents(df, key, parent), scratch)
+    unknown = materialize(missing_parents(df, key, parent, n_buckets), scratch)
     return reject(flag_known(df, unknown, key, "_unknown"), F.col("_unknown"), f"unknown_{key}").drop("_unknown")
 
 
-def missing_parents(children: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+def missing_parents(children: DataFrame, key: str, parent: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Each non-null key that ``children`` name and ``parent`` lacks, once: the stubs that ``parent`` needs.
 
-    The keys are deduplicated before the join, so a hot one is a single row, and a bucketed parent is not shuffled.
+    The keys are deduplicated before the join, so a hot one is a single row. A parent that is stored in
+    ``n_buckets`` buckets is not shuffled.
     """
-    matched = distinct_keys(children, key).join(parent.selectExpr(key, "true AS _known"), key, "left")
+    named = distinct_keys(children, key)
+    aligned = named.repartition(n_buckets, key) if n_buckets else named
+    matched = aligned.join(parent.selectExpr(key, "true AS _known"), key, "left")
     return matched.where("_known IS NULL").select(key)
 
 

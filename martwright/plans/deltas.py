@@ -122,7 +122,8 @@ def _append_order_facts(spark: SparkSession, source: Source, location: str | Non
     days = [None, *extracts.delta_days(table.extract)]
     if new_days := [day for day in days if not warehouse.ledger.find(table.name, batch_name(day))]:
         with temporary_folder(spark, "order-arrivals") as folder:
-            arrivals = views.order_arrivals(extracts, folder)
+            n_buckets = warehouse.buckets[DATA_ORDER.name].fit(extracts.read(RAW_ORDERS))
+            arrivals = views.order_arrivals(extracts, folder, n_buckets)
 
             def batch(day: date | None) -> Batch:
                 orders = arrivals.where(F.col("arrival") <= batch_rank(F.lit(day).cast("date")))

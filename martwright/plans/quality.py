@@ -134,7 +134,8 @@ def quarantine_bad_timestamps(spark: SparkSession, source: Source, location: str
     timed = [extract for extract in schemas.EXTRACTS if extract.times]
 
     def quarantine(extract: Extract) -> DataFrame:
-        rows = extracts.read(extract).where(has_invalid_time(extract.times))
+        # Without rebalancing, every task of the scan would write a file of a few rows.
+        rows = extracts.read(extract).where(has_invalid_time(extract.times)).hint("rebalance")
         stored = write_version(root / "quarantine" / extract.name, rows.write.parquet)
         return _of_table(extract, invalid_times(spark.read.schema(rows.schema).parquet(stored.uri), extract.times))
 

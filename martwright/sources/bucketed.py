@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,50 +14,71 @@ from martwright.runtime import shuffle_partitions, small_frame, sql_text
 from martwright.schemas import Columns, ddl
 from martwright.sources.files import Location
 
+_ROWS_PER_NEW_BUCKET = 500_000
+
 # A bucket is oversized if it exceeds both of these.
 _OVERSIZED_BYTES = 256 * 2**20
 _OVERSIZED_FACTOR = 2
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """A number of buckets that suits ``rows``.
+
+    Every write makes a file per bucket, so a small table gets no more buckets than there are cores. A large one gets
+    at most the session's number of shuffle partitions.
+    """
+    fewest, most = rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession)
+    if most <= fewest:
+        return most
+    return min(most, max(fewest, math.ceil(rows.count() / _ROWS_PER_NEW_BUCKET)))
+
+
 class Buckets:
-    """The layout of the Parquet folders below ``home`` that are bucketed by a unique key.
+    """The layout of a growing Parquet table in ``folder`` that is bucketed by ``key``, which no write may repeat often.
 
-    A batch is matched against such a folder without shuffling what is stored. The number of buckets is the session's
-    number of shuffle partitions at the time of the first :meth:`record`, and never changes afterwards.
+    A batch is matched against such a table without shuffling what is stored. A new table takes the given ``count``
+    of buckets, or else one to suit its first batch, and keeps it for good.
     """
 
-    def __init__(self, home: Location):
-        self.spark = home.spark
-        self._file = home / "_buckets"
-        self.count = int(self._file.read_text()) if self._file.exists() else shuffle_partitions(self.spark)
+    def __init__(self, folder: Location, key: str, count: int | None = None):
+        self.spark = folder.spark
+        self.folder = folder
+        self.key = key
+        self._file = folder / "_buckets"
+        self.count = int(self._file.read_text()) if self._file.exists() else count
+
+    def fit(self, rows: DataFrame) -> int:
+        """Return the number of buckets, choosing it for a first batch like ``rows`` if the table is new."""
+        self.count = self.count or bucket_count(rows)
+        return self.count
 
     def record(self) -> None:
-        """Fix the number of buckets for all later runs."""
+        """Keep the number of buckets for all later runs. This must precede the table's first file."""
         if not self._file.exists():
             self._file.write_text(str(self.count))
 
-    def clause(self, key: str) -> str:
-        """The layout as part of a ``CREATE TABLE`` statement."""
-        return f"CLUSTERED BY (`{key}`) INTO {self.count} BUCKETS"
+    def clause(self) -> str:
+        """The layout as part of a ``CREATE TABLE`` statement; nothing while the table is new."""
+        return f"CLUSTERED BY (`{self.key}`) INTO {self.count} BUCKETS" if self.count else ""
 
-    def align(self, rows: DataFrame, key: str) -> DataFrame:
+    def align(self, rows: DataFrame) -> DataFrame:
         """Bring each bucket's rows into one task. Spark skips the shuffle if they are there already."""
-        return rows.repartition(self.count, key)
+        return rows.repartition(self.fit(rows), self.key)
 
-    def write(self, rows: DataFrame, key: str, folder: Location, *partition_by: str) -> None:
-        """Write a new folder. Each task writes a file for every bucket that it holds, so ``rows`` should be aligned."""
+    def write(self, aligned: DataFrame, target: Location, *partition_by: str) -> None:
+        """Write a new folder, which lies in the table's or can be moved there."""
         with self._catalog_entry() as name:
-            writer = rows.write.bucketBy(self.count, key).partitionBy(*partition_by)
-            writer.saveAsTable(name, format="parquet", path=folder.qualified())
+            writer = aligned.write.bucketBy(self.count, self.key).partitionBy(*partition_by)
+            writer.saveAsTable(name, format="parquet", path=target.qualified())
 
-    def read(self, folder: Location, key: str, columns: Columns) -> DataFrame:
-        """Read all files below ``folder``, however many writes they came from."""
-        if not folder.exists():
+    def read(self, columns: Columns) -> DataFrame:
+        """Read all files of the table, however many writes they came from."""
+        if not self.folder.exists():
             return small_frame(self.spark, [], ddl(columns))
         with self._catalog_entry() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({ddl(columns)}) USING parquet OPTIONS (recursiveFileLookup true) "
-                f"{self.clause(key)} LOCATION {sql_text(folder.qualified())}"
+                f"{self.clause()} LOCATION {sql_text(self.folder.qualified())}"
             )
             return self.spark.table(name)
 

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import distinct_keys
 from martwright.runtime import small_frame
 from martwright.schemas import Columns, ddl
 from martwright.sources.bucketed import Buckets
@@ -93,18 +94,23 @@ class KeyedTable(BatchTable):
     def __init__(self, folder: Location, key: str, columns: Columns, partition: str = "batch"):
         super().__init__(folder, columns, partition)
         self.key = key
-        self.buckets = Buckets(folder)
+        self.buckets = Buckets(folder, key)
 
     def read_by_key(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, ready to be joined or grouped on the key without a shuffle."""
         wanted = [_origin(self._current(batch).uri) for batch in (self.batches() if batches is None else batches)]
-        rows = self.buckets.read(self.folder, self.key, self.columns | {_ORIGIN: "string"})
+        rows = self.buckets.read(self.columns | {_ORIGIN: "string"})
         return rows.where(F.col(_ORIGIN).isin(wanted)).drop(_ORIGIN)
 
+    def matching(self, rows: DataFrame, batches: Iterable[str] | None = None) -> DataFrame:
+        """The part of :meth:`read_by_key` whose keys occur in ``rows``."""
+        keys = self.buckets.align(distinct_keys(rows, self.key))
+        return self.read_by_key(batches).join(keys, self.key, "left_semi")
+
     def _write_files(self, rows: DataFrame, path: str) -> None:
+        marked = self.buckets.align(rows).withColumn(_ORIGIN, F.lit(_origin(path)))
         self.buckets.record()
-        marked = self.buckets.align(rows, self.key).withColumn(_ORIGIN, F.lit(_origin(path)))
-        self.buckets.write(marked, self.key, Location(self.folder.spark, path))
+        self.buckets.write(marked, Location(self.folder.spark, path))
 
 
 def _origin(version_path: str) -> str:

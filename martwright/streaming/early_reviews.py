@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.batches import batch_rank, rank_day
-from martwright.operators.joins import distinct_keys, lookup, unseen
+from martwright.operators.joins import lookup, unseen
 from martwright.operators.rows import union_all
 from martwright.runtime import cached
 from martwright.schemas import POSITION, RAW_ORDERS, RAW_REVIEWS
@@ -62,13 +62,13 @@ class EarlyReviews:
         if epoch in earlier:
             return
         with cached(arrived):
-            new_orders = arrived.where("is_order").groupBy("order_id").agg(F.min("rank").alias("order_rank"))
-            self.orders.write(epoch, unseen(new_orders, self.orders.read_by_key(earlier), "order_id"))
+            orders = arrived.where("is_order").groupBy("order_id").agg(F.min("rank").alias("order_rank"))
+            new_orders = unseen(self.orders.buckets.align(orders), self.orders.read_by_key(earlier), "order_id")
+            self.orders.write(epoch, new_orders)
             reviews = union_all([arrived.where("NOT is_order"), self.waiting.read(earlier[-1:])]).drop("epoch")
-            self._release(reviews, self.orders.read_by_key([*earlier, epoch]), epoch)
+            self._release(reviews, self.orders.matching(reviews, [*earlier, epoch]), epoch)
 
     def _release(self, reviews: DataFrame, orders: DataFrame, epoch: str) -> None:
-        named = orders.join(distinct_keys(reviews, "order_id"), "order_id", "left_semi")
         waited = F.col("order_rank") > F.col("rank")
         outcome = (
             F.when(F.col("order_id").isNull(), "no_key")
@@ -77,6 +77,6 @@ class EarlyReviews:
             .otherwise("direct")
         )
         verdict = {"outcome": outcome, "released_on": F.when(waited, rank_day("order_rank"))}
-        with cached(lookup(reviews, named, "order_id").withColumns(verdict)) as judged:
+        with cached(lookup(reviews, orders, "order_id").withColumns(verdict)) as judged:
             self.released.write(epoch, judged.where("outcome != 'pending'"))
             self.waiting.write(epoch, judged.where("outcome = 'pending'"))

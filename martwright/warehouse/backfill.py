@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.functions.batches import INITIAL
-from martwright.operators.integrity import missing_parents
 from martwright.runtime import concurrently
 from martwright.warehouse.ledger import Receipt
 from martwright.warehouse.model import Table
@@ -23,8 +22,7 @@ def backfill_stubs(warehouse: Warehouse, mentions: dict[Table, DataFrame]) -> di
     staging = warehouse.new_staging("backfill")
 
     def stage(parent: Table) -> tuple[str, int]:
-        missing = missing_parents(mentions[parent], parent.key, warehouse.read_by_key(parent))
-        return parent.name, warehouse.stage_stubs(staging, parent, missing)
+        return parent.name, warehouse.stage_stubs(staging, parent, mentions[parent], warehouse.read_by_key(parent))
 
     counts: dict[str, int] = {}
     try:

@@ -33,16 +33,16 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 def create_tables(spark: SparkSession, database: str, location: str) -> Warehouse:
     """Create the database and its ten typed tables where they do not exist; stored rows are kept.
 
-    Parquet tables have no constraints, so the keys are recorded as table properties and upheld by the loads.
+    Parquet tables have no constraints, so the keys are recorded as table properties and upheld by the loads. A
+    bucketed table that is loaded already is declared as such, so that a lookup of one key reads one bucket.
     """
     create_database(spark, database, location)
     warehouse = Warehouse(spark, location, database)
-    warehouse.buckets.record()
     for table in TABLES:
         folder = warehouse.folder_of(table.name)
         folder.make_folder()
         keys = {_PRIMARY_KEY: table.key} | {_FOREIGN_KEY + parent.key: parent.name for parent in table.parents}
-        layout = warehouse.buckets.clause(table.key) if table.bucketed else ""
+        layout = warehouse.buckets[table.name].clause() if table.bucketed else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.{table.name} ({ddl(table.columns)}) "
             f"USING parquet OPTIONS (recursiveFileLookup true) {layout} LOCATION {sql_text(folder.qualified())} "

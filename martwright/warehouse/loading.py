@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions.batches import batch_name
 from martwright.operators.cleaning import invalid_times
-from martwright.operators.integrity import REASON, broken_keys, missing_parents, screen_foreign_key, screen_primary_key
+from martwright.operators.integrity import (
+    REASON,
+    broken_keys,
+    missing_parents,
+    salt_hot_keys,
+    screen_foreign_key,
+    screen_primary_key,
+)
 from martwright.operators.rows import number_rows, union_all
 from martwright.runtime import concurrently
 from martwright.schemas import GAZETTEER, POSITION, RAW_STATES, Extract
@@ -27,7 +34,7 @@ from martwright.sources.files import Location, OwnedFolder
 from martwright.warehouse import cleaning, model, views
 from martwright.warehouse.ledger import Receipt
 from martwright.warehouse.model import TABLES, Table
-from martwright.warehouse.store import INSERTED, INVALID_TIMES, NORMALIZED, Warehouse
+from martwright.warehouse.store import INVALID_TIMES, NORMALIZED, Warehouse
 
 MAX_LOADS_AT_ONCE = 6
 
@@ -162,8 +169,8 @@ class _Load:
         spark, table, batch = self.warehouse.spark, self.table, self.batch
         raw = batch.rows if isinstance(batch.rows, DataFrame) else batch.rows()
         staged, _ = concurrently(spark, [partial(self._stage_rows, raw), partial(self._report_invalid_times, raw)])
-        inserted = staged.where(F.col(REASON) == INSERTED).select(*table.columns)
-        cleaned = staged.where(~F.col(REASON).isin(*cleaning.CLEANING_REASONS))
+        inserted = staged.where("accepted").select(*table.columns)
+        cleaned = staged.where(F.col("accepted") | ~F.col(REASON).isin(*cleaning.CLEANING_REASONS))
 
         # A delta announces all the parents that it names, also through rows that are not inserted.
         stubs = [partial(self._stage_stubs, parent, cleaned if batch.day else inserted) for parent in batch.backfills]
@@ -176,10 +183,10 @@ class _Load:
         counts = {row[REASON]: row.n for row in outcomes}
         return Receipt(
             *batch.identity,
-            n_inserted=counts.pop(INSERTED, 0),
+            n_inserted=counts.pop(None, 0),
             rejected=counts,
             stubs={parent.name: n for parent, n in zip(batch.backfills, n_stubs, strict=True)},
-            last_id=next((row.last_id for row in outcomes if row[REASON] == INSERTED), None),
+            last_id=next((row.last_id for row in outcomes if row[REASON] is None), None),
         )
 
     def _stage_rows(self, raw: DataFrame) -> DataFrame:
@@ -194,19 +201,21 @@ class _Load:
         if table.row_id:
             rows = number_rows(rows, table.row_id)
         for parent in table.requires:
-            rows = screen_foreign_key(rows, parent.key, self._input(parent), scratch / parent.name)
+            known = self._input(parent)
+            rows = screen_foreign_key(rows, parent.key, known, warehouse.n_buckets(parent), scratch / parent.name)
         if table.row_id:
             self._wait_for(table)
             rows = rows.withColumn(table.row_id, F.col(table.row_id) + warehouse.ledger.next_id(table.name))
         # Row ids are unique by construction, and cleaning leaves one geolocation row per zip.
         if table.key == table.row_id or (table is model.GEOLOCATION and self._stored(table) is None):
             return rows
-        n_buckets = warehouse.buckets.count if table.bucketed else None
-        return screen_primary_key(rows, table.key, partial(self._stored, table), n_buckets)
+        salted = salt_hot_keys(rows, table.key)
+        stored = self._stored(table)
+        n_buckets = warehouse.buckets[table.name].fit(rows) if table.bucketed else None
+        return screen_primary_key(salted, table.key, stored, n_buckets)
 
     def _stage_stubs(self, parent: Table, children: DataFrame) -> int:
-        missing = missing_parents(children, parent.key, self._known_keys(parent))
-        return self.warehouse.stage_stubs(self.staging, parent, missing)
+        return self.warehouse.stage_stubs(self.staging, parent, children, self._known_keys(parent))
 
     def _keep_copy(self, cleaned: DataFrame, inserted: DataFrame) -> None:
         if self.batch.day:
@@ -216,7 +225,9 @@ class _Load:
 
     def _report_invalid_times(self, raw: DataFrame) -> None:
         if self.table.extract.times:
-            invalid_times(raw, self.table.extract.times).write.parquet((self.staging / INVALID_TIMES).uri)
+            # Without rebalancing, every task of the scan would write a file of a few rows.
+            invalid = invalid_times(raw, self.table.extract.times).hint("rebalance")
+            invalid.write.parquet((self.staging / INVALID_TIMES).uri)
 
     def _audit(self, inserted: DataFrame) -> None:
         """Look for null, repeated and orphaned keys among the staged rows, in one query."""
@@ -224,10 +235,10 @@ class _Load:
         parents = {parent: self._input(parent) for parent in table.looks_up + table.requires}
         for parent in self.batch.backfills:
             parents[parent] = self._known_keys(parent).union(self.warehouse.staged_stubs(self.staging, parent))
-        defects = {f"{table.key} is null or repeated": broken_keys(inserted, table.key)} | {
-            f"{parent.key} is missing from {parent.name}": missing_parents(inserted, parent.key, known)
-            for parent, known in parents.items()
-        }
+        defects = {f"{table.key} is null or repeated": broken_keys(inserted, table.key)}
+        for parent, known in parents.items():
+            orphans = missing_parents(inserted, parent.key, known, self.warehouse.n_buckets(parent))
+            defects[f"{parent.key} is missing from {parent.name}"] = orphans
         found = union_all(keys.select(F.lit(defect).alias("defect")) for defect, keys in defects.items())
         if violation := found.orderBy("defect").first():
             raise KeyViolation(f"{table.name}.{violation.defect}")

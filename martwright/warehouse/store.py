@@ -3,13 +3,13 @@
 ::
 
     tables/<table>/batch=<day>/load=<name>/           the rows, as plain partitioned Parquet
-    quarantine/<table>/batch=<day>/load=<name>/       rows that were not loaded, partitioned by reason
+    tables/<table>/_buckets                           the number of buckets, if the table is bucketed
+    quarantine/<table>/batch=<day>/load=<name>/       rows that were not loaded, with the reason
     invalid_times/<table>/batch=<day>/load=<name>/    time text that could not be parsed
     normalized/<table>/batch=initial/load=<name>/     the cleaned initial rows as CSV
     archive/<table>/load_date=<day>/                  each cleaned delta
     staging/                                          loads in progress
     ledger/                                           receipts of finished loads
-    _buckets                                          the number of buckets of the bucketed tables
 
 A load writes all its output to a staging folder and saves its receipt there. From then on only renames remain:
 stubs, then rows, then the receipt. A run that finds a staged receipt completes those renames, so a load stopped at
@@ -28,25 +28,24 @@ from pyspark.sql import functions as F
 
 from martwright.functions.batches import INITIAL, batch_name, label_day
 from martwright.operators.cleaning import conform
-from martwright.operators.integrity import REASON
+from martwright.operators.integrity import REASON, missing_parents
 from martwright.runtime import small_frame
 from martwright.schemas import DELTA_DATE, POSITION, Columns, ddl
 from martwright.sources.bucketed import Buckets
 from martwright.sources.files import Location, OwnedFolder
 from martwright.sources.versions import BatchTable
 from martwright.warehouse.ledger import Ledger, Receipt
-from martwright.warehouse.model import Table
+from martwright.warehouse.model import TABLES, Table
 
 log = logging.getLogger(__name__)
 
-# Folders within a staging folder. The last three have namesakes in the warehouse.
+# Folders within a staging folder. The last two have namesakes in the warehouse.
+ROWS = "rows"
 STUBS = "stubs"
-QUARANTINE = "quarantine"
 INVALID_TIMES = "invalid_times"
 NORMALIZED = "normalized"
 
-INSERTED = "inserted"
-"""Takes the place of a reason for the staged rows that go into the table."""
+QUARANTINE = "quarantine"
 
 
 class Step(StrEnum):
@@ -94,11 +93,17 @@ class Warehouse:
         self.database = database
         self.progress = progress
         self.ledger = Ledger(self.root / "ledger")
-        self.buckets = Buckets(self.root)
+        self.buckets = {
+            table.name: Buckets(self.folder_of(table.name), table.key) for table in TABLES if table.bucketed
+        }
 
     def folder_of(self, table_name: str) -> Location:
         return self.root / "tables" / table_name
 
+    def n_buckets(self, table: Table) -> int | None:
+        """The table's number of buckets; None if it is not bucketed or still new."""
+        return self.buckets[table.name].count if table.bucketed else None
+
     def is_loaded(self, table: Table) -> bool:
         """Whether the table's first load has finished."""
         return self.ledger.find(table.name, INITIAL) is not None
@@ -111,14 +116,12 @@ class Warehouse:
 
     def read_by_key(self, table: Table) -> DataFrame:
         """The stored rows for a join on the primary key, which does not shuffle them if the table is bucketed."""
-        if not table.bucketed:
-            return self.read(table)
-        return self.buckets.read(self.folder_of(table.name), table.key, table.columns)
+        return self.buckets[table.name].read(table.columns) if table.bucketed else self.read(table)
 
     def quarantine(self, table: Table) -> DataFrame:
         """The rows that were offered but not loaded, with their position, batch and reason."""
         rows = self._read(self.root / QUARANTINE / table.name, table.columns | {POSITION: "bigint", REASON: "string"})
-        return rows.where(F.col(REASON) != INSERTED).select(*table.columns, POSITION, DELTA_DATE, REASON)
+        return rows.select(*table.columns, POSITION, DELTA_DATE, REASON)
 
     def invalid_times(self, table: Table) -> DataFrame:
         """The time values of the table's extracts that could not be parsed."""
@@ -133,22 +136,24 @@ class Warehouse:
         return OwnedFolder(self.root / "staging", label)
 
     def stage_rows(self, staging: Location, table: Table, screened: DataFrame) -> DataFrame:
-        """Write screened rows once, split by outcome, and read them back.
+        """Write screened rows once, split by outcome, and read them back. Those of a bucketed table must be aligned.
 
-        Publishing moves the inserted ones into the table and quarantines the rest.
+        Publishing moves the accepted ones into the table and quarantines the rest.
         """
-        rows = conform(screened, table.columns | {POSITION: "bigint", REASON: "string"}).fillna({REASON: INSERTED})
-        folder = staging / QUARANTINE
+        rows, folder = conform(screened, table.columns | {POSITION: "bigint", REASON: "string"}), staging / ROWS
+        split = rows.withColumn("accepted", F.col(REASON).isNull())
         if table.bucketed:
-            self.buckets.write(rows, table.key, folder, REASON)
+            self.buckets[table.name].write(split, folder, "accepted")
         else:
-            rows.write.partitionBy(REASON).parquet(folder.uri)
-        return self.spark.read.schema(rows.schema).parquet(folder.uri)
-
-    def stage_stubs(self, staging: Location, parent: Table, keys: DataFrame) -> int:
-        """Write a row for each of ``keys`` that holds nothing else, and count them."""
-        stubs = self.buckets.align(conform(keys, parent.columns), parent.key)
-        self.buckets.write(stubs, parent.key, staging / STUBS / parent.name)
+            split.write.partitionBy("accepted").parquet(folder.uri)
+        return self.spark.read.schema(split.schema).parquet(folder.uri)
+
+    def stage_stubs(self, staging: Location, parent: Table, children: DataFrame, known: DataFrame) -> int:
+        """Write a key-only row for each key that ``children`` name and ``known`` lacks, and count them."""
+        buckets = self.buckets[parent.name]
+        # If the parent is still empty, its children tell more about its future size than its stubs do.
+        missing = missing_parents(children, parent.key, known, buckets.fit(children))
+        buckets.write(buckets.align(conform(missing, parent.columns)), staging / STUBS / parent.name)
         return self.staged_stubs(staging, parent).count()
 
     def staged_stubs(self, staging: Location, parent: Table) -> DataFrame:
@@ -158,7 +163,8 @@ class Warehouse:
 
     def publish(self, staging: Location, receipt: Receipt) -> Receipt:
         """Make a completely staged load part of the warehouse."""
-        self.buckets.record()
+        for name in self.buckets.keys() & {receipt.table, *receipt.stubs}:
+            self.buckets[name].record()
         receipt.save(staging)
         return self._move_in(staging, receipt)
 
@@ -175,8 +181,9 @@ class Warehouse:
             _move_remaining(staging / STUBS / parent, self.folder_of(parent) / partition)
         self.progress(receipt, Step.STUBS_STORED)
 
-        _move_remaining(staging / QUARANTINE / f"{REASON}={INSERTED}", self.folder_of(receipt.table) / partition)
-        for zone in (QUARANTINE, INVALID_TIMES, NORMALIZED):
+        _move_remaining(staging / ROWS / "accepted=true", self.folder_of(receipt.table) / partition)
+        _move_remaining(staging / ROWS / "accepted=false", self.root / QUARANTINE / receipt.table / partition)
+        for zone in (INVALID_TIMES, NORMALIZED):
             _move_remaining(staging / zone, self.root / zone / receipt.table / partition)
         if self.database:
             for name in (receipt.table, *receipt.stubs):

@@ -37,5 +37,5 @@ def load_or_reject(target: KeyedTable, rows: DataFrame, day: date | None) -> Ver
         if defects.n_null_keys or defects.n_repeated_keys:
             return Verdict(*defects, accepted=False, n_inserted=0)
         if not target.has(batch):
-            target.write(batch, unseen(staged, target.read_by_key(), target.key))
+            target.write(batch, unseen(target.buckets.align(staged), target.read_by_key(), target.key))
     return Verdict(*defects, accepted=True, n_inserted=target.read([batch]).count())

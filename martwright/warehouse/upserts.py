@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.batches import batch_day, batch_name
 from martwright.operators.cleaning import parse_times
-from martwright.operators.joins import distinct_keys
 from martwright.operators.rows import first_per_id, keep_last, last_per_id
 from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, Columns
 from martwright.sources.files import Location
@@ -32,10 +31,8 @@ class UpsertTable:
         self.changes = KeyedTable(folder, key, columns | {_REVISION: "int"})
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key occurs in ``keys``, which must not repeat it."""
-        versions = self.changes.read_by_key()
-        if keys is not None:
-            versions = versions.join(keys.select(self.key), self.key, "left_semi")
+        """The current rows, or those whose key occurs in ``keys``."""
+        versions = self.changes.read_by_key() if keys is None else self.changes.matching(keys)
         return keep_last(versions, self.key, order_by=_REVISION).select(*self.columns)
 
     def write(self, batch: str, changed: DataFrame) -> None:
@@ -55,7 +52,7 @@ def upsert_orders(table: UpsertTable, raw: DataFrame, day: date | None) -> None:
         return
     content = F.struct(*[name for name in DATA_ORDER.columns if name != "order_id"])
     incoming = last_per_id(parse_times(raw, ORDER_TIMES), "order_id")
-    stored = table.read(distinct_keys(raw, "order_id")).select("order_id", content.alias("stored"), "n_updates")
+    stored = table.read(raw).select("order_id", content.alias("stored"), "n_updates")
     n_updates = F.coalesce(F.col("n_updates") + (content != F.col("stored")).cast("int"), F.lit(0))
     merged = incoming.join(stored, "order_id", "left")
     table.write(batch_name(day), merged.withColumns({"n_updates": n_updates, DELTA_DATE: F.lit(day).cast("date")}))
@@ -84,7 +81,7 @@ def complete_customers(table: UpsertTable, customers: DataFrame, orders: DataFra
     fields = customers.selectExpr(POSITION, "customer_id", "customer_unique_id", "customer_zip_code_prefix AS zip_code")
     # A mention in an order has no position, so it counts as a customer's first row only if there is no other.
     mentions = fields.unionByName(orders.select("customer_id"), allowMissingColumns=True)
-    stored = table.read(distinct_keys(mentions, "customer_id")).selectExpr("customer_id", "origin AS stored_as")
+    stored = table.read(mentions).selectExpr("customer_id", "origin AS stored_as")
     merged = first_per_id(mentions, "customer_id").join(stored, "customer_id", "left")
 
     is_real, is_new = F.col(POSITION).isNotNull(), F.col("stored_as").isNull()

@@ -72,13 +72,14 @@ def order_ids(extracts: Extracts) -> DataFrame:
     return distinct_keys(extracts.initial(schemas.RAW_ORDERS), "order_id")
 
 
-def order_arrivals(extracts: Extracts, folder: Location) -> DataFrame:
+def order_arrivals(extracts: Extracts, folder: Location, n_buckets: int) -> DataFrame:
     """Every order id with the rank of its first batch as ``arrival``.
 
     The result is stored in ``folder``, bucketed like the order table, so that the ids are shuffled only once
     however many batches are checked against them.
     """
-    orders, buckets = extracts.read(schemas.RAW_ORDERS).where(F.col("order_id").isNotNull()), Buckets(folder)
+    orders = extracts.read(schemas.RAW_ORDERS).where(F.col("order_id").isNotNull())
     arrivals = orders.groupBy("order_id").agg(F.min(batch_rank()).alias("arrival"))
-    buckets.write(buckets.align(arrivals, "order_id"), "order_id", folder)
-    return buckets.read(folder, "order_id", dict(arrivals.dtypes))
+    buckets = Buckets(folder, "order_id", n_buckets)
+    buckets.write(buckets.align(arrivals), folder)
+    return buckets.read(dict(arrivals.dtypes))

@@ -5,16 +5,18 @@ from __future__ import annotations
 import csv
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
+from functools import partial
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from martwright.runtime import concurrently
 from martwright.schemas import EXTRACTS, POSITION, Extract
 
 ARROW_TYPES = {
@@ -70,6 +72,19 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable, sql: str, folders: Iterable[str]) -> None:
+    """Compare a job with its SQL on several folders of extracts, side by side."""
+
+    def check(folder: str) -> None:
+        try:
+            assert_matches_sql(job(spark, folder), sql, folder)
+        except Exception as error:
+            error.add_note(f"on the extracts in {folder}")
+            raise
+
+    concurrently(spark, [partial(check, folder) for folder in folders])
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Assert that two lists of rows are equal but for rounding error."""
     for got, wanted in zip(actual, expected, strict=False):

@@ -8,7 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from martwright.cli import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_job_matches_sql
 
 
 def sql_of(name: str) -> str | None:
@@ -17,8 +17,8 @@ def sql_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, name, source):
-    assert_matches_sql(JOBS[name](spark, source), sql_of(name), source)
+def test_job_matches_its_sql(spark, name, sample, odd, empty):
+    assert_job_matches_sql(spark, JOBS[name], sql_of(name), [sample, odd, empty])
 
 
 def test_only_estimates_and_iterative_jobs_lack_sql():

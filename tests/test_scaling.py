@@ -11,7 +11,7 @@ from martwright.cli import JOBS
 from martwright.operators import integrity, quantiles, rows
 from martwright.operators.joins import lookup
 from martwright.plans.serving import cluster_order_facts
-from martwright.sources.bucketed import read_bucketed, write_bucketed
+from martwright.sources.bucketed import Buckets, read_bucketed, write_bucketed
 from martwright.sources.files import Location
 from martwright.warehouse.model import CUSTOMER
 from martwright.warehouse.upserts import UpsertTable
@@ -80,9 +80,20 @@ def test_salting_a_hot_key_changes_no_verdict(facts, frame, hot_key):
 
 def test_a_batch_is_checked_without_shuffling_the_stored_table(first_load, facts):
     batch, stored = facts.withColumnRenamed("key", "customer_id"), first_load.read_by_key(CUSTOMER)
-    plan = executed_plan(integrity.screen_primary_key(batch, "customer_id", stored, first_load.buckets.count))
+    arguments = batch, "customer_id", stored, first_load.n_buckets(CUSTOMER)
+    plan = executed_plan(integrity.screen_primary_key(*arguments))
     assert "Bucketed: true" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+    # Spark turns a bucketed scan off if it shuffles the rows after all.
+    assert "Bucketed: true" in executed_plan(integrity.missing_parents(*arguments))
+
+
+def test_a_table_gets_buckets_to_suit_its_first_batch(spark, configure, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(3 * n_cores)})
+    batches = [spark.range(size * n_cores) for size in (1, 1_000_000, 5_000_000)]
+    counts = [Buckets(Location(spark, str(tmp_path)), "id").fit(batch) for batch in batches]
+    assert counts == [n_cores, 2 * n_cores, 3 * n_cores]
 
 
 def test_stored_versions_are_matched_and_merged_without_a_shuffle(spark, facts, tmp_path):
@@ -90,9 +101,9 @@ def test_stored_versions_are_matched_and_merged_without_a_shuffle(spark, facts,
     table.write("first", facts.where("src_pos < 200"))
     table.write("second", facts.where("src_pos BETWEEN 100 AND 299"))
     assert "Exchange" not in executed_plan(table.read())
-    missing = integrity.missing_parents(facts.where("src_pos <= 300"), "src_pos", table.read())
-    assert executed_plan(missing).count("Exchange") == 1
-    assert rows_of(missing) == [(300,)]
+    matched = table.read(facts.where("src_pos >= 299"))
+    assert "Bucketed: true" in executed_plan(matched)
+    assert rows_of(matched.select("src_pos")) == [(299,)]
 
 
 def test_rows_are_reduced_before_they_are_shuffled(facts):
