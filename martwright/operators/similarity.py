@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.runtime import materialize
 
 
 def similar_pairs(
@@ -36,6 +37,20 @@ def similar_pairs(
     return measured.where(F.col("distance") >= 0).distinct()
 
 
+def similarity_links(nodes: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
+    """Edges that connect each ``node`` with those of its ``within`` group whose ``text`` is at most ``max_edits`` off.
+
+    Nodes with equal text are tied to one of them, and only that one is compared. Copies therefore add one edge each
+    instead of an edge per pair.
+    """
+    keys = [*within, "text"]
+    texts = materialize(nodes.groupBy(*keys).agg(F.min("node").alias("node")))
+    copies = lookup(nodes, texts.withColumnRenamed("node", "other_node"), keys)
+    others = texts.withColumnsRenamed({"node": "other_node", "text": "other_text"})
+    similar = similar_pairs(texts, others, "text", "other_text", within, max_edits)
+    return copies.select("node", "other_node").union(similar.select("node", "other_node")).where("node > other_node")
+
+
 def _places_to_look(max_edits: int) -> list[str]:
     """Where a partner's piece can lie in a text, for every difference in length.
 

@@ -6,6 +6,7 @@ the batches that are new.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, ExitStack
 from datetime import date
 from functools import partial
 from itertools import accumulate
@@ -18,7 +19,7 @@ from martwright.operators.cleaning import parse_times
 from martwright.operators.integrity import accepted
 from martwright.runtime import concurrently, given_or_scratch, small_frame, temporary_folder
 from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, RAW_CUSTOMERS, RAW_ORDERS
-from martwright.sources.extracts import Source, open_extracts
+from martwright.sources.extracts import Extracts, Source, open_extracts
 from martwright.sources.files import Location
 from martwright.sources.versions import KeyedTable
 from martwright.warehouse import inspection, upserts, views
@@ -32,25 +33,30 @@ from martwright.warehouse.strict import load_or_reject
 def refresh_warehouse(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Bring all ten tables up to date, from the first load to the latest delta, and count what each batch added."""
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    days = {table: extracts.delta_days(table.extract) for table in TABLES if table.extract.has_deltas}
-    deltas = [Batch(table, partial(extracts.batch, table.extract, day), day) for table in days for day in days[table]]
-    load_batches(warehouse, in_load_order(initial_batches(warehouse, extracts) + deltas))
+    with ExitStack() as scope:
+        batches = initial_batches(warehouse, extracts)
+        for table in (table for table in TABLES if table.extract.has_deltas):
+            new = scope.enter_context(_new_batches(warehouse, extracts, table))
+            batches += [Batch(table, rows, day) for day, rows in new.items() if day]
+        load_batches(warehouse, in_load_order(batches))
     return inspection.rows_per_batch(warehouse)
 
 
 def merge_customer_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Add each batch's unseen customers. A stored customer never changes, not even to a new address."""
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    days, given = [None, *extracts.delta_days(RAW_CUSTOMERS)], {GEOLOCATION: views.places(extracts)}
-    load_batches(warehouse, [Batch(CUSTOMER, extracts.batch(RAW_CUSTOMERS, day), day, given=given) for day in days])
+    given = {GEOLOCATION: views.places(extracts)}
+    with _new_batches(warehouse, extracts, CUSTOMER) as new:
+        load_batches(warehouse, [Batch(CUSTOMER, rows, day, given=given) for day, rows in new.items()])
     return warehouse.read(CUSTOMER, DELTA_DATE)
 
 
 def merge_order_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Repair each batch of orders with its own statistics, add stubs for its customers and insert unseen orders."""
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    deltas = [Batch(DATA_ORDER, extracts.batch(RAW_ORDERS, day), day) for day in extracts.delta_days(RAW_ORDERS)]
-    load_batches(warehouse, initial_batches(warehouse, extracts, [CUSTOMER, DATA_ORDER]) + deltas)
+    with _new_batches(warehouse, extracts, DATA_ORDER) as new:
+        deltas = [Batch(DATA_ORDER, rows, day) for day, rows in new.items() if day]
+        load_batches(warehouse, initial_batches(warehouse, extracts, [CUSTOMER, DATA_ORDER]) + deltas)
     return warehouse.read(DATA_ORDER, DELTA_DATE)
 
 
@@ -73,14 +79,16 @@ def archive_delta_snapshots(spark: SparkSession, source: Source, location: str |
     """Keep each cleaned customer delta as a dated snapshot, and return the archive."""
     extracts, archive = open_extracts(spark, source), _open_warehouse(spark, location).archive(CUSTOMER)
     days, places = extracts.delta_days(RAW_CUSTOMERS), views.places(extracts)
+    new_days = [day for day in days if not archive.has(batch_name(day))]
+    with extracts.batches(RAW_CUSTOMERS, new_days + days[-1:]) as batches:
 
-    def snapshot(day: date) -> None:
-        archive.write(batch_name(day), accepted(clean_customers(extracts.batch(RAW_CUSTOMERS, day), places)))
+        def snapshot(day: date) -> None:
+            archive.write(batch_name(day), accepted(clean_customers(batches[day], places)))
 
-    concurrently(spark, [partial(snapshot, day) for day in days if not archive.has(batch_name(day))])
-    if days:
-        # The latest day may still receive rows, so every run replaces its snapshot.
-        snapshot(days[-1])
+        concurrently(spark, [partial(snapshot, day) for day in new_days])
+        if days:
+            # The latest day may still receive rows, so every run replaces its snapshot.
+            snapshot(days[-1])
     return archive.read().select(POSITION, F.col("load_date").cast("date"), *CUSTOMER.columns)
 
 
@@ -89,7 +97,8 @@ def bulk_load_all_or_nothing(spark: SparkSession, source: Source, location: str
     extracts = open_extracts(spark, source)
     folder = Location(spark, given_or_scratch(spark, location, "orders"))
     target, days = KeyedTable(folder, DATA_ORDER.key, DATA_ORDER.columns), extracts.delta_days(RAW_ORDERS)
-    verdicts = [load_or_reject(target, parse_times(extracts.batch(RAW_ORDERS, day), ORDER_TIMES), day) for day in days]
+    with extracts.batches(RAW_ORDERS, days) as batches:
+        verdicts = [load_or_reject(target, parse_times(rows, ORDER_TIMES), day) for day, rows in batches.items()]
     sizes = accumulate(verdict.n_inserted for verdict in verdicts)
     return small_frame(
         spark,
@@ -103,8 +112,10 @@ def upsert_order_deltas(spark: SparkSession, source: Source, location: str | Non
     """Keep the current state of every order: one that is sent again replaces its stored version."""
     extracts = open_extracts(spark, source)
     table = upserts.current_orders(spark, given_or_scratch(spark, location, "orders"))
-    for day in [None, *extracts.delta_days(RAW_ORDERS)]:
-        upserts.upsert_orders(table, extracts.batch(RAW_ORDERS, day), day)
+    days = [day for day in [None, *extracts.delta_days(RAW_ORDERS)] if not table.has(day)]
+    with extracts.batches(RAW_ORDERS, days) as orders:
+        for day in days:
+            upserts.upsert_orders(table, orders[day], day)
     return table.read()
 
 
@@ -112,26 +123,33 @@ def complete_customer_stubs(spark: SparkSession, source: Source, location: str |
     """Keep a customer table in which a stub is filled in when the real row arrives."""
     extracts = open_extracts(spark, source)
     table = upserts.completed_customers(spark, given_or_scratch(spark, location, "customers"))
-    for day in [None, *extracts.delta_days(RAW_CUSTOMERS, RAW_ORDERS)]:
-        upserts.complete_customers(table, extracts.batch(RAW_CUSTOMERS, day), extracts.batch(RAW_ORDERS, day), day)
+    days = [day for day in [None, *extracts.delta_days(RAW_CUSTOMERS, RAW_ORDERS)] if not table.has(day)]
+    with extracts.batches(RAW_CUSTOMERS, days) as customers, extracts.batches(RAW_ORDERS, days) as orders:
+        for day in days:
+            upserts.complete_customers(table, customers[day], orders[day], day)
     return table.read()
 
 
 def _append_order_facts(spark: SparkSession, source: Source, location: str | None, table: Table) -> DataFrame:
+    """Load one table of facts on its own, checking its orders against the raw extract instead of the warehouse."""
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    days = [None, *extracts.delta_days(table.extract)]
-    if new_days := [day for day in days if not warehouse.ledger.find(table.name, batch_name(day))]:
-        with temporary_folder(spark, "order-arrivals") as folder:
+    with _new_batches(warehouse, extracts, table) as new, temporary_folder(spark, "order-arrivals") as folder:
+        if new:
             n_buckets = warehouse.buckets[DATA_ORDER.name].fit(extracts.read(RAW_ORDERS))
             arrivals = views.order_arrivals(extracts, folder, n_buckets)
+            orders = {day: arrivals.where(F.col("arrival") <= batch_rank(F.lit(day).cast("date"))) for day in new}
+            batches = [Batch(table, new[day], day, given={DATA_ORDER: orders[day]}, add_stubs=False) for day in new]
+            load_batches(warehouse, batches)
+    return warehouse.read(table, DELTA_DATE)
 
-            def batch(day: date | None) -> Batch:
-                orders = arrivals.where(F.col("arrival") <= batch_rank(F.lit(day).cast("date")))
-                rows = extracts.batch(table.extract, day)
-                return Batch(table, rows, day, given={DATA_ORDER: orders}, add_stubs=False)
 
-            load_batches(warehouse, map(batch, new_days))
-    return warehouse.read(table, DELTA_DATE)
+def _new_batches(
+    warehouse: Warehouse, extracts: Extracts, table: Table
+) -> AbstractContextManager[dict[date | None, DataFrame]]:
+    """:meth:`Extracts.batches` for the days, the initial extract included, that the table has not loaded."""
+    days = [None, *extracts.delta_days(table.extract)]
+    new_days = [day for day in days if not warehouse.ledger.find(table.name, batch_name(day))]
+    return extracts.batches(table.extract, new_days)
 
 
 def _open_warehouse(spark: SparkSession, location: str | None) -> Warehouse:

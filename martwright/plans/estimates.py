@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright import schemas
-from martwright.functions.batches import batch_name, label_day
+from martwright.functions.batches import batch_label, batch_name, label_day
 from martwright.functions.missing import or_unknown
 from martwright.operators.outliers import approx_fences
 from martwright.operators.rows import union_all
 from martwright.operators.sketches import approx_cardinalities, distinct_sketch, frequent_values
 from martwright.plans.statistics import MONEY, money_values
-from martwright.runtime import concurrently, given_or_scratch
+from martwright.runtime import cached, given_or_scratch
 from martwright.sources.extracts import Source, open_extracts
 from martwright.sources.files import Location
 from martwright.sources.versions import BatchTable
@@ -52,20 +49,21 @@ def approx_frequent_values(spark: SparkSession, source: Source) -> DataFrame:
 def approx_buyers_across_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Estimate each state's distinct buyers up to each batch.
 
-    A batch is read once, to store a sketch per state. The running totals come from the stored sketches alone.
+    One scan stores a sketch for each new batch and state. The running totals come from the stored sketches alone.
     """
     extracts = open_extracts(spark, source)
     columns = {"customer_state": "string", "n_rows": "bigint", "sketch": "binary"}
     sketches = BatchTable(Location(spark, given_or_scratch(spark, location, "buyers")), columns)
+    names = map(batch_name, [None, *extracts.delta_days(schemas.RAW_CUSTOMERS)])
+    new = [name for name in names if not sketches.has(name)]
 
-    def summarise(day: date | None) -> None:
-        buyers = extracts.batch(schemas.RAW_CUSTOMERS, day).where(F.col("customer_unique_id").isNotNull())
-        states = buyers.groupBy(or_unknown("customer_state").alias("customer_state"))
-        summary = states.agg(F.count("*").alias("n_rows"), distinct_sketch("customer_unique_id").alias("sketch"))
-        sketches.write(batch_name(day), summary)
+    buyers = extracts.read(schemas.RAW_CUSTOMERS).where(batch_label().isin(new) & F.isnotnull("customer_unique_id"))
+    states = buyers.groupBy(batch_label().alias("batch"), or_unknown("customer_state").alias("customer_state"))
+    summaries = states.agg(F.count("*").alias("n_rows"), distinct_sketch("customer_unique_id").alias("sketch"))
+    with cached(summaries):
+        for name in new:
+            sketches.write(name, summaries.where(F.col("batch") == name).hint("rebalance"))
 
-    days = [None, *extracts.delta_days(schemas.RAW_CUSTOMERS)]
-    concurrently(spark, [partial(summarise, day) for day in days if not sketches.has(batch_name(day))])
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("customer_state").orderBy(label_day("batch")))
     buyers = F.hll_sketch_estimate(so_far).alias("approx_buyers")
     return sketches.read().select("batch", "customer_state", "n_rows", buyers)

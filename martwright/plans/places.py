@@ -12,7 +12,7 @@ from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import exact_quantiles, value_counts
 from martwright.operators.rows import dedupe_rows, first_per_id, union_all
-from martwright.operators.similarity import similar_pairs
+from martwright.operators.similarity import similar_pairs, similarity_links
 from martwright.runtime import materialize
 from martwright.schemas import GAZETTEER, POSITION, RAW_CUSTOMERS, RAW_GEOLOCATION, RAW_SELLERS, RAW_STATES
 from martwright.sources.extracts import Source, open_extracts
@@ -129,10 +129,8 @@ def cluster_city_spellings(spark: SparkSession, source: Source, max_edits: int =
     spellings = uses.groupBy("state", "city").agg(first.alias("node"), F.sum("n_rows").alias("n_rows"))
 
     in_zips = lookup(uses.dropna(subset="zip_code"), spellings.drop("n_rows"), ["state", "city"])
-    left = in_zips.select("state", "zip_code", "node", F.lower("city").alias("text"))
-    right = left.withColumnsRenamed({"node": "other_node", "text": "other_text"})
-    links = similar_pairs(left, right, "text", "other_text", ["state", "zip_code"], max_edits)
-    roots = connected_components(links.where("node > other_node").select("node", "other_node"))
+    nodes = in_zips.select("state", "zip_code", "node", F.lower("city").alias("text"))
+    roots = connected_components(similarity_links(nodes, ["state", "zip_code"], max_edits))
 
     members = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     clusters = members.groupBy("root").agg(_commonest_city().alias("cluster_city"), F.count("*").alias("cluster_size"))

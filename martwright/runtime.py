@@ -90,14 +90,14 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
         yield folder
 
 
-def materialize(df: DataFrame, folder: Location | None = None) -> DataFrame:
+def materialize(df: DataFrame, folder: Location | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size.
     """
     spark = df.sparkSession
     folder = folder or scratch_folder(spark, "table")
-    df.write.parquet(folder.uri)
+    df.write.partitionBy(*partition_by).parquet(folder.uri)
     return spark.read.schema(df.schema).parquet(folder.uri)
 
 

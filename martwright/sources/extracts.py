@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.operators.cleaning import conform
 from martwright.operators.joins import lookup
 from martwright.operators.rows import union_all
-from martwright.runtime import materialize, small_frame
+from martwright.runtime import materialize, scratch_folder, small_frame, temporary_folder
 from martwright.schemas import DELTA_DATE, GAZETTEER, POSITION, Columns, Extract, ddl
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, read_csv, read_header
 from martwright.sources.files import Location
@@ -64,6 +66,18 @@ class Extracts:
         days = union_all(self.read(extract).select(DELTA_DATE) for extract in extracts).dropna().distinct()
         return sorted(day for (day,) in days.collect())
 
+    @contextmanager
+    def batches(self, extract: Extract, days: Sequence[date | None]) -> Iterator[dict[date | None, DataFrame]]:
+        """The rows of each of ``days``, for work that makes several passes within the ``with`` block.
+
+        One scan sets the deltas apart. Otherwise every pass over each of them would scan the whole extract.
+        """
+        with temporary_folder(self.spark, "deltas") as folder:
+            deltas = self.read(extract).where(F.col(DELTA_DATE).isin([day for day in days if day]))
+            if any(days):
+                deltas = materialize(deltas, folder, partition_by=[DELTA_DATE])
+            yield {day: deltas.where(F.col(DELTA_DATE) == day) if day else self.initial(extract) for day in days}
+
     def _open(self, extract: Extract) -> DataFrame:
         given = self.file_names.get(extract.name)
         names = [given] if given else [extract.name + suffix for suffix in _SUFFIXES]
@@ -75,7 +89,7 @@ class Extracts:
         if path.endswith(".csv"):
             return read_csv_extract(self.spark, path, extract, self.csv_format)
         if path.endswith(".json"):
-            return _with_positions(read_json_document(self.spark, path, extract.fields), extract)
+            return _land(read_json_document(self.spark, path, extract.fields), extract)
         return self.spark.read.schema(ddl(extract.columns)).parquet(path)
 
 
@@ -94,30 +108,37 @@ def read_json_document(spark: SparkSession, path: str, columns: Columns) -> Data
 
 
 def read_csv_extract(
-    spark: SparkSession, path: str, extract: Extract, csv_format: CsvFormat = DEFAULT_FORMAT
+    spark: SparkSession,
+    path: str,
+    extract: Extract,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
+    scratch: Location | None = None,
 ) -> DataFrame:
     """Read an extract from CSV, binding columns by name. Further columns are ignored; a missing field is an error.
 
-    Files without a position column get positions from the order of their records.
+    The text is parsed once and stored, in ``scratch`` if given. Files without a position column get positions from
+    the order of their records.
     """
     header = read_header(spark, path, csv_format)
     if missing := [name for name in extract.fields if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)} of {extract.name}")
     rows = read_csv(spark, path, {name: extract.columns.get(name, "string") for name in header}, csv_format)
-    return _with_positions(rows, extract)
+    return _land(rows, extract, scratch)
 
 
-def _with_positions(rows: DataFrame, extract: Extract) -> DataFrame:
-    """Give rows that come straight from text files their position: files in name order, then records in order.
+def _land(rows: DataFrame, extract: Extract, scratch: Location | None = None) -> DataFrame:
+    """Store rows that come straight from text files, adding positions: files in name order, then records in order.
 
-    A task numbers the records of each piece of a file consecutively. These numbers are stored once, so that they
-    cannot change, and shifted by the sizes of the earlier pieces. The window sees one row per piece.
+    A task numbers the records of each piece of a file consecutively. These numbers are stored, so that they cannot
+    change, and shifted by the sizes of the earlier pieces. The window sees one row per piece.
     """
-    if extract.ordered and POSITION not in rows.columns:
-        piece = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-        landed = materialize(rows.withColumns(piece | {"_number": F.monotonically_increasing_id()}))
-        pieces = landed.groupBy(*piece).agg(F.count("*").alias("size"), F.min("_number").alias("first"))
-        shift = F.sum("size").over(Window.orderBy(*piece)) - F.col("size") - F.col("first")
-        shifted = lookup(landed, pieces.select(*piece, shift.alias("_shift")), list(piece))
-        rows = shifted.withColumn(POSITION, F.col("_number") + F.col("_shift"))
-    return conform(rows, extract.columns)
+    scratch = scratch or scratch_folder(rows.sparkSession, extract.name)
+    if POSITION in rows.columns or not extract.ordered:
+        return materialize(conform(rows, extract.columns), scratch)
+    piece = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
+    landed = materialize(rows.withColumns(piece | {"_number": F.monotonically_increasing_id()}), scratch / "rows")
+    pieces = landed.groupBy(*piece).agg(F.count("*").alias("size"), F.min("_number").alias("first"))
+    shift = F.sum("size").over(Window.orderBy(*piece)) - F.col("size") - F.col("first")
+    shifts = materialize(pieces.select(*piece, shift.alias("_shift")), scratch / "shifts")
+    shifted = lookup(landed, shifts, list(piece))
+    return conform(shifted.withColumn(POSITION, F.col("_number") + F.col("_shift")), extract.columns)

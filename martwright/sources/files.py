@@ -29,10 +29,6 @@ class Location:
         system, path = self._resolved
         return system.exists(path)
 
-    def is_folder(self) -> bool:
-        system, path = self._resolved
-        return system.isDirectory(path)
-
     def children(self) -> list[Location]:
         """The entries of a folder in name order; none if it does not exist."""
         system, path = self._resolved

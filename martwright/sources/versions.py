@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,7 @@ class BatchTable:
 
     def batches(self) -> list[str]:
         """The names of the stored batches, in text order."""
-        prefix = f"{self.partition}="
-        names = [child.name.removeprefix(prefix) for child in self.folder.children() if child.name.startswith(prefix)]
-        return [name for name in names if self.has(name)]
+        return list(filter(self.has, self._started()))
 
     def write(self, batch: str, rows: DataFrame) -> None:
         write_version(self._folder_of(batch), partial(self._write_files, rows.select(*self.columns)))
@@ -73,7 +72,12 @@ class BatchTable:
 
     def read_last(self) -> DataFrame:
         """The rows of the last batch, for a table in which each batch is a complete snapshot."""
-        return self.read(self.batches()[-1:]).drop(self.partition)
+        newest_first = filter(self.has, reversed(self._started()))
+        return self.read(islice(newest_first, 1)).drop(self.partition)
+
+    def _started(self) -> list[str]:
+        prefix = f"{self.partition}="
+        return [child.name.removeprefix(prefix) for child in self.folder.children() if child.name.startswith(prefix)]
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.batches import batch_name
 from martwright.operators.rows import union_all
-from martwright.runtime import concurrently, materialize, small_frame, temporary_folder
+from martwright.runtime import concurrently, small_frame, temporary_folder
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, count_records
 from martwright.sources.extracts import read_csv_extract
 from martwright.sources.files import Location
@@ -69,12 +69,11 @@ def apply_deltas(
     deliveries = _name_deliveries(warehouse, wanted)
     with temporary_folder(spark, "landing") as landing:
 
-        def land(file: DeltaFile) -> DataFrame:
-            """Parse a file once, as its load makes several passes."""
-            rows = read_csv_extract(spark, file.location.uri, file.table.extract, csv_format)
-            return materialize(rows, landing / f"{file.day}-{file.table.name}")
+        def read(file: DeltaFile) -> DataFrame:
+            scratch = landing / f"{file.day}-{file.table.name}"
+            return read_csv_extract(spark, file.location.uri, file.table.extract, csv_format, scratch)
 
-        batches = [Batch(file.table, partial(land, file), file.day, deliveries[file]) for file in wanted]
+        batches = [Batch(file.table, partial(read, file), file.day, deliveries[file]) for file in wanted]
         receipts = load_batches(warehouse, batches)
     return dict.fromkeys(files) | dict(zip(wanted, receipts, strict=True))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.cleaning import null_non_finite, parse_times
 from martwright.schemas import POSITION, RAW_GEOLOCATION, RAW_ITEMS, RAW_REVIEWS, RAW_STATES
 from martwright.sources.csv import CsvFormat, export_csv_once, read_csv, read_export
-from martwright.sources.extracts import Extracts
+from martwright.sources.extracts import read_json_document
 from martwright.warehouse.cleaning import geolocation_points, with_state_names
 from martwright.warehouse.model import GEOLOCATION
 
@@ -23,13 +23,13 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return parse_times(read_csv(spark, path, RAW_REVIEWS.columns, _MARKERS_AS_NULL), RAW_REVIEWS.times)
 
 
-def read_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``raw_geolocation.csv`` and name each point's state from ``raw_states.json``, correcting nothing.
+def read_points(spark: SparkSession, points_path: str, states_path: str) -> DataFrame:
+    """Read points from CSV and name their states from a JSON document, correcting nothing.
 
     Points in an unknown state are left out.
     """
-    files = Extracts(spark, folder, _MARKERS_AS_NULL)
-    named = with_state_names(geolocation_points(files.read(RAW_GEOLOCATION)), files.read(RAW_STATES))
+    points = geolocation_points(read_csv(spark, points_path, RAW_GEOLOCATION.columns, _MARKERS_AS_NULL))
+    named = with_state_names(points, read_json_document(spark, states_path, RAW_STATES.fields))
     return named.select(POSITION, *GEOLOCATION.columns)
 
 

@@ -27,7 +27,7 @@ from martwright.operators.integrity import (
 )
 from martwright.operators.rows import number_rows, union_all
 from martwright.runtime import concurrently
-from martwright.schemas import GAZETTEER, POSITION, RAW_STATES, Extract
+from martwright.schemas import GAZETTEER, RAW_STATES, Extract
 from martwright.sources.csv import write_csv
 from martwright.sources.extracts import Extracts
 from martwright.sources.files import Location, OwnedFolder

@@ -30,6 +30,10 @@ class UpsertTable:
         self.columns = columns
         self.changes = KeyedTable(folder, key, columns | {_REVISION: "int"})
 
+    def has(self, day: date | None) -> bool:
+        """Whether the batch of ``day`` has been merged."""
+        return self.changes.has(batch_name(day))
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key occurs in ``keys``."""
         versions = self.changes.read_by_key() if keys is None else self.changes.matching(keys)
