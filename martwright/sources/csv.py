@@ -58,7 +58,7 @@ DEFAULT_FORMAT = CsvFormat()
 
 def read_header(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> list[str]:
     """The column names of a CSV file, or of a folder of them."""
-    return spark.read.options(**_DIALECT, multiLine=csv_format.multiline).csv(path).columns
+    return _read_untyped(spark, path, csv_format).columns
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_csv(spark: SparkSession, path: str, columns: Columns, csv_format: Csv
 
 def count_records(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> int:
     """The number of records in CSV files of any schema."""
-    return spark.read.schema("first_field string").options(**_DIALECT, multiLine=csv_format.multiline).csv(path).count()
+    return _read_untyped(spark, path, csv_format).count()
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -140,5 +140,9 @@ def infer_types(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_
     )
 
 
+def _read_untyped(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
+    return spark.read.options(**_DIALECT, multiLine=csv_format.multiline).csv(path)
+
+
 def _as_text(columns: Columns) -> str:
     return ddl(dict.fromkeys(columns, "string"))
