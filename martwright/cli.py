@@ -115,7 +115,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _apply_deltas(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the new files of a drop folder, and report what each file did."""
     warehouse, csv_format = _warehouse(spark, args), _csv_format(args)
-    return delta_report(warehouse, apply_deltas(warehouse, args.folder, args.tables, csv_format, args.day), csv_format)
+    receipts = apply_deltas(warehouse, args.folder, args.tables, csv_format, args.day, args.since)
+    return delta_report(warehouse, receipts, csv_format)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -198,6 +199,7 @@ def _parser() -> ArgumentParser:
     command = add(_apply_deltas, warehouse, csv, result)
     command.add_argument("folder", help="holds <yyyy-MM-dd>/<table>.csv")
     command.add_argument("--day", type=date.fromisoformat, help="the folder holds this day's files directly")
+    command.add_argument("--since", type=date.fromisoformat, default=date.min, help="leave out earlier days")
     command.add_argument("--tables", type=_table, nargs="+", default=DELTA_TABLES, help="files of others are skipped")
     command = add(_stream, warehouse, stream, csv)
     command.add_argument("--drop", **pairs, required=True, metavar="TABLE=FOLDER")

@@ -52,7 +52,11 @@ def merge_customer_deltas(spark: SparkSession, source: Source, location: str | N
 
 
 def merge_order_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Repair each batch of orders with its own statistics, add stubs for its customers and insert unseen orders."""
+    """Repair each batch of orders with its own statistics, add stubs for its customers and insert unseen orders.
+
+    An order that is sent again keeps its first version, even with a later status; :func:`upsert_order_deltas` keeps
+    the latest instead.
+    """
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
     with _new_batches(warehouse, extracts, DATA_ORDER) as new:
         deltas = [Batch(DATA_ORDER, rows, day) for day, rows in new.items() if day]
@@ -61,7 +65,10 @@ def merge_order_deltas(spark: SparkSession, source: Source, location: str | None
 
 
 def merge_review_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Append each batch of reviews under continuing ids, leaving out those whose order had not arrived."""
+    """Append each batch of reviews under continuing ids, leaving out those whose order had not arrived.
+
+    Source systems reuse review ids, so a review that is sent again cannot be recognised and is stored again.
+    """
     return _append_order_facts(spark, source, location, DATA_REVIEW)
 
 

@@ -24,7 +24,10 @@ def approx_outlier_fences(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_key_cardinality(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the distinct values of every id column of the five large extracts, to spot candidate keys."""
+    """Estimate the distinct values of every id column of the five large extracts, to spot candidate keys.
+
+    Rows and nulls are counted exactly. The estimate has a standard error of 0.8%, and no id is shuffled.
+    """
     extracts = open_extracts(spark, source)
 
     def cardinalities(extract: schemas.Extract) -> DataFrame:

@@ -27,12 +27,20 @@ from martwright.warehouse.store import RunStopped, Step, Warehouse, stop_after
 
 
 def load_categories(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Load the category translations, numbered in file order and followed by a default for uncategorised products."""
+    """Load the category translations, numbered in file order and followed by a default for uncategorised products.
+
+    The English name is the key, so only its first row is kept. Rows are numbered before that, which leaves gaps in
+    the ids.
+    """
     return _load(spark, source, location, model.CATEGORY_PRODUCT).read(model.CATEGORY_PRODUCT)
 
 
 def load_geolocation(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Load one location per zip: its first point, with restored signs and moved to its city if far off."""
+    """Load one location per zip: its first point, with restored signs and moved to its city if far off.
+
+    Points in an unknown state do not count. A point outside the country keeps its coordinates if the gazetteer lacks
+    its city.
+    """
     return _load(spark, source, location, model.GEOLOCATION, audit=True).read(model.GEOLOCATION)
 
 
@@ -42,7 +50,11 @@ def load_sellers(spark: SparkSession, source: Source, location: str | None = Non
 
 
 def load_closed_deals(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Load the complete won deals, and tell for each whether its seller is known only by key."""
+    """Load the complete won deals, and tell for each whether its seller is known only by key.
+
+    A deal needs a lead, a seller, a valid date and a segment. Many won sellers have not sold yet and are missing from
+    the seller extract, so they get a stub.
+    """
     warehouse = _load(spark, source, location, model.CLOSED_DEAL)
     stubs = warehouse.read(model.SELLER, "is_stub").where("is_stub")
     return flag_known(warehouse.read(model.CLOSED_DEAL), stubs, "seller_id", "seller_is_stub")
@@ -54,7 +66,11 @@ def load_customers(spark: SparkSession, source: Source, location: str | None = N
 
 
 def load_orders(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Load the initial orders, mending milestones that are out of order or missing from typical stage durations."""
+    """Load the initial orders, mending milestones that are out of order or missing from typical stage durations.
+
+    Every row helps to measure those durations, but only the first row of each id is stored. Customers that are
+    unknown, or were left out for their zip, get a stub.
+    """
     return _load(spark, source, location, model.DATA_ORDER).read(model.DATA_ORDER)
 
 
@@ -64,7 +80,11 @@ def load_reviews(spark: SparkSession, source: Source, location: str | None = Non
 
 
 def load_products(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Load products with English categories, filling missing weights and sizes with medians."""
+    """Load products with English categories, filling missing weights and sizes with medians.
+
+    A product without a category gets the default one. One whose category has no translation is quarantined and does
+    not count towards the medians.
+    """
     return _load(spark, source, location, model.PRODUCT).read(model.PRODUCT)
 
 
@@ -74,7 +94,10 @@ def load_payments(spark: SparkSession, source: Source, location: str | None = No
 
 
 def load_items(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Load the initial order items, numbered in file order, adding stubs for unknown products and sellers."""
+    """Load the initial order items, numbered in file order, adding stubs for unknown products and sellers.
+
+    Items of unknown orders are quarantined. ``percentagePF`` is the freight as a percentage of the price.
+    """
     return _load(spark, source, location, model.ITEM).read(model.ITEM)
 
 

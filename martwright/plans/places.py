@@ -82,7 +82,11 @@ def cluster_delivery_zones(spark: SparkSession, source: Source, n_zones: int = 2
 
 
 def match_places_fuzzy(spark: SparkSession, source: Source, max_edits: int = 3) -> DataFrame:
-    """Geocode each spelling of a city by the closest gazetteer entry of its state, ignoring case."""
+    """Geocode each spelling of a city by the closest gazetteer entry of its state, ignoring case.
+
+    The entry must be at most ``max_edits`` letters off, and of equally close ones the first by name wins. Spellings
+    without a match stay in, with nulls.
+    """
     extracts = open_extracts(spark, source)
     distinct = materialize(_points(spark, extracts).select("state", "city").dropna().distinct())
     spellings = with_state_names(distinct, extracts.read(RAW_STATES)).withColumn("typed", F.lower("city"))
@@ -104,7 +108,10 @@ def match_places_fuzzy(spark: SparkSession, source: Source, max_edits: int = 3)
 
 
 def normalize_city_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Map each hand-typed city to the commonest spelling that differs only in case, accents or punctuation."""
+    """Map each hand-typed city to the commonest spelling that differs only in case, accents or punctuation.
+
+    Customers and sellers are pooled, and states are kept apart. A name without any letter or digit maps to itself.
+    """
     extracts = open_extracts(spark, source)
     customers = extracts.read(RAW_CUSTOMERS).select("customer_state", "customer_city")
     sellers = extracts.read(RAW_SELLERS).select("seller_state", "seller_city")

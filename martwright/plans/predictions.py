@@ -18,7 +18,11 @@ from martwright.sources.extracts import Source, open_extracts
 
 
 def predict_delivery_days(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Learn delivery time from the initial orders, save the model, and predict it for the orders of the deltas."""
+    """Learn delivery time from the initial orders, save the model, and predict it for the orders of the deltas.
+
+    Only what is known at purchase is used. ``actual_days`` is returned where known, so that the error can be measured
+    on orders the model has not seen.
+    """
     location = given_or_scratch(spark, location, "delivery-days")
     initial, later = _delivery_examples(spark, source)
     delivery.train_delivery_days(initial, location)
@@ -26,7 +30,10 @@ def predict_delivery_days(spark: SparkSession, source: Source, location: str | N
 
 
 def predict_late_delivery(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Learn which initial orders missed their promised day, save the model, and score the orders of the deltas."""
+    """Learn which initial orders missed their promised day, save the model, and score the orders of the deltas.
+
+    ``late_risk`` is a probability. ``is_late`` is the outcome, or null while the order is not delivered.
+    """
     location = given_or_scratch(spark, location, "late-risk")
     initial, later = _delivery_examples(spark, source)
     delivery.train_late_risk(initial, location)
@@ -34,7 +41,11 @@ def predict_late_delivery(spark: SparkSession, source: Source, location: str | N
 
 
 def fit_freight_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit freight on price and product weight, and flag the items charged far more than expected."""
+    """Fit freight on price and product weight, and flag the items charged far more than expected.
+
+    An item is suspect if its freight exceeds the fit by more than three typical errors. Items that lack one of the
+    three values get no expectation.
+    """
     extracts = open_extracts(spark, source)
     products = extracts.read(RAW_PRODUCTS).select(POSITION, "product_id", finite("product_weight_g").alias("weight"))
     weights = first_per_id(products, "product_id").drop(POSITION)

@@ -75,14 +75,22 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the raw rows that would break each of the warehouse's ten foreign keys."""
+    """Count the raw rows that would break each of the warehouse's ten foreign keys.
+
+    There is one row per foreign key. Null keys pass, and a parent in any batch counts, so the figures show what no
+    order of loading could resolve.
+    """
     extracts = open_extracts(spark, source)
     tables = {extract.name: extracts.read(extract) for extract in schemas.EXTRACTS if extract.ordered}
     return foreign_key_violations(tables, _RAW_FOREIGN_KEYS)
 
 
 def orders_without_customer(spark: SparkSession, source: Source) -> DataFrame:
-    """List the order rows whose customer had not arrived, as 'null_key', 'late' (with the date) or 'unknown'."""
+    """List the order rows whose customer had not arrived, as 'null_key', 'late' (with the date) or 'unknown'.
+
+    A customer counts as arrived from their first batch on. Late ones matter most, as the warehouse keeps their stub
+    for good.
+    """
     extracts = open_extracts(spark, source)
     arrivals = extracts.read(RAW_CUSTOMERS).groupBy("customer_id").agg(F.min(batch_rank()).alias("arrival"))
     orders = lookup(extracts.read(RAW_ORDERS), arrivals, "customer_id")
@@ -148,7 +156,11 @@ def quarantine_bad_timestamps(spark: SparkSession, source: Source, location: str
 
 
 def timeline_repair_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Show every milestone of the initial orders that the load rewrites or fills, and whether that was enough."""
+    """Show every milestone of the initial orders that the load rewrites or fills, and whether that was enough.
+
+    There is one row per changed time. ``still_out_of_order`` describes the whole order, because filling one milestone
+    can move it past the next.
+    """
     mendable = MILESTONES[1:]
     parsed = parse_times(open_extracts(spark, source).initial(RAW_ORDERS), MILESTONES)
     repaired = cleaning.repair_orders(parsed.withColumn("old", F.struct(*mendable)))
@@ -205,7 +217,11 @@ def normalize_missing_markers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def missing_value_patterns(spark: SparkSession, source: Source) -> DataFrame:
-    """Find which columns of products, deals and orders go missing together."""
+    """Find which columns of products, deals and orders go missing together.
+
+    Each combination is counted with its share of the table. Columns that only ever go missing as a group point to one
+    fault in the source.
+    """
     extracts = open_extracts(spark, source)
     chosen = (RAW_PRODUCTS, RAW_CLOSED_DEALS, RAW_ORDERS)
     return union_all(_of_table(extract, missing_patterns(extracts.fields(extract))) for extract in chosen)

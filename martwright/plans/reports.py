@@ -55,7 +55,11 @@ _MAX_PLAUSIBLE_AMOUNT = 1e12
 
 
 def on_time_delivery(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how often delivered orders arrive by the promised day, per purchase month and customer state."""
+    """Measure how often delivered orders arrive by the promised day, per purchase month and customer state.
+
+    Calendar days are compared, so any hour of the promised day is on time. ``mean_days_late`` covers only the late
+    orders.
+    """
     extracts = open_extracts(spark, source)
     orders = _current_orders(extracts, "customer_id", "order_status", PURCHASE, DELIVERY, ESTIMATE)
     delivered = orders.where(F.col("order_status") == DELIVERED).dropna(subset=[PURCHASE, DELIVERY, ESTIMATE])
@@ -72,7 +76,11 @@ def on_time_delivery(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stage_lead_times(spark: SparkSession, source: Source) -> DataFrame:
-    """Report the mean, median and 90th percentile of each delivery stage by month, on the loaded, repaired orders."""
+    """Report the mean, median and 90th percentile of each delivery stage by month, on the loaded, repaired orders.
+
+    Only delivered orders count, and a stage that still runs backwards is left out. Outliers stay in, as the slow
+    cases are the point.
+    """
     repaired = clean_orders(open_extracts(spark, source).initial(RAW_ORDERS))
     orders = first_per_id(repaired.select(POSITION, "order_id", "order_status", *MILESTONES), "order_id")
     delivered = orders.where((F.col("order_status") == DELIVERED) & F.col(PURCHASE).isNotNull())
@@ -105,7 +113,11 @@ def daily_stage_backlog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def uncompleted_sales_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the monthly share of orders that failed or are still open, and the value of those that failed."""
+    """Measure the monthly share of orders that failed or are still open, and the value of those that failed.
+
+    An order has failed if it was canceled or unavailable, and is open in any other status but delivered. The value is
+    the price without freight.
+    """
     extracts = open_extracts(spark, source)
     orders = _current_orders(extracts, "order_status", PURCHASE).where(F.col(PURCHASE).isNotNull())
     values = extracts.read(RAW_ITEMS).groupBy("order_id").agg(F.sum(finite("price")).alias("value"))
@@ -127,7 +139,10 @@ def uncompleted_sales_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def freight_share_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how heavily freight weighs on price in each product category, in total and for the median item."""
+    """Show how heavily freight weighs on price in each product category, in total and for the median item.
+
+    Items need a price above 0 and a freight value. Those whose product was not loaded fall under 'unknown'.
+    """
     extracts = open_extracts(spark, source)
     items = clean_items(extracts.read(RAW_ITEMS)).where("price > 0 AND freight_value IS NOT NULL")
     counts = materialize(
@@ -151,7 +166,11 @@ def freight_share_by_category(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_satisfaction(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each order's last valid review by month, split by whether the order arrived on time."""
+    """Track each order's last valid review by month, split by whether the order arrived on time.
+
+    A valid review has a creation time and a score from 1 to 5; one of 4 or 5 counts as satisfied. Reviews of unknown
+    orders are left out.
+    """
     extracts = open_extracts(spark, source)
     month = month_of(parse_time("review_creation_date")).alias("review_month")
     dated = _valid_reviews(extracts).select(POSITION, "order_id", "review_score", month).dropna()
@@ -170,7 +189,11 @@ def customer_satisfaction(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def warehouse_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Total the loaded tables' delivered sales by state and category (level 2), by state (1) and overall (0)."""
+    """Total the loaded tables' delivered sales by state and category (level 2), by state (1) and overall (0).
+
+    Orders and buyers are counted once at every level, so these counts do not add up across rows. A label that is
+    summed over is ''.
+    """
     extracts = open_extracts(spark, source)
     delivered = views.orders(extracts).where(F.col("order_status") == DELIVERED)
     buyers = lookup(delivered, views.customers(extracts), "customer_id").select(
@@ -202,7 +225,10 @@ def warehouse_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how buyers pay, per purchase month and payment type: payments, orders, amount and mean instalments."""
+    """Show how buyers pay, per purchase month and payment type: payments, orders, amount and mean instalments.
+
+    An order that is paid in several ways counts for each type, with the most instalments that it has in that type.
+    """
     extracts = open_extracts(spark, source)
     payments = clean_payments(extracts.read(RAW_PAYMENTS))
     per_order = payments.groupBy("order_id", or_unknown("payment_type").alias("payment_type")).agg(
@@ -251,7 +277,11 @@ def reconcile_payments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every seller on sales, missed shipping deadlines and the last valid review of each of their orders."""
+    """Score every seller on sales, missed shipping deadlines and the last valid review of each of their orders.
+
+    An item is late if the carrier got its order after the item's shipping limit. Each order's score counts once,
+    however many items the seller has in it.
+    """
     extracts = open_extracts(spark, source)
     scores = last_per_id(_valid_reviews(extracts).select(POSITION, "order_id", "review_score"), "order_id")
     outcomes = _current_orders(extracts, CARRIER).join(scores.drop(POSITION), "order_id", "full")
@@ -277,7 +307,10 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def deal_activation(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each won seller from their earliest deal to their first sale and their revenue in the first 90 days."""
+    """Follow each won seller from their earliest deal to their first sale and their revenue in the first 90 days.
+
+    Sales before the deal do not count. Sellers who never sold stay in, with no first sale and a revenue of 0.
+    """
     extracts = open_extracts(spark, source)
     won = parse_times(extracts.read(RAW_CLOSED_DEALS), ["won_date"]).dropna(subset=["seller_id", "won_date"])
     ranked = won.select("seller_id", "business_segment", "won_date", F.struct("won_date", POSITION).alias("rank"))

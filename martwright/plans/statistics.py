@@ -56,7 +56,11 @@ def exact_money_quantiles(
 
 
 def boxplot_summaries(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute the boxes and whiskers of product figures, prices, freight and payments."""
+    """Compute the boxes and whiskers of product figures, prices, freight and payments.
+
+    A whisker is the most extreme value within 1.5 interquartile ranges of its quartile. ``n_below`` and ``n_above``
+    count the values beyond.
+    """
     boxes = boxplots(_boxplot_counts(open_extracts(spark, source)), PRODUCT_FIGURES + MONEY)
     return boxes.drop("lower_fence", "upper_fence")
 
@@ -99,7 +103,10 @@ def freight_density(spark: SparkSession, source: Source, n_points: int = 200) ->
 
 
 def stage_duration_statistics(spark: SparkSession, source: Source) -> DataFrame:
-    """Per batch and delivery stage, compute the fences in whole days and the mean duration within them."""
+    """Per batch and delivery stage, compute the fences in whole days and the mean duration within them.
+
+    These are the typical durations that order loads repair with, here measured on unrepaired times.
+    """
     orders = parse_times(open_extracts(spark, source).read(RAW_ORDERS), MILESTONES)
     durations = stage_durations(orders.withColumn("batch", batch_label()), STAGES, "batch")
     in_micros = durations.withColumn("micros", F.col("seconds") * MICROS_PER_SECOND)
@@ -117,7 +124,11 @@ def stage_duration_statistics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trim_outliers_until_stable(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the usual range and mean of each payment type, in cents, by removing outliers until none remain."""
+    """Find the usual range and mean of each payment type, in cents, by removing outliers until none remain.
+
+    Removing outliers narrows the quartiles and so exposes new ones, which is why a single pass leaves a long-tailed
+    mean too high.
+    """
     payments = open_extracts(spark, source).read(RAW_PAYMENTS)
     kind, value = or_unknown(payment_kind()), finite(whole_cents("payment_value"))
     cents = payments.select(kind.alias("payment_type"), value.alias("value"))
@@ -126,7 +137,11 @@ def trim_outliers_until_stable(spark: SparkSession, source: Source) -> DataFrame
 
 
 def delta_drift_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how far each delta's statuses, scores and states have moved from those of the initial extract."""
+    """Measure how far each delta's statuses, scores and states have moved from those of the initial extract.
+
+    ``distance`` runs from 0 for equal shares to 1 for no value in common. A jump, or values never seen before,
+    suggests a change in the source system.
+    """
     extracts = open_extracts(spark, source)
     watched = {"order_status": RAW_ORDERS, "review_score": RAW_REVIEWS, "customer_state": RAW_CUSTOMERS}
     values = union_all(

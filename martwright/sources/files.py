@@ -31,9 +31,10 @@ class Location:
 
     def children(self) -> list[Location]:
         """The entries of a folder in name order; none if it does not exist."""
-        system, path = self._resolved
-        statuses = system.listStatus(path) if system.isDirectory(path) else []
-        return [self / name for name in sorted(status.getPath().getName() for status in statuses)]
+        return [self / name for name in sorted(status.getPath().getName() for status in self._entries())]
+
+    def n_children(self) -> int:
+        return len(self._entries())
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -88,6 +89,10 @@ class Location:
         if not system.rename(path, destination):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def _entries(self):
+        system, path = self._resolved
+        return system.listStatus(path) if system.isDirectory(path) else []
+
     @cached_property
     def _resolved(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -56,15 +56,16 @@ def apply_deltas(
     tables: Sequence[Table] = DELTA_TABLES,
     csv_format: CsvFormat = DEFAULT_FORMAT,
     day: date | None = None,
+    since: date = date.min,
 ) -> dict[DeltaFile, Receipt | None]:
     """Load the files of ``tables`` that are not consumed yet. Returns every file's receipt; None if it was skipped.
 
     Files stay where they are. The ledger entry, which follows the rows, is what marks one as consumed. It includes
     a checksum: a file that is dropped again adds nothing, while other content under the same name and day is loaded
-    as a further delivery.
+    as a further delivery. Days before ``since`` are neither loaded nor reported.
     """
     spark = warehouse.spark
-    files = find_delta_files(spark, folder, day)
+    files = [file for file in find_delta_files(spark, folder, day) if file.day >= since]
     wanted = [file for file in files if file.table in tables]
     deliveries = _name_deliveries(warehouse, wanted)
     with temporary_folder(spark, "landing") as landing:

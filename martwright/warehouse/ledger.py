@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
@@ -46,10 +47,17 @@ class Ledger:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        entries = [(Receipt.find(entry), entry.name.rpartition("-")[2]) for entry in folder.children()]
-        self.receipts = [replace(receipt, run=int(run)) for receipt, run in entries if receipt]
+        entries = folder.children()
+        with ThreadPoolExecutor() as pool:
+            found = zip(pool.map(Receipt.find, entries), entries, strict=True)
+        self.receipts = [replace(receipt, run=int(entry.name.split("-")[-1])) for receipt, entry in found if receipt]
+        self._n_entries = len(entries)
         self.run = 1 + max((receipt.run for receipt in self.receipts), default=0)
 
+    def is_outdated(self) -> bool:
+        """Whether another run has finished a load since this one opened the ledger."""
+        return self.folder.n_children() != self._n_entries
+
     def find(self, table: str, batch: str, delivery: str | None = None) -> Receipt | None:
         """The receipt of a delivery, or without ``delivery`` the first of any for that table and batch."""
         return next((receipt for receipt in self.of_batch(table, batch) if delivery in (None, receipt.delivery)), None)
@@ -61,6 +69,7 @@ class Ledger:
     def record(self, receipt: Receipt, holder: Location) -> Receipt:
         """Finish a load by moving ``holder``, the folder with its saved receipt, into the ledger."""
         holder.move_to(self.folder / f"{len(self.receipts):08d}-run-{self.run}")
+        self._n_entries += 1
         self.receipts.append(replace(receipt, run=self.run))
         return self.receipts[-1]
 

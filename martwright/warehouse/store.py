@@ -13,7 +13,9 @@
 
 A load writes all its output to a staging folder and saves its receipt there. From then on only renames remain:
 stubs, then rows, then the receipt. A run that finds a staged receipt completes those renames, so a load stopped at
-any point is neither lost nor doubled, and foreign keys hold in between. A warehouse has one writer at a time.
+any point is neither lost nor doubled, and foreign keys hold in between.
+
+A warehouse has one writer at a time. A run that has been overtaken notices it before publishing, but this is no lock.
 """
 
 from __future__ import annotations
@@ -67,6 +69,10 @@ class RunStopped(Exception):
     """A run was ended on request. The next one continues where it stopped."""
 
 
+class ConcurrentWrite(Exception):
+    """Another run changed the warehouse while this one was checking its keys. Running it again is safe."""
+
+
 def stop_after(table: Table, day: date | None, step: Step) -> Progress:
     """A progress callback that ends the run at one step of one batch, for example to rehearse recovery."""
 
@@ -161,8 +167,11 @@ class Warehouse:
         schema = ddl({parent.key: parent.columns[parent.key]})
         return self.spark.read.schema(schema).parquet((staging / STUBS / parent.name).uri)
 
-    def publish(self, staging: Location, receipt: Receipt) -> Receipt:
-        """Make a completely staged load part of the warehouse."""
+    def publish(self, staging: OwnedFolder, receipt: Receipt) -> Receipt:
+        """Make a completely staged load part of the warehouse, unless another run has got there first."""
+        if self.ledger.is_outdated():
+            staging.discard()
+            raise ConcurrentWrite(f"another run has loaded into {self.root.uri}; {receipt.table} was not published")
         for name in self.buckets.keys() & {receipt.table, *receipt.stubs}:
             self.buckets[name].record()
         receipt.save(staging)

@@ -18,7 +18,7 @@ from martwright.warehouse.catalog import create_tables
 from martwright.warehouse.drop_folder import DELTA_TABLES, apply_deltas, delta_report
 from martwright.warehouse.loading import Batch, load_batches
 from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, PAYMENT
-from martwright.warehouse.store import RunStopped, Step, Warehouse, stop_after
+from martwright.warehouse.store import ConcurrentWrite, RunStopped, Step, Warehouse, stop_after
 from tests.small_shop import MONDAY, SHOP, TUESDAY, contents, drop_file, order, review
 from tests.support import files_below, rows_of, write_csv_file, write_extracts
 
@@ -118,6 +118,21 @@ def test_other_tables_take_deltas_on_request(spark, loaded, drops):
     assert rows_of(warehouse.read(PAYMENT).select("payment_id", "order_id")) == [(0, "o1"), (1, "o3")]
 
 
+def test_earlier_days_can_be_left_out(spark, merged, drops):
+    assert {file.day for file in apply_deltas(Warehouse(spark, merged.root.uri), drops, since=TUESDAY)} == {TUESDAY}
+
+
+def test_an_overtaken_run_publishes_nothing(spark, shop, loaded):
+    batch = Batch(CUSTOMER, Extracts(spark, shop).batch(RAW_CUSTOMERS, MONDAY), MONDAY)
+    slow, fast = Warehouse(spark, loaded), Warehouse(spark, loaded)
+    load_batches(fast, [batch])
+    before = files_below(Path(loaded, "tables"))
+    with pytest.raises(ConcurrentWrite):
+        load_batches(slow, [batch])
+    assert files_below(Path(loaded, "tables")) == before
+    assert not files_below(Path(loaded, "staging"))
+
+
 def test_a_delta_is_refused_before_its_lookup_is_loaded(spark, shop, tmp_path):
     batch = Batch(CUSTOMER, Extracts(spark, shop).batch(RAW_CUSTOMERS, MONDAY), MONDAY)
     with pytest.raises(LookupError, match="geolocation"):

@@ -128,6 +128,14 @@ def test_csv_extracts_are_bound_by_name_and_ordered_by_file(spark, configure, tm
     assert rows_of(extracts.read(RAW_SELLERS)) == [(n, None, n, None, None) for n in range(1020)]
 
 
+def test_a_delta_that_was_set_apart_does_not_read_the_extract_again(spark, shop):
+    extracts = Extracts(spark, shop)
+    with extracts.batches(RAW_ORDERS, [None, *extracts.delta_days(RAW_ORDERS)]) as batches:
+        for day, rows in batches.items():
+            assert rows_of(rows) == rows_of(extracts.batch(RAW_ORDERS, day))
+            assert any(shop in file for file in rows.inputFiles()) == (day is None)
+
+
 def test_lookups_and_missing_inputs(spark, tmp_path):
     document = '[\n {"id": 1, "sigla": "SP",\n "nome": "São Paulo", "regiao": {"id": 3}}\n]'
     (tmp_path / "raw_states.json").write_text(document)

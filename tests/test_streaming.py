@@ -134,3 +134,19 @@ def test_only_a_newer_version_moves_an_order(spark, tmp_path, crash_after_writin
         crash_after_writing(crash_at, lambda: monitor.start(str(tmp_path / "orders")))
         monitor.start(str(tmp_path / "orders")).awaitTermination()
     assert rows_of(monitor.read()) == [(date(2024, 3, 1), "delivered", 1), (date(2024, 3, 1), "shipped", 2)]
+
+
+def test_a_stream_with_an_interval_keeps_watching(spark, tmp_path):
+    monitor, watched = QualityMonitor(spark, str(tmp_path / "state")), tmp_path / "orders"
+    watched.mkdir()
+    query = monitor.start(str(watched), interval="1 second")
+    try:
+        for day in (MONDAY, TUESDAY):
+            drop_file(tmp_path / f"{day}.csv", DATA_ORDER, day)
+            (watched / f"{day}.csv").hardlink_to(tmp_path / f"{day}.csv")
+            # The first wait may end on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(monitor.read().select("batch", "n_rows")) == [(str(MONDAY), 3), (str(TUESDAY), 1)]
