@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.profiling import profile_table
 from martwright.plans import (
     deltas,
     estimates,
@@ -26,11 +27,11 @@ from martwright.plans import (
     statistics,
 )
 from martwright.runtime import build_session, scratch_scope
-from martwright.sources.csv import CsvFormat, export_csv_once, infer_types, write_csv
+from martwright.sources.csv import CsvFormat, export_csv_once, infer_types, read_csv_inferred, write_csv
 from martwright.sources.database import Database
 from martwright.sources.extracts import Extracts
 from martwright.streaming.early_reviews import EarlyReviews
-from martwright.streaming.loads import stream_deltas
+from martwright.streaming.loads import stream_deltas, stream_plain_files
 from martwright.streaming.monitors import DailyStatusMonitor, QualityMonitor
 from martwright.warehouse import inspection
 from martwright.warehouse.catalog import create_tables, describe_tables
@@ -122,8 +123,8 @@ def _apply_deltas(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from one drop folder each."""
     folders = {_table(name): folder for name, folder in args.drop}
-    query = stream_deltas(_warehouse(spark, args), folders, args.checkpoint, args.interval, _csv_format(args))
-    query.awaitTermination()
+    start = stream_plain_files if args.plain else stream_deltas
+    start(_warehouse(spark, args), folders, args.checkpoint, args.interval, _csv_format(args)).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -163,6 +164,13 @@ def _infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
     return infer_types(spark, args.path, _csv_format(args))
 
 
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile any table: size, types, nulls, repeated rows and outliers."""
+    if args.path.rstrip("/").endswith(".csv"):
+        return profile_table(read_csv_inferred(spark, args.path, _csv_format(args)))
+    return profile_table(spark.read.parquet(args.path))
+
+
 def _parser() -> ArgumentParser:
     session, result, csv, source, warehouse, stream = (ArgumentParser(add_help=False) for _ in range(6))
     pairs = {"type": _pair, "action": "append", "default": []}
@@ -204,6 +212,7 @@ def _parser() -> ArgumentParser:
     command = add(_stream, warehouse, stream, csv)
     command.add_argument("--drop", **pairs, required=True, metavar="TABLE=FOLDER")
     command.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    command.add_argument("--plain", action="store_true", help="the files lack src_pos and delta_date")
     command = add(_monitor, stream, csv, result)
     command.add_argument("monitor", choices=_MONITORS)
     command.add_argument("--orders", required=True, help="drop folder of order files")
@@ -222,6 +231,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--properties", help="JSON file with the login and other JDBC properties")
     command = add(_infer_types, csv, result)
     command.add_argument("path")
+    command = add(_profile, csv, result)
+    command.add_argument("path", help="CSV if it ends in .csv, else Parquet")
     return parser
 
 

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from martwright.functions.columns import fingerprint
 from martwright.functions.numbers import percent_of, sum_or_zero
+from martwright.operators.cleaning import null_non_finite
 from martwright.operators.outliers import boxplots
 from martwright.operators.quantiles import column_counts
 
@@ -94,6 +96,16 @@ def outlier_figures(df: DataFrame, columns: Sequence[str], metrics: Sequence[str
     return _as_rows(boxes, *[figure(metric, values[metric], F.col("column_name")) for metric in metrics])
 
 
+def profile_table(df: DataFrame) -> DataFrame:
+    """A first profile of any flat table: the overview, each column's type and filled count, and numeric outliers."""
+    table = null_non_finite(df.toDF(*[name.replace(".", "_") for name in df.columns]))
+    summary = overview(table, *[figure("filled", F.count(name), name, kind) for name, kind in table.dtypes])
+    numbers = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    if not numbers:
+        return summary
+    return summary.union(outlier_figures(table, numbers, ["outliers", "lower_fence", "upper_fence"]))
+
+
 def missing_patterns(df: DataFrame) -> DataFrame:
     """Count the rows for each combination of columns that are null or NaN together.
 

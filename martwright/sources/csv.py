@@ -17,6 +17,9 @@ from martwright.schemas import Columns, ddl
 from martwright.sources.files import Location
 from martwright.sources.versions import latest_version, write_version
 
+# By default a stream ignores a file that was last modified a week before the newest one.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _LOSSLESS = {
     # Spark reads a quoted empty field as null unless null is given another spelling. This one is no valid text.
@@ -28,6 +31,7 @@ _LOSSLESS = {
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _BOOLEAN = r"(?i)\A(true|false)\z"
+_SPARK_TYPES = {"empty": "string", "boolean": "boolean", "integer": "bigint", "decimal": "double", "text": "string"}
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class CsvFormat:
     def typed(self, texts: DataFrame, columns: Columns) -> DataFrame:
         """Convert fields that were read as text to their declared types."""
         converted = [name for name, kind in columns.items() if kind != "string" or self.markers_as_null]
-        return texts.withColumns({name: marker_to_null(name).cast(columns[name]) for name in converted})
+        return texts.withColumns({name: marker_to_null(f"`{name}`").cast(columns[name]) for name in converted})
 
 
 DEFAULT_FORMAT = CsvFormat()
@@ -70,8 +74,7 @@ def read_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFo
 def stream_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """Like :func:`read_csv`, as a stream of the files that appear anywhere below a folder."""
     reader = spark.readStream.schema(_as_text(columns)).options(**csv_format.options())
-    # By default Spark ignores a file that was last modified a week before the newest one.
-    return csv_format.typed(reader.options(recursiveFileLookup=True, maxFileAge="36500d").csv(path), columns)
+    return csv_format.typed(reader.options(**WATCH_OPTIONS).csv(path), columns)
 
 
 def count_records(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> int:
@@ -140,6 +143,13 @@ def infer_types(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_
     )
 
 
+def read_csv_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Read files of unknown schema in the types that :func:`infer_types` finds, which costs one more scan."""
+    found = sorted(infer_types(spark, path, csv_format).collect(), key=lambda column: column.column_position)
+    columns = {column.column_name: _SPARK_TYPES[column.inferred_type] for column in found}
+    return read_csv(spark, path, columns, csv_format)
+
+
 def _read_untyped(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=csv_format.multiline).csv(path)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -46,6 +46,13 @@ class Extracts:
             self._opened[extract] = self._open(extract)
         return self._opened[extract]
 
+    def check(self, extract: Extract) -> None:
+        """Fail if a Parquet extract lacks a field or its positions, which the declared schema would read as null."""
+        path = self._find(extract)
+        if path and not path.endswith((".csv", ".json")):
+            needed = [name for name in extract.columns if name != DELTA_DATE]
+            _require(needed, self.spark.read.parquet(path).columns, path)
+
     def fields(self, extract: Extract) -> DataFrame:
         """All rows without the position and batch columns."""
         return self.read(extract).select(*extract.fields)
@@ -72,20 +79,27 @@ class Extracts:
 
         One scan sets the deltas apart. Otherwise every pass over each of them would scan the whole extract.
         """
+        if days:
+            self.check(extract)
         with temporary_folder(self.spark, "deltas") as folder:
             deltas = self.read(extract).where(F.col(DELTA_DATE).isin([day for day in days if day]))
             if any(days):
                 deltas = materialize(deltas, folder, partition_by=[DELTA_DATE])
             yield {day: deltas.where(F.col(DELTA_DATE) == day) if day else self.initial(extract) for day in days}
 
-    def _open(self, extract: Extract) -> DataFrame:
+    def _find(self, extract: Extract) -> str | None:
+        """The path of an extract; None only for a gazetteer that was left out."""
         given = self.file_names.get(extract.name)
         names = [given] if given else [extract.name + suffix for suffix in _SUFFIXES]
         path = next((file.uri for name in names if (file := self.folder / name).exists()), None)
-        if path is None and extract is GAZETTEER and not given:
-            return small_frame(self.spark, [], ddl(extract.columns))
-        if path is None:
+        if path is None and (given or extract is not GAZETTEER):
             raise FileNotFoundError(f"{self.folder.uri} has no {' or '.join(names)}")
+        return path
+
+    def _open(self, extract: Extract) -> DataFrame:
+        path = self._find(extract)
+        if path is None:
+            return small_frame(self.spark, [], ddl(extract.columns))
         if path.endswith(".csv"):
             return read_csv_extract(self.spark, path, extract, self.csv_format)
         if path.endswith(".json"):
@@ -120,12 +134,16 @@ def read_csv_extract(
     the order of their records.
     """
     header = read_header(spark, path, csv_format)
-    if missing := [name for name in extract.fields if name not in header]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)} of {extract.name}")
+    _require(extract.fields, header, path)
     rows = read_csv(spark, path, {name: extract.columns.get(name, "string") for name in header}, csv_format)
     return _land(rows, extract, scratch)
 
 
+def _require(needed: Iterable[str], found: Sequence[str], path: str) -> None:
+    if missing := [name for name in needed if name not in found]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 def _land(rows: DataFrame, extract: Extract, scratch: Location | None = None) -> DataFrame:
     """Store rows that come straight from text files, adding positions: files in name order, then records in order.
 

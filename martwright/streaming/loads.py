@@ -10,12 +10,16 @@ from martwright.functions.batches import batch_day, batch_label
 from martwright.functions.columns import fingerprint
 from martwright.operators.rows import union_all
 from martwright.runtime import temporary_folder
-from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, stream_csv
+from martwright.sources.csv import DEFAULT_FORMAT, WATCH_OPTIONS, CsvFormat, stream_csv
+from martwright.sources.files import Location
 from martwright.streaming.files import start
+from martwright.warehouse.drop_folder import DeltaFile, load_files
 from martwright.warehouse.loading import Batch, in_load_order, load_batches
 from martwright.warehouse.model import TABLES_BY_NAME, Table
 from martwright.warehouse.store import Warehouse
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def stream_deltas(
     warehouse: Warehouse,
@@ -46,6 +50,33 @@ def stream_deltas(
     return start(stream, load, checkpoint, interval)
 
 
+def stream_plain_files(
+    warehouse: Warehouse,
+    drop_folders: dict[Table, str],
+    checkpoint: str,
+    interval: str | None = None,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
+) -> StreamingQuery:
+    """Like :func:`stream_deltas`, for ``.csv`` files that hold only the business fields. Each file is one batch.
+
+    Its day is the ``yyyy-MM-dd`` in its name, or else the day on which it was last modified. The stream carries only
+    the names of the files, which are then loaded like those of a drop folder.
+    """
+    spark = warehouse.spark
+    named_day = F.regexp_substr(F.substring_index("path", "/", -1), F.lit(r"\d{4}-\d{2}-\d{2}")).cast("date")
+    day = F.coalesce(named_day, F.to_date("modificationTime")).alias("day")
+
+    def watch(table: Table, folder: str) -> DataFrame:
+        files = spark.readStream.load(folder, "binaryFile", _FILE_LISTING, pathGlobFilter="*.csv", **WATCH_OPTIONS)
+        return files.select(day, F.lit(table.name).alias("table"), "path")
+
+    def load(arrived: DataFrame, _epoch: str) -> None:
+        files = [DeltaFile(row.day, TABLES_BY_NAME[row.table], Location(spark, row.path)) for row in arrived.collect()]
+        load_files(warehouse, files, csv_format)
+
+    return start(union_all(watch(table, folder) for table, folder in drop_folders.items()), load, checkpoint, interval)
+
+
 def _split(landed: DataFrame, add_stubs: bool) -> list[Batch]:
     """One batch for each table and day among the rows, in load order.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -60,23 +61,31 @@ def apply_deltas(
 ) -> dict[DeltaFile, Receipt | None]:
     """Load the files of ``tables`` that are not consumed yet. Returns every file's receipt; None if it was skipped.
 
+    Days before ``since`` are neither loaded nor reported.
+    """
+    files = [file for file in find_delta_files(warehouse.spark, folder, day) if file.day >= since]
+    return dict.fromkeys(files) | load_files(warehouse, [file for file in files if file.table in tables], csv_format)
+
+
+def load_files(
+    warehouse: Warehouse, files: Sequence[DeltaFile], csv_format: CsvFormat = DEFAULT_FORMAT
+) -> dict[DeltaFile, Receipt]:
+    """Load each file as one batch, by day and within a day parents first, and return their receipts.
+
     Files stay where they are. The ledger entry, which follows the rows, is what marks one as consumed. It includes
-    a checksum: a file that is dropped again adds nothing, while other content under the same name and day is loaded
-    as a further delivery. Days before ``since`` are neither loaded nor reported.
+    a checksum: a file that is dropped again adds nothing, while other content for the same table and day is loaded
+    as a further delivery.
     """
-    spark = warehouse.spark
-    files = [file for file in find_delta_files(spark, folder, day) if file.day >= since]
-    wanted = [file for file in files if file.table in tables]
-    deliveries = _name_deliveries(warehouse, wanted)
-    with temporary_folder(spark, "landing") as landing:
+    files = sorted(files, key=lambda file: (file.day, TABLES.index(file.table), file.location.uri))
+    deliveries = _name_deliveries(warehouse, files)
+    with temporary_folder(warehouse.spark, "landing") as landing:
 
         def read(file: DeltaFile) -> DataFrame:
-            scratch = landing / f"{file.day}-{file.table.name}"
-            return read_csv_extract(spark, file.location.uri, file.table.extract, csv_format, scratch)
+            scratch = landing / f"{file.day}-{file.table.name}-{deliveries[file]}"
+            return read_csv_extract(warehouse.spark, file.location.uri, file.table.extract, csv_format, scratch)
 
-        batches = [Batch(file.table, partial(read, file), file.day, deliveries[file]) for file in wanted]
-        receipts = load_batches(warehouse, batches)
-    return dict.fromkeys(files) | dict(zip(wanted, receipts, strict=True))
+        batches = [Batch(file.table, partial(read, file), file.day, deliveries[file]) for file in files]
+        return dict(zip(files, load_batches(warehouse, batches), strict=True))
 
 
 def delta_report(
@@ -100,7 +109,7 @@ def delta_report(
 def _name_deliveries(warehouse: Warehouse, files: Sequence[DeltaFile]) -> dict[DeltaFile, str]:
     """Name each file ``<checksum>_<stamp>``, unless a loaded one of its table and day shares either part.
 
-    The stamp is the size and time of modification. It spares reading the files of all earlier days on every run.
+    The stamp covers the name, size and time of modification. It spares reading all earlier files on every run.
     """
     warehouse.finish_interrupted()
 
@@ -108,14 +117,19 @@ def _name_deliveries(warehouse: Warehouse, files: Sequence[DeltaFile]) -> dict[D
         receipts = warehouse.ledger.of_batch(file.table.name, batch_name(file.day))
         return next((receipt.delivery for receipt in receipts if part in receipt.delivery.split("_")), None)
 
-    stamps = {file: f"{file.location.size()}.{file.location.last_modified()}" for file in files}
+    stamps = {file: _stamp(file.location) for file in files}
     names = {file: loaded_as(file, stamps[file]) for file in files}
-    changed = [file for file in files if not names[file]]
+    changed, by_content = [file for file in files if not names[file]], {}
     for file, checksum in zip(changed, _checksums([file.location for file in changed]), strict=True):
-        names[file] = loaded_as(file, checksum) or f"{checksum}_{stamps[file]}"
+        name = loaded_as(file, checksum) or f"{checksum}_{stamps[file]}"
+        names[file] = by_content.setdefault((file.table, file.day, checksum), name)
     return names
 
 
+def _stamp(location: Location) -> str:
+    return f"{zlib.crc32(location.name.encode()):x}.{location.size()}.{location.last_modified()}"
+
+
 def _checksums(locations: Sequence[Location]) -> list[str]:
     """The summed hashes of each location's lines, which do not depend on how Spark splits the files."""
     if not locations:

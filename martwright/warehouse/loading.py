@@ -19,6 +19,7 @@ from martwright.functions.batches import batch_name
 from martwright.operators.cleaning import invalid_times
 from martwright.operators.integrity import (
     REASON,
+    accepted,
     broken_keys,
     missing_parents,
     salt_hot_keys,
@@ -107,11 +108,15 @@ def initial_batches(
     first load will store stand in.
     """
 
+    def checked_rows(table: Table) -> DataFrame:
+        extracts.check(table.extract)
+        return extracts.initial(table.extract)
+
     def first_batch(table: Table) -> Batch:
         lookups = {source: extracts.read(source) for source in _CLEANING[table][1:] if isinstance(source, Extract)}
         absent = [parent for parent in table.parents if parent not in tables and not warehouse.is_loaded(parent)]
         stand_ins = {parent: _STAND_INS[parent](extracts) for parent in absent}
-        return Batch(table, partial(extracts.initial, table.extract), given=lookups | stand_ins, audit=audit)
+        return Batch(table, partial(checked_rows, table), given=lookups | stand_ins, audit=audit)
 
     return [first_batch(table) for table in TABLES if table in tables and not warehouse.is_loaded(table)]
 
@@ -168,15 +173,19 @@ class _Load:
     def _stage(self) -> Receipt:
         spark, table, batch = self.warehouse.spark, self.table, self.batch
         raw = batch.rows if isinstance(batch.rows, DataFrame) else batch.rows()
-        staged, _ = concurrently(spark, [partial(self._stage_rows, raw), partial(self._report_invalid_times, raw)])
+        rows, _ = concurrently(spark, [partial(self._clean, raw), partial(self._report_invalid_times, raw)])
+
+        # A delta announces all the parents that it names, so its stubs need not wait for the key checks. In the
+        # initial extract only the inserted rows count.
+        delta_stubs = self._stub_actions(accepted(rows)) if batch.day else []
+        staged, *n_delta_stubs = concurrently(spark, [partial(self._stage_rows, rows), *delta_stubs])
         inserted = staged.where("accepted").select(*table.columns)
-        cleaned = staged.where(F.col("accepted") | ~F.col(REASON).isin(*cleaning.CLEANING_REASONS))
+        initial_stubs = [] if batch.day else self._stub_actions(inserted)
 
-        # A delta announces all the parents that it names, also through rows that are not inserted.
-        stubs = [partial(self._stage_stubs, parent, cleaned if batch.day else inserted) for parent in batch.backfills]
         last_id = F.max(table.row_id or F.lit(None)).alias("last_id")
         tally = staged.groupBy(REASON).agg(F.count("*").alias("n"), last_id).collect
-        outcomes, _, *n_stubs = concurrently(spark, [tally, partial(self._keep_copy, cleaned, inserted), *stubs])
+        keep_copy = partial(self._keep_copy, staged, inserted)
+        outcomes, _, *n_initial_stubs = concurrently(spark, [tally, keep_copy, *initial_stubs])
         if batch.audit:
             self._audit(inserted)
 
@@ -185,15 +194,17 @@ class _Load:
             *batch.identity,
             n_inserted=counts.pop(None, 0),
             rejected=counts,
-            stubs={parent.name: n for parent, n in zip(batch.backfills, n_stubs, strict=True)},
+            stubs={parent.name: n for parent, n in zip(batch.backfills, n_delta_stubs + n_initial_stubs, strict=True)},
             last_id=next((row.last_id for row in outcomes if row[REASON] is None), None),
         )
 
-    def _stage_rows(self, raw: DataFrame) -> DataFrame:
+    def _clean(self, raw: DataFrame) -> DataFrame:
         clean, *inputs = _CLEANING[self.table]
+        return clean(raw, *map(self._input, inputs))
+
+    def _stage_rows(self, rows: DataFrame) -> DataFrame:
         with OwnedFolder(self.staging, "scratch") as scratch:
-            screened = self._screen(clean(raw, *map(self._input, inputs)), scratch)
-            return self.warehouse.stage_rows(self.staging, self.table, screened)
+            return self.warehouse.stage_rows(self.staging, self.table, self._screen(rows, scratch))
 
     def _screen(self, rows: DataFrame, scratch: Location) -> DataFrame:
         """Number the rows, then mark those that would break a key. Rejected rows leave gaps in the ids."""
@@ -214,11 +225,17 @@ class _Load:
         n_buckets = warehouse.buckets[table.name].fit(rows) if table.bucketed else None
         return screen_primary_key(salted, table.key, stored, n_buckets)
 
-    def _stage_stubs(self, parent: Table, children: DataFrame) -> int:
-        return self.warehouse.stage_stubs(self.staging, parent, children, self._known_keys(parent))
+    def _stub_actions(self, children: DataFrame) -> list[Callable[[], int]]:
+        """For each parent that takes stubs, a function that stages those which ``children`` need and counts them."""
+
+        def stage(parent: Table) -> int:
+            return self.warehouse.stage_stubs(self.staging, parent, children, self._known_keys(parent))
+
+        return [partial(stage, parent) for parent in self.batch.backfills]
 
-    def _keep_copy(self, cleaned: DataFrame, inserted: DataFrame) -> None:
+    def _keep_copy(self, staged: DataFrame, inserted: DataFrame) -> None:
         if self.batch.day:
+            cleaned = staged.where(F.col("accepted") | ~F.col(REASON).isin(*cleaning.CLEANING_REASONS))
             self.warehouse.archive(self.table).write(batch_name(self.batch.day), cleaned)
         else:
             write_csv(inserted, (self.staging / NORMALIZED).uri)

@@ -53,6 +53,24 @@ def test_daily_operation(spark, run, loaded, tmp_path):
     assert "integer" in run("infer-types", reviews)
 
 
+def test_any_csv_file_can_be_profiled(spark, run, tmp_path):
+    (tmp_path / "parcels.csv").write_text("net.weight,carrier name\n1,a\n2,a\n3,b\n10,b\nNA,\nNA,\n")
+    run("profile", tmp_path / "parcels.csv", "--output", tmp_path / "profile")
+    figures = {row[:3]: row.value for row in spark.read.parquet(str(tmp_path / "profile")).collect()}
+    assert figures == {
+        ("rows", "", ""): 6,
+        ("columns", "", ""): 2,
+        ("duplicate_rows", "", ""): 1,
+        ("nulls", "net_weight", ""): 2,
+        ("nulls", "carrier name", ""): 2,
+        ("filled", "net_weight", "bigint"): 4,
+        ("filled", "carrier name", "string"): 4,
+        ("outliers", "net_weight", ""): 1,
+        ("lower_fence", "net_weight", ""): -2.75,
+        ("upper_fence", "net_weight", ""): 9.25,
+    }
+
+
 def test_jobs_are_listed_and_run(spark, run, shop, tmp_path):
     assert "on_time_delivery" in run("list-jobs")
     run("run", "preview_orders", "--source", shop, "--output", tmp_path / "preview")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.plans import loads
@@ -101,6 +102,15 @@ def test_a_failed_table_fails_the_run_and_is_not_recorded(spark, shop, first_loa
     assert contents(restarted) == contents(first_load)
 
 
+def test_a_renamed_column_fails_the_load_instead_of_becoming_null(spark, tmp_path):
+    source = write_extracts(tmp_path / "source", **SHOP)
+    file = f"{source}/raw_payments.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"payment_value": "amount"}), file)
+    with pytest.raises(ValueError, match="lacks the columns payment_value"):
+        loads.load_payments(spark, source, str(tmp_path / "warehouse"))
+    assert not files_below(tmp_path / "warehouse")
+
+
 @pytest.mark.parametrize(("screen", "table"), [("screen_primary_key", CUSTOMER), ("screen_foreign_key", DATA_REVIEW)])
 def test_the_audit_stops_rows_that_slip_through_screening(spark, shop, tmp_path, monkeypatch, screen, table):
     monkeypatch.setattr(loading, screen, lambda rows, *_: rows)

@@ -67,6 +67,8 @@ def test_one_odd_field_decides_a_type(spark, tmp_path):
     assert [row.column_name for row in found] == list(columns)
     assert [row.inferred_type for row in found] == [kind for kind, _ in columns.values()]
     assert [row.n_filled for row in found] == [0, 2, 3, 3, 3, 3, 3]
+    typed = csv.read_csv_inferred(spark, str(tmp_path / "in.csv"), csv.CsvFormat(markers_as_null=True))
+    assert rows_of(typed)[0] == (None, None, 7, 2.0**63, 0.001, "0", " 3")
 
 
 def test_only_a_finished_export_counts(spark, tmp_path):

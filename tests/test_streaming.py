@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,7 +14,7 @@ from martwright.schemas import RAW_ORDERS, RAW_REVIEWS
 from martwright.sources.extracts import Extracts
 from martwright.sources.versions import BatchTable
 from martwright.streaming.early_reviews import EarlyReviews
-from martwright.streaming.loads import stream_deltas
+from martwright.streaming.loads import stream_deltas, stream_plain_files
 from martwright.streaming.monitors import DailyStatusMonitor, QualityMonitor, order_defects
 from martwright.warehouse.drop_folder import DELTA_TABLES
 from martwright.warehouse.inspection import customer_activity, reviews_with_customers
@@ -86,6 +86,26 @@ def test_replays_add_nothing_but_late_rows_of_a_finished_day_are_loaded(spark, l
     assert rows_of(Warehouse(spark, loaded).read(DATA_REVIEW))[-1] == (3, "o2", 2, None)
 
 
+def test_plain_files_are_dated_by_name_or_age_and_loaded_once(spark, loaded, tmp_path):
+    folders = {table: str(tmp_path / "drop zone" / table.name) for table in DELTA_TABLES}
+
+    def run(*drops):
+        for day, name in drops:
+            for table, folder in folders.items():
+                drop_file(Path(folder, f"{name} {day}.csv"), table, day, with_positions=False)
+        stream_plain_files(Warehouse(spark, loaded), folders, str(tmp_path / "progress")).awaitTermination()
+
+    run((MONDAY, "first"), (TUESDAY, "first"), (TUESDAY, "copy"))
+    run((MONDAY, "copy"))
+    assert_all_deltas_applied(Warehouse(spark, loaded))
+
+    undated, noon = Path(folders[DATA_REVIEW], "late.csv"), datetime(2024, 3, 9, 12, tzinfo=UTC).timestamp()
+    write_csv_file(undated, RAW_REVIEWS.fields, [review("o2", 2)])
+    os.utime(undated, (noon, noon))
+    run()
+    assert rows_of(Warehouse(spark, loaded).read(DATA_REVIEW, "delta_date"))[-1] == (3, "o2", 2, None, date(2024, 3, 9))
+
+
 def test_streamed_orders_equal_merged_ones(spark, odd, tmp_path):
     orders = odd_rows(seed=1)["raw_orders"]
     for part in range(3):
