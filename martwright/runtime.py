@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -31,6 +30,7 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_scopes: list[ExitStack] = []
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -53,16 +53,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     """Name a fresh folder in the shared space that ``spark.checkpoint.dir`` points to.
 
-    Only a local session may leave the setting out: on a cluster, executors cannot see one machine's disk.
+    A session without that setting uses its SQL warehouse folder, which executors share too. Whatever is left in
+    the application's scratch folders is removed when it ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-        root = context.getCheckpointDir()
-    folder = OwnedFolder(Location(spark, root), label)
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
+    if (context.applicationId, root) not in _application_folders:
+        own = OwnedFolder(Location(spark, root), "martwright")
+        own.discard_at_exit()
+        _application_folders[context.applicationId, root] = own.uri
+    folder = OwnedFolder(Location(spark, _application_folders[context.applicationId, root]), label)
     return _scratch_scopes[-1].enter_context(folder) if _scratch_scopes else folder
 
 

@@ -117,3 +117,9 @@ class OwnedFolder(Location):
     def discard(self) -> None:
         system, path = self._resolved
         system.delete(path, True)
+
+    def discard_at_exit(self) -> None:
+        """Create the folder now and have it removed when the application ends."""
+        self.make_folder()
+        system, path = self._resolved
+        system.deleteOnExit(path)

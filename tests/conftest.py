@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         # A zone whose clocks have skipped midnight exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

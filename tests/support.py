@@ -31,6 +31,8 @@ ARROW_TYPES = {
 
 def sample_folder(name: str) -> str:
     """A folder of sample extracts, such as 'sf0.01'."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
