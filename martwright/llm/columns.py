@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant array. As JSON, thousands of numbers reach the plan in one call."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

@@ -8,10 +8,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import language, mixing, quality, sharding
+from martwright.llm import (
+    boilerplate,
+    decontamination,
+    language,
+    license_texts,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    sharding,
+    urls,
+)
+from martwright.runtime import small_frame
 
 N_SHARDS = 16
 RECIPE = mixing.Recipe(weights=(1, 2, 3), n_shards=N_SHARDS)
+URL_RULES = (
+    ("net", "/", urls.BLOCK),
+    ("example.net", "/en/", urls.ALLOW),
+    ("example.com", "/de/", urls.BLOCK),
+    ("org", "/fr/", urls.ALLOW),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +81,71 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 1, 2, 3, 1, ..."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), RECIPE).drop("spans")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as a list of ``kind:start:end``, with counts and a digest of the three base kinds."""
+    docs = read_table(spark, folder, "documents")
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    order = F.array_position(F.lit([rule.kind for rule in secret_scan.RULES]), F.col("kind"))
+    secret = F.struct("start", order, "kind", F.concat_ws(":", "kind", "start", "end").alias("name"))
+    found = secret_scan.find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(secret)).alias("found"))
+    secrets = F.coalesce("found", F.array())
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(secrets, lambda one: one["kind"].isin(*kinds))
+
+    return docs.join(found, "doc_id", "left").select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(F.array_join(of_kinds(*base_kinds)["name"], ","), 256).alias("base_sha256"),
+        F.array_join(secrets["name"], ",").alias("spans"),
+    )
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that many sources share, and how many lines it had and lost."""
+    cleaned = boilerplate.remove_boilerplate(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, its group of near copies, and how many documents it links with."""
+    return near_duplicates.jaccard_components(read_table(spark, folder, "documents"))
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on each page's URL. The URLs that the rules decide are the labels from which the trees learn."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
+    labelled = urls.match_rules(pages, rules).select("url", (F.col("verdict") == urls.BLOCK).alias("blocked"))
+    judged = urls.filter_urls(pages, rules, urls.UrlClassifier.train(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, which one, and how much of it."""
+    docs = read_table(spark, folder, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    flagged = decontamination.flag_contaminated(docs, leaks)
+    return flagged.select("doc_id", "contaminated", "leaked_item", "leak_overlap")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence labels and its best similarity to a template. The base columns cover the plain names."""
+    scanned = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda span: span["template"] < len(license_texts.NAMES))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score"),
+    )
