@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A name that no caller's column can have.
+_KEY_LENGTH = f"_key_length_{uuid.uuid4().hex[:8]}"
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join that leaves Spark free to split a hot key of ``facts`` over many tasks.
@@ -19,8 +23,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_length = F.expr(f"octet_length(CAST(`{keys[0]}` AS string))")
-    left, right = (side.withColumn("_key_length", key_length) for side in (facts, dimension))
-    return left.join(right, [*keys, "_key_length"], how).drop("_key_length")
+    left, right = (side.withColumn(_KEY_LENGTH, key_length) for side in (facts, dimension))
+    return left.join(right, [*keys, _KEY_LENGTH], how).drop(_KEY_LENGTH)
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
