@@ -8,15 +8,15 @@ from functools import reduce
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.runtime import shuffle_partitions
+from martwright.runtime import materialize, shuffle_partitions
 from martwright.schemas import POSITION
 
 # More ranges than partitions, so that hashing the ranges to partitions comes out even.
 _RANGES_PER_PARTITION = 8
-_SAMPLES_PER_RANGE = 8
+_ACCURACY_PER_RANGE = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -75,18 +75,19 @@ def append_member(df: DataFrame, values: dict[str, str], order_by: str = POSITIO
     return union_all([df, member.withColumns({name: F.lit(value) for name, value in values.items()})])
 
 
-def number_rows(df: DataFrame, name: str, order_by: str = POSITION) -> DataFrame:
+def number_rows(df: DataFrame, name: str, order_by: str = POSITION, positions: DataFrame | None = None) -> DataFrame:
     """Add ids 0, 1, 2, ... in the order of a unique numeric column, without sorting in one task.
 
-    Scans of that column alone cut it into ranges of similar size and count each range. Rows are then numbered
-    within their range, on top of the count of all earlier ranges. The cuts are constants in the final plan, so
-    a retried task gives every row the same id again.
+    Two scans of that column, which ``positions`` may hold more cheaply, cut it into ranges of similar size and count
+    each range. Rows are then numbered within their range, on top of the count of all earlier ranges. The cuts are
+    constants in the final plan, so a retried task gives every row the same id again.
     """
-    cuts = _even_cuts(df.select(order_by), _RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession))
+    positions = (df if positions is None else positions).select(order_by)
+    cuts = _even_cuts(positions, _RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession))
     ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order_by, outputCol="_range")
     ranged = ranges.transform(df).withColumn("_range", F.col("_range").cast("int"))
 
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    sizes = dict(ranges.transform(positions).groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
     # As JSON, thousands of numbers reach the plan in one call and are folded into a single constant.
     range_start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_range")]
@@ -94,8 +95,23 @@ def number_rows(df: DataFrame, name: str, order_by: str = POSITION) -> DataFrame
     return ranged.withColumn(name, range_start + within_range).drop("_range")
 
 
+def with_offsets(rows: DataFrame, group: str, order: Sequence[Column | str], weight: str) -> DataFrame:
+    """Add ``offset``, the total ``weight`` of the earlier rows of the same ``group``, which must not be null.
+
+    A large group is spread over many ranges. Only a group that continues from an earlier range needs a total
+    carried over, so the broadcast has at most one row per range.
+    """
+    ranged = materialize(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(group, "_range").agg(F.sum(weight).alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy(group).orderBy("_range")) - F.col("total")
+    carried = totals.select(group, "_range", earlier.alias("_carried")).where("_carried > 0")
+    within = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.coalesce("_carried", F.lit(0)) + F.sum(weight).over(within) - F.col(weight)
+    return ranged.join(F.broadcast(carried), [group, "_range"], "left").select(*rows.columns, offset.alias("offset"))
+
+
 def _even_cuts(positions: DataFrame, n_ranges: int) -> list[float]:
-    """Boundaries of about ``n_ranges`` ranges, from a sample of fixed size. They affect the balance, never the ids."""
-    fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(positions.count(), 1))
-    sample = sorted(float(position) for (position,) in positions.sample(fraction, seed=0).collect())
-    return sorted(set(sample[::_SAMPLES_PER_RANGE])) or [0.0]
+    """Boundaries of about ``n_ranges`` ranges, from one sketch. They affect the balance, never the ids."""
+    shares = F.expr(f"array({', '.join(f'{index / n_ranges}D' for index in range(n_ranges))})")
+    sketch = F.percentile_approx(F.col(positions.columns[0]).cast("double"), shares, _ACCURACY_PER_RANGE * n_ranges)
+    return sorted(set(positions.agg(sketch).first()[0] or [0.0]))
