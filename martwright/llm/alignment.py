@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Hashable, Iterable, Sequence
+from itertools import pairwise
 
 
 class Pattern:
@@ -34,5 +35,5 @@ class Pattern:
         """The length of the longest run of consecutive words that both contain."""
         ends, longest = [self.places.get(word, 0) for word in words], 0
         while any(ends):
-            ends, longest = [(earlier << 1) & later for earlier, later in zip(ends, ends[1:], strict=False)], longest + 1
+            ends, longest = [(earlier << 1) & later for earlier, later in pairwise(ends)], longest + 1
         return longest

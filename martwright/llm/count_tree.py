@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import quotient
-from martwright.llm.ordering import with_offsets
 from martwright.llm.words import run_numbers
 from martwright.operators.joins import lookup
+from martwright.operators.rows import with_offsets
 from martwright.runtime import materialize
 
 POINT_BITS = 4
@@ -71,9 +71,10 @@ def _leaf_pairs(points: DataFrame, threshold: Fraction, fanout: int) -> DataFram
     last_leaf, spans = points.agg(F.max("leaf")).first()[0] or 0, [1]
     while spans[0] * fanout <= last_leaf:
         spans.insert(0, spans[0] * fanout)
-    corner = F.array(*[F.max(F.col("point")[axis]) for axis in range(1 << POINT_BITS)])
+    axes = range(1 << POINT_BITS)
+    corner = F.array(*[F.max(F.col("point")[axis]) for axis in axes])
     box = F.struct(F.min("size").alias("smallest"), F.max("size").alias("largest"), corner.alias("corner"))
-    summed_minima = sum(F.least(*[F.col(f"{s}_box.corner")[i] for s in ("left", "right")]) for i in range(1 << POINT_BITS))
+    summed_minima = sum(F.least(F.col("left_box.corner")[axis], F.col("right_box.corner")[axis]) for axis in axes)
     overlap = F.least(summed_minima, "left_box.largest", "right_box.largest")
     possible = _similar(overlap, F.col("left_box.smallest") + F.col("right_box.smallest"), threshold)
 

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from martwright.llm.alignment import Pattern
 from martwright.llm.columns import column, text_key, unused_name
-from martwright.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, Passages, fit_term_vectors, sum_vectors, terms_of, unit_rows
+from martwright.llm.latent import (
+    BLOCK_WORDS,
+    PASSAGE_WORDS,
+    Passages,
+    fit_term_vectors,
+    sum_vectors,
+    terms_of,
+    unit_rows,
+)
 from martwright.llm.words import ALPHANUMERIC_LOWER, small_batches, split_words, word_hashes
 from martwright.operators.joins import lookup
 from martwright.operators.rows import union_all
@@ -129,7 +137,9 @@ def drop_contaminated(
     return lookup(docs.withColumn(key, text_key(id_col, text_col)), leaking, key, "left_anti").drop(key)
 
 
-def _search(texts: DataFrame, block: pa.Table, items: DataFrame, term_vectors: np.ndarray, rules: LeakRules) -> DataFrame:
+def _search(
+    texts: DataFrame, block: pa.Table, items: DataFrame, term_vectors: np.ndarray, rules: LeakRules
+) -> DataFrame:
     """Scan the corpus for one block of items."""
     wordings, answers = (word_hashes(block[name].to_pylist(), ALPHANUMERIC_LOWER) for name in ("text", "answer"))
     parts = _item_passages(wordings, term_vectors, rules.min_words)
@@ -158,7 +168,9 @@ def _search(texts: DataFrame, block: pa.Table, items: DataFrame, term_vectors: n
     return found
 
 
-def _item_passages(wordings: list[np.ndarray], term_vectors: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _item_passages(
+    wordings: list[np.ndarray], term_vectors: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The vectors of passages that cover each item evenly, and for each its item and its start in that item."""
     vectors, origins = [term_vectors[:0]], []
     for item, wording in enumerate(wordings):

@@ -72,10 +72,10 @@ def train_language_model(
     knows no language. ``max_languages`` bounds the model, which is broadcast; more labels are an error.
     """
     spark = docs.sparkSession
-    labelled = docs.select(column(lang_col).cast("string"), column(text_col).cast("string")).toDF("lang", "text").dropna()
+    labelled = docs.select(column(lang_col).cast("string"), column(text_col).cast("string")).toDF("lang", "text")
     pieces = sorted({*pieces, *(bytes([byte]) for byte in range(256))})
     with temporary_folder(spark, "words") as folder:
-        counted = labelled.mapInArrow(_count_words, "lang string, word binary, n long")
+        counted = labelled.dropna().mapInArrow(_count_words, "lang string, word binary, n long")
         words = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), folder)
         n_docs = dict(sorted(words.where("word IS NULL").select("lang", "n").head(max_languages + 1)))
         if len(n_docs) > max_languages:

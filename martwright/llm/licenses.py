@@ -69,7 +69,8 @@ def scan_licenses(
         "gram long, template int, place int, length int, max_edits int, min_votes int",
     )
     widths = sorted({min(width, len(wording)) for wording in wordings})
-    hashed = texts.mapInArrow(partial(_rolling_grams, widths=widths), f"{texts.select('key').schema.toDDL()}, grams array<long>")
+    schema = f"{texts.select('key').schema.toDDL()}, grams array<long>"
+    hashed = texts.mapInArrow(partial(_rolling_grams, widths=widths), schema)
     votes = hashed.select("key", F.posexplode("grams").alias("position", "gram")).join(F.broadcast(places), "gram")
     regions = _merge_diagonals(votes, max_drift)
     verified = lookup(texts, regions, "key").select("key", _verify(docs, templates, wordings).alias("result"))
@@ -91,7 +92,8 @@ def _rolling_grams(batches: Iterator[pa.RecordBatch], widths: Sequence[int]) ->
         hashes = words.hashes()
         for width in widths:
             grams, firsts = window_hashes(hashes, words.bounds, width)
-            yield pa.record_batch({"key": batch["key"], "grams": hash_lists(grams, np.searchsorted(firsts, words.bounds))})
+            per_text = hash_lists(grams, np.searchsorted(firsts, words.bounds))
+            yield pa.record_batch({"key": batch["key"], "grams": per_text})
 
 
 def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import bind, column, count_at_most, quotient, row_hash, unused_name, word_count
-from martwright.llm.ordering import with_offsets
 from martwright.operators.joins import lookup
+from martwright.operators.rows import with_offsets
 from martwright.runtime import materialize, shuffle_partitions
 
 # A hypergeometric draw further than this many standard deviations from its mean is rarer than a double can tell.

@@ -1,11 +1,11 @@
-"""Ranks and running totals over a whole table, without sorting it or any of its groups in one task."""
+"""Ranks over a whole table, without sorting it in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import long_array
@@ -26,18 +26,3 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     sizes = dict(stored.groupBy(part).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     return stored.withColumn(name, long_array(starts)[part] + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
-
-
-def with_offsets(rows: DataFrame, group: str, order: Sequence[Column | str], weight: str) -> DataFrame:
-    """Add ``offset``, the total ``weight`` of the earlier rows of the same ``group``, which must not be null.
-
-    A large group is spread over many ranges. Only a group that continues from an earlier range needs a total
-    carried over, so the broadcast has at most one row per range.
-    """
-    ranged = materialize(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
-    totals = ranged.groupBy(group, "_range").agg(F.sum(weight).alias("total"))
-    earlier = F.sum("total").over(Window.partitionBy(group).orderBy("_range")) - F.col("total")
-    carried = totals.select(group, "_range", earlier.alias("_carried")).where("_carried > 0")
-    within = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.coalesce("_carried", F.lit(0)) + F.sum(weight).over(within) - F.col(weight)
-    return ranged.join(F.broadcast(carried), [group, "_range"], "left").select(*rows.columns, offset.alias("offset"))

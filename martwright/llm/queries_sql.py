@@ -7,7 +7,8 @@ WITH lines AS (
 ), trimmed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines
 ), widespread AS (
-    SELECT content, true AS removed FROM trimmed WHERE content <> '' GROUP BY content HAVING count(DISTINCT source) >= 10
+    SELECT content, true AS removed FROM trimmed WHERE content <> ''
+    GROUP BY content HAVING count(DISTINCT source) >= 10
 ), cleaned AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (removed IS NULL), '') AS text,
            count(*) AS n_lines, count(removed) AS n_removed

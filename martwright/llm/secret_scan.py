@@ -25,7 +25,12 @@ class SecretRule:
 
 
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
@@ -72,8 +77,8 @@ def find_secrets(
         if index is None:
             index = build_index(texts, set().union(*(query.trigrams for query in indexed.values())))
         candidates = lookup(texts, search_index(index, list(indexed.values())), "key", "inner")
-        verified = [F.when(F.col("satisfied")[at], _matches(rules[number], number)) for at, number in enumerate(indexed)]
-        scans.append((candidates, verified))
+        due = {number: F.col("satisfied")[place] for place, number in enumerate(indexed)}
+        scans.append((candidates, [F.when(due[number], _matches(rules[number], number)) for number in indexed]))
     matches = union_all(
         rows.select("key", F.inline(F.flatten(F.array_compact(F.array(*found))))) for rows, found in scans if found
     )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import bind, column, count_at_most, long_array, quotient, row_hash, unused_name
-from martwright.llm.ordering import rank_rows, with_offsets
+from martwright.llm.ordering import rank_rows
+from martwright.operators.rows import with_offsets
 
 
 def hilbert_shards(

@@ -35,10 +35,11 @@ class UrlClassifier:
         by hash. There a row sees only the statistics of other folds, which cannot give its own label away. If the
         rows do not hold both labels, every URL gets the share of blocked ones, or 0 without rows.
         """
-        rows = materialize(labelled.select(F.col("url").cast("string"), F.col("blocked").cast("int")).dropna().distinct())
+        rows = materialize(labelled.select("url", F.col("blocked").cast("int")).dropna().distinct())
         folded = rows.withColumns({"suffix": _suffix(F.col("url")), "fold": F.pmod(F.hash("url"), F.lit(_N_FOLDS))})
         elsewhere = [F.col("fold") != fold for fold in range(_N_FOLDS + 1)]
-        tallies = [_suffix_features(F.count_if(other), F.count_if(other & (F.col("blocked") == 1))) for other in elsewhere]
+        is_blocked = F.col("blocked") == 1
+        tallies = [_suffix_features(F.count_if(other), F.count_if(other & is_blocked)) for other in elsewhere]
         suffixes = materialize(folded.groupBy("suffix").agg(F.array(*tallies).alias("without_fold")))
 
         sample = folded.orderBy(F.xxhash64(F.lit(seed), "url", "blocked")).limit(max_rows)
@@ -145,4 +146,6 @@ def _suffix(url: Column) -> Column:
 
 
 def _suffix_features(n_urls: Column, n_blocked: Column) -> Column:
-    return F.array((n_blocked + _SUFFIX_PRIOR / 2) / (n_urls + _SUFFIX_PRIOR), F.floor(F.log10(n_urls + 1)).cast("double"))
+    """A suffix's smoothed share of blocked URLs, and the order of magnitude of its labelled ones."""
+    share = (n_blocked + _SUFFIX_PRIOR / 2) / (n_urls + _SUFFIX_PRIOR)
+    return F.array(share, F.floor(F.log10(n_urls + 1)).cast("double"))

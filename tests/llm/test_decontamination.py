@@ -24,7 +24,8 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(documents, fra
     scrambled = [" ".join(sorted(item.split())) for item in items]
     texts = [planted(n, passage) for n, passage in enumerate(copies + paraphrases + scrambled)]
     docs = documents(texts + [prose(n, 300) for n in range(200)])
-    found = {(row.key.id, row.item_id) for row in find_leaks(docs, frame(BENCHMARK, enumerate(items)), block_bytes=9_000).collect()}
+    leaks = find_leaks(docs, frame(BENCHMARK, enumerate(items)), block_bytes=9_000)
+    found = {(row.key.id, row.item_id) for row in leaks.collect()}
     assert all(number < 120 and number % 60 == item for number, item in found)
     assert sum(number < 60 for number, _ in found) == 60
     assert sum(number >= 60 for number, _ in found) >= 57
@@ -40,8 +41,8 @@ def test_the_answer_turns_a_loose_match_into_a_leak(documents, frame):
 
 def test_odd_rows_on_both_sides(odd_documents, frame):
     tail = " ".join(prose("long", 30_000).split()[-20:])
-    items = [(1, None), (2, ""), (3, "one"), (None, tail), (6, prose(922, 70)), *[(5, prose(922, 70))] * 2, (7, prose(921, 70))]
-    leaks = find_leaks(odd_documents, frame(BENCHMARK, [*items, (8, prose("first", 70))]))
+    items = [(1, None), (2, ""), (3, "one"), (None, tail), (7, prose(921, 70)), (8, prose("first", 70))]
+    leaks = find_leaks(odd_documents, frame(BENCHMARK, items + [(number, prose(922, 70)) for number in (6, 5, 5)]))
     rows = flag_contaminated(odd_documents, leaks).collect()
     flagged = sorted(((row.doc_id, row.leaked_item) for row in rows if row.contaminated), key=str)
     assert flagged == [(909, None), (922, 5), (922, 5), (923, 8), (None, 7)] and len(rows) == len(ODD_ROWS)

@@ -20,7 +20,8 @@ def named_places(text: str | None) -> list[tuple[int, str]]:
 
 
 def test_every_place_of_a_name_is_found(documents):
-    texts = ["CC-BY cc by,cc_by cc", "MIT\nLicense; Apache License", "gnu general x public license", "émit license", "cc", "by"]
+    texts = ["CC-BY cc by,cc_by cc", "MIT\nLicense; Apache License", "gnu general x public license"]
+    texts += ["émit license", "cc", "by"]
     rows = [(n, text, None, None) for n, text in [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[1])]]
     rows += [(7, prose(7, 20_000) + " GNU General Public License", None, None), *ODD_ROWS]
     scanned = scan_licenses(with_clashing_columns(documents(rows)), NAMES).collect()
@@ -32,7 +33,7 @@ def test_every_place_of_a_name_is_found(documents):
 def test_an_edited_clause_is_one_span_and_a_scrambled_one_is_none(documents):
     clause = words_in(CLAUSES[0].text)
     edited = clause[:10] + ["very", "kindly"] + clause[10:20] + clause[21:30] + ["changed"] + clause[31:]
-    scrambled = [word for start in range(0, len(clause), 10) for word in clause[start + 5 : start + 10] + clause[start : start + 5]]
+    scrambled = [word for at in range(0, len(clause), 10) for word in clause[at + 5 : at + 10] + clause[at : at + 5]]
     texts = [f"{prose(0, 7)} {' '.join(words)} {prose(1, 9)}" for words in (edited, scrambled, clause * 2)]
     first, second, third = (row.spans for row in scan_licenses(documents(texts), CLAUSES).orderBy("doc_id").collect())
     assert first == [(0, "mit", 7, 7 + len(edited), (len(clause) - 2) / len(edited))]

@@ -52,14 +52,15 @@ def test_blocks_are_disjoint_and_shards_even_however_rows_are_partitioned(docume
         assert len(set(words)) == len(words) == row.taken and all(0 <= word < row.size for _, word in words)
         for span in row.spans:
             blocks[span.shard].add(span.shuffle_key)
-    assert {source: row.target for row, (*_, source) in zip(plan, rows, strict=True)} == pytest.approx(reshared_targets(sizes))
+    targets = {source: row.target for row, (*_, source) in zip(plan, rows, strict=True)}
+    assert targets == pytest.approx(reshared_targets(sizes))
     counts = [len(blocks[shard]) for shard in range(5)]
     assert max(counts) - min(counts) <= 1 and sum(counts) == len(set().union(*blocks.values()))
 
 
 def test_draws_follow_the_hypergeometric_law(spark):
     pool, marked, drawn = (F.lit(n).cast("long") for n in (20, 7, 16))
-    counts = dict(spark.range(20_000).groupBy(hypergeometric(pool, marked, drawn, F.col("id")).alias("k")).count().collect())
+    counts = Counter(k for (k,) in spark.range(20_000).select(hypergeometric(pool, marked, drawn, "id")).collect())
     expected = {k: 20_000 * math.comb(7, k) * math.comb(13, 16 - k) / math.comb(20, 16) for k in range(3, 8)}
     assert counts == pytest.approx(expected, abs=250)
 

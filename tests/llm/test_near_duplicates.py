@@ -14,7 +14,10 @@ from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, assert_clashing_columns_intact
 def compare_all_pairs(texts: list, threshold: Fraction, width: int) -> list[tuple]:
     sequences = [words_of(lower_ascii(text)) for text in texts]
     sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, 1))} - {()} for w in sequences]
-    links = [[j for j, b in enumerate(sets) if a and i != j and len(a & b) >= threshold * len(a | b)] for i, a in enumerate(sets)]
+    links = [
+        [j for j, other in enumerate(sets) if own and i != j and len(own & other) >= threshold * len(own | other)]
+        for i, own in enumerate(sets)
+    ]
     roots = list(range(len(sets)))
     while roots != (lowered := [min([root, *(roots[j] for j in own)]) for root, own in zip(roots, links, strict=True)]):
         roots = lowered

@@ -41,7 +41,8 @@ def test_odd_rows_are_measured_and_judged(odd_documents, documents):
 
 def test_a_junk_host_loses_its_good_pages_but_a_small_unlucky_one_does_not(documents):
     hosts = {"junk": (10, 20), "unlucky": (1, 2)} | {f"fine{n}": (18, 2) for n in range(12)}
-    rows = [(0, text, "en", host) for host, (good, bad) in hosts.items() for text in [prose(0, 60)] * good + ["x"] * bad]
+    texts = {host: [prose(0, 60)] * good + ["too short"] * bad for host, (good, bad) in hosts.items()}
+    rows = [(0, text, "en", host) for host in hosts for text in texts[host]]
     kept = Counter(row.host for row in judge_documents(documents(rows)).where("kept").collect())
     assert kept == {host: good for host, (good, _) in hosts.items() if host != "junk"}
 
@@ -50,5 +51,5 @@ def test_the_prior_recovers_the_distribution_of_rates(frame):
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 60, 20_000)
     failures = chance.binomial(sizes, chance.beta(2, 8, len(sizes)))
-    prior = fit_beta_prior(frame("n_docs long, n_failed long", list(zip(sizes.tolist(), failures.tolist(), strict=True))))
+    prior = fit_beta_prior(frame("n_docs long, n_failed long", zip(sizes.tolist(), failures.tolist(), strict=True)))
     assert prior == pytest.approx((0.2, 10), rel=0.1)

@@ -52,7 +52,8 @@ def test_no_match_is_lost_to_its_query(pattern, data):
 
 
 def test_spans_match_plain_python_on_odd_rows(documents):
-    rows = [(n, text, None, None) for n, text in [*enumerate(MADE_UP), (None, MADE_UP[0]), (0, MADE_UP[0]), (0, MADE_UP[2])]]
+    texts = [*enumerate(MADE_UP), (None, MADE_UP[0]), (0, MADE_UP[0]), (0, MADE_UP[2])]
+    rows = [(number, text, None, None) for number, text in texts]
     found = find_secrets(with_clashing_columns(documents(rows + ODD_ROWS))).collect()
     expected = {(number, *span) for number, text, _, _ in rows + ODD_ROWS for span in secrets_in(text)}
     assert set(map(tuple, found)) == expected and len(found) == len(expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from itertools import pairwise, product
 
@@ -63,4 +64,5 @@ def test_the_corpus_falls_into_sixteen_equal_shards(spark, sample, sample_docume
     rows = queries.hilbert_sharding(spark, sample).collect()
     sizes = shard_sizes(rows)
     assert len(sizes) == 16 and max(sizes) - min(sizes) <= 1
-    assert {row.doc_id: row.size for row in rows} == {n: len(d["text"].encode()) + 1 for n, d in sample_documents.items()}
+    texts = {number: document["text"].encode() for number, document in sample_documents.items()}
+    assert sorted(row[:3] for row in rows) == sorted((n, len(text) + 1, zlib.crc32(text)) for n, text in texts.items())
