@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import bind, column, text_key, unused_name, with_fields
+from martwright.llm.sieve import sparse_lookup
 from martwright.operators.joins import lookup
 from martwright.runtime import materialize, temporary_folder
 
@@ -26,7 +27,7 @@ def remove_boilerplate(
     """Take every line that occurs on ``min_sites`` or more sites out of the texts; add ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed and are compared without surrounding white space. Spread counts, not frequency: a line
-    that one site repeats on every page stays. Until the last step, only hashes of lines are shuffled.
+    that one site repeats on every page stays. Only hashes of lines are shuffled, and the texts that lose any.
 
     Blank lines stay. A null text stays null and has no lines, an empty one has one, and a text that loses all its
     lines becomes empty. A document with a null site is cleaned but counts as no site. Rows with null or repeated
@@ -43,7 +44,7 @@ def remove_boilerplate(
         hits = lookup(lines, widespread_lines(lines, min_sites, sketch_bits).select("line_hash"), "line_hash", "inner")
         removals = materialize(hits.groupBy(key).agg(F.collect_set("line_no").alias(removed)))
     cleaned = bind(split, lambda all_lines: _without(all_lines, F.col(removed), text_col))
-    return with_fields(lookup(keyed, removals, key), cleaned).drop(key, removed)
+    return with_fields(sparse_lookup(keyed, removals, key), cleaned).drop(key, removed)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:

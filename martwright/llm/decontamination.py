@@ -23,6 +23,7 @@ from martwright.llm.latent import (
     terms_of,
     unit_rows,
 )
+from martwright.llm.sieve import sparse_lookup
 from martwright.llm.words import ALPHANUMERIC_LOWER, small_batches, split_words, word_hashes
 from martwright.operators.joins import lookup
 from martwright.operators.rows import union_all
@@ -134,7 +135,7 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged, for which :func:`find_leaks` found nothing."""
     key = unused_name(docs, "_key")
     leaking = leaks.select(F.col("key").alias(key))
-    return lookup(docs.withColumn(key, text_key(id_col, text_col)), leaking, key, "left_anti").drop(key)
+    return sparse_lookup(docs.withColumn(key, text_key(id_col, text_col)), leaking, key, "left_anti").drop(key)
 
 
 def _search(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martwright.llm.alignment import Pattern
 from martwright.llm.columns import column, text_key
 from martwright.llm.license_texts import TEMPLATES, Template
+from martwright.llm.sieve import sparse_lookup
 from martwright.llm.words import (
     ALPHANUMERIC_LOWER,
     chunks,
@@ -27,8 +28,7 @@ from martwright.llm.words import (
     window_hashes,
     word_hashes,
 )
-from martwright.operators.joins import lookup
-from martwright.runtime import small_frame
+from martwright.runtime import materialize, small_frame
 
 # The templates are broadcast. The full texts of all published licences have fewer words than this.
 MAX_TEMPLATE_WORDS = 2_000_000
@@ -72,8 +72,8 @@ def scan_licenses(
     schema = f"{texts.select('key').schema.toDDL()}, grams array<long>"
     hashed = texts.mapInArrow(partial(_rolling_grams, widths=widths), schema)
     votes = hashed.select("key", F.posexplode("grams").alias("position", "gram")).join(F.broadcast(places), "gram")
-    regions = _merge_diagonals(votes, max_drift)
-    verified = lookup(texts, regions, "key").select("key", _verify(docs, templates, wordings).alias("result"))
+    regions = materialize(_merge_diagonals(votes, max_drift))
+    verified = sparse_lookup(texts, regions, "key").select("key", _verify(docs, templates, wordings).alias("result"))
     return verified.select(F.col("key.id").alias(id_col), "result.*")
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import bind, column, text_key
+from martwright.llm.sieve import sparse_lookup
 from martwright.llm.trigrams import ANY_TEXT, build_index, search_index, trigram_query
-from martwright.operators.joins import lookup
 from martwright.operators.rows import union_all
+from martwright.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def find_secrets(
     if indexed:
         if index is None:
             index = build_index(texts, set().union(*(query.trigrams for query in indexed.values())))
-        candidates = lookup(texts, search_index(index, list(indexed.values())), "key", "inner")
+        candidates = sparse_lookup(texts, materialize(search_index(index, list(indexed.values()))), "key", "inner")
         due = {number: F.col("satisfied")[place] for place, number in enumerate(indexed)}
         scans.append((candidates, [F.when(due[number], _matches(rules[number], number)) for number in indexed]))
     matches = union_all(
