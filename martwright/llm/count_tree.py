@@ -44,21 +44,23 @@ def count_vectors(tokens: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarra
     return np.bincount((run_numbers(sizes) << bits) + groups, minlength=len(sizes) << bits).reshape(-1, 1 << bits)
 
 
-def self_join(sets: DataFrame, threshold: Fraction, shape: TreeShape = TreeShape()) -> DataFrame:
-    """Find all links among the sets of each ``tree``, from rows of ``id``, ``copies``, ``size``, ``point``, ``tokens``.
+def self_join(points: DataFrame, sets: DataFrame, threshold: Fraction, shape: TreeShape = TreeShape()) -> DataFrame:
+    """Find all links within each tree.
 
+    ``points`` has each ``id``'s ``tree``, ``size`` and ``point``, and ``sets`` its ``copies`` and ``tokens``.
     Trees are bulk-loaded by sorting their points, and walked down level by level in pairs of nodes whose boxes allow
     a link. Any task can compare any surviving pair of leaves, so a large tree is spread over the cluster.
 
     Links never become rows. For each pair of leaves, a linked set gives one row of its ``id``, ``n_links``, the summed
     ``copies`` of its partners there, and a ``root``. Joining each id to its roots connects just what the links do.
     """
-    weighed = sets.withColumn("weight", F.greatest("size", F.lit(shape.leaf_tokens // shape.leaf_sets)))
+    weighed = points.withColumn("weight", F.greatest("size", F.lit(shape.leaf_tokens // shape.leaf_sets)))
     placed = with_offsets(weighed, "tree", ["size", "point", "id"], "weight")
-    points = materialize(placed.select(*sets.columns, quotient(F.col("offset"), shape.leaf_tokens).alias("leaf")))
-    pairs = _leaf_pairs(points, threshold, shape.fanout)
+    entries = materialize(placed.select(*points.columns, quotient(F.col("offset"), shape.leaf_tokens).alias("leaf")))
+    pairs = _leaf_pairs(entries, threshold, shape.fanout)
 
-    leaves = points.groupBy("tree", "leaf").agg(F.collect_list(F.struct("id", "copies", "tokens")).alias("sets"))
+    filled = sets.join(entries.select("id", "tree", "leaf"), "id")
+    leaves = filled.groupBy("tree", "leaf").agg(F.collect_list(F.struct("id", "copies", "tokens")).alias("sets"))
     with_left = lookup(pairs, leaves.toDF("tree", "left", "left_sets"), ["tree", "left"], "inner")
     between = lookup(with_left, leaves.toDF("tree", "right", "right_sets"), ["tree", "right"], "inner")
     merged = between.select(F.concat("left_sets", "right_sets").alias("sets"), F.size("left_sets").alias("n_left"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.columns import column, row_hash, unused_name
 from martwright.llm.count_tree import POINT_BITS, TreeShape, count_vectors, self_join
+from martwright.llm.sieve import sieve
 from martwright.llm.words import (
     NON_SPACE_LOWER,
     chunks,
@@ -27,7 +28,9 @@ from martwright.llm.words import (
 )
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
-from martwright.runtime import materialize, temporary_folder
+from martwright.runtime import materialize, shuffle_partitions, temporary_folder
+from martwright.sources.bucketed import Buckets
+from martwright.sources.files import Location
 
 # Shingles whose hash ends in a byte below this are probed. That is comfortably more than the quarter of its
 # shingles that a text must have to itself to be ruled out at the usual threshold.
@@ -98,16 +101,13 @@ def _components(texts: DataFrame, threshold: float, width: int, shape: TreeShape
         with temporary_folder(spark, "probes") as folder:
             summarised = texts.select("id", "version", _summary(F.col("text"), width).alias("summary"))
             summaries = materialize(summarised.select("id", "version", "summary.*"), folder)
-            chosen = [F.min_by(name, "version").alias(name) for name in ("version", "size", "digest", "checksum")]
-            members = materialize(summaries.groupBy("id").agg(*chosen))
-            first = [F.min("id").alias("id"), F.min_by("version", "id").alias("version"), F.count("*").alias("copies")]
-            classes = materialize(members.where("size > 0").groupBy("digest", "checksum", "size").agg(*first))
+            members = materialize(_one_per_id(summaries))
+            classes = materialize(_equal_sets(members))
             suspects = materialize(_not_provably_alone(classes, summaries, ratio))
         with temporary_folder(spark, "sets") as folder:
-            fetched = texts.join(suspects, ["id", "version"]).dropDuplicates(["id", "version"])
-            described = fetched.select("id", "copies", _whole_set(F.col("text"), width).alias("set"))
-            sets = materialize(described.select("id", "copies", "set.*"), folder)
-            links = materialize(self_join(sets.join(_trees(sets, ratio), "id"), ratio, shape))
+            sets = _stored_sets(texts, suspects, width, folder)
+            points = sets.select("id", "size", "point").join(_trees(sets, ratio), "id")
+            links = materialize(self_join(points, sets, ratio, shape))
         roots = connected_components(links.select("id", "root")).withColumnRenamed("node", "id")
 
     degrees = links.groupBy("id").agg(F.sum("n_links").alias("degree"))
@@ -123,17 +123,42 @@ def _components(texts: DataFrame, threshold: float, width: int, shape: TreeShape
     )
 
 
+def _one_per_id(summaries: DataFrame) -> DataFrame:
+    """The summary of each id's chosen text, and whether that is its ``only_text``."""
+    chosen = [F.min_by(name, "version").alias(name) for name in ("version", "size", "digest", "checksum")]
+    return summaries.groupBy("id").agg(*chosen, (F.min("version") == F.max("version")).alias("only_text"))
+
+
+def _equal_sets(members: DataFrame) -> DataFrame:
+    """The first document of each distinct non-empty set, and the number of its ``copies``."""
+    first = [F.min_by(name, "id").alias(name) for name in ("id", "version", "only_text")]
+    return members.where("size > 0").groupBy("digest", "checksum", "size").agg(*first, F.count("*").alias("copies"))
+
+
 def _not_provably_alone(classes: DataFrame, summaries: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that can still reach the threshold without those of their probes that no other set has.
 
-    Whether a shingle is probed depends on its hash alone, so a probe that one set sends is truly its own.
+    Whether a shingle is probed depends on its hash alone, so a probe that one set sends is truly its own. Own probes
+    are counted per id, which proves nothing about an id with several texts.
     """
     probes = summaries.select("id", "digest", F.explode("probes").alias("shingle"))
-    owners = [F.min("id").alias("id"), F.min("digest").alias("digest"), F.max("digest").alias("other")]
-    own = probes.groupBy("shingle").agg(*owners).where("digest = other").groupBy("id", "digest").count()
-    shareable = F.col("size") - F.coalesce("count", F.lit(0))
+    owners = probes.groupBy("shingle").agg(F.min("id").alias("id"), (F.min("digest") == F.max("digest")).alias("own"))
+    counted = classes.join(owners.where("own").groupBy("id").count(), "id", "left")
+    shareable = F.col("size") - F.coalesce(F.when(F.col("only_text"), F.col("count")), F.lit(0))
     hopeful = shareable * threshold.denominator >= F.col("size") * threshold.numerator
-    return classes.join(own, ["id", "digest"], "left").where(hopeful).select("id", "version", "copies")
+    return counted.where(hopeful).select("id", "version", "copies")
+
+
+def _stored_sets(texts: DataFrame, suspects: DataFrame, width: int, folder: Location) -> DataFrame:
+    """The suspects' whole sets. Only their texts are shuffled, once, and the sets stay bucketed by id."""
+    buckets = Buckets(folder, "id", shuffle_partitions(texts.sparkSession))
+    distinct = buckets.align(sieve(texts, suspects, "id")).dropDuplicates(["id", "version"])
+    # An equality of the versions would become a second join key, and cost another shuffle.
+    chosen = distinct.join(suspects.withColumnRenamed("version", "wanted"), "id").where("version ^ wanted = 0")
+    described = chosen.select("id", "copies", _whole_set(F.col("text"), width).alias("set"))
+    sets = described.select("id", "copies", "set.*")
+    buckets.write(sets, folder)
+    return buckets.read(dict(sets.dtypes))
 
 
 def _trees(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -141,16 +166,16 @@ def _trees(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     With all shingles ordered from rare to common, the first that two linked sets share is followed in both by the
     rest of their overlap, so it lies early in both. Sets connected by such early shingles form a tree. Boilerplate
-    comes late and connects nothing, and shingles that the same sets hold are handled as one.
+    comes late and connects nothing, and shingles with the same count and first holder are handled as one.
     """
     postings = sets.select("id", "size", F.explode("tokens").alias("shingle"))
-    spread = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("holders"))
-    tallies = lookup(postings, spread.where("n > 1"), "shingle", "inner").groupBy("id", "size", "n", "holders").count()
-    from_here_on = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("n"), "holders"))
+    spread = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    tallies = lookup(postings, spread.where("n > 1"), "shingle", "inner").groupBy("id", "size", "n", "first").count()
+    from_here_on = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("n"), "first"))
     is_early = from_here_on * threshold.denominator >= F.col("size") * threshold.numerator
-    early = materialize(tallies.withColumn("early", is_early).where("early").select("id", "holders"))
-    leaders = early.groupBy("holders").agg(F.min("id").alias("leader"))
-    stars = connected_components(lookup(early, leaders, "holders").select("id", "leader"))
+    early = materialize(tallies.withColumn("early", is_early).where("early").select("id", "n", "first"))
+    leaders = early.groupBy("n", "first").agg(F.min("id").alias("leader"))
+    stars = connected_components(lookup(early, leaders, ["n", "first"]).select("id", "leader"))
     return stars.toDF("id", "tree").union(stars.select("root", F.col("root").alias("tree")).distinct())
 
 
