@@ -82,7 +82,7 @@ def mixed_documents(
     plan = mix_sources(keyed, recipe, id_col=key, source_col=source_col, text_col=text_col)
     middle = quotient(F.col("size"), 2)
     holding = F.filter("spans", lambda span: (middle - span["first_word"]).between(0, span["n_words"] - 1))
-    copies = lookup(plan.select(key, F.explode(holding).alias(place)), keyed.dropDuplicates([key]), key, "inner")
+    copies = keyed.dropDuplicates([key]).join(plan.select(key, F.explode(holding).alias(place)), key)
     placed = copies.withColumns({name: F.col(place)[name] for name in ("shard", "shuffle_key")})
     return placed.drop(key, place)
 
