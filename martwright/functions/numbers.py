@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,8 @@ def two_decimals(number: ColumnOrName) -> Column:
 def sum_or_zero(number: ColumnOrName) -> Column:
     """Aggregate: the sum, which is 0 rather than null without values."""
     return F.coalesce(F.sum(number), F.lit(0))
+
+
+def safe_unit(largest_magnitude: float) -> float:
+    """A power of two near a column's largest magnitude. Dividing by it is exact, and keeps squares from overflowing."""
+    return math.ldexp(0.5, math.frexp(largest_magnitude)[1])

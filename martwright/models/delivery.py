@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import holds
 from martwright.functions.numbers import finite
 from martwright.functions.times import SECONDS_PER_DAY, calendar_days_between, seconds_between
-from martwright.models.features import encoders, with_log_features
+from martwright.models.features import assembler, label_effects, with_label_effects, with_log_features
 from martwright.operators.cleaning import parse_times
 from martwright.operators.joins import lookup
 from martwright.operators.rows import last_per_id
+from martwright.runtime import materialize
 from martwright.schemas import APPROVAL, CARRIER, DELIVERED, DELIVERY, DELTA_DATE, ESTIMATE, POSITION, PURCHASE
 from martwright.sources.files import Location
 from martwright.sources.versions import latest_version, write_version
@@ -80,11 +81,11 @@ def train_delivery_days(examples: DataFrame, model_path: str) -> None:
 
 def score_delivery_days(examples: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_days`` from the saved model; null if none could be trained."""
-    model = _load(examples, model_path)
-    if model is None:
+    scored = _apply(examples, model_path)
+    if scored is None:
         return examples.withColumn("predicted_days", F.lit(None).cast("double"))
     log_days = F.least(F.greatest("log_days", F.lit(0.0)), F.lit(_MAX_LOG_DAYS))
-    return model.transform(examples).select(*examples.columns, F.expm1(log_days).alias("predicted_days"))
+    return scored.select(*examples.columns, F.expm1(log_days).alias("predicted_days"))
 
 
 def train_late_risk(examples: DataFrame, model_path: str) -> None:
@@ -106,18 +107,29 @@ def train_late_risk(examples: DataFrame, model_path: str) -> None:
 
 def score_late_risk(examples: DataFrame, model_path: str) -> DataFrame:
     """Add ``late_risk`` from the saved model; null if none could be trained."""
-    model = _load(examples, model_path)
-    if model is None:
+    scored = _apply(examples, model_path)
+    if scored is None:
         return examples.withColumn("late_risk", F.lit(None).cast("double"))
-    return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("late_risk"))
+    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("late_risk"))
 
 
 def _fit_and_save(learners: list, training: DataFrame, model_path: str) -> None:
-    if not training.isEmpty():
-        model = Pipeline(stages=[*encoders(_LABELS, _AMOUNTS, _FLAGS), *learners]).fit(training)
-        write_version(Location(training.sparkSession, model_path), model.save)
+    if training.isEmpty():
+        return
+    effects = materialize(label_effects(training, _LABELS, _AMOUNTS, _FLAGS))
+    pipeline = Pipeline(stages=[assembler(_LABELS, _AMOUNTS, _FLAGS), *learners])
+    model = pipeline.fit(with_label_effects(training, effects, _LABELS))
 
+    def save(path: str) -> None:
+        model.save(path)
+        effects.write.parquet(f"{path}/effects")
 
-def _load(examples: DataFrame, model_path: str) -> PipelineModel | None:
+    write_version(Location(training.sparkSession, model_path), save)
+
+
+def _apply(examples: DataFrame, model_path: str) -> DataFrame | None:
     saved = latest_version(Location(examples.sparkSession, model_path))
-    return PipelineModel.load(saved.uri) if saved else None
+    if saved is None:
+        return None
+    effects = examples.sparkSession.read.parquet(f"{saved.uri}/effects")
+    return PipelineModel.load(saved.uri).transform(with_label_effects(examples, effects, _LABELS))

@@ -1,19 +1,21 @@
-"""Feature encoding that needs no fitting, so that missing and unseen values never fail a model."""
+"""Feature encoding under which missing and unseen values never fail a model."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName
 from martwright.functions.numbers import finite
+from martwright.operators.joins import lookup
 
-# Labels share this many slots, so a model has the same size however many labels dirty data contains.
-_LABEL_SLOTS = 512
+_RIDGE = 0.001
+# A label's effect is drawn towards 0 as if it had this many more rows without any.
+_SHRINKAGE = 2
 
 
 def with_log_features(df: DataFrame, amounts: dict[str, ColumnOrName]) -> DataFrame:
@@ -25,10 +27,34 @@ def with_log_features(df: DataFrame, amounts: dict[str, ColumnOrName]) -> DataFr
     return df.withColumns(features)
 
 
-def encoders(labels: Sequence[str], amounts: Sequence[str], flags: Sequence[str] = ()) -> list[Transformer]:
-    """Pipeline stages that build ``features`` from labels, the output of :func:`with_log_features`, and flags."""
+def assembler(labels: Sequence[str], amounts: Sequence[str], flags: Sequence[str] = ()) -> VectorAssembler:
+    """Builds ``features`` from the output of :func:`with_label_effects` and :func:`with_log_features`, and flags."""
     numbers = [f"{kind}_{name}" for name in amounts for kind in ("log", "no")]
-    return [
-        FeatureHasher(inputCols=list(labels), outputCol="label_slots", numFeatures=_LABEL_SLOTS),
-        VectorAssembler(inputCols=["label_slots", *numbers, *flags], outputCol="features"),
-    ]
+    return VectorAssembler(inputCols=[*(f"effect_{name}" for name in labels), *numbers, *flags], outputCol="features")
+
+
+def label_effects(
+    training: DataFrame, labels: Sequence[str], amounts: Sequence[str], flags: Sequence[str] = ()
+) -> DataFrame:
+    """For each value of each of ``labels``, the mean of what the other features leave unexplained of ``target``.
+
+    Every value has a row of its own in this table, however many dirty data contains.
+    """
+    rows = assembler((), amounts, flags).transform(training)
+    fitted = LinearRegression(labelCol="target", regParam=_RIDGE, solver="normal").fit(rows).transform(rows)
+    residual = (F.col("target") - F.col("prediction")).alias("residual")
+    residuals = fitted.select(F.explode(F.array(*map(_label_key, labels))).alias("label_key"), residual)
+    return residuals.groupBy("label_key").agg((F.sum("residual") / (F.count("*") + _SHRINKAGE)).alias("effect"))
+
+
+def with_label_effects(df: DataFrame, effects: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Add ``effect_<name>`` for each label; 0 for a value that training did not see."""
+    for name in labels:
+        joined = lookup(df.withColumn("label_key", _label_key(name)), effects, "label_key")
+        df = joined.select(*df.columns, F.coalesce("effect", F.lit(0.0)).alias(f"effect_{name}"))
+    return df
+
+
+def _label_key(name: str) -> Column:
+    """Within a struct, null is a value like any other to a join."""
+    return F.struct(F.lit(name).alias("label"), F.col(name).alias("value"))

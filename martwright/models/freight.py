@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import safe_unit
+
 _VARIABLES = ("price", "weight", "freight_value")
 
 
@@ -28,24 +30,29 @@ class FreightModel:
 def fit_freight(items: DataFrame) -> FreightModel | None:
     """Ordinary least squares over the items that have ``price``, ``weight`` and ``freight_value``.
 
-    One pass gives the means and covariances, which determine the fit; predictors that are constant or collinear
-    do no harm. A second pass measures the residuals, as deriving them from the covariances loses precision.
+    One pass finds units in which no square overflows. The next gives the means and covariances, which determine the
+    fit; predictors that are constant or collinear do no harm. The last measures the residuals, as deriving them from
+    the covariances loses precision.
     """
     usable = items.dropna(subset=list(_VARIABLES))
+    magnitudes = usable.agg(*[F.max(F.abs(name)) for name in _VARIABLES]).first()
+    if None in tuple(magnitudes):
+        return None
+    units = dict(zip(_VARIABLES, map(safe_unit, magnitudes), strict=True))
+    scaled = usable.withColumns({name: F.col(name) / unit for name, unit in units.items()})
     means = F.array(*[F.avg(name) for name in _VARIABLES])
     covariances = F.array(*[F.array(*[F.covar_pop(a, b) for b in _VARIABLES]) for a in _VARIABLES[:2]])
-    n_items, mean, covariance = usable.agg(F.count("*"), means, covariances).first()
-    if not n_items:
-        return None
+    mean, covariance = map(np.array, scaled.agg(means, covariances).first())
 
-    covariance = np.array(covariance)
     deviation = np.sqrt(covariance.diagonal())
     scale = np.where(deviation > 0, deviation, 1.0)
     standardized = np.linalg.lstsq(covariance[:, :2] / np.outer(scale, scale), covariance[:, 2] / scale, rcond=1e-12)
     slopes = standardized[0] / scale
-    plane = (float(mean[2] - slopes @ mean[:2]), *map(float, slopes))
-    (mean_square,) = usable.agg(F.avg((F.col("freight_value") - FreightModel(*plane).expected()) ** 2)).first()
-    return FreightModel(*plane, rmse=math.sqrt(mean_square))
+    fit = FreightModel(float(mean[2] - slopes @ mean[:2]), *map(float, slopes))
+    (mean_square,) = scaled.agg(F.avg((F.col("freight_value") - fit.expected()) ** 2)).first()
+    price, gram, freight = units.values()
+    per_price, per_gram = fit.per_price * freight / price, fit.per_gram * freight / gram
+    return FreightModel(fit.intercept * freight, per_price, per_gram, math.sqrt(mean_square) * freight)
 
 
 def flag_overcharged(items: DataFrame, model: FreightModel | None, n_errors: float = 3.0) -> DataFrame:

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.functions.missing import or_unknown
 from martwright.functions.numbers import finite
-from martwright.models.features import encoders, with_log_features
+from martwright.models.features import assembler, label_effects, with_label_effects, with_log_features
 from martwright.operators.rows import union_all
-from martwright.runtime import concurrently
+from martwright.runtime import concurrently, materialize
 from martwright.schemas import POSITION
 
 _SIDES = {"length": "product_length_cm", "height": "product_height_cm", "width": "product_width_cm"}
+_LABELS = ("category",)
 _RIDGE = 0.001
 
 
@@ -30,15 +30,14 @@ def predict_weights(products: DataFrame, n_folds: int = 3) -> DataFrame:
     weight = finite("product_weight_g")
     # Copies of one product share a fold, or they would give each other's weight away.
     product = F.coalesce("product_id", F.col(POSITION).cast("string"))
-    prepared = with_log_features(products, _SIDES).withColumns(
+    rows = with_log_features(products, _SIDES).withColumns(
         {
             "known_weight_g": F.when(weight > 0, weight),
-            "label": F.log(weight),
+            "target": F.log(weight),
             "category": F.lower(or_unknown("product_category_name")),
             "fold": F.pmod(F.xxhash64(product), F.lit(n_folds)),
         }
     )
-    rows = PipelineModel(encoders(["category"], list(_SIDES))).transform(prepared)
     folds = _labelled_folds(rows)
     if len(folds) == 1:
         rows = rows.withColumn("fold", (F.col(POSITION) == folds[0].first).cast("int"))
@@ -52,8 +51,8 @@ def predict_weights(products: DataFrame, n_folds: int = 3) -> DataFrame:
 
 def _labelled_folds(rows: DataFrame) -> list[Row]:
     """The folds that hold known weights, with the range of those and the position of the first."""
-    summary = F.min("label").alias("low"), F.max("label").alias("high"), F.min(POSITION).alias("first")
-    return rows.where(F.col("label").isNotNull()).groupBy("fold").agg(*summary).collect()
+    summary = F.min("target").alias("low"), F.max("target").alias("high"), F.min(POSITION).alias("first")
+    return rows.where(F.col("target").isNotNull()).groupBy("fold").agg(*summary).collect()
 
 
 def _predict_fold(rows: DataFrame, fold: int, folds: list[Row]) -> DataFrame:
@@ -61,8 +60,13 @@ def _predict_fold(rows: DataFrame, fold: int, folds: list[Row]) -> DataFrame:
     held_out, others = rows.where(F.col("fold") == fold), [other for other in folds if other.fold != fold]
     if not others:
         return held_out.withColumn("predicted_weight_g", F.lit(None).cast("double"))
-    training = rows.where((F.col("fold") != fold) & F.col("label").isNotNull())
-    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(training)
+    training = rows.where((F.col("fold") != fold) & F.col("target").isNotNull())
+    effects = materialize(label_effects(training, _LABELS, _SIDES))
+
+    def encoded(products: DataFrame) -> DataFrame:
+        return assembler(_LABELS, _SIDES).transform(with_label_effects(products, effects, _LABELS))
+
+    model = LinearRegression(labelCol="target", regParam=_RIDGE, solver="normal").fit(encoded(training))
     low, high = min(other.low for other in others), max(other.high for other in others)
     bounded = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
-    return model.transform(held_out).withColumn("predicted_weight_g", F.exp(bounded))
+    return model.transform(encoded(held_out)).withColumn("predicted_weight_g", F.exp(bounded))

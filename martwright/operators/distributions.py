@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.batches import batch_rank, rank_day
-from martwright.functions.numbers import finite
+from martwright.functions.numbers import finite, safe_unit
 from martwright.operators.quantiles import value_counts
 from martwright.runtime import materialize, small_frame
 from martwright.schemas import DELTA_DATE
@@ -49,10 +49,12 @@ def kernel_density(df: DataFrame, column: str, n_points: int) -> DataFrame:
     unless at least two values differ.
     """
     values = _finite_values(df, column)
-    n, low, high, deviation = values.agg(F.count("*"), F.min("value"), F.max("value"), F.stddev("value")).first()
+    n, low, high = values.agg(F.count("*"), F.min("value"), F.max("value")).first()
     if low == high:
         return small_frame(df.sparkSession, [], "point int, value double, density double, bandwidth double")
-    bandwidth, step = deviation * n ** (-1 / 5), (high - low) / (n_points - 1)
+    unit = safe_unit(max(-low, high))
+    values, low, high = values.withColumn("value", F.col("value") / unit), low / unit, high / unit
+    bandwidth, step = values.agg(F.stddev("value")).first()[0] * n ** (-1 / 5), (high - low) / (n_points - 1)
     location = low + F.col("slot") * (high - low) / (n_points - 1)
 
     nearest, reach = F.floor((F.col("value") - low) / step), math.ceil(_KERNEL_REACH * bandwidth / step) + 1
@@ -61,9 +63,9 @@ def kernel_density(df: DataFrame, column: str, n_points: int) -> DataFrame:
     kernels = value_counts(values, []).withColumn("slot", F.explode(reached)).select("slot", weight.alias("amount"))
     return _sum_per_slot(kernels, n_points).select(
         F.col("slot").cast("int").alias("point"),
-        location.alias("value"),
-        (F.col("amount") / (n * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
-        F.lit(bandwidth).alias("bandwidth"),
+        (location * unit).alias("value"),
+        (F.col("amount") / (n * bandwidth * math.sqrt(2 * math.pi)) / unit).alias("density"),
+        F.lit(bandwidth * unit).alias("bandwidth"),
     )
 
 

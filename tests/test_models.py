@@ -82,6 +82,19 @@ def test_freight_model_with_a_constant_weight(spark, tmp_path):
     assert [row.expected_freight for row in found] == pytest.approx([3, 5, 9])
 
 
+def test_freight_model_with_a_huge_price(spark, tmp_path):
+    items = [{"product_id": "p", "price": price, "freight_value": price / 1e199} for price in (0.0, 1e200, 3e200)]
+    source = write_extracts(tmp_path, raw_items=items, raw_products=[{"product_id": "p", "product_weight_g": 1e200}])
+    found = predictions.fit_freight_model(spark, source).orderBy("src_pos").collect()
+    assert [row.expected_freight for row in found] == pytest.approx([0, 10, 30], abs=1e-9)
+
+
+def test_no_two_categories_share_an_effect(spark, tmp_path):
+    products = [{"product_category_name": f"c{n}", "product_weight_g": 10.0 if n % 2 else 1000.0} for n in range(600)]
+    found = predictions.impute_product_weight(spark, write_extracts(tmp_path, raw_products=products * 40)).toPandas()
+    assert (found.predicted_weight_g / found.known_weight_g).between(0.8, 1.25).all()
+
+
 def test_every_product_gets_a_weight(spark, source):
     found = predictions.impute_product_weight(spark, source)
     known = f"SELECT src_pos, if(product_weight_g > 0, {finite('product_weight_g')}, NULL) FROM raw_products"
