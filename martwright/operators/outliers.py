@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import holds
 from martwright.functions.numbers import finite, sum_or_zero
 from martwright.operators.joins import lookup
-from martwright.operators.quantiles import column_counts, exact_quantiles, for_every_column
+from martwright.operators.quantiles import column_counts, exact_quantiles, for_every_column, value_at
+from martwright.operators.rows import with_offsets
 from martwright.runtime import materialize, small_frame
 
 FENCE_FACTOR = 1.5
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
-MAX_VALUES_PER_TASK = 1_000_000
 
 
 def with_fences(quartiles: DataFrame) -> DataFrame:
@@ -93,58 +91,32 @@ def approx_fences(values: DataFrame, columns: Sequence[str], accuracy: int = 5_0
     return for_every_column(fences.join(outliers, "column_name"), columns, ["n_values", "n_outliers"])
 
 
-def trim_until_stable(counts: DataFrame, by: str, max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+def trim_until_stable(counts: DataFrame, by: str) -> DataFrame:
     """Remove each group's outliers again and again until none remain, and describe what is kept.
 
-    ``counts`` are value counts. While a group has more than ``max_values_per_task`` distinct values, a pass runs
-    across the cluster. Once its counts fit, one task makes all remaining passes, which saves a job for each.
+    ``counts`` are value counts. They are stored once with their ranks. What is kept of a group is always a range of
+    ranks, so a pass only narrows one row per group.
 
     Returns ``n_values``, ``n_kept``, ``n_passes`` (those that removed something), ``low``, ``high`` and ``mean``.
     """
-    kept = materialize(counts)
-    groups = materialize(_describe(kept, by).withColumns({"n_values": F.col("n_kept"), "n_passes": F.lit(0)}))
-    too_large = F.col("n_distinct") > max_values_per_task
-    n_passes = 0
-    while not groups.where(too_large & (F.col("n_passes") == n_passes)).isEmpty():
-        kept = materialize(lookup(kept, exact_fences(kept, [by]), by).where(within_fences()).select(*kept.columns))
-        before = groups.select(by, "n_values", "n_passes", F.col("n_kept").alias("n_before"))
-        shrank = (F.col("n_kept") < F.col("n_before")).cast("int")
-        after = _describe(kept, by).join(before, by).withColumn("n_passes", F.col("n_passes") + shrank)
-        groups = materialize(after.drop("n_before"))
-        n_passes += 1
-
-    stable = groups.where(too_large).select(by, "n_values", "n_kept", "n_passes", "low", "high", "mean")
-    fitting = kept.join(groups.where(~too_large).select(by, "n_values", "n_passes"), by)
-    return stable.unionByName(fitting.groupBy(by).applyInPandas(_trim_in_task(by, FENCE_FACTOR), stable.schema))
-
-
-def _describe(counts: DataFrame, by: str) -> DataFrame:
-    return counts.groupBy(by).agg(
-        F.count("*").alias("n_distinct"),
-        F.sum("n").alias("n_kept"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
-    )
+    ranked = materialize(with_offsets(counts, by, ["value"], "n"))
+    first, end = F.col("offset"), F.col("offset") + F.col("n")
+    bounds = F.min(first).alias("first_kept"), (F.max(end) - F.min(first)).alias("n_kept")
+    ranges = materialize(ranked.groupBy(by).agg(*bounds).selectExpr("*", "n_kept AS n_values", "0 AS n_passes"))
 
+    def kept(groups: DataFrame) -> DataFrame:
+        return lookup(ranked, groups, by, "inner").where((first - F.col("first_kept")).between(0, F.col("n_kept") - 1))
 
-def _trim_in_task(by: str, factor: float):
-    """Build the function for ``applyInPandas``. It is self-contained, so executors need not import this package."""
-
-    def trim(group: pd.DataFrame) -> pd.DataFrame:
-        ordered = group.sort_values("value")
-        values, counts = ordered["value"].to_numpy(), ordered["n"].to_numpy()
-        result = group.head(1)[[by, "n_values", "n_passes"]].copy()
-        while True:
-            last_ranks = counts.cumsum() - 1
-            positions = last_ranks[-1] * np.array([0.25, 0.75])
-            below, above = values[last_ranks.searchsorted([np.floor(positions), np.ceil(positions)])]
-            q1, q3 = below + (above - below) * (positions % 1)
-            inside = (values >= q1 - factor * (q3 - q1)) & (values <= q3 + factor * (q3 - q1))
-            if inside.all():
-                mean = np.average(values, weights=counts)
-                return result.assign(n_kept=counts.sum(), low=values[0], high=values[-1], mean=mean)
-            values, counts = values[inside], counts[inside]
-            result["n_passes"] += 1
-
-    return trim
+    n_passes = 0
+    while not (active := ranges.where(F.col("n_passes") == n_passes)).isEmpty():
+        places = {name: F.col("first_kept") + (F.col("n_kept") - 1) * QUARTILES[name] / 100 for name in ("q1", "q3")}
+        quartiles = [value_at(place, end - 1).alias(name) for name, place in places.items()]
+        fences = with_fences(kept(active).groupBy(*ranges.columns).agg(*quartiles))
+        shrank = (F.sum("n") < F.max("n_kept")).cast("int")
+        inside = kept(fences).where(within_fences()).groupBy(by, "n_values")
+        narrowed = inside.agg(*bounds, (shrank + n_passes).alias("n_passes"))
+        ranges = materialize(ranges.where(F.col("n_passes") < n_passes).unionByName(narrowed))
+        n_passes += 1
+    mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
+    described = F.min("value").alias("low"), F.max("value").alias("high"), mean.alias("mean")
+    return kept(ranges).groupBy(by, "n_values", "n_kept", "n_passes").agg(*described)

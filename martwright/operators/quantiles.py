@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here the values are counted
 first, then summed into narrow bands of magnitude. Running totals over the bands show which few bands hold the
-wanted ranks, and only those are sorted, each in a task of its own.
+wanted ranks. Ids or epoch times can crowd into one band, so those bands are sliced again between their own smallest
+and largest value, and only the wanted slices are sorted, each in a task of its own.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import any_of
 from martwright.functions.numbers import finite
+from martwright.operators.joins import lookup
 from martwright.runtime import small_frame
 
 # A band spans 0.1% of its values' size, so everything from a cent to a billion takes 26,000 bands.
 _BANDS_PER_LOG_UNIT = 1024
 # The logarithm of the smallest positive double is about -744.4.
 _LOG_OFFSET = 746
+_SLICES_PER_BAND = 1 << 16
 
 
 def column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,24 +49,37 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], percents: dict[str, fl
     """
     positions = {name: (F.col("n_values") - 1) * percent / 100 for name, percent in percents.items()}
     banded = counts.withColumn("band", _band(F.col("value")))
-
-    group = Window.partitionBy(*by).orderBy("band")
-    band_sizes = banded.groupBy(*by, "band").agg(F.sum("n").alias("size"))
-    bands = band_sizes.withColumns(
-        {
-            "first_rank": F.sum("size").over(group) - F.col("size"),
-            "n_values": F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
     before, after = F.col("first_rank") - 1, F.col("first_rank") + F.col("size")
-    wanted = bands.where(any_of((position > before) & (position < after) for position in positions.values()))
-
-    within_band = Window.partitionBy(*by, "band").orderBy("value")
-    ranked = banded.join(wanted, [*by, "band"]).withColumn("last_rank", before + F.sum("n").over(within_band))
-    quantiles = [_interpolate(position).alias(name) for name, position in positions.items()]
+    is_wanted = any_of((position > before) & (position < after) for position in positions.values())
+
+    in_group = Window.partitionBy(*by).orderBy("band")
+    extent = F.sum("n").alias("size"), F.min("value").alias("least"), F.max("value").alias("most")
+    ranks = {
+        "first_rank": F.sum("size").over(in_group) - F.col("size"),
+        "n_values": F.sum("size").over(in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    bands = banded.groupBy(*by, "band").agg(*extent).withColumns(ranks).where(is_wanted).drop("size")
+
+    share = F.try_divide(F.col("value") - F.col("least"), F.col("most") - F.col("least"))
+    slice_no = F.coalesce(F.floor(share * _SLICES_PER_BAND), F.lit(0))
+    sliced = lookup(banded, bands, ["band", *by], "inner").withColumn("slice", slice_no)
+    sizes = sliced.groupBy(*by, "band", "slice", "first_rank", "n_values").agg(F.sum("n").alias("size"))
+    earlier_in_band = F.sum("size").over(Window.partitionBy(*by, "band").orderBy("slice")) - F.col("size")
+    slices = sizes.withColumn("first_rank", F.col("first_rank") + earlier_in_band).where(is_wanted)
+
+    place = [*by, "band", "slice"]
+    last_rank = before + F.sum("n").over(Window.partitionBy(*place).orderBy("value"))
+    ranked = sliced.select(*place, "value", "n").join(slices, place).withColumn("last_rank", last_rank)
+    quantiles = [value_at(position, F.col("last_rank")).alias(name) for name, position in positions.items()]
     return ranked.groupBy(*by, "n_values").agg(*quantiles)
 
 
+def value_at(position: Column, last_rank: Column) -> Column:
+    """An aggregate over value counts: the ``value`` at a fractional rank, given the last rank that each row holds."""
+    below, above = (F.min(F.when(last_rank >= rank, F.col("value"))) for rank in (F.floor(position), F.ceil(position)))
+    return below + (above - below) * (position - F.floor(position))
+
+
 def for_every_column(summary: DataFrame, columns: Sequence[str], counters: list[str]) -> DataFrame:
     """Complete a summary by ``column_name``: a column without values gets a row with zero ``counters``."""
     names = small_frame(summary.sparkSession, [(name,) for name in columns], "column_name string")
@@ -81,10 +97,3 @@ def _band(value: Column) -> Column:
     """A whole number that never falls as the value rises, on a logarithmic scale on both sides of zero."""
     magnitude = (F.log(F.abs(value)) + _LOG_OFFSET) * _BANDS_PER_LOG_UNIT
     return F.coalesce(F.floor(F.signum(value) * magnitude), F.lit(0))
-
-
-def _interpolate(position: Column) -> Column:
-    below, above = (
-        F.min(F.when(F.col("last_rank") >= rank, F.col("value"))) for rank in (F.floor(position), F.ceil(position))
-    )
-    return below + (above - below) * (position - F.floor(position))

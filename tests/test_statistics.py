@@ -50,9 +50,8 @@ def test_quantiles_are_exact(counts):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("max_values_per_task", [0, 2_000, outliers.MAX_VALUES_PER_TASK])
-def test_trimming_is_the_same_in_one_task_and_across_the_cluster(counts, max_values_per_task):
-    trimmed = outliers.trim_until_stable(counts(GROUPS), "name", max_values_per_task)
+def test_trimming_by_ranks_matches_brute_force(counts):
+    trimmed = outliers.trim_until_stable(counts(GROUPS), "name")
     expected = [(name, *trim_by_brute_force(values)) for name, values in sorted(GROUPS.items())]
     assert_same_rows(rows_of(trimmed), expected)
 
@@ -98,3 +97,11 @@ def test_density_loses_nothing_by_skipping_distant_points(frame):
     curve = rows_of(distributions.kernel_density(frame("x double", values.tolist()), "x", 50))
     assert [density for _, _, density, _ in curve] == pytest.approx(expected, rel=1e-8, abs=1e-300)
     assert distributions.kernel_density(frame("x double", [1.0, 1.0]), "x", 50).isEmpty()
+
+
+def test_a_density_scales_with_huge_values(frame):
+    def density(unit):
+        return rows_of(distributions.kernel_density(frame("x double", [0.0, unit, 3 * unit]), "x", 4))
+
+    rescaled = [(point, value / 1e200, height * 1e200, width / 1e200) for point, value, height, width in density(1e200)]
+    assert_same_rows(rescaled, density(1.0))
