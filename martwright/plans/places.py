@@ -19,9 +19,6 @@ from martwright.sources.extracts import Source, open_extracts
 from martwright.warehouse import views
 from martwright.warehouse.cleaning import geolocation_points, with_state_names
 
-# A step is about 11 metres.
-_STEPS_PER_DEGREE = 10_000
-
 
 def dedupe_geolocation_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Remove fully repeated points, keeping each one's first position and its number of copies."""
@@ -36,20 +33,22 @@ def audit_coordinates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def zip_location_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how far each zip's loaded location, which comes from its first point, lies from the median of all."""
+    """Measure how far each zip's loaded location, which comes from its first point, lies from the median of all.
+
+    Only points inside the country count. A zip that has none is listed with no median and no distance.
+    """
     extracts, by = open_extracts(spark, source), ["zip_code", "axis"]
-    coordinates = _points_inside(spark, extracts).unpivot("zip_code", ["geolatitud", "geolongitud"], "axis", "degrees")
-    # Whole steps leave few distinct values to sort, however many points a zip has.
-    steps = coordinates.dropna().withColumn("value", F.floor(F.col("degrees") * _STEPS_PER_DEGREE + 0.5))
-    medians = exact_quantiles(value_counts(steps, by), by, {"median": 50})
+    coordinates = _points_inside(spark, extracts).unpivot("zip_code", ["geolatitud", "geolongitud"], "axis", "value")
+    medians = exact_quantiles(value_counts(coordinates.dropna(), by), by, {"median": 50})
 
     def median_of(axis: str) -> Column:
-        return F.max(F.when(F.col("axis") == axis, F.col("median") / _STEPS_PER_DEGREE))
+        return F.max(F.when(F.col("axis") == axis, F.col("median")))
 
     middles = medians.groupBy("zip_code", F.col("n_values").alias("n_points")).agg(
         median_of("geolatitud").alias("median_lat"), median_of("geolongitud").alias("median_lng")
     )
-    compared = views.locations(extracts).select("zip_code", "geolatitud", "geolongitud").join(middles, "zip_code")
+    loaded = views.locations(extracts).select("zip_code", "geolatitud", "geolongitud")
+    compared = loaded.join(middles, "zip_code", "left").fillna(0, "n_points")
     distance = geo.great_circle_km("geolatitud", "geolongitud", "median_lat", "median_lng")
     return compared.withColumn("off_by_km", distance)
 

@@ -87,16 +87,15 @@ SELECT * FROM spellings JOIN clusters USING (state, city)
 ZIP_LOCATION_AUDIT = f"""
 WITH signed AS (SELECT zip_code, if(lat > 5, -lat, lat) AS lat, -abs(lng) AS lng FROM ({POINTS})),
 middles AS (
-    SELECT zip_code, count(*) AS n_points, median(floor(lat * 1e4 + 0.5)) / 1e4 AS median_lat,
-           median(floor(lng * 1e4 + 0.5)) / 1e4 AS median_lng
+    SELECT zip_code, count(*) AS n_points, median(lat) AS median_lat, median(lng) AS median_lng
     FROM signed WHERE lat BETWEEN -33 AND 5 AND lng BETWEEN -73 AND -34 GROUP BY zip_code
 )
-SELECT * EXCLUDE (city, state_name), 2 * 6371 * asin(sqrt(
+SELECT * EXCLUDE (city, state_name) REPLACE (coalesce(n_points, 0) AS n_points), 2 * 6371 * asin(sqrt(
            pow(sin((radians(median_lat) - radians(geolatitud)) / 2), 2)
            + cos(radians(geolatitud)) * cos(radians(median_lat))
              * pow(sin((radians(median_lng) - radians(geolongitud)) / 2), 2)
        )) AS off_by_km
-FROM ({LOAD_GEOLOCATION}) JOIN middles USING (zip_code)
+FROM ({LOAD_GEOLOCATION}) LEFT JOIN middles USING (zip_code)
 """
 
 ADDRESS_MISMATCHES = f"""

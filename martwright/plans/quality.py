@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright import schemas
 from martwright.functions.batches import INITIAL, batch_label, batch_rank, rank_day
 from martwright.functions.columns import any_of
-from martwright.functions.numbers import percent_of
+from martwright.functions.numbers import finite, percent_of
 from martwright.functions.times import out_of_order, parse_time
 from martwright.operators.cleaning import has_invalid_time, invalid_times, normalize_missing, parse_times
 from martwright.operators.integrity import Link, accepted, foreign_key_violations, primary_key_violations
@@ -189,7 +189,7 @@ def orders_missing_milestones(spark: SparkSession, source: Source) -> DataFrame:
 
 def products_missing_details(spark: SparkSession, source: Source) -> DataFrame:
     """List the product rows without a category or a measure, which the load fills with a default or a median."""
-    no_measure = any_of(F.isnull(name) | F.isnan(name) for name in schemas.PRODUCT_MEASURES)
+    no_measure = any_of(finite(name).isNull() for name in schemas.PRODUCT_MEASURES)
     flags = F.isnull("product_category_name").alias("no_category"), no_measure.alias("no_measure")
     products = open_extracts(spark, source).read(RAW_PRODUCTS).select(POSITION, "product_id", *flags)
     return products.where("no_category OR no_measure")

@@ -120,7 +120,7 @@ FROM ({ORDER_TIMELINES}) WHERE no_approval OR no_carrier OR no_delivery
 
 PRODUCTS_MISSING_DETAILS = f"""
 SELECT src_pos, product_id, product_category_name IS NULL AS no_category,
-       {" OR ".join(f"coalesce(isnan({name}), true)" for name in schemas.PRODUCT_MEASURES)} AS no_measure
+       {" OR ".join(f"{finite(name)} IS NULL" for name in schemas.PRODUCT_MEASURES)} AS no_measure
 FROM raw_products WHERE no_category OR no_measure
 """
 
