@@ -25,6 +25,7 @@ from martwright.plans import (
     reports,
     serving,
     statistics,
+    upkeep,
 )
 from martwright.runtime import build_session, scratch_scope
 from martwright.sources.csv import CsvFormat, export_csv_once, infer_types, read_csv_inferred, write_csv
@@ -35,13 +36,20 @@ from martwright.streaming.loads import stream_deltas, stream_plain_files
 from martwright.streaming.monitors import DailyStatusMonitor, QualityMonitor
 from martwright.warehouse import inspection
 from martwright.warehouse.catalog import create_tables, describe_tables
+from martwright.warehouse.compaction import compact
 from martwright.warehouse.drop_folder import DELTA_TABLES, apply_deltas, delta_report
 from martwright.warehouse.loading import load_initial
+from martwright.warehouse.mart import write_sales_mart
 from martwright.warehouse.mirror import mirror_warehouse
-from martwright.warehouse.model import TABLES, TABLES_BY_NAME, Table
+from martwright.warehouse.model import ITEM, PAYMENT, TABLES, TABLES_BY_NAME, Table
+from martwright.warehouse.refresh import refresh
+from martwright.warehouse.releases import release
 from martwright.warehouse.store import Warehouse
 
-_PLANS = (loads, deltas, history, serving, profiles, quality, places, statistics, reports, estimates, predictions)
+_PLANS = (
+    *(loads, deltas, upkeep, history, serving),
+    *(profiles, quality, places, statistics, reports, estimates, predictions),
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -113,6 +121,30 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return inspection.table_sizes(warehouse)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load whatever is new in the extracts, and count what each batch has added."""
+    warehouse = _warehouse(spark, args)
+    refresh(warehouse, _extracts(spark, args), since=args.since)
+    return inspection.rows_per_batch(warehouse)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined payments and items whose order has arrived since."""
+    warehouse = _warehouse(spark, args)
+    for table in (PAYMENT, ITEM):
+        print(f"{table.name}: {release(warehouse, table)} rows released")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables whose files have piled up, with buckets to suit their size."""
+    print(f"compacted: {', '.join(compact(_warehouse(spark, args))) or 'nothing'}")
+
+
+def _mart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the wide table of sold items from the stored tables."""
+    return write_sales_mart(_warehouse(spark, args), args.folder)
+
+
 def _apply_deltas(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the new files of a drop folder, and report what each file did."""
     warehouse, csv_format = _warehouse(spark, args), _csv_format(args)
@@ -155,7 +187,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _mirror(spark: SparkSession, args: Namespace) -> None:
     """Copy the warehouse into a relational database, adding the rows that it lacks."""
     properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
-    for table, n_added in mirror_warehouse(_warehouse(spark, args), Database(args.url, properties)).items():
+    database = Database(args.url, properties, max_key_length=args.max_key_length)
+    for table, n_added in mirror_warehouse(_warehouse(spark, args), database).items():
         print(f"{table}: {n_added} rows added")
 
 
@@ -179,7 +212,7 @@ def _parser() -> ArgumentParser:
     result.add_argument("--output", help="save the result in this new folder: as CSV if it ends in .csv, else Parquet")
     result.add_argument("--rows", type=int, default=100, help="rows to show without --output")
     csv.add_argument("--markers-as-null", action="store_true", help="read NA, NULL and the like as null in CSV text")
-    csv.add_argument("--single-line", action="store_true", help="no CSV field has a line break, so files can be split")
+    csv.add_argument("--single-line", action="store_true", help="promise that no CSV field has a line break")
     source.add_argument("--source", required=True, help="folder of raw extracts")
     source.add_argument("--file", **pairs, metavar="EXTRACT=FILE", help="an extract whose file has another name")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
@@ -204,6 +237,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("location", help="folder of the warehouse")
     command = add(_load, source, warehouse, csv, result)
     command.add_argument("--tables", type=_table, nargs="+", default=TABLES)
+    command = add(_refresh, source, warehouse, csv, result)
+    command.add_argument("--since", type=date.fromisoformat, default=date.min, help="trust loaded days before this")
+    add(_release, warehouse)
+    add(_compact, warehouse)
+    command = add(_mart, warehouse, result)
+    command.add_argument("folder", help="holds the versions of the mart")
     command = add(_apply_deltas, warehouse, csv, result)
     command.add_argument("folder", help="holds <yyyy-MM-dd>/<table>.csv")
     command.add_argument("--day", type=date.fromisoformat, help="the folder holds this day's files directly")
@@ -229,6 +268,7 @@ def _parser() -> ArgumentParser:
     command = add(_mirror, warehouse)
     command.add_argument("url", help="JDBC URL")
     command.add_argument("--properties", help="JSON file with the login and other JDBC properties")
+    command.add_argument("--max-key-length", type=int, default=Database.max_key_length, help="bytes of a text key")
     command = add(_infer_types, csv, result)
     command.add_argument("path")
     command = add(_profile, csv, result)

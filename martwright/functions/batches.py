@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -25,6 +26,17 @@ def batch_day(name: str) -> date | None:
     return None if name == INITIAL else date.fromisoformat(name)
 
 
+def in_batches(days: Collection[date | None]) -> Column:
+    """Whether a row came on one of ``days``, as a filter that Spark pushes down to the files."""
+    in_deltas = F.col(DELTA_DATE).isin([day for day in days if day])
+    return in_deltas | F.isnull(DELTA_DATE) if None in days else in_deltas
+
+
+def up_to_batch(day: date | None) -> Column:
+    """Whether a row came with the initial extract or with a delta no later than ``day``."""
+    return F.isnull(DELTA_DATE) | (F.col(DELTA_DATE) <= day) if day else F.isnull(DELTA_DATE)
+
+
 def batch_label(day: ColumnOrName = DELTA_DATE) -> Column:
     """:func:`batch_name` as a column."""
     return F.coalesce(as_column(day).cast("string"), F.lit(INITIAL))

@@ -32,9 +32,9 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(operator.add, (holds(condition).cast("int") for condition in conditions), F.lit(0))
 
 
-def fingerprint(columns: Iterable[str], variant: int = 0) -> Column:
+def fingerprint(columns: Iterable[ColumnOrName], variant: int = 0) -> Column:
     """A 64-bit hash of a row, equal for equal rows; each ``variant`` gives another 64 bits.
 
     Spark's hash skips nulls, so without a flag per column a value could move to its neighbour unnoticed.
     """
-    return F.xxhash64(F.lit(variant), *[part for name in columns for part in (F.isnull(name), F.col(name))])
+    return F.xxhash64(F.lit(variant), *[part for cell in map(as_column, columns) for part in (cell.isNull(), cell)])

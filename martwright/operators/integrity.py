@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import fingerprint
 from martwright.functions.numbers import sum_or_zero
-from martwright.operators.joins import distinct_keys, flag_known
+from martwright.operators.joins import distinct_keys, flag_known, hashed
 from martwright.operators.rows import union_all
 from martwright.runtime import materialize, shuffle_partitions, small_frame
 from martwright.schemas import POSITION
@@ -44,19 +44,21 @@ def accepted(df: DataFrame) -> DataFrame:
 
 
 def screen_primary_key(
-    df: DataFrame, key: str, stored: DataFrame | None = None, n_buckets: int | None = None
+    df: DataFrame, key: str, stored: DataFrame | None = None, n_buckets: int | None = None, n_rows: int | None = None
 ) -> DataFrame:
     """Reject null keys, all but the first row of a repeated key, and keys that ``stored`` already has.
 
     The rows are shuffled once, by key, and with ``n_buckets`` come out aligned with a table of so many buckets.
-    :func:`salt_hot_keys` is applied first, unless the caller has done so while waiting for ``stored``.
+    :func:`salt_hot_keys` is applied first, unless the caller has done so while waiting for ``stored``. Knowing
+    their number, ``n_rows``, spares sorting the stored keys.
     """
     salted = df if "_slot" in df.columns else salt_hot_keys(df, key)
     spread = salted.repartition(n_buckets, "_slot") if n_buckets else salted
     rank = F.row_number().over(Window.partitionBy("_slot").orderBy(F.col(REASON).isNotNull(), POSITION))
     judged = reject(spread, rank > 1, REPEATED_KEY)
     if stored is not None:
-        matched = judged.join(stored.selectExpr(f"CAST({key} AS string) AS _slot", "true AS _stored"), "_slot", "left")
+        slots = stored.selectExpr(f"CAST({key} AS string) AS _slot", "true AS _stored")
+        matched = hashed(judged, n_rows, n_buckets).join(slots, "_slot", "left")
         judged = reject(matched, F.col("_stored"), ALREADY_STORED)
     return judged.drop("_slot", "_stored")
 
@@ -89,26 +91,33 @@ def salt_hot_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def screen_foreign_key(
-    df: DataFrame, key: str, parent: DataFrame, n_buckets: int | None = None, scratch: Location | None = None
+    df: DataFrame,
+    key: str,
+    parent: DataFrame,
+    n_buckets: int | None = None,
+    n_rows: int | None = None,
+    scratch: Location | None = None,
 ) -> DataFrame:
     """Reject rows whose key ``parent`` lacks, as ``unknown_<key>``. A null key passes, as it does in SQL.
 
     The unknown keys are stored first, in ``scratch`` if given. Spark then knows their size, and if they are few it
     marks the rows without shuffling them.
     """
-    unknown = materialize(missing_parents(df, key, parent, n_buckets), scratch)
+    unknown = materialize(missing_parents(df, key, parent, n_buckets, n_rows), scratch)
     return reject(flag_known(df, unknown, key, "_unknown"), F.col("_unknown"), f"unknown_{key}").drop("_unknown")
 
 
-def missing_parents(children: DataFrame, key: str, parent: DataFrame, n_buckets: int | None = None) -> DataFrame:
+def missing_parents(
+    children: DataFrame, key: str, parent: DataFrame, n_buckets: int | None = None, n_rows: int | None = None
+) -> DataFrame:
     """Each non-null key that ``children`` name and ``parent`` lacks, once: the stubs that ``parent`` needs.
 
     The keys are deduplicated before the join, so a hot one is a single row. A parent that is stored in
-    ``n_buckets`` buckets is not shuffled.
+    ``n_buckets`` buckets is not shuffled, and not sorted either if ``n_rows`` bounds the children.
     """
     named = distinct_keys(children, key)
     aligned = named.repartition(n_buckets, key) if n_buckets else named
-    matched = aligned.join(parent.selectExpr(key, "true AS _known"), key, "left")
+    matched = hashed(aligned, n_rows, n_buckets).join(parent.selectExpr(key, "true AS _known"), key, "left")
     return matched.where("_known IS NULL").select(key)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # A name that no caller's column can have.
 _KEY_LENGTH = f"_key_length_{uuid.uuid4().hex[:8]}"
+# The most rows of a batch that one task holds in a hash table.
+_MAX_HASHED_ROWS = 1_000_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -27,6 +29,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return left.join(right, [*keys, _KEY_LENGTH], how).drop(_KEY_LENGTH)
 
 
+def hashed(batch: DataFrame, n_rows: int | None, n_buckets: int | None) -> DataFrame:
+    """Have a join with a bucketed table hash ``batch`` and stream the stored rows past it, instead of sorting them.
+
+    A batch of unknown size, or one too large for the table's buckets, is left to a sort-merge join, which can spill.
+    """
+    fits = n_rows is not None and n_buckets and n_rows <= n_buckets * _MAX_HASHED_ROWS
+    return batch.hint("shuffle_hash") if fits else batch
+
+
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key``, once each."""
     return df.select(key).where(F.col(key).isNotNull()).distinct()

@@ -1,12 +1,12 @@
 """Incremental loads from extracts that carry their batches in ``delta_date``.
 
-Batches are applied in date order after the initial extract. Run again on the same location, a job applies only
-the batches that are new.
+Batches are applied in date order after the initial extract. Run again on the same location, a job applies only the
+rows that are new, also those added to a day that it has had. To find these it reads the known days again, unless they
+lie before ``since``.
 """
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, ExitStack
 from datetime import date
 from functools import partial
 from itertools import accumulate
@@ -16,85 +16,96 @@ from pyspark.sql import functions as F
 
 from martwright.functions.batches import batch_name, batch_rank
 from martwright.operators.cleaning import parse_times
+from martwright.operators.contents import content_of, row_print
 from martwright.operators.integrity import accepted
-from martwright.runtime import concurrently, given_or_scratch, small_frame, temporary_folder
+from martwright.operators.rows import union_all
+from martwright.runtime import concurrently, given_or_scratch, materialize, small_frame, temporary_folder
 from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, RAW_CUSTOMERS, RAW_ORDERS
-from martwright.sources.extracts import Extracts, Source, open_extracts
+from martwright.sources.extracts import Source, open_extracts
 from martwright.sources.files import Location
-from martwright.sources.versions import KeyedTable
+from martwright.sources.versions import BatchTable, KeyedTable
 from martwright.warehouse import inspection, upserts, views
 from martwright.warehouse.cleaning import clean_customers
-from martwright.warehouse.loading import Batch, in_load_order, initial_batches, load_batches
-from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, GEOLOCATION, ITEM, PAYMENT, TABLES, Table
+from martwright.warehouse.loading import Batch, load_batches
+from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, GEOLOCATION, ITEM, PAYMENT, Table
+from martwright.warehouse.refresh import pending_batches, refresh
 from martwright.warehouse.store import Warehouse
 from martwright.warehouse.strict import load_or_reject
 
 
-def refresh_warehouse(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, source: Source, location: str | None = None, since: date = date.min
+) -> DataFrame:
     """Bring all ten tables up to date, from the first load to the latest delta, and count what each batch added."""
-    extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    with ExitStack() as scope:
-        batches = initial_batches(warehouse, extracts)
-        for table in (table for table in TABLES if table.extract.has_deltas):
-            new = scope.enter_context(_new_batches(warehouse, extracts, table))
-            batches += [Batch(table, rows, day) for day, rows in new.items() if day]
-        load_batches(warehouse, in_load_order(batches))
+    warehouse = _open_warehouse(spark, location)
+    refresh(warehouse, open_extracts(spark, source), since=since)
     return inspection.rows_per_batch(warehouse)
 
 
-def merge_customer_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+def merge_customer_deltas(
+    spark: SparkSession, source: Source, location: str | None = None, since: date = date.min
+) -> DataFrame:
     """Add each batch's unseen customers. A stored customer never changes, not even to a new address."""
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    given = {GEOLOCATION: views.places(extracts)}
-    with _new_batches(warehouse, extracts, CUSTOMER) as new:
+    with pending_batches(warehouse, extracts, CUSTOMER, since) as new:
+        given = {GEOLOCATION: views.places(extracts)} if new and not warehouse.is_loaded(GEOLOCATION) else {}
         load_batches(warehouse, [Batch(CUSTOMER, rows, day, given=given) for day, rows in new.items()])
     return warehouse.read(CUSTOMER, DELTA_DATE)
 
 
-def merge_order_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+def merge_order_deltas(
+    spark: SparkSession, source: Source, location: str | None = None, since: date = date.min
+) -> DataFrame:
     """Repair each batch of orders with its own statistics, add stubs for its customers and insert unseen orders.
 
     An order that is sent again keeps its first version, even with a later status; :func:`upsert_order_deltas` keeps
     the latest instead.
     """
-    extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    with _new_batches(warehouse, extracts, DATA_ORDER) as new:
-        deltas = [Batch(DATA_ORDER, rows, day) for day, rows in new.items() if day]
-        load_batches(warehouse, initial_batches(warehouse, extracts, [CUSTOMER, DATA_ORDER]) + deltas)
+    warehouse = _open_warehouse(spark, location)
+    refresh(warehouse, open_extracts(spark, source), [CUSTOMER, DATA_ORDER], with_deltas=[DATA_ORDER], since=since)
     return warehouse.read(DATA_ORDER, DELTA_DATE)
 
 
-def merge_review_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+def merge_review_deltas(
+    spark: SparkSession, source: Source, location: str | None = None, since: date = date.min
+) -> DataFrame:
     """Append each batch of reviews under continuing ids, leaving out those whose order had not arrived.
 
     Source systems reuse review ids, so a review that is sent again cannot be recognised and is stored again.
     """
-    return _append_order_facts(spark, source, location, DATA_REVIEW)
+    return _append_order_facts(spark, source, location, DATA_REVIEW, since)
 
 
-def merge_item_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+def merge_item_deltas(
+    spark: SparkSession, source: Source, location: str | None = None, since: date = date.min
+) -> DataFrame:
     """Append each batch of items under continuing ids, quarantining those whose order had not arrived."""
-    return _append_order_facts(spark, source, location, ITEM)
+    return _append_order_facts(spark, source, location, ITEM, since)
 
 
-def merge_payment_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+def merge_payment_deltas(
+    spark: SparkSession, source: Source, location: str | None = None, since: date = date.min
+) -> DataFrame:
     """Append each batch of payments under continuing ids, quarantining those whose order had not arrived."""
-    return _append_order_facts(spark, source, location, PAYMENT)
+    return _append_order_facts(spark, source, location, PAYMENT, since)
 
 
 def archive_delta_snapshots(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Keep each cleaned customer delta as a dated snapshot, and return the archive."""
-    extracts, archive = open_extracts(spark, source), _open_warehouse(spark, location).archive(CUSTOMER)
+    extracts, root = open_extracts(spark, source), Location(spark, given_or_scratch(spark, location, "snapshots"))
+    archive = BatchTable(root / "snapshots" / CUSTOMER.name, {POSITION: "bigint"} | CUSTOMER.columns, "load_date")
     days, places = extracts.delta_days(RAW_CUSTOMERS), views.places(extracts)
-    new_days = [day for day in days if not archive.has(batch_name(day))]
+    known = {batch: [content] for batch, content in archive.notes().items()}
+    new_days = [day for day in extracts.pending_days(known, RAW_CUSTOMERS) if day]
     with extracts.batches(RAW_CUSTOMERS, new_days + days[-1:]) as batches:
 
         def snapshot(day: date) -> None:
-            archive.write(batch_name(day), accepted(clean_customers(batches[day], places)))
+            content = content_of(batches[day].select(row_print(RAW_CUSTOMERS)))
+            archive.write(batch_name(day), accepted(clean_customers(batches[day], places)), content)
 
         concurrently(spark, [partial(snapshot, day) for day in new_days])
         if days:
-            # The latest day may still receive rows, so every run replaces its snapshot.
+            # Places may still be added for the latest day's zips, so every run replaces its snapshot.
             snapshot(days[-1])
     return archive.read().select(POSITION, F.col("load_date").cast("date"), *CUSTOMER.columns)
 
@@ -115,49 +126,59 @@ def bulk_load_all_or_nothing(spark: SparkSession, source: Source, location: str
     )
 
 
-def upsert_order_deltas(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Keep the current state of every order: one that is sent again replaces its stored version."""
+def upsert_order_deltas(
+    spark: SparkSession, source: Source, location: str | None = None, since: date = date.min
+) -> DataFrame:
+    """Keep the current state of every order: one that is sent again replaces its stored version.
+
+    Only the last merged day may still change; other rows for an earlier one are an error.
+    """
     extracts = open_extracts(spark, source)
     table = upserts.current_orders(spark, given_or_scratch(spark, location, "orders"))
-    days = [day for day in [None, *extracts.delta_days(RAW_ORDERS)] if not table.has(day)]
+    days = extracts.pending_days(table.contents(), RAW_ORDERS, since=since)
     with extracts.batches(RAW_ORDERS, days) as orders:
         for day in days:
             upserts.upsert_orders(table, orders[day], day)
     return table.read()
 
 
-def complete_customer_stubs(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Keep a customer table in which a stub is filled in when the real row arrives."""
+def complete_customer_stubs(
+    spark: SparkSession, source: Source, location: str | None = None, since: date = date.min
+) -> DataFrame:
+    """Keep a customer table in which a stub is filled in when the real row arrives.
+
+    Only the last merged day may still change; other rows for an earlier one are an error.
+    """
     extracts = open_extracts(spark, source)
     table = upserts.completed_customers(spark, given_or_scratch(spark, location, "customers"))
-    days = [day for day in [None, *extracts.delta_days(RAW_CUSTOMERS, RAW_ORDERS)] if not table.has(day)]
+    days = extracts.pending_days(table.contents(), RAW_CUSTOMERS, RAW_ORDERS, since=since)
     with extracts.batches(RAW_CUSTOMERS, days) as customers, extracts.batches(RAW_ORDERS, days) as orders:
         for day in days:
             upserts.complete_customers(table, customers[day], orders[day], day)
     return table.read()
 
 
-def _append_order_facts(spark: SparkSession, source: Source, location: str | None, table: Table) -> DataFrame:
-    """Load one table of facts on its own, checking its orders against the raw extract instead of the warehouse."""
+def _append_order_facts(
+    spark: SparkSession, source: Source, location: str | None, table: Table, since: date
+) -> DataFrame:
+    """Load one table of facts.
+
+    Where any of its parents is stored, all of them are brought up to date with it, so that the foreign keys hold.
+    Elsewhere the table is kept on its own, and its orders are checked against the raw extract.
+    """
     extracts, warehouse = open_extracts(spark, source), _open_warehouse(spark, location)
-    with _new_batches(warehouse, extracts, table) as new, temporary_folder(spark, "order-arrivals") as folder:
+    warehouse.finish_interrupted()
+    if any(warehouse.is_loaded(parent) or warehouse.ledger.row_count(parent.name) for parent in table.parents):
+        refresh(warehouse, extracts, {table, *table.ancestors}, since=since)
+        return warehouse.read(table, DELTA_DATE)
+    with pending_batches(warehouse, extracts, table, since) as new, temporary_folder(spark, "arrivals") as folder:
         if new:
-            n_buckets = warehouse.buckets[DATA_ORDER.name].fit(extracts.read(RAW_ORDERS))
-            arrivals = views.order_arrivals(extracts, folder, n_buckets)
+            arrivals = materialize(views.order_arrivals(extracts, union_all(new.values())), folder)
             orders = {day: arrivals.where(F.col("arrival") <= batch_rank(F.lit(day).cast("date"))) for day in new}
             batches = [Batch(table, new[day], day, given={DATA_ORDER: orders[day]}, add_stubs=False) for day in new]
             load_batches(warehouse, batches)
     return warehouse.read(table, DELTA_DATE)
 
 
-def _new_batches(
-    warehouse: Warehouse, extracts: Extracts, table: Table
-) -> AbstractContextManager[dict[date | None, DataFrame]]:
-    """:meth:`Extracts.batches` for the days, the initial extract included, that the table has not loaded."""
-    days = [None, *extracts.delta_days(table.extract)]
-    new_days = [day for day in days if not warehouse.ledger.find(table.name, batch_name(day))]
-    return extracts.batches(table.extract, new_days)
-
-
 def _open_warehouse(spark: SparkSession, location: str | None) -> Warehouse:
     return Warehouse(spark, given_or_scratch(spark, location, "warehouse"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright import schemas
-from martwright.functions.batches import batch_label, batch_name, label_day
+from martwright.functions.batches import batch_label, batch_name, in_batches, label_day
 from martwright.functions.missing import or_unknown
 from martwright.operators.outliers import approx_fences
 from martwright.operators.rows import union_all
@@ -53,19 +53,20 @@ def approx_buyers_across_deltas(spark: SparkSession, source: Source, location: s
     """Estimate each state's distinct buyers up to each batch.
 
     One scan stores a sketch for each new batch and state. The running totals come from the stored sketches alone.
+    Of earlier batches only the dates are counted, and one whose number of rows has changed is sketched again.
     """
-    extracts = open_extracts(spark, source)
+    customers = open_extracts(spark, source).read(schemas.RAW_CUSTOMERS)
     columns = {"customer_state": "string", "n_rows": "bigint", "sketch": "binary"}
     sketches = BatchTable(Location(spark, given_or_scratch(spark, location, "buyers")), columns)
-    names = map(batch_name, [None, *extracts.delta_days(schemas.RAW_CUSTOMERS)])
-    new = [name for name in names if not sketches.has(name)]
+    sizes, sketched = customers.groupBy(schemas.DELTA_DATE).count().collect(), sketches.notes()
+    new = {day: str(size) for day, size in sizes if sketched.get(batch_name(day)) != str(size)}
 
-    buyers = extracts.read(schemas.RAW_CUSTOMERS).where(batch_label().isin(new) & F.isnotnull("customer_unique_id"))
+    buyers = customers.where(in_batches(new) & F.isnotnull("customer_unique_id"))
     states = buyers.groupBy(batch_label().alias("batch"), or_unknown("customer_state").alias("customer_state"))
     summaries = states.agg(F.count("*").alias("n_rows"), distinct_sketch("customer_unique_id").alias("sketch"))
     with cached(summaries):
-        for name in new:
-            sketches.write(name, summaries.where(F.col("batch") == name).hint("rebalance"))
+        for day, size in new.items():
+            sketches.write(batch_name(day), summaries.where(F.col("batch") == batch_name(day)).hint("rebalance"), size)
 
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("customer_state").orderBy(label_day("batch")))
     buyers = F.hll_sketch_estimate(so_far).alias("approx_buyers")

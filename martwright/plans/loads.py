@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import flag_known
 from martwright.operators.rows import union_all
 from martwright.runtime import given_or_scratch, scratch_folder
-from martwright.schemas import RAW_CLOSED_DEALS, RAW_ITEMS, RAW_ORDERS
-from martwright.sources.extracts import Source, open_extracts
+from martwright.schemas import GAZETTEER, RAW_CLOSED_DEALS, RAW_ITEMS, RAW_ORDERS
+from martwright.sources.csv import CsvFormat
+from martwright.sources.extracts import Extracts, Source, open_extracts
 from martwright.warehouse import inspection, model
 from martwright.warehouse.backfill import backfill_stubs
 from martwright.warehouse.catalog import create_tables, describe_tables
@@ -112,6 +113,16 @@ def initial_load(spark: SparkSession, source: Source, location: str | None = Non
     return counted.select(*sizes.columns, n_not_loaded.alias("n_not_loaded"))
 
 
+def load_plain_files(spark: SparkSession, folder: str, gazetteer: DataFrame, location: str) -> DataFrame:
+    """Run or resume the first load from CSV and JSON files, and list the keys of every stored row.
+
+    The files hold only the business fields. A record's place in its file, and the file's name among those of its
+    extract, stand in for the position. Missing markers such as 'NA' are null in every field.
+    """
+    extracts = Extracts(spark, folder, CsvFormat(markers_as_null=True), given={GAZETTEER: gazetteer})
+    return inspection.stored_keys(_load(spark, extracts, location, *TABLES, audit=True))
+
+
 def create_warehouse(
     spark: SparkSession, source: Source, location: str | None = None, database: str | None = None
 ) -> DataFrame:

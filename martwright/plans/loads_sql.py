@@ -174,6 +174,16 @@ INITIAL_LOAD = _WAREHOUSE + union(
     for table in TABLES
 )
 
+STORED_KEYS = _WAREHOUSE + union(
+    f"""
+    SELECT '{table.name}' AS table_name, {table.key}::VARCHAR AS key_value,
+           {table.parents[0].key if table.parents else "NULL"}::VARCHAR AS parent_key,
+           {" + ".join(f"({name} IS NULL)::INT" for name in table.columns)} AS n_null_cells
+    FROM {table.name}
+    """
+    for table in TABLES
+)
+
 RESUME_INITIAL_LOAD = _WAREHOUSE + union(
     f"""
     SELECT '{table.name}' AS table_name, count(*) AS n_rows, count(DISTINCT {table.key}) AS n_keys,

@@ -1,6 +1,7 @@
 """Business indicators on deliveries, sales, freight, sellers and buyers.
 
 Unless a report says that it uses the loaded tables, an order is its last version in any batch, with unrepaired times.
+Those that do read the warehouse at ``location``; without one they work out what a first load would store.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from martwright.functions.times import (
     parse_time,
     seconds_between,
 )
-from martwright.operators.cleaning import null_non_finite, parse_times
+from martwright.operators.cleaning import parse_times
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import exact_quantiles, value_counts
-from martwright.operators.rows import first_per_id, keep_first, last_per_id, union_all
+from martwright.operators.rows import keep_first, last_per_id, union_all
 from martwright.operators.timeline import stage_durations
 from martwright.runtime import materialize
 from martwright.schemas import (
@@ -46,7 +47,9 @@ from martwright.schemas import (
 )
 from martwright.sources.extracts import Extracts, Source, open_extracts
 from martwright.warehouse import views
-from martwright.warehouse.cleaning import clean_items, clean_orders, clean_payments
+from martwright.warehouse.cleaning import clean_items, clean_payments
+from martwright.warehouse.reporting import PlannedTables, StoredTables
+from martwright.warehouse.store import Warehouse
 
 FAILED_STATUSES = ("canceled", "unavailable")
 
@@ -75,14 +78,13 @@ def on_time_delivery(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stage_lead_times(spark: SparkSession, source: Source) -> DataFrame:
+def stage_lead_times(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Report the mean, median and 90th percentile of each delivery stage by month, on the loaded, repaired orders.
 
     Only delivered orders count, and a stage that still runs backwards is left out. Outliers stay in, as the slow
     cases are the point.
     """
-    repaired = clean_orders(open_extracts(spark, source).initial(RAW_ORDERS))
-    orders = first_per_id(repaired.select(POSITION, "order_id", "order_status", *MILESTONES), "order_id")
+    orders = _loaded_tables(spark, source, location).timelines()
     delivered = orders.where((F.col("order_status") == DELIVERED) & F.col(PURCHASE).isNotNull())
     stages, by = STAGES | {"total": (PURCHASE, DELIVERY)}, ["purchase_month", "stage"]
     dated = delivered.select("*", _purchase_month())
@@ -97,19 +99,28 @@ def stage_lead_times(spark: SparkSession, source: Source) -> DataFrame:
 def daily_stage_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Count the orders that enter and leave each delivery stage per day, and those in it at the end of that day.
 
-    An order counts for a stage if both its times are known and in order, or if it has begun the stage and is
-    neither delivered nor failed. The running total sees one row per day on which anything moved.
+    A stage ends with the first of the later milestones that is known. An order counts for it if both times are in
+    order, or if it has begun the stage, reached no later milestone and is neither delivered nor failed. Every day
+    from a stage's first to its last move has a row.
     """
     orders = _current_orders(open_extracts(spark, source), "order_status", *MILESTONES)
-    spans = [F.expr(f"struct('{stage}' AS stage, {a} AS began, {b} AS ended)") for stage, (a, b) in STAGES.items()]
+    spans = [
+        f"struct('{stage}' AS stage, {start} AS began, coalesce({', '.join(MILESTONES[number:])}) AS ended)"
+        for number, (stage, (start, _)) in enumerate(STAGES.items(), start=1)
+    ]
     is_open = F.col("ended").isNull() & ~holds(F.col("order_status").isin(DELIVERED, *FAILED_STATUSES))
-    stays = orders.select("order_status", F.inline(F.array(*spans))).where(is_open | (F.col("began") <= F.col("ended")))
-    moves = stays.selectExpr("stage", "stack(2, began, true, ended, false) AS (time, enters)").dropna()
-    days = moves.groupBy("stage", day_of("time").alias("day")).agg(
+    stays = orders.selectExpr("order_status", f"inline(array({', '.join(spans)}))")
+    counted = stays.where(is_open | (F.col("began") <= F.col("ended")))
+    moves = counted.selectExpr("stage", "stack(2, began, true, ended, false) AS (time, enters)").dropna()
+    days = moves.groupBy("stage", day_of("time").alias("moved")).agg(
         F.count_if("enters").alias("n_entered"), F.count_if(~F.col("enters")).alias("n_left")
     )
-    growth = F.col("n_entered") - F.col("n_left")
-    return days.withColumn("n_waiting", F.sum(growth).over(Window.partitionBy("stage").orderBy("day")))
+    in_order = Window.partitionBy("stage").orderBy("moved")
+    until = F.coalesce(F.date_sub(F.lead("moved").over(in_order), 1), "moved")
+    runs = days.withColumns({"n_waiting": F.sum(F.col("n_entered") - F.col("n_left")).over(in_order), "until": until})
+    calendar = runs.withColumn("later", F.explode(F.sequence(F.lit(0), F.datediff("until", "moved"))))
+    moved_that_day = [f"if(later = 0, {name}, 0) AS {name}" for name in ("n_entered", "n_left")]
+    return calendar.selectExpr("stage", "date_add(moved, later) AS day", *moved_that_day, "n_waiting")
 
 
 def uncompleted_sales_share(spark: SparkSession, source: Source) -> DataFrame:
@@ -146,7 +157,7 @@ def freight_share_by_category(spark: SparkSession, source: Source) -> DataFrame:
     extracts = open_extracts(spark, source)
     items = clean_items(extracts.read(RAW_ITEMS)).where("price > 0 AND freight_value IS NOT NULL")
     counts = materialize(
-        _with_category(items, extracts)
+        _with_category(items, views.products(extracts))
         .groupBy("category", F.col("percentagePF").alias("value"))
         .agg(
             F.count("*").alias("n"),
@@ -188,28 +199,25 @@ def customer_satisfaction(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def warehouse_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
+def warehouse_sales_totals(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Total the loaded tables' delivered sales by state and category (level 2), by state (1) and overall (0).
 
     Orders and buyers are counted once at every level, so these counts do not add up across rows. A label that is
     summed over is ''.
     """
-    extracts = open_extracts(spark, source)
-    delivered = views.orders(extracts).where(F.col("order_status") == DELIVERED)
-    buyers = lookup(delivered, views.customers(extracts), "customer_id").select(
-        "order_id", "customer_unique_id", or_unknown("state_name").alias("state_name")
-    )
-    # Summed per category, even the largest order is a few dozen rows, so the window and the join need no salt.
+    tables = _loaded_tables(spark, source, location)
+    # Summed per category, even the largest order is a few dozen rows, so the window needs no salt.
     baskets = (
-        _with_category(null_non_finite(extracts.initial(RAW_ITEMS)), extracts)
-        .groupBy("order_id", "category")
+        _with_category(tables.sales().where(F.col("order_status") == DELIVERED), tables.products())
+        .groupBy("order_id", "customer_id", "category")
         .agg(F.count("*").alias("n"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
         .withColumn("opens_order", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
     )
     # A second distinct count would make Spark copy each row nine times instead of three.
     n_orders = F.when(F.grouping("category") == 0, F.count("*")).otherwise(F.count_if("opens_order"))
     totals = (
-        baskets.join(buyers, "order_id")
+        lookup(baskets, tables.customers(), "customer_id")
+        .withColumn("state_name", or_unknown("state_name"))
         .rollup("state_name", "category")
         .agg(
             (2 - F.grouping("state_name") - F.grouping("category")).cast("int").alias("level"),
@@ -347,20 +355,20 @@ def buyer_retention(spark: SparkSession, source: Source) -> DataFrame:
     return counts.withColumn("retention_percent", percent_of("n_buyers", cohort_size))
 
 
-def freight_by_distance(spark: SparkSession, source: Source, band_km: int = 250) -> DataFrame:
+def freight_by_distance(
+    spark: SparkSession, source: Source, location: str | None = None, band_km: int = 250
+) -> DataFrame:
     """Relate the loaded items' freight to the distance from seller to customer. Band -1 holds unknown routes."""
-    extracts = open_extracts(spark, source)
-    locations = views.locations(extracts)
+    tables = _loaded_tables(spark, source, location)
+    locations = tables.locations()
 
     def located(parties: DataFrame, key: str, end: str) -> DataFrame:
         coordinates = F.col("geolatitud").alias(f"{end}_lat"), F.col("geolongitud").alias(f"{end}_lng")
         return lookup(parties.select(key, "zip_code"), locations, "zip_code").select(key, *coordinates)
 
-    addresses = located(views.customers(extracts, locations), "customer_id", "to")
-    destinations = lookup(views.orders(extracts), addresses, "customer_id")
-    items = null_non_finite(extracts.initial(RAW_ITEMS)).where(F.col("freight_value").isNotNull())
-    loaded = lookup(items, destinations.withColumn("known", F.lit(True)), "order_id").where("known OR order_id IS NULL")
-    routes = lookup(loaded, located(views.sellers(extracts, locations), "seller_id", "from"), "seller_id")
+    items = tables.sales().where(F.col("freight_value").isNotNull())
+    addressed = lookup(items, located(tables.customers(), "customer_id", "to"), "customer_id")
+    routes = lookup(addressed, located(tables.sellers(), "seller_id", "from"), "seller_id")
     measured = routes.withColumn("km", great_circle_km("from_lat", "from_lng", "to_lat", "to_lng"))
     band = F.coalesce(F.floor(F.col("km") / band_km) * band_km, F.lit(-1)).cast("int")
     return measured.groupBy(band.alias("band_km")).agg(
@@ -382,9 +390,12 @@ def _valid_reviews(extracts: Extracts) -> DataFrame:
     return extracts.read(RAW_REVIEWS).where(F.col("review_score").between(1, 5))
 
 
-def _with_category(items: DataFrame, extracts: Extracts) -> DataFrame:
-    products = lookup(items, views.products(extracts), "product_id")
-    return products.withColumn("category", or_unknown("product_category_name_english"))
+def _loaded_tables(spark: SparkSession, source: Source, location: str | None) -> StoredTables | PlannedTables:
+    return StoredTables(Warehouse(spark, location)) if location else PlannedTables(open_extracts(spark, source))
+
+
+def _with_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    return lookup(items, products, "product_id").withColumn("category", or_unknown("product_category_name_english"))
 
 
 def _purchase_month() -> Column:

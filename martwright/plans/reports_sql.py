@@ -164,12 +164,15 @@ DAILY_STAGE_BACKLOG = f"""
 WITH stays AS (
     FROM (
         SELECT order_status, unnest(['approval', 'dispatch', 'transit']) AS stage,
-               unnest([p, a, c]) AS began, unnest([a, c, d]) AS ended
+               unnest([p, a, c]) AS began, unnest([coalesce(a, c, d), coalesce(c, d), d]) AS ended
         FROM {_ORDERS}
     ) WHERE began <= ended OR ended IS NULL AND ifnull(order_status, '') NOT IN ('delivered', 'canceled', 'unavailable')
 ),
 spans AS (SELECT stage, began::DATE AS began, ended::DATE AS ended, count(*) AS n FROM stays GROUP BY ALL),
-days AS (SELECT DISTINCT stage, unnest([began, ended]) AS day FROM spans)
+days AS (
+    SELECT stage, unnest(generate_series(min(began), max(coalesce(ended, began)), INTERVAL 1 DAY))::DATE AS day
+    FROM spans GROUP BY stage
+)
 SELECT stage, day, sum(if(began = day, n, 0))::BIGINT AS n_entered, sum(if(ended = day, n, 0))::BIGINT AS n_left,
        sum(if(began <= day AND (ended IS NULL OR ended > day), n, 0))::BIGINT AS n_waiting
 FROM days JOIN spans USING (stage) WHERE day IS NOT NULL GROUP BY stage, day

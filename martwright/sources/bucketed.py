@@ -4,40 +4,66 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.runtime import shuffle_partitions, small_frame, sql_text
-from martwright.schemas import Columns, ddl
+from martwright.operators.joins import flag_known
+from martwright.runtime import materialize, small_frame, sql_text
+from martwright.schemas import POSITION, Columns, ddl
 from martwright.sources.files import Location
 
-_ROWS_PER_NEW_BUCKET = 500_000
+APART = "apart"
+ROWS_PER_BUCKET = 500_000
 
-# A bucket is oversized if it exceeds both of these.
-_OVERSIZED_BYTES = 256 * 2**20
-_OVERSIZED_FACTOR = 2
+# A smaller bucket is not worth a task and a file of its own.
+_FEWEST_ROWS_PER_BUCKET = 10_000
+# Buckets may grow to this multiple of their intended size before their table is rewritten.
+_MAX_GROWTH = 4
+# A key is hot from this share of a full bucket, which a sample tells from so many sightings. Neither changes a result.
+_HOT_SHARE = 0.2
+_HOT_SIGHTINGS = 100
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """A number of buckets that suits ``rows``.
+def bucket_count(spark: SparkSession, n_rows: int) -> int:
+    """A number of buckets for so many rows. A table of modest size gets smaller ones, to keep all cores busy."""
+    for_all_cores = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_BUCKET)
+    most_that_spark_accepts = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(1, for_all_cores, math.ceil(n_rows / ROWS_PER_BUCKET)), most_that_spark_accepts)
 
-    Every write makes a file per bucket, so a small table gets no more buckets than there are cores. A large one gets
-    at most the session's number of shuffle partitions.
-    """
-    fewest, most = rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession)
-    if most <= fewest:
-        return most
-    return min(most, max(fewest, math.ceil(rows.count() / _ROWS_PER_NEW_BUCKET)))
+
+class Facts(NamedTuple):
+    """A table that repeats its key: ``ordinary`` rows in their buckets, and those of null and hot keys ``apart``."""
+
+    key: str
+    n_buckets: int
+    ordinary: DataFrame
+    apart: DataFrame
+
+    def add_totals(self, rows: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+        """Add the sum of each amount over the facts of each row's key; null without values.
+
+        If ``rows`` lie in the same buckets, only the partial sums of the hot keys are shuffled.
+        """
+
+        def totals(part: DataFrame, suffix: str) -> DataFrame:
+            sums = [F.sum(amount).alias(name + suffix) for name, amount in amounts.items()]
+            return part.groupBy(self.key).agg(*sums)
+
+        hot = totals(self.apart, APART).repartition(self.n_buckets, self.key)
+        joined = rows.join(totals(self.ordinary, ""), self.key, "left").join(hot, self.key, "left")
+        merged = [F.coalesce(F.col(name) + F.col(name + APART), name, name + APART).alias(name) for name in amounts]
+        return joined.select(*rows.columns, *merged)
 
 
 class Buckets:
-    """The layout of a growing Parquet table in ``folder`` that is bucketed by ``key``, which no write may repeat often.
+    """The layout of a growing Parquet table in ``folder`` that is bucketed by ``key``.
 
     A batch is matched against such a table without shuffling what is stored. A new table takes the given ``count``
-    of buckets, or else one to suit its first batch, and keeps it for good.
+    of buckets, or else one to suit its first batch. To change it, the table is rewritten into another folder.
     """
 
     def __init__(self, folder: Location, key: str, count: int | None = None):
@@ -49,9 +75,13 @@ class Buckets:
 
     def fit(self, rows: DataFrame) -> int:
         """Return the number of buckets, choosing it for a first batch like ``rows`` if the table is new."""
-        self.count = self.count or bucket_count(rows)
+        self.count = self.count or bucket_count(self.spark, rows.count())
         return self.count
 
+    def can_hold(self, n_rows: int) -> bool:
+        """Whether a table of so many rows would still be spread well enough."""
+        return not self.count or n_rows <= self.count * ROWS_PER_BUCKET * _MAX_GROWTH
+
     def record(self) -> None:
         """Keep the number of buckets for all later runs. This must precede the table's first file."""
         if not self._file.exists():
@@ -62,26 +92,47 @@ class Buckets:
         return f"CLUSTERED BY (`{self.key}`) INTO {self.count} BUCKETS" if self.count else ""
 
     def align(self, rows: DataFrame) -> DataFrame:
-        """Bring each bucket's rows into one task. Spark skips the shuffle if they are there already."""
+        """Bring each bucket's rows into one task; no key may repeat often. Rows that are there are not shuffled."""
         return rows.repartition(self.fit(rows), self.key)
 
+    def align_facts(self, rows: DataFrame, n_rows: int, scratch: Location | None = None) -> DataFrame:
+        """Like :meth:`align` for about ``n_rows`` rows with any keys. Those of null and hot keys are marked ``apart``.
+
+        They are salted over many tasks, and must be written with ``APART`` as a partition column.
+        """
+        key, n_hot_rows = F.col(self.key), _HOT_SHARE * ROWS_PER_BUCKET
+        marked = rows.withColumn(APART, key.isNull())
+        if n_rows >= n_hot_rows:
+            share = min(1.0, _HOT_SIGHTINGS / n_hot_rows)
+            sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
+            hot = materialize(sightings.where(F.col("count") >= share * n_hot_rows), scratch)
+            marked = flag_known(rows, hot, self.key, APART).withColumn(APART, F.col(APART) | key.isNull())
+        salt = F.when(F.col(APART), F.pmod(F.xxhash64(POSITION), F.lit(n_rows // ROWS_PER_BUCKET + 1)))
+        return marked.repartition(self.fit(rows), F.concat_ws("#", key, salt))
+
     def write(self, aligned: DataFrame, target: Location, *partition_by: str) -> None:
         """Write a new folder, which lies in the table's or can be moved there."""
         with self._catalog_entry() as name:
             writer = aligned.write.bucketBy(self.count, self.key).partitionBy(*partition_by)
             writer.saveAsTable(name, format="parquet", path=target.qualified())
 
-    def read(self, columns: Columns) -> DataFrame:
-        """Read all files of the table, however many writes they came from."""
-        if not self.folder.exists():
+    def read(self, columns: Columns, parts: Sequence[str] | None = None) -> DataFrame:
+        """Read all files of the table, however many writes they came from, or those in the subfolders ``parts``."""
+        if not (self.folder.exists() if parts is None else parts):
             return small_frame(self.spark, [], ddl(columns))
+        pattern = "/{" + ",".join(parts) + "}" if parts else ""
         with self._catalog_entry() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({ddl(columns)}) USING parquet OPTIONS (recursiveFileLookup true) "
-                f"{self.clause()} LOCATION {sql_text(self.folder.qualified())}"
-            )
+            self.spark.sql(table_statement(name, columns, self.folder.qualified() + pattern, self.clause()))
             return self.spark.table(name)
 
+    def read_facts(self, columns: Columns) -> Facts:
+        """Read what was aligned by :meth:`align_facts`. The files set apart are split among tasks like any others."""
+        if not self.folder.exists():
+            return Facts(self.key, self.count or 1, self.read(columns), self.read(columns))
+        is_apart = F.col("_metadata.file_path").contains(f"/{APART}=true/")
+        plain = self.spark.read.schema(ddl(columns)).parquet(self.folder.uri, recursiveFileLookup=True)
+        return Facts(self.key, self.count or 1, self.read(columns).where(~is_apart), plain.where(is_apart))
+
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
         """Spark knows buckets only for catalog tables. This one is external, so dropping it leaves the files."""
@@ -92,28 +143,9 @@ class Buckets:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(df: DataFrame, table: str, key: str, n_buckets: int) -> None:
-    """Store ``df`` as a catalog table that is bucketed and sorted by ``key``.
-
-    Tables with equally many buckets join and group on ``key`` without a shuffle, and a lookup of one key reads one
-    bucket. Rebalancing by bucket gives each about one file, yet splits a hot key's bucket over many writers.
-    """
-    bucket = F.pmod(F.hash(key), F.lit(n_buckets))
-    balanced = df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    balanced.write.bucketBy(n_buckets, key).sortBy(key).saveAsTable(table, format="parquet")
-
-
-def read_bucketed(spark: SparkSession, table: str, oversized_bytes: int = _OVERSIZED_BYTES) -> DataFrame:
-    """Read a table of :func:`write_bucketed` for a full scan.
-
-    One task reads a whole bucket. If a hot key has made one far larger than the others, the files are read as a
-    plain table instead: that costs a shuffle later, but lets Spark split the work.
-    """
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
-    rows, path = spark.table(table), details["Location"]
-    files = spark.read.format("binaryFile").load(path)
-    buckets = files.groupBy(F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)).agg(F.sum("length").alias("bytes"))
-    largest, total = buckets.agg(F.max("bytes"), F.sum("bytes")).first()
-    if total and largest > max(oversized_bytes, _OVERSIZED_FACTOR * total / int(details["Num Buckets"])):
-        return spark.read.schema(rows.schema).parquet(path)
-    return rows
+def table_statement(name: str, columns: Columns, path: str, layout: str = "") -> str:
+    """The statement that declares all Parquet files below ``path`` as an external table."""
+    return (
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet OPTIONS (recursiveFileLookup true) "
+        f"{layout} LOCATION {sql_text(path)}"
+    )

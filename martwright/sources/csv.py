@@ -1,6 +1,7 @@
 """CSV files as in RFC 4180: UTF-8, a header, inner quotes doubled, and the backslash an ordinary character.
 
 An empty field is null and a quoted empty field is the empty text, so a table survives writing and reading.
+Records may end in CRLF or LF.
 """
 
 from __future__ import annotations
@@ -8,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.missing import marker_to_null
 from martwright.functions.times import TIME_FORMAT
+from martwright.operators.rows import union_all
 from martwright.schemas import Columns, ddl
 from martwright.sources.files import Location
 from martwright.sources.versions import latest_version, write_version
@@ -38,18 +40,18 @@ _SPARK_TYPES = {"empty": "string", "boolean": "boolean", "integer": "bigint", "d
 class CsvFormat:
     """How to read CSV files.
 
-    ``multiline`` allows line breaks inside quotes, at the price that a file is read by a single task. Turn it off
-    for very large files that hold none. ``markers_as_null`` reads 'NA' and its like as null in text columns too;
-    in other columns they always are.
+    ``multiline`` allows line breaks inside quotes, at the price that a file is read by a single task. By default a
+    parallel scan finds out for each table whether it holds any; streams, which cannot look ahead, assume so.
+    ``markers_as_null`` reads 'NA' and its like as null in text columns too; in other columns they always are.
     """
 
-    multiline: bool = True
+    multiline: bool | None = None
     markers_as_null: bool = False
 
     def options(self) -> dict:
         """Options for Spark's reader: a header that does not match the schema or a broken record is an error."""
         strict = {"enforceSchema": False, "mode": "FAILFAST"}
-        return _DIALECT | _LOSSLESS | strict | {"multiLine": self.multiline}
+        return _DIALECT | _LOSSLESS | strict | {"multiLine": self.multiline is not False}
 
     def typed(self, texts: DataFrame, columns: Columns) -> DataFrame:
         """Convert fields that were read as text to their declared types."""
@@ -65,14 +67,38 @@ def read_header(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_
     return _read_untyped(spark, path, csv_format).columns
 
 
-def read_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Read files with a declared schema, checking every file's header against it."""
-    texts = spark.read.schema(_as_text(columns)).options(**csv_format.options()).csv(path)
-    return csv_format.typed(texts, columns)
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
+    origin: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Read files with a declared schema, checking every file's header against it.
+
+    ``origin`` adds columns from the files' ``_metadata``.
+    """
+
+    def read(**options) -> DataFrame:
+        return spark.read.schema(_as_text(columns)).options(**csv_format.options() | options).csv(path)
+
+    multiline = _spans_lines(spark, path) if csv_format.multiline is None else csv_format.multiline
+    if not multiline:
+        parts = [read(multiLine=False)]
+    elif crlf_files := _files_with_crlf(spark, path):
+        # Left to guess the record end, Spark would rewrite it inside quoted text as well.
+        has_crlf = F.col("_metadata.file_path").isin(crlf_files)
+        parts = [read(lineSep="\r\n").where(has_crlf), read(lineSep="\n").where(~has_crlf)]
+    else:
+        parts = [read(lineSep="\n")]
+    return csv_format.typed(union_all(part.withColumns(origin or {}) for part in parts), columns)
 
 
 def stream_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Like :func:`read_csv`, as a stream of the files that appear anywhere below a folder."""
+    """Like :func:`read_csv`, as a stream of the files that appear anywhere below a folder.
+
+    A stream cannot look at a file first. Where records end in CRLF, a CRLF inside quotes therefore arrives as LF.
+    """
     reader = spark.readStream.schema(_as_text(columns)).options(**csv_format.options())
     return csv_format.typed(reader.options(**WATCH_OPTIONS).csv(path), columns)
 
@@ -150,8 +176,21 @@ def read_csv_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = DE
     return read_csv(spark, path, columns, csv_format)
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any record continues on another line, which only a line with an odd number of quotes allows."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
+def _files_with_crlf(spark: SparkSession, path: str) -> list[str]:
+    """The files whose header ends in CRLF. Only the first split of each is read."""
+    beginnings = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    headers = beginnings.groupBy("_metadata.file_path").agg(F.first(F.col("value").endswith("\r")).alias("crlf"))
+    return [row.file_path for row in headers.where("crlf").collect()]
+
+
 def _read_untyped(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
-    return spark.read.options(**_DIALECT, multiLine=csv_format.multiline).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=csv_format.multiline is not False).csv(path)
 
 
 def _as_text(columns: Columns) -> str:

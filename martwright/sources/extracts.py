@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.batches import batch_name
 from martwright.operators.cleaning import conform
+from martwright.operators.contents import NO_ROWS, day_contents
 from martwright.operators.joins import lookup
 from martwright.operators.rows import union_all
 from martwright.runtime import materialize, scratch_folder, small_frame, temporary_folder
@@ -24,7 +26,8 @@ class Extracts:
     """Reads extracts with their declared schemas from ``<folder>/<name>.parquet``, ``.csv`` or ``.json``.
 
     Each of these may be one file or a folder of files. ``file_names`` maps an extract's name to a file that is
-    called differently. The gazetteer is optional: without one, no place is found.
+    called differently, and ``given`` supplies extracts that lie elsewhere. The gazetteer is optional: without one,
+    no place is found.
     """
 
     def __init__(
@@ -33,12 +36,13 @@ class Extracts:
         folder: str,
         csv_format: CsvFormat = DEFAULT_FORMAT,
         file_names: dict[str, str] | None = None,
+        given: dict[Extract, DataFrame] | None = None,
     ):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.csv_format = csv_format
         self.file_names = file_names or {}
-        self._opened: dict[Extract, DataFrame] = {}
+        self._opened = dict(given or {})
 
     def read(self, extract: Extract) -> DataFrame:
         """All rows of an extract, of all batches."""
@@ -73,6 +77,24 @@ class Extracts:
         days = union_all(self.read(extract).select(DELTA_DATE) for extract in extracts).dropna().distinct()
         return sorted(day for (day,) in days.collect())
 
+    def pending_days(
+        self, known: Mapping[str, Collection[str]], *extracts: Extract, since: date = date.min
+    ) -> list[date | None]:
+        """The days, the initial extract first, that are new or whose rows are not among their ``known`` contents.
+
+        The contents of several extracts are joined by '+'. Known days before ``since`` are not read again, and a
+        known day that has no rows here is simply not offered.
+        """
+        days = [None, *self.delta_days(*extracts)]
+        checked = [day for day in days if batch_name(day) in known and (day or date.min) >= since]
+        found = [day_contents(self.read(extract), extract, checked) for extract in extracts]
+
+        def has_changed(day: date | None) -> bool:
+            contents = [own.get(day, NO_ROWS) for own in found]
+            return set(contents) != {NO_ROWS} and "+".join(contents) not in known[batch_name(day)]
+
+        return [day for day in days if batch_name(day) not in known or has_changed(day)]
+
     @contextmanager
     def batches(self, extract: Extract, days: Sequence[date | None]) -> Iterator[dict[date | None, DataFrame]]:
         """The rows of each of ``days``, for work that makes several passes within the ``with`` block.
@@ -103,7 +125,7 @@ class Extracts:
         if path.endswith(".csv"):
             return read_csv_extract(self.spark, path, extract, self.csv_format)
         if path.endswith(".json"):
-            return _land(read_json_document(self.spark, path, extract.fields), extract)
+            return _land(read_json_document(self.spark, path, extract.fields).withColumns(_piece()), extract)
         return self.spark.read.schema(ddl(extract.columns)).parquet(path)
 
 
@@ -135,8 +157,8 @@ def read_csv_extract(
     """
     header = read_header(spark, path, csv_format)
     _require(extract.fields, header, path)
-    rows = read_csv(spark, path, {name: extract.columns.get(name, "string") for name in header}, csv_format)
-    return _land(rows, extract, scratch)
+    columns = {name: extract.columns.get(name, "string") for name in header}
+    return _land(read_csv(spark, path, columns, csv_format, origin=_piece()), extract, scratch)
 
 
 def _require(needed: Iterable[str], found: Sequence[str], path: str) -> None:
@@ -144,6 +166,11 @@ def _require(needed: Iterable[str], found: Sequence[str], path: str) -> None:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
 
+def _piece() -> dict[str, Column]:
+    """The part of a file that one task reads."""
+    return {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
+
+
 def _land(rows: DataFrame, extract: Extract, scratch: Location | None = None) -> DataFrame:
     """Store rows that come straight from text files, adding positions: files in name order, then records in order.
 
@@ -153,10 +180,10 @@ def _land(rows: DataFrame, extract: Extract, scratch: Location | None = None) ->
     scratch = scratch or scratch_folder(rows.sparkSession, extract.name)
     if POSITION in rows.columns or not extract.ordered:
         return materialize(conform(rows, extract.columns), scratch)
-    piece = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-    landed = materialize(rows.withColumns(piece | {"_number": F.monotonically_increasing_id()}), scratch / "rows")
+    piece = list(_piece())
+    landed = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), scratch / "rows")
     pieces = landed.groupBy(*piece).agg(F.count("*").alias("size"), F.min("_number").alias("first"))
     shift = F.sum("size").over(Window.orderBy(*piece)) - F.col("size") - F.col("first")
     shifts = materialize(pieces.select(*piece, shift.alias("_shift")), scratch / "shifts")
-    shifted = lookup(landed, shifts, list(piece))
+    shifted = lookup(landed, shifts, piece)
     return conform(shifted.withColumn(POSITION, F.col("_number") + F.col("_shift")), extract.columns)

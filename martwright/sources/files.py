@@ -36,16 +36,6 @@ class Location:
     def n_children(self) -> int:
         return len(self._entries())
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        system, path = self._resolved
-        return system.getContentSummary(path).getLength()
-
-    def last_modified(self) -> int:
-        """When this file, or the newest entry of this folder, was changed, in milliseconds since 1970."""
-        system, path = self._resolved
-        return max((status.getModificationTime() for status in system.listStatus(path)), default=0)
-
     def qualified(self) -> str:
         """The full URI, with scheme, as a catalog reports it."""
         system, path = self._resolved
@@ -55,11 +45,6 @@ class Location:
         system, path = self._resolved
         system.mkdirs(path)
 
-    def touch(self) -> None:
-        """Create an empty file."""
-        system, path = self._resolved
-        system.create(path, False).close()
-
     def read_text(self) -> str:
         system, path = self._resolved
         stream = system.open(path)
@@ -70,7 +55,8 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
+        # Spark's readers pass over names that start with an underscore.
+        draft = Location(self.spark, f"{self.uri.removesuffix(self.name)}_{uuid.uuid4().hex}.draft")
         system, path = draft._resolved
         stream = system.create(path, False)
         try:

@@ -7,14 +7,13 @@ retention rules.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martwright.operators.joins import distinct_keys
+from martwright.operators.joins import distinct_keys, hashed
 from martwright.runtime import small_frame
 from martwright.schemas import Columns, ddl
 from martwright.sources.bucketed import Buckets
@@ -22,14 +21,15 @@ from martwright.sources.files import Location
 
 _VERSION = "version="
 _FINISHED = "_FINISHED"
-_ORIGIN = "_origin"
 
+MAX_UNFOLDED_BATCHES = 16
 
-def write_version(folder: Location, write: Callable[[str], None]) -> Location:
-    """Call ``write`` with the path of a new version, then make that version the current one."""
+
+def write_version(folder: Location, write: Callable[[str], None], note: str = "") -> Location:
+    """Call ``write`` with the path of a new version, then make that version, with its ``note``, the current one."""
     version = folder / f"{_VERSION}{max(_numbers(folder), default=0) + 1}"
     write(version.uri)
-    (version / _FINISHED).touch()
+    (version / _FINISHED).write_text(note)
     return version
 
 
@@ -58,8 +58,16 @@ class BatchTable:
         """The names of the stored batches, in text order."""
         return list(filter(self.has, self._started()))
 
-    def write(self, batch: str, rows: DataFrame) -> None:
-        write_version(self._folder_of(batch), partial(self._write_files, rows.select(*self.columns)))
+    def last(self) -> str | None:
+        """The name of the last stored batch, found without looking into the others."""
+        return next(filter(self.has, reversed(self._started())), None)
+
+    def notes(self) -> dict[str, str]:
+        """What was noted with each stored batch, such as the content that it was made from."""
+        return {batch: (self._current(batch) / _FINISHED).read_text() for batch in self.batches()}
+
+    def write(self, batch: str, rows: DataFrame, note: str = "") -> None:
+        write_version(self._folder_of(batch), partial(self._write_files, rows.select(*self.columns)), note)
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with the batch's name in the partition column."""
@@ -72,8 +80,7 @@ class BatchTable:
 
     def read_last(self) -> DataFrame:
         """The rows of the last batch, for a table in which each batch is a complete snapshot."""
-        newest_first = filter(self.has, reversed(self._started()))
-        return self.read(islice(newest_first, 1)).drop(self.partition)
+        return self.read(filter(None, [self.last()])).drop(self.partition)
 
     def _started(self) -> list[str]:
         prefix = f"{self.partition}="
@@ -93,30 +100,61 @@ class BatchTable:
 
 
 class KeyedTable(BatchTable):
-    """A :class:`BatchTable` whose batches hold each ``key`` at most once, and which is bucketed by it."""
+    """A :class:`BatchTable` whose batches hold each ``key`` at most once, and which is bucketed by it.
+
+    :meth:`fold` merges old batches into a base, so that reading by key opens a bounded number of folders.
+    """
 
     def __init__(self, folder: Location, key: str, columns: Columns, partition: str = "batch"):
         super().__init__(folder, columns, partition)
         self.key = key
-        self.buckets = Buckets(folder, key)
+        self._open_base()
 
-    def read_by_key(self, batches: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, ready to be joined or grouped on the key without a shuffle."""
-        wanted = [_origin(self._current(batch).uri) for batch in (self.batches() if batches is None else batches)]
-        rows = self.buckets.read(self.columns | {_ORIGIN: "string"})
-        return rows.where(F.col(_ORIGIN).isin(wanted)).drop(_ORIGIN)
+    def has(self, batch: str) -> bool:
+        return batch in self.folded or super().has(batch)
+
+    def notes(self) -> dict[str, str]:
+        return self.folded | {batch: (self._current(batch) / _FINISHED).read_text() for batch in self._unfolded()}
 
-    def matching(self, rows: DataFrame, batches: Iterable[str] | None = None) -> DataFrame:
-        """The part of :meth:`read_by_key` whose keys occur in ``rows``."""
+    def read_by_key(self, without: str | None = None) -> DataFrame:
+        """All rows but those of the unfolded batch ``without``, to be joined or grouped on the key with no shuffle."""
+        versions = [self._current(batch) for batch in self._unfolded() if batch != without]
+        parts = [version.uri.removeprefix(f"{self.folder.uri}/") for version in [self._base, *versions] if version]
+        return self.buckets.read(self.columns, parts)
+
+    def matching(self, rows: DataFrame, without: str | None = None) -> DataFrame:
+        """The part of :meth:`read_by_key` whose keys occur in ``rows``. The stored rows are not even sorted."""
         keys = self.buckets.align(distinct_keys(rows, self.key))
-        return self.read_by_key(batches).join(keys, self.key, "left_semi")
+        return self.read_by_key(without).join(hashed(keys, rows.count(), self.buckets.count), self.key, "left_semi")
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        marked = self.buckets.align(rows).withColumn(_ORIGIN, F.lit(_origin(path)))
-        self.buckets.record()
-        self.buckets.write(marked, Location(self.folder.spark, path))
+    def fold(self, before: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Ahead of the new batch ``before``, merge all others into a new base if many have piled up.
+
+        ``reduce`` picks the rows to keep. The base gets buckets to suit its size, and later batches follow it.
+        """
+        if self.has(before) or len(self._unfolded()) < MAX_UNFOLDED_BATCHES:
+            return
+        rows = reduce(self.read_by_key())
+
+        def write(path: str) -> None:
+            resized = Buckets(Location(self.folder.spark, path), self.key)
+            resized.write(resized.align(rows), resized.folder)
+            resized.record()
+
+        write_version(self.folder / "base", write, json.dumps(self.notes()))
+        self._open_base()
 
+    def _open_base(self) -> None:
+        self._base = latest_version(self.folder / "base")
+        self.folded: dict[str, str] = json.loads((self._base / _FINISHED).read_text()) if self._base else {}
+        self.buckets = Buckets(self.folder, self.key)
+        if self._base:
+            self.buckets.count = Buckets(self._base, self.key).count
 
-def _origin(version_path: str) -> str:
-    """A version's path within its table. A bucketed read takes in all versions, so each row carries its own."""
-    return "/".join(version_path.split("/")[-2:])
+    def _unfolded(self) -> list[str]:
+        return [batch for batch in self.batches() if batch not in self.folded]
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        aligned = self.buckets.align(rows)
+        self.buckets.record()
+        self.buckets.write(aligned, Location(self.folder.spark, path))

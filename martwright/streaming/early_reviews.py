@@ -11,10 +11,10 @@ from martwright.operators.joins import lookup, unseen
 from martwright.operators.rows import union_all
 from martwright.runtime import cached
 from martwright.schemas import POSITION, RAW_ORDERS, RAW_REVIEWS
-from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, stream_csv
+from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat
 from martwright.sources.files import Location
 from martwright.sources.versions import BatchTable, KeyedTable
-from martwright.streaming.files import start
+from martwright.streaming.files import start, stream_rows
 
 _REVIEW = {POSITION: "bigint", "order_id": "string", "review_score": "int", "outcome": "string", "released_on": "date"}
 
@@ -37,8 +37,8 @@ class EarlyReviews:
         self, review_folder: str, order_folder: str, interval: str | None = None, csv_format: CsvFormat = DEFAULT_FORMAT
     ) -> StreamingQuery:
         rank = batch_rank().alias("rank")
-        reviews = stream_csv(self.spark, review_folder, RAW_REVIEWS.columns, csv_format)
-        orders = stream_csv(self.spark, order_folder, RAW_ORDERS.columns, csv_format)
+        reviews = stream_rows(self.spark, review_folder, RAW_REVIEWS, csv_format)
+        orders = stream_rows(self.spark, order_folder, RAW_ORDERS, csv_format)
         stream = union_all(
             [
                 reviews.select(POSITION, "order_id", "review_score", rank, F.lit(False).alias("is_order")),
@@ -58,15 +58,15 @@ class EarlyReviews:
 
     def _process(self, arrived: DataFrame, epoch: str) -> None:
         """Process one micro-batch on top of the earlier ones. Writing the waiting list finishes it."""
-        earlier = self.waiting.batches()
-        if epoch in earlier:
+        if self.waiting.has(epoch):
             return
+        self.orders.fold(before=epoch)
         with cached(arrived):
             orders = arrived.where("is_order").groupBy("order_id").agg(F.min("rank").alias("order_rank"))
-            new_orders = unseen(self.orders.buckets.align(orders), self.orders.read_by_key(earlier), "order_id")
-            self.orders.write(epoch, new_orders)
-            reviews = union_all([arrived.where("NOT is_order"), self.waiting.read(earlier[-1:])]).drop("epoch")
-            self._release(reviews, self.orders.matching(reviews, [*earlier, epoch]), epoch)
+            known = self.orders.matching(orders, without=epoch)
+            self.orders.write(epoch, unseen(self.orders.buckets.align(orders), known, "order_id"))
+            reviews = union_all([arrived.where("NOT is_order"), self.waiting.read_last()])
+            self._release(reviews, self.orders.matching(reviews), epoch)
 
     def _release(self, reviews: DataFrame, orders: DataFrame, epoch: str) -> None:
         waited = F.col("order_rank") > F.col("rank")

@@ -4,9 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions.columns import any_of
+from martwright.schemas import POSITION, Extract
+from martwright.sources.csv import CsvFormat, stream_csv
+
+
+def is_trailer(extract: Extract) -> Column:
+    """Whether a record is empty but for its ``delta_date``, which marks that day's files as complete."""
+    return ~any_of(F.isnotnull(name) for name in (POSITION, *extract.fields))
+
+
+def stream_rows(spark: SparkSession, folder: str, extract: Extract, csv_format: CsvFormat) -> DataFrame:
+    """The raw rows that arrive in a folder, without trailer records."""
+    return stream_csv(spark, folder, extract.columns, csv_format).where(~is_trailer(extract))
+
 
 def start(
     stream: DataFrame,

@@ -2,23 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import logging
+from dataclasses import asdict, dataclass, field
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.batches import batch_day, batch_label
-from martwright.functions.columns import fingerprint
+from martwright.functions.batches import batch_day, batch_label, batch_name
+from martwright.operators.integrity import broken_keys
 from martwright.operators.rows import union_all
-from martwright.runtime import temporary_folder
+from martwright.runtime import materialize
+from martwright.schemas import POSITION, ddl
 from martwright.sources.csv import DEFAULT_FORMAT, WATCH_OPTIONS, CsvFormat, stream_csv
 from martwright.sources.files import Location
-from martwright.streaming.files import start
+from martwright.sources.versions import latest_version, write_version
+from martwright.streaming.files import is_trailer, start
 from martwright.warehouse.drop_folder import DeltaFile, load_files
 from martwright.warehouse.loading import Batch, in_load_order, load_batches
 from martwright.warehouse.model import TABLES_BY_NAME, Table
 from martwright.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_STATE = "_days.json"
+
+
+@dataclass
+class _Days:
+    """What a stream knows of the days so far.
+
+    ``marked`` lists for each day the tables that have marked it complete. ``waiting`` lists for each day and table
+    the folders of the rows that have arrived but are not loaded.
+    """
+
+    marked: dict[str, list[str]] = field(default_factory=dict)
+    waiting: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+
+    def take_complete(self, tables: set[str]) -> dict[str, dict[str, list[str]]]:
+        """Remove and return the waiting days, up to the first that one of ``tables`` has not marked."""
+        complete = {}
+        for batch in sorted(self.waiting.keys() | self.marked.keys(), key=lambda name: batch_day(name) or date.min):
+            if not tables.issubset(self.marked.get(batch, ())):
+                log.info("batch %s is not marked complete in every folder; it and later ones wait", batch)
+                break
+            complete[batch] = self.waiting.pop(batch, {})
+        return complete
+
+
+def mark_complete(spark: SparkSession, folder: str, table: Table, day: date | None) -> None:
+    """Tell :func:`stream_deltas` that all files of a table and day, if there are any, are in its drop folder.
+
+    The mark is a trailer record: one that is empty but for its ``delta_date``. It may as well end the last file.
+    """
+    names = list(table.extract.columns)
+    trailer = "," * (len(names) - 1) + (day.isoformat() if day else "")
+    (Location(spark, folder) / f"{batch_name(day)}-complete.csv").write_text(f"{','.join(names)}\n{trailer}\n")
 
 
 def stream_deltas(
@@ -31,23 +74,36 @@ def stream_deltas(
 ) -> StreamingQuery:
     """Load arriving files by their rows' ``delta_date``, and within a day parents first.
 
+    A day may come in any number of files and triggers, and its cleaning needs all its rows. So they wait beside the
+    checkpoint until every folder has marked that day and all earlier ones complete; see :func:`mark_complete`. Rows
+    that come after the mark are loaded as a further delivery. Rows that were loaded before add nothing, whether
+    Spark replays them, they are dropped again or another route brought them.
+
     All folders feed one query, because separate queries could load a later day's customers ahead of an earlier
-    day's orders. The ledger knows a batch by a hash of its rows: the same rows add nothing, whether Spark replays
-    them or they are dropped again, while other rows for a finished day are loaded as a further delivery.
+    day's orders.
     """
-    spark = warehouse.spark
+    spark, landing = warehouse.spark, Location(warehouse.spark, checkpoint) / "landed"
     stream = union_all(
-        stream_csv(spark, folder, table.extract.columns, csv_format).withColumn("table", F.lit(table.name))
+        stream_csv(spark, folder, table.extract.columns, csv_format).withColumns(
+            {"trailer": is_trailer(table.extract), "table": F.lit(table.name), "batch": batch_label()}
+        )
         for table, folder in drop_folders.items()
     )
 
-    def load(arrived: DataFrame, _epoch: str) -> None:
-        with temporary_folder(spark, "landing") as landing:
-            labelled = arrived.withColumn("batch", batch_label())
-            labelled.write.partitionBy("table", "batch").parquet(landing.uri)
-            load_batches(warehouse, _split(spark.read.schema(labelled.schema).parquet(landing.uri), add_stubs))
+    def land_and_load(arrived: DataFrame, path: str) -> None:
+        previous = latest_version(landing)
+        days = _Days(**json.loads((previous / _STATE).read_text())) if previous else _Days()
+        _land(arrived, Location(spark, path), days)
+        batches = [
+            Batch(table, partial(_landed_rows, landing, table, parts[table.name]), batch_day(day), add_stubs=add_stubs)
+            for day, parts in days.take_complete({table.name for table in drop_folders}).items()
+            for table in drop_folders
+            if table.name in parts
+        ]
+        load_batches(warehouse, in_load_order(batches))
+        (Location(spark, path) / _STATE).write_text(json.dumps(asdict(days)))
 
-    return start(stream, load, checkpoint, interval)
+    return start(stream, lambda rows, _: write_version(landing, partial(land_and_load, rows)), checkpoint, interval)
 
 
 def stream_plain_files(
@@ -77,18 +133,22 @@ def stream_plain_files(
     return start(union_all(watch(table, folder) for table, folder in drop_folders.items()), load, checkpoint, interval)
 
 
-def _split(landed: DataFrame, add_stubs: bool) -> list[Batch]:
-    """One batch for each table and day among the rows, in load order.
+def _land(arrived: DataFrame, folder: Location, days: _Days) -> None:
+    """Store a micro-batch by table and day, and note its rows and trailers in ``days``."""
+    parts = materialize(arrived, folder, ["trailer", "table", "batch"]).select("trailer", "table", "batch")
+    for trailer, table, batch in parts.distinct().collect():
+        if trailer:
+            days.marked.setdefault(batch, []).append(table)
+        else:
+            part = f"{folder.name}/trailer=false/table={table}/batch={batch}"
+            days.waiting.setdefault(batch, {}).setdefault(table, []).append(part)
+
+
+def _landed_rows(landing: Location, table: Table, parts: list[str]) -> DataFrame:
+    """The rows of one table and day.
 
-    A row has a unique position, so it can occur twice only if its file was dropped twice. Comparing fingerprints
+    A row has a unique position, so it can occur twice only if it was dropped or replayed twice. Comparing positions
     first spares all other batches the shuffle that removes such copies.
     """
-    copies = landed.groupBy("table", "batch", fingerprint(sorted(landed.columns)).alias("row")).count()
-    summaries = copies.groupBy("table", "batch").agg(F.hex(F.bit_xor("row")), F.max("count"))
-    batches = []
-    for table_name, batch, delivery, n_copies in summaries.collect():
-        table = TABLES_BY_NAME[table_name]
-        rows = landed.where((F.col("table") == table_name) & (F.col("batch") == batch)).select(*table.extract.columns)
-        rows = rows.distinct() if n_copies > 1 else rows
-        batches.append(Batch(table, rows, batch_day(batch), delivery, add_stubs=add_stubs))
-    return in_load_order(batches)
+    rows = landing.spark.read.schema(ddl(table.extract.columns)).parquet(*[(landing / part).uri for part in parts])
+    return rows if broken_keys(rows, POSITION).isEmpty() else rows.distinct()

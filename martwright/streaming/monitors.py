@@ -14,10 +14,10 @@ from martwright.operators.cleaning import parse_times
 from martwright.operators.rows import last_per_id, union_all
 from martwright.runtime import cached
 from martwright.schemas import DELIVERED, MILESTONES, ORDER_TIMES, POSITION, PURCHASE, RAW_ORDERS
-from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, stream_csv
+from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat
 from martwright.sources.files import Location
 from martwright.sources.versions import BatchTable
-from martwright.streaming.files import start
+from martwright.streaming.files import start, stream_rows
 from martwright.warehouse.upserts import UpsertTable
 
 _DEFECTS = ("n_null_keys", "n_bad_times", "n_out_of_order", "n_incomplete")
@@ -47,7 +47,7 @@ class QualityMonitor:
         self.counts = BatchTable(self.root / "counts", columns, "epoch")
 
     def start(self, folder: str, interval: str | None = None, csv_format: CsvFormat = DEFAULT_FORMAT) -> StreamingQuery:
-        defects = order_defects(stream_csv(self.spark, folder, RAW_ORDERS.columns, csv_format))
+        defects = order_defects(stream_rows(self.spark, folder, RAW_ORDERS, csv_format))
         checkpoint = (self.root / "checkpoint").uri
         return start(defects, lambda rows, epoch: self.counts.write(epoch, rows), checkpoint, interval, "complete")
 
@@ -72,7 +72,7 @@ class DailyStatusMonitor:
         self.counts = BatchTable(self.root / "counts", counts, "epoch")
 
     def start(self, folder: str, interval: str | None = None, csv_format: CsvFormat = DEFAULT_FORMAT) -> StreamingQuery:
-        raw = stream_csv(self.spark, folder, RAW_ORDERS.columns, csv_format)
+        raw = stream_rows(self.spark, folder, RAW_ORDERS, csv_format)
         day, status = day_of(parse_time(PURCHASE)), or_unknown("order_status")
         cell = F.struct(day.alias("purchase_day"), status.alias("order_status")).alias("cell")
         return start(raw.select("order_id", POSITION, cell), self._count, (self.root / "checkpoint").uri, interval)
@@ -93,6 +93,7 @@ class DailyStatusMonitor:
 
     def _move_orders(self, versions: DataFrame, epoch: str) -> None:
         with cached(last_per_id(versions, "order_id")) as incoming:
-            stored = self.orders.read(incoming).selectExpr("order_id", f"{POSITION} AS seen", "cell AS previous_cell")
+            current = self.orders.before(epoch, incoming)
+            stored = current.selectExpr("order_id", f"{POSITION} AS seen", "cell AS previous_cell")
             newer = F.col("seen").isNull() | (F.col(POSITION) > F.col("seen"))
             self.orders.write(epoch, incoming.join(stored, "order_id", "left").where(newer))

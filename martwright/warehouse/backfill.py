@@ -22,7 +22,8 @@ def backfill_stubs(warehouse: Warehouse, mentions: dict[Table, DataFrame]) -> di
     staging = warehouse.new_staging("backfill")
 
     def stage(parent: Table) -> tuple[str, int]:
-        return parent.name, warehouse.stage_stubs(staging, parent, mentions[parent], warehouse.read_by_key(parent))
+        known, n_rows = warehouse.read_by_key(parent), mentions[parent].count()
+        return parent.name, warehouse.stage_stubs(staging, parent, mentions[parent], known, n_rows, day=None)
 
     counts: dict[str, int] = {}
     try:
@@ -31,6 +32,5 @@ def backfill_stubs(warehouse: Warehouse, mentions: dict[Table, DataFrame]) -> di
         if not any(counts.values()):
             staging.discard()
     if any(counts.values()):
-        delivery = str(len(warehouse.ledger.receipts))
-        warehouse.publish(staging, Receipt("backfill", INITIAL, delivery, 0, rejected={}, stubs=counts, last_id=None))
+        warehouse.publish(staging, Receipt("backfill", INITIAL, len(warehouse.ledger.receipts), stubs=counts))
     return counts

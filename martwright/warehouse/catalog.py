@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.rows import union_all
 from martwright.runtime import sql_text
-from martwright.schemas import ddl
 from martwright.sources.files import Location
 from martwright.warehouse.model import TABLES
-from martwright.warehouse.store import Warehouse
-
-_PRIMARY_KEY = "primary_key"
-_FOREIGN_KEY = "foreign_key."
+from martwright.warehouse.store import FOREIGN_KEY, PRIMARY_KEY, Warehouse
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -31,23 +27,11 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> Warehouse:
-    """Create the database and its ten typed tables where they do not exist; stored rows are kept.
-
-    Parquet tables have no constraints, so the keys are recorded as table properties and upheld by the loads. A
-    bucketed table that is loaded already is declared as such, so that a lookup of one key reads one bucket.
-    """
+    """Create the database and its ten typed tables where they do not exist; stored rows are kept."""
     create_database(spark, database, location)
     warehouse = Warehouse(spark, location, database)
     for table in TABLES:
-        folder = warehouse.folder_of(table.name)
-        folder.make_folder()
-        keys = {_PRIMARY_KEY: table.key} | {_FOREIGN_KEY + parent.key: parent.name for parent in table.parents}
-        layout = warehouse.buckets[table.name].clause() if table.bucketed else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.{table.name} ({ddl(table.columns)}) "
-            f"USING parquet OPTIONS (recursiveFileLookup true) {layout} LOCATION {sql_text(folder.qualified())} "
-            f"TBLPROPERTIES ({', '.join(f'{sql_text(name)} = {sql_text(value)}' for name, value in keys.items())})"
-        )
+        warehouse.declare(table)
     return warehouse
 
 
@@ -64,8 +48,8 @@ def _describe_table(spark: SparkSession, database: str, name: str) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.lit(column.lower()).alias("column_name"),
             F.lit(kind).alias("data_type"),
-            F.lit(column == properties[_PRIMARY_KEY]).alias("is_primary_key"),
-            F.lit(properties.get(_FOREIGN_KEY + column)).cast("string").alias("parent_table"),
+            F.lit(column == properties[PRIMARY_KEY]).alias("is_primary_key"),
+            F.lit(properties.get(FOREIGN_KEY + column)).cast("string").alias("parent_table"),
             F.count(column).alias("n_filled"),
         )
         for column, kind in rows.dtypes

@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.functions.batches import batch_name
-from martwright.operators.rows import union_all
+from martwright.operators.contents import row_count
 from martwright.runtime import concurrently, small_frame, temporary_folder
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, count_records
 from martwright.sources.extracts import read_csv_extract
-from martwright.sources.files import Location
+from martwright.sources.files import Location, OwnedFolder
 from martwright.warehouse.ledger import Receipt
 from martwright.warehouse.loading import Batch, load_batches
 from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, TABLES, Table
@@ -61,7 +58,7 @@ def apply_deltas(
 ) -> dict[DeltaFile, Receipt | None]:
     """Load the files of ``tables`` that are not consumed yet. Returns every file's receipt; None if it was skipped.
 
-    Days before ``since`` are neither loaded nor reported.
+    Days before ``since`` are neither read nor reported, which keeps a run's cost from growing with the folder.
     """
     files = [file for file in find_delta_files(warehouse.spark, folder, day) if file.day >= since]
     return dict.fromkeys(files) | load_files(warehouse, [file for file in files if file.table in tables], csv_format)
@@ -72,19 +69,17 @@ def load_files(
 ) -> dict[DeltaFile, Receipt]:
     """Load each file as one batch, by day and within a day parents first, and return their receipts.
 
-    Files stay where they are. The ledger entry, which follows the rows, is what marks one as consumed. It includes
-    a checksum: a file that is dropped again adds nothing, while other content for the same table and day is loaded
-    as a further delivery.
+    Files stay where they are. The ledger entry, which follows the rows, is what marks one as consumed. A file is known
+    by its rows alone: whatever its name or age, only the rows that its table and day have not had are loaded.
     """
     files = sorted(files, key=lambda file: (file.day, TABLES.index(file.table), file.location.uri))
-    deliveries = _name_deliveries(warehouse, files)
     with temporary_folder(warehouse.spark, "landing") as landing:
 
         def read(file: DeltaFile) -> DataFrame:
-            scratch = landing / f"{file.day}-{file.table.name}-{deliveries[file]}"
+            scratch = OwnedFolder(landing, file.table.name)
             return read_csv_extract(warehouse.spark, file.location.uri, file.table.extract, csv_format, scratch)
 
-        batches = [Batch(file.table, partial(read, file), file.day, deliveries[file]) for file in files]
+        batches = [Batch(file.table, partial(read, file), file.day) for file in files]
         return dict(zip(files, load_batches(warehouse, batches), strict=True))
 
 
@@ -97,46 +92,10 @@ def delta_report(
         if receipt is None:
             n_received = count_records(warehouse.spark, file.location.uri, csv_format)
             return file.day, file.table.name, True, n_received, 0, 0, None
-        n_received = receipt.n_inserted + sum(receipt.rejected.values())
+        n_received = row_count(receipt.content)
         n_rows_after = warehouse.ledger.row_count(file.table.name, through=file.day)
         n_stubs = sum(receipt.stubs.values())
         return file.day, file.table.name, False, n_received, receipt.n_inserted, n_stubs, n_rows_after
 
     rows = concurrently(warehouse.spark, [partial(describe, *entry) for entry in receipts.items()])
     return small_frame(warehouse.spark, rows, _REPORT).where("n_received > 0")
-
-
-def _name_deliveries(warehouse: Warehouse, files: Sequence[DeltaFile]) -> dict[DeltaFile, str]:
-    """Name each file ``<checksum>_<stamp>``, unless a loaded one of its table and day shares either part.
-
-    The stamp covers the name, size and time of modification. It spares reading all earlier files on every run.
-    """
-    warehouse.finish_interrupted()
-
-    def loaded_as(file: DeltaFile, part: str) -> str | None:
-        receipts = warehouse.ledger.of_batch(file.table.name, batch_name(file.day))
-        return next((receipt.delivery for receipt in receipts if part in receipt.delivery.split("_")), None)
-
-    stamps = {file: _stamp(file.location) for file in files}
-    names = {file: loaded_as(file, stamps[file]) for file in files}
-    changed, by_content = [file for file in files if not names[file]], {}
-    for file, checksum in zip(changed, _checksums([file.location for file in changed]), strict=True):
-        name = loaded_as(file, checksum) or f"{checksum}_{stamps[file]}"
-        names[file] = by_content.setdefault((file.table, file.day, checksum), name)
-    return names
-
-
-def _stamp(location: Location) -> str:
-    return f"{zlib.crc32(location.name.encode()):x}.{location.size()}.{location.last_modified()}"
-
-
-def _checksums(locations: Sequence[Location]) -> list[str]:
-    """The summed hashes of each location's lines, which do not depend on how Spark splits the files."""
-    if not locations:
-        return []
-    lines = union_all(
-        location.spark.read.text(location.uri).withColumn("index", F.lit(index))
-        for index, location in enumerate(locations)
-    )
-    sums = dict(lines.groupBy("index").agg(F.sum(F.xxhash64("value").cast("decimal(28, 0)"))).collect())
-    return [f"{int(sums.get(index, 0)) % 2**64:016x}" for index in range(len(locations))]

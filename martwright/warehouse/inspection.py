@@ -32,6 +32,19 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stored_keys(warehouse: Warehouse) -> DataFrame:
+    """Every stored row's primary key and first foreign key as text, and its number of null cells."""
+    return union_all(
+        warehouse.read(table).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).cast("string").alias("key_value"),
+            (F.col(table.parents[0].key) if table.parents else F.lit(None)).cast("string").alias("parent_key"),
+            count_true(F.isnull(name) for name in table.columns).alias("n_null_cells"),
+        )
+        for table in TABLES
+    )
+
+
 def rows_per_batch(warehouse: Warehouse) -> DataFrame:
     """Per table, the rows that each batch added, and the stubs among them."""
     rows = union_all(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from martwright.functions.batches import batch_day
@@ -17,17 +17,22 @@ _RECEIPT = "receipt.json"
 class Receipt:
     """What one load did.
 
-    ``delivery`` tells apart different files that arrive for one table and day. ``rejected`` counts rows by reason
-    and ``stubs`` by parent table. ``last_id`` is the highest row id stored, and ``run`` the run that finished the load.
+    ``delivery`` numbers the loads of one table and day, and ``content`` identifies the rows that were offered.
+    ``rejected`` counts rows by reason and ``stubs`` by parent table. ``last_id`` is the highest row id stored.
+    ``rewritten`` names the tables that a compaction replaced, and ``standalone`` tells that the table's parents were
+    not kept. ``run`` is the run that finished the load.
     """
 
     table: str
     batch: str
-    delivery: str
-    n_inserted: int
-    rejected: dict[str, int]
-    stubs: dict[str, int]
-    last_id: int | None
+    delivery: int
+    content: str | None = None
+    n_inserted: int = 0
+    rejected: dict[str, int] = field(default_factory=dict)
+    stubs: dict[str, int] = field(default_factory=dict)
+    last_id: int | None = None
+    rewritten: list[str] = field(default_factory=list)
+    standalone: bool = False
     run: int | None = None
 
     def save(self, folder: Location) -> None:
@@ -58,7 +63,7 @@ class Ledger:
         """Whether another run has finished a load since this one opened the ledger."""
         return self.folder.n_children() != self._n_entries
 
-    def find(self, table: str, batch: str, delivery: str | None = None) -> Receipt | None:
+    def find(self, table: str, batch: str, delivery: int | None = None) -> Receipt | None:
         """The receipt of a delivery, or without ``delivery`` the first of any for that table and batch."""
         return next((receipt for receipt in self.of_batch(table, batch) if delivery in (None, receipt.delivery)), None)
 
@@ -66,6 +71,18 @@ class Ledger:
         """The receipts of all deliveries for a table and batch."""
         return [receipt for receipt in self.receipts if (receipt.table, receipt.batch) == (table, batch)]
 
+    def contents(self, table: str) -> dict[str, set[str]]:
+        """For each batch of a table, the contents that it has been offered."""
+        known: dict[str, set[str]] = {}
+        for receipt in self.receipts:
+            if receipt.table == table and receipt.content:
+                known.setdefault(receipt.batch, set()).add(receipt.content)
+        return known
+
+    def generation(self, table: str) -> int:
+        """How often the table has been compacted."""
+        return sum(table in receipt.rewritten for receipt in self.receipts)
+
     def record(self, receipt: Receipt, holder: Location) -> Receipt:
         """Finish a load by moving ``holder``, the folder with its saved receipt, into the ledger."""
         holder.move_to(self.folder / f"{len(self.receipts):08d}-run-{self.run}")

@@ -1,13 +1,13 @@
 """Insert-only loads. The first load of a table and every later delta take the same path:
 
-clean, number, screen the keys, stage, add stubs to the parents, publish.
+leave out the rows that were offered before, clean, number, screen the keys, stage, add stubs to the parents, publish.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -15,8 +15,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.batches import batch_name
+from martwright.functions.batches import batch_name, up_to_batch
 from martwright.operators.cleaning import invalid_times
+from martwright.operators.contents import content_of, row_count, row_print, unseen_rows
 from martwright.operators.integrity import (
     REASON,
     accepted,
@@ -27,15 +28,16 @@ from martwright.operators.integrity import (
     screen_primary_key,
 )
 from martwright.operators.rows import number_rows, union_all
-from martwright.runtime import concurrently
-from martwright.schemas import GAZETTEER, RAW_STATES, Extract
+from martwright.runtime import concurrently, materialize
+from martwright.schemas import DELTA_DATE, GAZETTEER, POSITION, RAW_STATES, Extract
 from martwright.sources.csv import write_csv
 from martwright.sources.extracts import Extracts
 from martwright.sources.files import Location, OwnedFolder
 from martwright.warehouse import cleaning, model, views
+from martwright.warehouse.compaction import compact
 from martwright.warehouse.ledger import Receipt
-from martwright.warehouse.model import TABLES, Table
-from martwright.warehouse.store import INVALID_TIMES, NORMALIZED, Warehouse
+from martwright.warehouse.model import TABLES, TABLES_BY_NAME, Table
+from martwright.warehouse.store import ARCHIVE, INVALID_TIMES, NORMALIZED, OFFERED, Warehouse
 
 MAX_LOADS_AT_ONCE = 6
 
@@ -67,28 +69,28 @@ class KeyViolation(Exception):
     """Staged rows would break a primary or foreign key, so they were not published."""
 
 
+class _Outgrown(Exception):
+    """A table needs more buckets first. The argument maps it to the number of rows that are coming."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """Raw rows offered to one table.
 
-    ``rows`` may be a function, which is called only if the batch still has to be loaded. ``day`` is None for the
-    initial extract. A batch is loaded once per ``delivery``. ``given`` supplies lookups that are not warehouse
-    tables, and stand-ins for parents that are not loaded. Without ``add_stubs``, parents that the table would
-    backfill are left alone. ``audit`` checks all keys once more, independently of the screening, before publishing.
+    ``rows`` may be a function, which is called when the load starts. ``day`` is None for the initial extract. A row
+    is loaded once per table and day, whichever route offers it and together with whichever other rows. ``given``
+    supplies lookups that are not warehouse tables, and stand-ins for parents that are not loaded. Without
+    ``add_stubs`` the table is kept on its own, and its parents can never join it. ``audit`` checks all keys once
+    more, independently of the screening, before publishing.
     """
 
     table: Table
     rows: DataFrame | Callable[[], DataFrame]
     day: date | None = None
-    delivery: str = "0"
     given: dict[Table | Extract, DataFrame] = field(default_factory=dict)
     add_stubs: bool = True
     audit: bool = False
 
-    @property
-    def identity(self) -> tuple[str, str, str]:
-        return self.table.name, batch_name(self.day), self.delivery
-
     @property
     def backfills(self) -> tuple[Table, ...]:
         return self.table.backfills if self.add_stubs else ()
@@ -107,6 +109,7 @@ def initial_batches(
     Any subset of tables can be loaded: for a parent that is neither loaded nor among them, the rows that its own
     first load will store stand in.
     """
+    warehouse.finish_interrupted()
 
     def checked_rows(table: Table) -> DataFrame:
         extracts.check(table.extract)
@@ -129,25 +132,41 @@ def load_initial(
 
 
 def load_batches(warehouse: Warehouse, batches: Iterable[Batch]) -> list[Receipt]:
-    """Load the batches that the ledger does not know yet, and return the receipts of all.
+    """Load what is new in the batches and return their receipts; for a replayed batch, that of its first load.
 
     The outcome is that of loading them one by one, and the first failure ends the run. Their Spark jobs overlap
-    all the same: a load waits for earlier ones only to read a table that they change, and to publish.
+    all the same: a load waits for earlier ones only to read a table that they change, and to publish. A table that
+    a batch would make too large for its buckets is compacted into more of them first.
     """
     batches = list(batches)
     warehouse.finish_interrupted()
-    pending = {batch.identity: batch for batch in batches if not warehouse.ledger.find(*batch.identity)}
+    _refuse_mixing(warehouse, batches)
     started: list[tuple[Batch, Future]] = []
+    receipts: list[Receipt] = []
     pool = ThreadPoolExecutor(MAX_LOADS_AT_ONCE)
     try:
-        for batch in pending.values():
+        for batch in batches:
             load = _Load(warehouse, batch, earlier=list(started))
             started.append((batch, pool.submit(inheritable_thread_target(warehouse.spark)(load.run))))
         for _, outcome in started:
-            outcome.result()
+            receipts.append(outcome.result())
+        return receipts
+    except _Outgrown as outgrown:
+        (coming,) = outgrown.args
     finally:
         pool.shutdown(cancel_futures=True)
-    return [warehouse.ledger.find(*batch.identity) for batch in batches]
+    compact(warehouse, coming)
+    return receipts + load_batches(warehouse, batches[len(receipts) :])
+
+
+def _refuse_mixing(warehouse: Warehouse, batches: Sequence[Batch]) -> None:
+    """A table that is kept on its own names parents that nobody stores, so it must not share a warehouse with them."""
+    loads = [(TABLES_BY_NAME.get(receipt.table), receipt.standalone) for receipt in warehouse.ledger.receipts]
+    loads += [(batch.table, not batch.add_stubs) for batch in batches]
+    present = {table for table, _ in loads}
+    for table in {table for table, standalone in loads if standalone}:
+        if present.intersection(table.parents):
+            raise ValueError(f"{table.name} cannot be kept both alone and with its parents in {warehouse.root.uri}")
 
 
 class _Load:
@@ -162,36 +181,60 @@ class _Load:
 
     def run(self) -> Receipt:
         try:
-            receipt = self._stage()
+            with OwnedFolder(self.staging, "scratch") as scratch:
+                receipt = self._stage_new_rows(scratch)
             for _, outcome in self.earlier:
                 outcome.result()
         except BaseException:
             self.staging.discard()
             raise
-        return self.warehouse.publish(self.staging, receipt)
+        return receipt if receipt.run else self.warehouse.publish(self.staging, receipt)
 
-    def _stage(self) -> Receipt:
-        spark, table, batch = self.warehouse.spark, self.table, self.batch
+    def _stage_new_rows(self, scratch: Location) -> Receipt:
+        """Stage the rows that the day has not been offered yet; for a whole replay, return the recorded receipt."""
+        table, batch, warehouse = self.table, self.batch, self.warehouse
         raw = batch.rows if isinstance(batch.rows, DataFrame) else batch.rows()
-        rows, _ = concurrently(spark, [partial(self._clean, raw), partial(self._report_invalid_times, raw)])
+        for other, outcome in self.earlier:
+            if (other.table, other.day) == (table, batch.day):
+                outcome.result()
+        deliveries = warehouse.ledger.of_batch(table.name, batch_name(batch.day))
+        receipt = Receipt(table.name, batch_name(batch.day), len(deliveries), standalone=not batch.add_stubs)
+        if not deliveries:
+            return self._stage(raw, receipt, scratch)
+
+        receipt = replace(receipt, content=content_of(raw.select(row_print(table.extract))))
+        if replayed := next((earlier for earlier in deliveries if earlier.content == receipt.content), None):
+            return replayed
+        new = materialize(unseen_rows(raw, table.extract, warehouse.offered(table, batch.day)), scratch / "new")
+        return receipt if new.isEmpty() else self._stage(new, receipt, scratch)
+
+    def _stage(self, raw: DataFrame, receipt: Receipt, scratch: Location) -> Receipt:
+        spark, table, batch = self.warehouse.spark, self.table, self.batch
+        steps = (self._clean, self._note_offer, self._report_invalid_times)
+        rows, (prints, content), _ = concurrently(spark, [partial(step, raw) for step in steps])
+        n_rows, buckets = row_count(content), self.warehouse.buckets.get(table.name)
+        if buckets and not buckets.can_hold(self.warehouse.ledger.row_count(table.name) + n_rows):
+            raise _Outgrown({table: n_rows})
 
         # A delta announces all the parents that it names, so its stubs need not wait for the key checks. In the
         # initial extract only the inserted rows count.
-        delta_stubs = self._stub_actions(accepted(rows)) if batch.day else []
-        staged, *n_delta_stubs = concurrently(spark, [partial(self._stage_rows, rows), *delta_stubs])
+        delta_stubs = self._stub_actions(accepted(rows), n_rows) if batch.day else []
+        stage_rows = partial(self._stage_rows, rows, prints, n_rows, scratch)
+        staged, *n_delta_stubs = concurrently(spark, [stage_rows, *delta_stubs])
         inserted = staged.where("accepted").select(*table.columns)
-        initial_stubs = [] if batch.day else self._stub_actions(inserted)
+        initial_stubs = [] if batch.day else self._stub_actions(inserted, n_rows)
 
         last_id = F.max(table.row_id or F.lit(None)).alias("last_id")
         tally = staged.groupBy(REASON).agg(F.count("*").alias("n"), last_id).collect
         keep_copy = partial(self._keep_copy, staged, inserted)
         outcomes, _, *n_initial_stubs = concurrently(spark, [tally, keep_copy, *initial_stubs])
         if batch.audit:
-            self._audit(inserted)
+            self._audit(inserted, n_rows)
 
         counts = {row[REASON]: row.n for row in outcomes}
-        return Receipt(
-            *batch.identity,
+        return replace(
+            receipt,
+            content=receipt.content or content,
             n_inserted=counts.pop(None, 0),
             rejected=counts,
             stubs={parent.name: n for parent, n in zip(batch.backfills, n_delta_stubs + n_initial_stubs, strict=True)},
@@ -202,18 +245,24 @@ class _Load:
         clean, *inputs = _CLEANING[self.table]
         return clean(raw, *map(self._input, inputs))
 
-    def _stage_rows(self, rows: DataFrame) -> DataFrame:
-        with OwnedFolder(self.staging, "scratch") as scratch:
-            return self.warehouse.stage_rows(self.staging, self.table, self._screen(rows, scratch))
+    def _note_offer(self, raw: DataFrame) -> tuple[DataFrame, str]:
+        prints = materialize(raw.select(POSITION, row_print(self.table.extract)), self.staging / OFFERED)
+        return prints, content_of(prints)
 
-    def _screen(self, rows: DataFrame, scratch: Location) -> DataFrame:
+    def _stage_rows(self, rows: DataFrame, prints: DataFrame, n_rows: int, scratch: Location) -> DataFrame:
         """Number the rows, then mark those that would break a key. Rejected rows leave gaps in the ids."""
-        table, warehouse = self.table, self.warehouse
+        table = self.table
         if table.row_id:
-            rows = number_rows(rows, table.row_id)
+            # Cleaning neither adds nor drops facts, so their positions can be counted without reading the extract.
+            rows = number_rows(rows, table.row_id, positions=prints if table.is_fact else None)
+        screened = self._screen(rows, n_rows, scratch).withColumn(DELTA_DATE, F.lit(self.batch.day))
+        return self.warehouse.stage_rows(self.staging, table, screened, n_rows)
+
+    def _screen(self, rows: DataFrame, n_rows: int, scratch: Location) -> DataFrame:
+        table, warehouse = self.table, self.warehouse
         for parent in table.requires:
-            known = self._input(parent)
-            rows = screen_foreign_key(rows, parent.key, known, warehouse.n_buckets(parent), scratch / parent.name)
+            known, n_buckets = self._input(parent), warehouse.fit_buckets(parent, n_rows)
+            rows = screen_foreign_key(rows, parent.key, known, n_buckets, n_rows, scratch / parent.name)
         if table.row_id:
             self._wait_for(table)
             rows = rows.withColumn(table.row_id, F.col(table.row_id) + warehouse.ledger.next_id(table.name))
@@ -222,21 +271,22 @@ class _Load:
             return rows
         salted = salt_hot_keys(rows, table.key)
         stored = self._stored(table)
-        n_buckets = warehouse.buckets[table.name].fit(rows) if table.bucketed else None
-        return screen_primary_key(salted, table.key, stored, n_buckets)
+        n_buckets = warehouse.fit_buckets(table, n_rows) if table.bucket_key else None
+        return screen_primary_key(salted, table.key, stored, n_buckets, n_rows)
 
-    def _stub_actions(self, children: DataFrame) -> list[Callable[[], int]]:
+    def _stub_actions(self, children: DataFrame, n_rows: int) -> list[Callable[[], int]]:
         """For each parent that takes stubs, a function that stages those which ``children`` need and counts them."""
 
         def stage(parent: Table) -> int:
-            return self.warehouse.stage_stubs(self.staging, parent, children, self._known_keys(parent))
+            known = self._known_keys(parent)
+            return self.warehouse.stage_stubs(self.staging, parent, children, known, n_rows, self.batch.day)
 
         return [partial(stage, parent) for parent in self.batch.backfills]
 
     def _keep_copy(self, staged: DataFrame, inserted: DataFrame) -> None:
         if self.batch.day:
             cleaned = staged.where(F.col("accepted") | ~F.col(REASON).isin(*cleaning.CLEANING_REASONS))
-            self.warehouse.archive(self.table).write(batch_name(self.batch.day), cleaned)
+            cleaned.select(POSITION, *self.table.columns).write.parquet((self.staging / ARCHIVE).uri)
         else:
             write_csv(inserted, (self.staging / NORMALIZED).uri)
 
@@ -246,7 +296,7 @@ class _Load:
             invalid = invalid_times(raw, self.table.extract.times).hint("rebalance")
             invalid.write.parquet((self.staging / INVALID_TIMES).uri)
 
-    def _audit(self, inserted: DataFrame) -> None:
+    def _audit(self, inserted: DataFrame, n_rows: int) -> None:
         """Look for null, repeated and orphaned keys among the staged rows, in one query."""
         table = self.table
         parents = {parent: self._input(parent) for parent in table.looks_up + table.requires}
@@ -254,7 +304,7 @@ class _Load:
             parents[parent] = self._known_keys(parent).union(self.warehouse.staged_stubs(self.staging, parent))
         defects = {f"{table.key} is null or repeated": broken_keys(inserted, table.key)}
         for parent, known in parents.items():
-            orphans = missing_parents(inserted, parent.key, known, self.warehouse.n_buckets(parent))
+            orphans = missing_parents(inserted, parent.key, known, self.warehouse.n_buckets(parent), n_rows)
             defects[f"{parent.key} is missing from {parent.name}"] = orphans
         found = union_all(keys.select(F.lit(defect).alias("defect")) for defect, keys in defects.items())
         if violation := found.orderBy("defect").first():
@@ -271,12 +321,14 @@ class _Load:
         return union_all(rows.select(parent.key) for rows in sources or [self.warehouse.read(parent)])
 
     def _input(self, source: Table | Extract) -> DataFrame:
+        """A lookup, or a parent as it stood on the batch's day, even if its later days were loaded first."""
         if source in self.batch.given:
             return self.batch.given[source]
         if isinstance(source, Table):
             self._wait_for(source)
             if self.warehouse.is_loaded(source):
-                return self.warehouse.read_by_key(source)
+                stored = self.warehouse.read_by_key(source, DELTA_DATE)
+                return stored.where(up_to_batch(self.batch.day)).drop(DELTA_DATE)
         raise LookupError(f"{self.table.name} cannot be loaded without {source.name}")
 
     def _wait_for(self, table: Table) -> None:

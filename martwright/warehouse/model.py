@@ -12,9 +12,9 @@ from martwright.schemas import ORDER_TIMES, PRODUCT_MEASURES, Columns, Extract
 class Table:
     """A warehouse table and how its loads keep its keys valid.
 
-    ``row_id`` is a column that numbers the rows by their position in the extract. The large tables in which loads
-    look keys up are ``bucketed`` by their key. A foreign key has the name of its parent's primary key, and parents
-    are listed by what a load does with a key that they lack:
+    ``row_id`` is a column that numbers the rows by their position in the extract. The large tables are laid out
+    by their ``bucket_key``; those that share one get equally many buckets, and join without a shuffle. A foreign key
+    has the name of its parent's primary key, and parents are listed by what a load does with a key that they lack:
 
     - ``looks_up``: cleaning takes the value from the parent, so it is always known;
     - ``requires``: the row is rejected;
@@ -26,7 +26,7 @@ class Table:
     key: str
     columns: Columns
     row_id: str | None = None
-    bucketed: bool = False
+    bucket_key: str | None = None
     looks_up: tuple[Table, ...] = ()
     requires: tuple[Table, ...] = ()
     backfills: tuple[Table, ...] = ()
@@ -38,6 +38,15 @@ class Table:
     def parents(self) -> tuple[Table, ...]:
         return self.looks_up + self.requires + self.backfills
 
+    @property
+    def ancestors(self) -> set[Table]:
+        return {table for parent in self.parents for table in (parent, *parent.ancestors)}
+
+    @property
+    def is_fact(self) -> bool:
+        """Whether the table is laid out by a foreign key, which may be null or very frequent."""
+        return self.bucket_key not in (None, self.key)
+
 
 _PLACE = {"zip_code": "bigint", "city": "string", "state_name": "string"}
 
@@ -65,7 +74,7 @@ SELLER = Table(
     schemas.RAW_SELLERS,
     key="seller_id",
     columns={"seller_id": "string", **_PLACE},
-    bucketed=True,
+    bucket_key="seller_id",
     looks_up=(GEOLOCATION,),
 )
 CLOSED_DEAL = Table(
@@ -87,7 +96,7 @@ CUSTOMER = Table(
     schemas.RAW_CUSTOMERS,
     key="customer_id",
     columns={"customer_id": "string", "customer_unique_id": "string", **_PLACE},
-    bucketed=True,
+    bucket_key="customer_id",
     looks_up=(GEOLOCATION,),
 )
 DATA_ORDER = Table(
@@ -100,7 +109,7 @@ DATA_ORDER = Table(
         "order_status": "string",
         **dict.fromkeys(ORDER_TIMES, "timestamp_ntz"),
     },
-    bucketed=True,
+    bucket_key="order_id",
     backfills=(CUSTOMER,),
 )
 DATA_REVIEW = Table(
@@ -109,6 +118,7 @@ DATA_REVIEW = Table(
     key="review_id",
     columns={"review_id": "bigint", "order_id": "string", "review_score": "int", "review_creation_date": "date"},
     row_id="review_id",
+    bucket_key="order_id",
     requires=(DATA_ORDER,),
 )
 PRODUCT = Table(
@@ -120,7 +130,7 @@ PRODUCT = Table(
         "product_category_name_english": "string",
         **dict.fromkeys(PRODUCT_MEASURES, "double"),
     },
-    bucketed=True,
+    bucket_key="product_id",
     looks_up=(CATEGORY_PRODUCT,),
 )
 PAYMENT = Table(
@@ -129,6 +139,7 @@ PAYMENT = Table(
     key="payment_id",
     columns={"payment_id": "bigint", **schemas.RAW_PAYMENTS.fields},
     row_id="payment_id",
+    bucket_key="order_id",
     requires=(DATA_ORDER,),
 )
 ITEM = Table(
@@ -147,6 +158,7 @@ ITEM = Table(
         "percentagePF": "double",
     },
     row_id="orderitem_id",
+    bucket_key="order_id",
     requires=(DATA_ORDER,),
     backfills=(PRODUCT, SELLER),
 )

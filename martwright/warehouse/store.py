@@ -2,12 +2,15 @@
 
 ::
 
-    tables/<table>/batch=<day>/load=<name>/           the rows, as plain partitioned Parquet
-    tables/<table>/_buckets                           the number of buckets, if the table is bucketed
+    tables/<table>/generation=<n>/                    the rows as Parquet; each compaction starts a generation
+        batch=<day>/load=<name>/                      those of one load
+        _buckets                                      the number of buckets, if the table is bucketed
     quarantine/<table>/batch=<day>/load=<name>/       rows that were not loaded, with the reason
+    released/<table>/batch=<day>/load=<name>/         which of them were loaded later, under which id
     invalid_times/<table>/batch=<day>/load=<name>/    time text that could not be parsed
     normalized/<table>/batch=initial/load=<name>/     the cleaned initial rows as CSV
-    archive/<table>/load_date=<day>/                  each cleaned delta
+    archive/<table>/batch=<day>/load=<name>/          each cleaned delta
+    offered/<table>/batch=<day>/load=<name>/          a hash of each raw row, to recognise it if it comes again
     staging/                                          loads in progress
     ledger/                                           receipts of finished loads
 
@@ -21,6 +24,7 @@ A warehouse has one writer at a time. A run that has been overtaken notices it b
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
 from datetime import date
 from enum import StrEnum
@@ -30,25 +34,38 @@ from pyspark.sql import functions as F
 
 from martwright.functions.batches import INITIAL, batch_name, label_day
 from martwright.operators.cleaning import conform
+from martwright.operators.contents import PRINT
 from martwright.operators.integrity import REASON, missing_parents
-from martwright.runtime import small_frame
+from martwright.runtime import small_frame, sql_text
 from martwright.schemas import DELTA_DATE, POSITION, Columns, ddl
-from martwright.sources.bucketed import Buckets
+from martwright.sources.bucketed import APART, Buckets, Facts, bucket_count, table_statement
 from martwright.sources.files import Location, OwnedFolder
-from martwright.sources.versions import BatchTable
 from martwright.warehouse.ledger import Ledger, Receipt
-from martwright.warehouse.model import TABLES, Table
+from martwright.warehouse.model import TABLES, TABLES_BY_NAME, Table
 
 log = logging.getLogger(__name__)
 
-# Folders within a staging folder. The last two have namesakes in the warehouse.
+# Folders within a staging folder.
 ROWS = "rows"
 STUBS = "stubs"
+REWRITTEN = "rewritten"
+# These have namesakes in the warehouse.
 INVALID_TIMES = "invalid_times"
 NORMALIZED = "normalized"
+ARCHIVE = "archive"
+OFFERED = "offered"
+RELEASED = "released"
 
 QUARANTINE = "quarantine"
 
+LINEAGE = {POSITION: "bigint", DELTA_DATE: "date", "is_stub": "boolean"}
+"""What every stored row tells of its origin."""
+
+# Names of catalog table properties.
+PRIMARY_KEY = "primary_key"
+FOREIGN_KEY = "foreign_key."
+_GENERATION = "generation"
+
 
 class Step(StrEnum):
     """The points at which a load reports its progress."""
@@ -99,16 +116,25 @@ class Warehouse:
         self.database = database
         self.progress = progress
         self.ledger = Ledger(self.root / "ledger")
-        self.buckets = {
-            table.name: Buckets(self.folder_of(table.name), table.key) for table in TABLES if table.bucketed
-        }
+        self._open_buckets()
+        self._fitting = threading.Lock()
 
-    def folder_of(self, table_name: str) -> Location:
-        return self.root / "tables" / table_name
+    def folder_of(self, table_name: str, generations_ahead: int = 0) -> Location:
+        generation = self.ledger.generation(table_name) + generations_ahead
+        return self.root / "tables" / table_name / f"generation={generation}"
 
     def n_buckets(self, table: Table) -> int | None:
         """The table's number of buckets; None if it is not bucketed or still new."""
-        return self.buckets[table.name].count if table.bucketed else None
+        return self.buckets[table.name].count if table.bucket_key else None
+
+    def fit_buckets(self, table: Table, n_rows: int) -> int:
+        """The number of buckets of all tables with this one's bucket key; for new ones, it suits ``n_rows``."""
+        alike = [buckets for buckets in self.buckets.values() if buckets.key == table.bucket_key]
+        with self._fitting:
+            count = max(buckets.count or 0 for buckets in alike) or bucket_count(self.spark, n_rows)
+            for buckets in alike:
+                buckets.count = count
+        return count
 
     def is_loaded(self, table: Table) -> bool:
         """Whether the table's first load has finished."""
@@ -116,56 +142,99 @@ class Warehouse:
 
     def read(self, table: Table, *lineage: str) -> DataFrame:
         """The stored rows. ``lineage`` may add ``delta_date`` (of the insert), ``is_stub`` and ``src_pos``."""
-        rows = self._read(self.folder_of(table.name), table.columns | {POSITION: "bigint"})
-        loaded_for_another_table = F.substring_index("load", "-", 1) != table.name
-        return rows.withColumn("is_stub", loaded_for_another_table).select(*table.columns, *lineage)
+        return self._read(self.folder_of(table.name), _with_lineage(table, lineage), recursiveFileLookup=True)
+
+    def read_by_key(self, table: Table, *lineage: str) -> DataFrame:
+        """The stored rows for a join on the primary key, which does not shuffle them if they are bucketed by it."""
+        if table.bucket_key == table.key:
+            return self.buckets[table.name].read(_with_lineage(table, lineage))
+        return self.read(table, *lineage)
 
-    def read_by_key(self, table: Table) -> DataFrame:
-        """The stored rows for a join on the primary key, which does not shuffle them if the table is bucketed."""
-        return self.buckets[table.name].read(table.columns) if table.bucketed else self.read(table)
+    def read_facts(self, table: Table) -> Facts:
+        """The stored items, payments or reviews, for a join with :meth:`read_by_key` of the orders."""
+        return self.buckets[table.name].read_facts(table.columns)
 
     def quarantine(self, table: Table) -> DataFrame:
-        """The rows that were offered but not loaded, with their position, batch and reason."""
-        rows = self._read(self.root / QUARANTINE / table.name, table.columns | {POSITION: "bigint", REASON: "string"})
-        return rows.select(*table.columns, POSITION, DELTA_DATE, REASON)
+        """The rows that were offered but are not loaded, with their position, batch and reason."""
+        return self.ever_quarantined(table).where("stored_id IS NULL").drop("load", "stored_id")
+
+    def ever_quarantined(self, table: Table) -> DataFrame:
+        """:meth:`quarantine` with the ``load`` that turned each row away, and released rows with a ``stored_id``."""
+        rows = self._read_zone(QUARANTINE, table, table.columns | {POSITION: "bigint", REASON: "string"})
+        marks = self._read_zone(RELEASED, table, {"origin": "string", POSITION: "bigint", "stored_id": "bigint"})
+        marks = marks.select(F.col("origin").alias("load"), POSITION, "stored_id")
+        marked = rows.withColumn("load", F.concat_ws("/", "batch", "load")).join(marks, ["load", POSITION], "left")
+        return marked.select(*table.columns, POSITION, DELTA_DATE, REASON, "load", "stored_id")
 
     def invalid_times(self, table: Table) -> DataFrame:
         """The time values of the table's extracts that could not be parsed."""
         columns = {"column_name": "string", POSITION: "bigint", "raw_value": "string", REASON: "string"}
-        return self._read(self.root / INVALID_TIMES / table.name, columns).select(*columns, DELTA_DATE)
+        return self._read_zone(INVALID_TIMES, table, columns).select(*columns, DELTA_DATE)
+
+    def archive(self, table: Table) -> DataFrame:
+        """The table's cleaned deltas by ``delta_date``, including the rows that key checks then turned away."""
+        columns = {POSITION: "bigint"} | table.columns
+        return self._read_zone(ARCHIVE, table, columns).select(*columns, DELTA_DATE)
 
-    def archive(self, table: Table) -> BatchTable:
-        """The table's cleaned deltas by ``load_date``, including the rows that key checks then turned away."""
-        return BatchTable(self.root / "archive" / table.name, {POSITION: "bigint"} | table.columns, "load_date")
+    def offered(self, table: Table, day: date | None) -> DataFrame:
+        """The prints of all raw rows that the table has been offered for a day."""
+        return self._read(self.root / OFFERED / table.name / f"batch={batch_name(day)}", {PRINT: "bigint"})
+
+    def declare(self, table: Table) -> None:
+        """Create the table in the catalog database, or point it at the current generation.
+
+        Parquet tables have no constraints, so the keys are recorded as table properties and upheld by the loads. A
+        bucketed table that is loaded already is declared as such, so that a lookup of one key reads one bucket.
+        """
+        name, folder = f"`{self.database}`.{table.name}", self.folder_of(table.name)
+        if self.spark.catalog.tableExists(name):
+            if dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_GENERATION) in (None, folder.name):
+                return
+            # The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE {name}")
+        folder.make_folder()
+        properties = {PRIMARY_KEY: table.key, _GENERATION: folder.name}
+        properties |= {FOREIGN_KEY + parent.key: parent.name for parent in table.parents}
+        layout = self.buckets[table.name].clause() if table.bucket_key else ""
+        listed = ", ".join(f"{sql_text(setting)} = {sql_text(value)}" for setting, value in properties.items())
+        self.spark.sql(f"{table_statement(name, table.columns, folder.qualified(), layout)} TBLPROPERTIES ({listed})")
 
     def new_staging(self, label: str) -> OwnedFolder:
         return OwnedFolder(self.root / "staging", label)
 
-    def stage_rows(self, staging: Location, table: Table, screened: DataFrame) -> DataFrame:
-        """Write screened rows once, split by outcome, and read them back. Those of a bucketed table must be aligned.
+    def stage_rows(self, staging: Location, table: Table, screened: DataFrame, n_rows: int) -> DataFrame:
+        """Write about ``n_rows`` screened rows once, split by outcome, and read them back.
 
-        Publishing moves the accepted ones into the table and quarantines the rest.
+        Those of a table that is bucketed by its primary key must be aligned. Publishing moves the accepted ones into
+        the table and quarantines the rest.
         """
-        rows, folder = conform(screened, table.columns | {POSITION: "bigint", REASON: "string"}), staging / ROWS
-        split = rows.withColumn("accepted", F.col(REASON).isNull())
-        if table.bucketed:
+        rows = conform(screened.withColumn("is_stub", F.lit(False)), table.columns | LINEAGE | {REASON: "string"})
+        split, folder = rows.withColumn("accepted", F.col(REASON).isNull()), staging / ROWS
+        if table.is_fact:
+            self.fit_buckets(table, n_rows)
+            with OwnedFolder(staging, "hot-keys") as scratch:
+                split = self.buckets[table.name].align_facts(split, n_rows, scratch)
+                self.buckets[table.name].write(split, folder, "accepted", APART)
+        elif table.bucket_key:
             self.buckets[table.name].write(split, folder, "accepted")
         else:
             split.write.partitionBy("accepted").parquet(folder.uri)
         return self.spark.read.schema(split.schema).parquet(folder.uri)
 
-    def stage_stubs(self, staging: Location, parent: Table, children: DataFrame, known: DataFrame) -> int:
-        """Write a key-only row for each key that ``children`` name and ``known`` lacks, and count them."""
-        buckets = self.buckets[parent.name]
+    def stage_stubs(
+        self, staging: Location, parent: Table, children: DataFrame, known: DataFrame, n_rows: int, day: date | None
+    ) -> int:
+        """Write a key-only row for each key that the ``n_rows`` ``children`` name and ``known`` lacks; count them."""
         # If the parent is still empty, its children tell more about its future size than its stubs do.
-        missing = missing_parents(children, parent.key, known, buckets.fit(children))
-        buckets.write(buckets.align(conform(missing, parent.columns)), staging / STUBS / parent.name)
+        missing = missing_parents(children, parent.key, known, self.fit_buckets(parent, n_rows), n_rows)
+        stubs = conform(missing.withColumns({DELTA_DATE: F.lit(day), "is_stub": F.lit(True)}), parent.columns | LINEAGE)
+        buckets = self.buckets[parent.name]
+        buckets.write(buckets.align(stubs), staging / STUBS / parent.name)
         return self.staged_stubs(staging, parent).count()
 
     def staged_stubs(self, staging: Location, parent: Table) -> DataFrame:
         """The keys that :meth:`stage_stubs` has written."""
-        schema = ddl({parent.key: parent.columns[parent.key]})
-        return self.spark.read.schema(schema).parquet((staging / STUBS / parent.name).uri)
+        return self._read(staging / STUBS / parent.name, {parent.key: parent.columns[parent.key]})
 
     def publish(self, staging: OwnedFolder, receipt: Receipt) -> Receipt:
         """Make a completely staged load part of the warehouse, unless another run has got there first."""
@@ -192,23 +261,40 @@ class Warehouse:
 
         _move_remaining(staging / ROWS / "accepted=true", self.folder_of(receipt.table) / partition)
         _move_remaining(staging / ROWS / "accepted=false", self.root / QUARANTINE / receipt.table / partition)
-        for zone in (INVALID_TIMES, NORMALIZED):
+        for zone in (INVALID_TIMES, NORMALIZED, ARCHIVE, OFFERED, RELEASED):
             _move_remaining(staging / zone, self.root / zone / receipt.table / partition)
+        for name in receipt.rewritten:
+            _move_remaining(staging / REWRITTEN / name, self.folder_of(name, generations_ahead=1))
         if self.database:
-            for name in (receipt.table, *receipt.stubs):
+            for name in TABLES_BY_NAME.keys() & {receipt.table, *receipt.stubs}:
                 self.spark.catalog.refreshTable(f"{self.database}.{name}")
         self.progress(receipt, Step.ROWS_STORED)
 
         recorded = self.ledger.record(receipt, staging)
+        if receipt.rewritten:
+            self._open_buckets()
+            for name in receipt.rewritten if self.database else ():
+                self.declare(TABLES_BY_NAME[name])
         self.progress(recorded, Step.RECORDED)
         return recorded
 
-    def _read(self, folder: Location, columns: Columns) -> DataFrame:
-        schema = ddl(columns | {"batch": "string", "load": "string"})
-        exists = folder.exists()
-        rows = self.spark.read.schema(schema).parquet(folder.uri) if exists else small_frame(self.spark, [], schema)
+    def _open_buckets(self) -> None:
+        bucketed = (table for table in TABLES if table.bucket_key)
+        self.buckets = {table.name: Buckets(self.folder_of(table.name), table.bucket_key) for table in bucketed}
+
+    def _read_zone(self, zone: str, table: Table, columns: Columns) -> DataFrame:
+        rows = self._read(self.root / zone / table.name, columns | {"batch": "string", "load": "string"})
         return rows.withColumn(DELTA_DATE, label_day("batch"))
 
+    def _read(self, folder: Location, columns: Columns, **options) -> DataFrame:
+        if not folder.exists():
+            return small_frame(self.spark, [], ddl(columns))
+        return self.spark.read.schema(ddl(columns)).parquet(folder.uri, **options)
+
+
+def _with_lineage(table: Table, lineage: tuple[str, ...]) -> Columns:
+    return table.columns | {name: LINEAGE[name] for name in lineage}
+
 
 def _move_remaining(source: Location, target: Location) -> None:
     """Move whatever is still at ``source``. On an object store, an interrupted rename leaves some files behind."""

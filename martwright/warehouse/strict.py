@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from martwright.functions.batches import batch_name
+from martwright.functions.columns import fingerprint
 from martwright.operators.cleaning import conform
+from martwright.operators.contents import PRINT, content_of
 from martwright.operators.integrity import count_key_defects
 from martwright.operators.joins import unseen
 from martwright.runtime import cached
@@ -29,13 +31,17 @@ def load_or_reject(target: KeyedTable, rows: DataFrame, day: date | None) -> Ver
     """Append the rows with unseen keys, unless a key is null or repeated within the batch: then store nothing.
 
     The batch is staged in the target's types for the duration of the call. Offering it again adds nothing and
-    returns the same verdict.
+    returns the same verdict. A day that was loaded is closed, so offering other rows for it is an error.
     """
     batch = batch_name(day)
     with cached(conform(rows, target.columns)) as staged:
+        content = content_of(staged.select(fingerprint(staged.columns).alias(PRINT)))
+        if target.notes().get(batch, content) != content:
+            raise ValueError(f"batch {batch} differs from the one that was loaded")
         defects = count_key_defects(staged, target.key).first()
         if defects.n_null_keys or defects.n_repeated_keys:
             return Verdict(*defects, accepted=False, n_inserted=0)
         if not target.has(batch):
-            target.write(batch, unseen(target.buckets.align(staged), target.read_by_key(), target.key))
+            target.fold(before=batch)
+            target.write(batch, unseen(target.buckets.align(staged), target.matching(staged), target.key), content)
     return Verdict(*defects, accepted=True, n_inserted=target.read([batch]).count())

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.batches import batch_day, batch_name
 from martwright.operators.cleaning import parse_times
+from martwright.operators.contents import content_of, row_print
 from martwright.operators.rows import first_per_id, keep_last, last_per_id
-from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, Columns
+from martwright.schemas import DELTA_DATE, ORDER_TIMES, POSITION, RAW_CUSTOMERS, RAW_ORDERS, Columns
 from martwright.sources.files import Location
 from martwright.sources.versions import KeyedTable
 from martwright.warehouse.model import DATA_ORDER
@@ -22,7 +23,7 @@ class UpsertTable:
     """A keyed table that stores the rows which each batch changed; readers see the last version of each.
 
     A merge therefore shuffles and writes as much as the batch holds, however large the table is, and a merge that
-    fails leaves the table as it was.
+    fails leaves the table as it was. Every so often the piled-up changes are folded into the current rows.
     """
 
     def __init__(self, folder: Location, key: str, columns: Columns):
@@ -30,18 +31,26 @@ class UpsertTable:
         self.columns = columns
         self.changes = KeyedTable(folder, key, columns | {_REVISION: "int"})
 
-    def has(self, day: date | None) -> bool:
-        """Whether the batch of ``day`` has been merged."""
-        return self.changes.has(batch_name(day))
+    def contents(self) -> dict[str, set[str]]:
+        """The content that each merged batch had."""
+        return {batch: {content} for batch, content in self.changes.notes().items()}
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key occurs in ``keys``."""
-        versions = self.changes.read_by_key() if keys is None else self.changes.matching(keys)
-        return keep_last(versions, self.key, order_by=_REVISION).select(*self.columns)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self.changes.read_by_key()).select(*self.columns)
 
-    def write(self, batch: str, changed: DataFrame) -> None:
+    def before(self, batch: str, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``keys``, as ``batch`` finds them. That must be a new batch or the last one."""
+        self.changes.fold(batch, self._latest)
+        return self._latest(self.changes.matching(keys, without=batch)).select(*self.columns)
+
+    def write(self, batch: str, changed: DataFrame, content: str = "") -> None:
         """Store the new versions of the rows that a batch changes."""
-        self.changes.write(batch, changed.withColumn(_REVISION, F.lit(len(self.changes.batches()))))
+        revision = len(set(self.changes.batches()) - {batch})
+        self.changes.write(batch, changed.withColumn(_REVISION, F.lit(revision)), content)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return keep_last(versions, self.key, order_by=_REVISION)
 
 
 def current_orders(spark: SparkSession, location: str) -> UpsertTable:
@@ -52,14 +61,15 @@ def current_orders(spark: SparkSession, location: str) -> UpsertTable:
 
 def upsert_orders(table: UpsertTable, raw: DataFrame, day: date | None) -> None:
     """Insert or replace each order of a batch by its last row. ``n_updates`` counts the batches that changed it."""
-    if not _is_next(table, day):
+    offered = content_of(raw.select(row_print(RAW_ORDERS)))
+    if not _needs_merging(table, day, offered):
         return
     content = F.struct(*[name for name in DATA_ORDER.columns if name != "order_id"])
     incoming = last_per_id(parse_times(raw, ORDER_TIMES), "order_id")
-    stored = table.read(raw).select("order_id", content.alias("stored"), "n_updates")
+    stored = table.before(batch_name(day), raw).select("order_id", content.alias("stored"), "n_updates")
     n_updates = F.coalesce(F.col("n_updates") + (content != F.col("stored")).cast("int"), F.lit(0))
-    merged = incoming.join(stored, "order_id", "left")
-    table.write(batch_name(day), merged.withColumns({"n_updates": n_updates, DELTA_DATE: F.lit(day).cast("date")}))
+    history = {"n_updates": n_updates, DELTA_DATE: F.lit(day).cast("date")}
+    table.write(batch_name(day), incoming.join(stored, "order_id", "left").withColumns(history), offered)
 
 
 def completed_customers(spark: SparkSession, location: str) -> UpsertTable:
@@ -80,12 +90,14 @@ def complete_customers(table: UpsertTable, customers: DataFrame, orders: DataFra
     A customer's first real row inserts them ('direct') or fills in their stub ('completed'), and is final. A
     customer whom only orders name becomes a 'stub'.
     """
-    if not _is_next(table, day):
+    prints = customers.select(row_print(RAW_CUSTOMERS)), orders.select(row_print(RAW_ORDERS))
+    offered = "+".join(map(content_of, prints))
+    if not _needs_merging(table, day, offered):
         return
     fields = customers.selectExpr(POSITION, "customer_id", "customer_unique_id", "customer_zip_code_prefix AS zip_code")
     # A mention in an order has no position, so it counts as a customer's first row only if there is no other.
     mentions = fields.unionByName(orders.select("customer_id"), allowMissingColumns=True)
-    stored = table.read(mentions).selectExpr("customer_id", "origin AS stored_as")
+    stored = table.before(batch_name(day), mentions).selectExpr("customer_id", "origin AS stored_as")
     merged = first_per_id(mentions, "customer_id").join(stored, "customer_id", "left")
 
     is_real, is_new = F.col(POSITION).isNotNull(), F.col("stored_as").isNull()
@@ -94,14 +106,15 @@ def complete_customers(table: UpsertTable, customers: DataFrame, orders: DataFra
         "origin": F.when(completes, "completed").when(is_real, "direct").otherwise("stub"),
         "completed_on": F.when(completes, F.lit(day).cast("date")),
     }
-    table.write(batch_name(day), merged.where(is_new | completes).withColumns(outcome))
+    table.write(batch_name(day), merged.where(is_new | completes).withColumns(outcome), offered)
 
 
-def _is_next(table: UpsertTable, day: date | None) -> bool:
-    """False for a batch that was merged before. An unmerged batch must not be older than a merged one."""
-    merged = [batch_day(name) or date.min for name in table.changes.batches()]
-    if (day or date.min) in merged:
+def _needs_merging(table: UpsertTable, day: date | None, content: str) -> bool:
+    """False for a replay. The last batch is merged anew if its rows have changed; any older one is refused."""
+    merged = table.changes.notes()
+    if merged.get(batch_name(day)) == content:
         return False
-    if merged and (day or date.min) < max(merged):
-        raise ValueError(f"batch {batch_name(day)} is older than the merged batch {max(merged)}")
+    latest = max((batch_day(name) or date.min for name in merged), default=date.min)
+    if (day or date.min) < latest or batch_name(day) in table.changes.folded:
+        raise ValueError(f"batch {batch_name(day)} has new rows but is older than others that were merged")
     return True

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from martwright import schemas
 from martwright.functions.batches import batch_rank
 from martwright.operators.integrity import accepted
-from martwright.operators.joins import distinct_keys
+from martwright.operators.joins import distinct_keys, lookup
 from martwright.operators.rows import first_per_id
 from martwright.runtime import materialize
 from martwright.schemas import POSITION
-from martwright.sources.bucketed import Buckets
 from martwright.sources.extracts import Extracts
-from martwright.sources.files import Location
 from martwright.warehouse import cleaning
 
 
@@ -72,14 +70,8 @@ def order_ids(extracts: Extracts) -> DataFrame:
     return distinct_keys(extracts.initial(schemas.RAW_ORDERS), "order_id")
 
 
-def order_arrivals(extracts: Extracts, folder: Location, n_buckets: int) -> DataFrame:
-    """Every order id with the rank of its first batch as ``arrival``.
-
-    The result is stored in ``folder``, bucketed like the order table, so that the ids are shuffled only once
-    however many batches are checked against them.
-    """
-    orders = extracts.read(schemas.RAW_ORDERS).where(F.col("order_id").isNotNull())
-    arrivals = orders.groupBy("order_id").agg(F.min(batch_rank()).alias("arrival"))
-    buckets = Buckets(folder, "order_id", n_buckets)
-    buckets.write(buckets.align(arrivals), folder)
-    return buckets.read(dict(arrivals.dtypes))
+def order_arrivals(extracts: Extracts, facts: DataFrame) -> DataFrame:
+    """The order ids that ``facts`` name, each with the rank of the first batch that held the order as ``arrival``."""
+    orders = extracts.read(schemas.RAW_ORDERS).select("order_id", batch_rank().alias("arrival"))
+    named = lookup(orders, materialize(distinct_keys(facts, "order_id")), "order_id", "left_semi")
+    return named.groupBy("order_id").agg(F.min("arrival").alias("arrival"))

@@ -111,11 +111,12 @@ def files_below(folder: Path) -> dict[str, int]:
     return {str(file): file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
-def write_csv_file(path: Path, columns: Iterable[str], rows: list[dict]) -> None:
-    """Write rows as another system would: CRLF line ends, text in quotes and null as an empty field."""
+def write_csv_file(path: Path, columns: Iterable[str], rows: list[dict], record_end: str = "\r\n") -> None:
+    """Write rows as another system would: text in quotes and null as an empty field."""
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, list(columns), restval=None, extrasaction="ignore", quoting=csv.QUOTE_STRINGS)
+        dialect = {"quoting": csv.QUOTE_STRINGS, "lineterminator": record_end}
+        writer = csv.DictWriter(file, list(columns), restval=None, extrasaction="ignore", **dialect)
         writer.writeheader()
         writer.writerows(rows)
 

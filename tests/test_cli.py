@@ -7,6 +7,7 @@ import json
 import pytest
 
 from martwright.cli import main
+from martwright.streaming.loads import mark_complete
 from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, TABLES
 from martwright.warehouse.store import Warehouse
 from tests.small_shop import MONDAY, SHOP, TUESDAY, contents, drop_file
@@ -42,11 +43,15 @@ def test_daily_operation(spark, run, loaded, tmp_path):
     orders, reviews = tmp_path / "orders", tmp_path / "reviews"
     drop_file(orders / "next.csv", DATA_ORDER, TUESDAY)
     drop_file(reviews / "next.csv", DATA_REVIEW, MONDAY)
+    mark_complete(spark, str(orders), DATA_ORDER, TUESDAY)
     run("stream", "--drop", f"data_order={orders}", "--warehouse", loaded, "--checkpoint", tmp_path / "progress")
     assert Warehouse(spark, loaded).read(DATA_ORDER).count() == 5
     assert "shipped" in run("monitor", "daily-status", "--orders", orders, "--state", tmp_path / "status")
     assert "waited" in run("hold-reviews", "--orders", orders, "--reviews", reviews, "--state", tmp_path / "held")
 
+    assert "payment: 0 rows released" in run("release", "--warehouse", loaded)
+    assert "data_order" in run("compact", "--warehouse", loaded)
+    assert "São Paulo" in run("mart", tmp_path / "mart", "--warehouse", loaded)
     assert "already_stored" in run("inspect", "quarantine", "--warehouse", loaded)
     assert "exported" in run("export", "data_order", tmp_path / "export", "--warehouse", loaded)
     assert "skipped" in run("export", "data_order", tmp_path / "export", "--warehouse", loaded)

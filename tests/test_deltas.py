@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from martwright.plans import deltas
 from martwright.schemas import RAW_CUSTOMERS, RAW_ORDERS, RAW_REVIEWS
+from martwright.sources import bucketed
 from martwright.sources.extracts import Extracts
 from martwright.warehouse import inspection, upserts
 from martwright.warehouse.catalog import create_tables
+from martwright.warehouse.compaction import compact
 from martwright.warehouse.drop_folder import DELTA_TABLES, apply_deltas, delta_report
 from martwright.warehouse.loading import Batch, load_batches
 from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, PAYMENT
@@ -65,8 +67,8 @@ def test_stored_rows_win_and_review_ids_continue(merged):
 
 def test_the_archive_holds_each_whole_cleaned_batch(merged):
     archive = merged.archive(DATA_ORDER)
-    assert archive.batches() == [str(MONDAY), str(TUESDAY)]
-    assert rows_of(archive.read([str(MONDAY)]).select("order_id")) == [("o1",), ("o3",), ("o4",)]
+    expected = [(MONDAY, "o1"), (MONDAY, "o3"), (MONDAY, "o4"), (TUESDAY, "o5")]
+    assert rows_of(archive.select("delta_date", "order_id")) == expected
 
 
 def test_stops_between_related_writes_lose_and_double_nothing(spark, loaded, drops, merged):
@@ -94,7 +96,7 @@ def test_a_file_that_replaces_a_consumed_one_is_a_further_delivery(spark, loaded
 
 def test_a_dropped_file_is_known_by_its_content_not_its_size_or_age(spark, loaded, tmp_path):
     file = tmp_path / "today" / "data_review.csv"
-    for age, score in enumerate([3, 3, 4, 3]):
+    for age, score in [(1, 3), (2, 3), (1, 4), (3, 3)]:
         write_csv_file(file, RAW_REVIEWS.fields, [review("o1", score)])
         os.utime(file, (age, age))
         apply_deltas(Warehouse(spark, loaded), str(file.parent), day=MONDAY)
@@ -103,6 +105,7 @@ def test_a_dropped_file_is_known_by_its_content_not_its_size_or_age(spark, loade
 
 
 def test_the_buckets_stay_as_they_are_when_the_session_changes(spark, loaded, drops, merged, configure):
+    compact(Warehouse(spark, loaded), coming={CUSTOMER: 40_000})
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     warehouse = create_tables(spark, "resized", loaded)
     apply_deltas(warehouse, drops)
@@ -112,6 +115,14 @@ def test_the_buckets_stay_as_they_are_when_the_session_changes(spark, loaded, dr
         assert rows_of(found) == [(key,)]
 
 
+def test_a_table_that_outgrows_its_buckets_gets_more_on_the_way(spark, loaded, drops, merged, monkeypatch):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 1)
+    apply_deltas(Warehouse(spark, loaded), drops)
+    grown = Warehouse(spark, loaded)
+    assert grown.n_buckets(DATA_ORDER) == grown.n_buckets(DATA_REVIEW) == 5
+    assert contents(grown) == contents(merged)
+
+
 def test_other_tables_take_deltas_on_request(spark, loaded, drops):
     warehouse = Warehouse(spark, loaded)
     apply_deltas(warehouse, drops, tables=(DATA_ORDER, PAYMENT))
@@ -126,10 +137,10 @@ def test_an_overtaken_run_publishes_nothing(spark, shop, loaded):
     batch = Batch(CUSTOMER, Extracts(spark, shop).batch(RAW_CUSTOMERS, MONDAY), MONDAY)
     slow, fast = Warehouse(spark, loaded), Warehouse(spark, loaded)
     load_batches(fast, [batch])
-    before = files_below(Path(loaded, "tables"))
+    before = files_below(Path(loaded))
     with pytest.raises(ConcurrentWrite):
         load_batches(slow, [batch])
-    assert files_below(Path(loaded, "tables")) == before
+    assert files_below(Path(loaded)) == before
     assert not files_below(Path(loaded, "staging"))
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from martwright.plans import estimates
 from tests.odd_extracts import odd_rows
+from tests.small_shop import MONDAY
 from tests.support import files_below, rows_of, run_sql, write_extracts
 
 
@@ -87,3 +88,11 @@ def test_running_buyers_need_no_earlier_batch_again(spark, odd, tmp_path):
     continued = estimates.approx_buyers_across_deltas(spark, later, str(store))
     assert rows_of(continued) == rows_of(estimates.approx_buyers_across_deltas(spark, odd))
     assert stored.items() <= files_below(store).items()
+
+
+def test_buyers_added_to_a_sketched_day_are_counted(spark, tmp_path):
+    buyers = [{"customer_unique_id": name, "customer_state": "SP", "delta_date": MONDAY} for name in "abc"]
+    for size in (2, 3):
+        source = write_extracts(tmp_path / str(size), raw_customers=buyers[:size])
+        found = estimates.approx_buyers_across_deltas(spark, source, str(tmp_path / "sketches"))
+        assert rows_of(found) == [(str(MONDAY), "SP", size, size)]

@@ -81,7 +81,7 @@ def test_a_rename_that_was_cut_short_is_completed(spark, shop, first_load, tmp_p
         load_initial(stopping, Extracts(spark, shop), [ITEM])
     # An object store renames by copying and then deleting, so a stop can leave the files in both places.
     [staged] = tmp_path.glob("staging/*/rows/accepted=true")
-    shutil.copytree(staged, tmp_path / "tables/item/batch=initial/load=item-0")
+    shutil.copytree(staged, tmp_path / "tables/item/generation=0/batch=initial/load=item-0")
 
     restarted = Warehouse(spark, str(tmp_path))
     restarted.finish_interrupted()

@@ -21,7 +21,7 @@ def test_job_matches_its_sql(spark, name, sample, odd, empty):
     assert_job_matches_sql(spark, JOBS[name], sql_of(name), [sample, odd, empty])
 
 
-def test_only_estimates_and_iterative_jobs_lack_sql():
+def test_only_estimates_iterative_jobs_and_file_counts_lack_sql():
     inexact = {name for name, job in JOBS.items() if job.__module__.endswith(("estimates", "predictions"))}
     iterative = {"cluster_delivery_zones", "trim_outliers_until_stable"}
-    assert {name for name in JOBS if not sql_of(name)} == inexact | iterative
+    assert {name for name in JOBS if not sql_of(name)} == inexact | iterative | {"compact_warehouse"}

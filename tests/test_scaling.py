@@ -8,13 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.cli import JOBS
+from martwright.functions.batches import in_batches
 from martwright.operators import integrity, quantiles, rows
 from martwright.operators.joins import lookup
 from martwright.plans.serving import cluster_order_facts
-from martwright.sources.bucketed import Buckets, read_bucketed, write_bucketed
+from martwright.sources import bucketed
+from martwright.sources.bucketed import APART, Buckets, bucket_count
 from martwright.sources.files import Location
-from martwright.warehouse.model import CUSTOMER
+from martwright.sources.versions import MAX_UNFOLDED_BATCHES
+from martwright.warehouse.compaction import compact
+from martwright.warehouse.mart import items_with_orders
+from martwright.warehouse.model import CUSTOMER, DATA_ORDER
+from martwright.warehouse.store import Warehouse
 from martwright.warehouse.upserts import UpsertTable
+from tests.small_shop import MONDAY
 from tests.support import executed_plan, rows_of
 
 N_ROWS = 90_000
@@ -42,6 +49,14 @@ def facts(spark, configure):
     return numbers.select(F.col("id").alias("src_pos"), key.alias("key"), F.rand(1).alias("x"))
 
 
+@pytest.fixture
+def rebucketed(spark, loaded, monkeypatch):
+    """The small shop's warehouse with several buckets per table."""
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 1)
+    compact(Warehouse(spark, loaded))
+    return Warehouse(spark, loaded)
+
+
 def largest_share(df):
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = df.withColumn("task", F.spark_partition_id()).toPandas().task
@@ -78,22 +93,22 @@ def test_salting_a_hot_key_changes_no_verdict(facts, frame, hot_key):
     assert largest_share(screened) < 0.05
 
 
-def test_a_batch_is_checked_without_shuffling_the_stored_table(first_load, facts):
-    batch, stored = facts.withColumnRenamed("key", "customer_id"), first_load.read_by_key(CUSTOMER)
-    arguments = batch, "customer_id", stored, first_load.n_buckets(CUSTOMER)
+def test_a_batch_is_checked_without_shuffling_or_sorting_the_stored_table(rebucketed, facts):
+    batch, stored = facts.withColumnRenamed("key", "customer_id"), rebucketed.read_by_key(CUSTOMER)
+    arguments = batch, "customer_id", stored, rebucketed.n_buckets(CUSTOMER), N_ROWS
     plan = executed_plan(integrity.screen_primary_key(*arguments))
     assert "Bucketed: true" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+    assert "LeftOuter, BuildLeft" in plan and plan.count("Sort [") == 1
     # Spark turns a bucketed scan off if it shuffles the rows after all.
-    assert "Bucketed: true" in executed_plan(integrity.missing_parents(*arguments))
+    plan = executed_plan(integrity.missing_parents(*arguments))
+    assert "Bucketed: true" in plan and "Sort" not in plan
 
 
-def test_a_table_gets_buckets_to_suit_its_first_batch(spark, configure, tmp_path):
+def test_buckets_follow_the_data_and_not_the_session(spark):
     n_cores = spark.sparkContext.defaultParallelism
-    configure({"spark.sql.shuffle.partitions": str(3 * n_cores)})
-    batches = [spark.range(size * n_cores) for size in (1, 1_000_000, 5_000_000)]
-    counts = [Buckets(Location(spark, str(tmp_path)), "id").fit(batch) for batch in batches]
-    assert counts == [n_cores, 2 * n_cores, 3 * n_cores]
+    sizes = 0, 100_000 * n_cores, 1_000_000 * n_cores, 5_000_000_000
+    assert [bucket_count(spark, size) for size in sizes] == [1, n_cores, 2 * n_cores, 10_000]
 
 
 def test_stored_versions_are_matched_and_merged_without_a_shuffle(spark, facts, tmp_path):
@@ -101,11 +116,28 @@ def test_stored_versions_are_matched_and_merged_without_a_shuffle(spark, facts,
     table.write("first", facts.where("src_pos < 200"))
     table.write("second", facts.where("src_pos BETWEEN 100 AND 299"))
     assert "Exchange" not in executed_plan(table.read())
-    matched = table.read(facts.where("src_pos >= 299"))
+    matched = table.before("third", facts.where("src_pos >= 299"))
     assert "Bucketed: true" in executed_plan(matched)
     assert rows_of(matched.select("src_pos")) == [(299,)]
 
 
+def test_a_merge_opens_a_bounded_number_of_files_however_many_came_before(spark, tmp_path):
+    def opened():
+        return UpsertTable(Location(spark, str(tmp_path)), "id", {"id": "bigint", "day": "int"})
+
+    table = opened()
+    for day in range(50):
+        changed = spark.range(day, day + 2, numPartitions=1).withColumn("day", F.lit(day))
+        assert len(table.before(f"{day:02d}", changed).inputFiles()) <= MAX_UNFOLDED_BATCHES
+        table.write(f"{day:02d}", changed, str(day))
+    assert rows_of(opened().read()) == [(key, min(key, 49)) for key in range(51)]
+    assert opened().contents() == {f"{day:02d}": {str(day)} for day in range(50)}
+
+
+def test_stored_items_meet_their_orders_without_a_shuffle(rebucketed, facts):
+    assert "Exchange" not in executed_plan(items_with_orders(rebucketed, rebucketed.read_by_key(DATA_ORDER)))
+
+
 def test_rows_are_reduced_before_they_are_shuffled(facts):
     assert "partial_min_by" in executed_plan(rows.keep_first(facts, "key"))
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(rows.first_rows(facts, ["key"], 2)))
@@ -123,19 +155,26 @@ def test_the_order_summary_needs_no_shuffle(spark, sample, configure):
     assert "Exchange" not in executed_plan(cluster_order_facts(spark, sample))
 
 
-def test_an_oversized_bucket_is_read_by_many_tasks(spark, facts):
-    def is_read_by_bucket(key):
-        write_bucketed(facts, f"by_{key}", key, 16)
-        table = read_bucketed(spark, f"by_{key}", oversized_bytes=1000)
-        return "Exchange" not in executed_plan(table.groupBy(key).count())
+def test_hot_and_null_keys_are_stored_apart_and_still_count(spark, facts, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 1_000)
+    first = facts.withColumn("key", F.when(F.col("src_pos") % 10 != 1, F.col("key")))
+    second, buckets = first.where("src_pos < 7"), Buckets(Location(spark, str(tmp_path)), "key", 16)
+    assert largest_share(buckets.align_facts(first, N_ROWS)) < 0.15
+    for name, batch, size in (("first", first, N_ROWS), ("second", second, 7)):
+        buckets.write(buckets.align_facts(batch, size), buckets.folder / name, APART)
 
-    assert is_read_by_bucket("src_pos")
-    assert not is_read_by_bucket("key")
+    stored = buckets.read_facts(dict(facts.dtypes))
+    assert rows_of(stored.apart.groupBy("key").count()) == [(None, 9_001), ("hot", 27_000)]
+    assert "Exchange" not in executed_plan(stored.ordinary.groupBy("key").count())
+    totals = stored.add_totals(second.select("key").distinct(), {"n": F.lit(1)})
+    assert rows_of(totals) == [(None, None), ("2", 2), ("4", 2), ("5", 2), ("hot", 27_003)]
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert "GreaterThan(freight_value,100.0)" in executed_plan(JOBS["high_freight_items"](spark, sample))
+    new_days = spark.read.parquet(f"{sample}/raw_customers.parquet").where(in_batches([None, MONDAY]))
+    assert "PushedFilters: [Or(EqualTo(delta_date,2024-03-04),IsNull(delta_date))]" in executed_plan(new_days)
     assert "review_comment" not in executed_plan(JOBS["customer_satisfaction"](spark, sample))
 
 

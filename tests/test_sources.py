@@ -36,6 +36,34 @@ def test_any_text_survives_csv(spark, frame, tmp_path):
     assert rows_of(csv.read_csv(spark, str(tmp_path / "out"), dict(df.dtypes))) == rows_of(df)
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("texts", [["a\r\nb", "a\nb", "a\rb", '"\r\n', "end\r", " "], ['say "so", \\', " ", "", "#\0"]])
+def test_files_of_other_systems_keep_their_line_breaks(spark, tmp_path, record_end, texts):
+    rows = [{"id": number, "text": text} for number, text in enumerate([*texts, None])]
+    write_csv_file(tmp_path / "in.csv", ["id", "text"], rows, record_end)
+    found = csv.read_csv(spark, str(tmp_path / "in.csv"), {"id": "int", "text": "string"})
+    assert rows_of(found) == [tuple(row.values()) for row in rows]
+
+
+def test_one_folder_may_mix_record_ends(spark, tmp_path):
+    for name, end in (("a.csv", "\r\n"), ("b.csv", "\n")):
+        (tmp_path / name).write_bytes(f'text,file{end}"x\r\ny\nz",{name}{end}plain,{name}{end}'.encode())
+    found = csv.read_csv(spark, str(tmp_path), {"text": "string", "file": "string"})
+    assert rows_of(found) == [(text, name) for text in ("plain", "x\r\ny\nz") for name in ("a.csv", "b.csv")]
+
+
+def test_orders_are_split_over_tasks_although_reviews_span_lines(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    n_tasks = []
+    for extract in (RAW_ORDERS, RAW_REVIEWS):
+        rows = [{"order_id": str(number), "review_comment_title": "two\nlines"} for number in range(500)]
+        write_csv_file(tmp_path / f"{extract.name}.csv", extract.fields, rows)
+        assert Extracts(spark, str(tmp_path)).read(extract).where("src_pos = order_id").count() == 500
+        read = csv.read_csv(spark, str(tmp_path / f"{extract.name}.csv"), extract.fields)
+        n_tasks.append(read.select(F.spark_partition_id()).distinct().count())
+    assert n_tasks[0] > 5 and n_tasks[1] == 1
+
+
 def test_markers_are_null_in_numbers_and_on_request_in_text(spark, tmp_path):
     (tmp_path / "in.csv").write_text('zip,city\n01037,NA\nNA,"NULL"\n7, NA\n')
     columns, path = {"zip": "bigint", "city": "string"}, str(tmp_path / "in.csv")
@@ -104,7 +132,7 @@ def test_a_bucketed_read_skips_replaced_and_unfinished_versions(spark, tmp_path)
         table.write(batch, spark.range(key, key + 1))
     (tmp_path / "batch=c" / "version=1" / "_FINISHED").unlink()
     assert rows_of(table.read_by_key()) == [(1,), (3,)]
-    assert rows_of(table.read_by_key(["b"])) == [(3,)]
+    assert rows_of(table.read_by_key(without="a")) == [(3,)]
     assert not spark.catalog.listTables(pattern="martwright_*")
 
 
@@ -164,7 +192,7 @@ def test_a_database_load_is_all_or_nothing(spark):
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         publish(rows.union(rows.withColumn("name", F.lit("other"))))
     with pytest.raises(ValueError, match="exceeds"):
-        publish(rows.withColumn("name", F.repeat(F.lit("x"), 40_000)))
+        publish_table(rows.withColumn("name", F.repeat(F.lit("x"), 256)), database, "payment", "id", {"name": "kind"})
     assert read_table(spark, database, "payment", "id").count() == 2
 
     assert (publish(rows.union(rows)), publish(rows)) == (4, 0)
@@ -173,6 +201,12 @@ def test_a_database_load_is_all_or_nothing(spark):
     assert [table.TABLENAME for table in tables if table.TABLETYPE == "T"] == ["payment"]
 
 
+def test_a_text_of_any_length_is_published(spark):
+    database, rows = embedded_database(spark), spark.range(1).withColumn("name", F.repeat(F.lit("é"), 40_000))
+    assert publish_table(rows, database, "notes", "id") == 1
+    assert rows_of(read_table(spark, database, "notes", "id")) == rows_of(rows)
+
+
 def test_a_login_is_never_printed():
     # The password is made up for this test.
     assert "not-a-secret" not in repr(Database("jdbc:example", {"password": "not-a-secret"}))

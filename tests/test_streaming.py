@@ -14,7 +14,7 @@ from martwright.schemas import RAW_ORDERS, RAW_REVIEWS
 from martwright.sources.extracts import Extracts
 from martwright.sources.versions import BatchTable
 from martwright.streaming.early_reviews import EarlyReviews
-from martwright.streaming.loads import stream_deltas, stream_plain_files
+from martwright.streaming.loads import mark_complete, stream_deltas, stream_plain_files
 from martwright.streaming.monitors import DailyStatusMonitor, QualityMonitor, order_defects
 from martwright.warehouse.drop_folder import DELTA_TABLES
 from martwright.warehouse.inspection import customer_activity, reviews_with_customers
@@ -31,8 +31,8 @@ def crash_after_writing(monkeypatch):
     write = BatchTable.write
 
     def run(table_name, start):
-        def write_then_crash(table, batch, rows):
-            write(table, batch, rows)
+        def write_then_crash(table, *arguments):
+            write(table, *arguments)
             if table.folder.name == table_name:
                 raise OSError("machine lost")
 
@@ -50,6 +50,14 @@ def drop_days(root: Path, days, name="first"):
     return {table: str(root / table.name) for table in DELTA_TABLES}
 
 
+def complete_days(spark, root: Path, days):
+    folders = drop_days(root, days)
+    for day in days:
+        for table, folder in folders.items():
+            mark_complete(spark, folder, table, day)
+    return folders
+
+
 def assert_all_deltas_applied(warehouse):
     activity = customer_activity(warehouse).select("customer_id", "is_stub", "n_orders", "n_reviews")
     assert rows_of(activity) == [("c1", False, 2, 2), ("c2", True, 1, 0), ("c3", False, 1, 1), ("c4", True, 1, 0)]
@@ -60,13 +68,13 @@ def assert_all_deltas_applied(warehouse):
 @pytest.mark.parametrize("waves", [[[MONDAY, TUESDAY]], [[MONDAY], [TUESDAY]]])
 def test_days_may_be_picked_up_singly_or_together(spark, loaded, tmp_path, waves):
     for days in waves:
-        folders = drop_days(tmp_path, days)
+        folders = complete_days(spark, tmp_path, days)
         stream_deltas(Warehouse(spark, loaded), folders, str(tmp_path / "progress")).awaitTermination()
     assert_all_deltas_applied(Warehouse(spark, loaded))
 
 
 def test_replays_add_nothing_but_late_rows_of_a_finished_day_are_loaded(spark, loaded, tmp_path):
-    folders = drop_days(tmp_path, [MONDAY, TUESDAY])
+    folders = complete_days(spark, tmp_path, [MONDAY, TUESDAY])
     drop_days(tmp_path, [TUESDAY], "copy")
 
     def run(**options):
@@ -84,6 +92,8 @@ def test_replays_add_nothing_but_late_rows_of_a_finished_day_are_loaded(spark, l
     os.utime(late, (1_000_000, 1_000_000))
     run()
     assert rows_of(Warehouse(spark, loaded).read(DATA_REVIEW))[-1] == (3, "o2", 2, None)
+    archived = Warehouse(spark, loaded).archive(DATA_REVIEW).select("delta_date", "review_score")
+    assert rows_of(archived) == [(MONDAY, 2), (MONDAY, 3), (MONDAY, 4), (TUESDAY, 5)]
 
 
 def test_plain_files_are_dated_by_name_or_age_and_loaded_once(spark, loaded, tmp_path):
@@ -106,13 +116,17 @@ def test_plain_files_are_dated_by_name_or_age_and_loaded_once(spark, loaded, tmp
     assert rows_of(Warehouse(spark, loaded).read(DATA_REVIEW, "delta_date"))[-1] == (3, "o2", 2, None, date(2024, 3, 9))
 
 
-def test_streamed_orders_equal_merged_ones(spark, odd, tmp_path):
-    orders = odd_rows(seed=1)["raw_orders"]
-    for part in range(3):
-        write_csv_file(tmp_path / "orders" / f"{part}.csv", RAW_ORDERS.columns, orders[part::3])
+def test_days_whose_files_span_triggers_equal_merged_ones(spark, odd, tmp_path):
+    orders, folder = odd_rows(seed=1)["raw_orders"], tmp_path / "orders"
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    stream_deltas(warehouse, {DATA_ORDER: str(tmp_path / "orders")}, str(tmp_path / "progress")).awaitTermination()
+    for part, complete in enumerate([set(), set(DAYS)]):
+        assert warehouse.read(DATA_ORDER).isEmpty()
+        write_csv_file(folder / f"{part}.csv", RAW_ORDERS.columns, orders[part::2])
+        for day in complete:
+            mark_complete(spark, str(folder), DATA_ORDER, day)
+        stream_deltas(warehouse, {DATA_ORDER: str(folder)}, str(tmp_path / "progress")).awaitTermination()
     assert rows_of(warehouse.read(DATA_ORDER, "delta_date")) == rows_of(merge_order_deltas(spark, odd))
+    assert warehouse.archive(DATA_ORDER).count() == sum(bool(row["delta_date"]) for row in orders)
 
 
 @pytest.mark.parametrize("crash_at", ["orders", "released", "waiting"])
