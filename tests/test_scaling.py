@@ -134,8 +134,10 @@ def test_a_merge_opens_a_bounded_number_of_files_however_many_came_before(spark,
     assert opened().contents() == {f"{day:02d}": {str(day)} for day in range(50)}
 
 
-def test_stored_items_meet_their_orders_without_a_shuffle(rebucketed, facts):
-    assert "Exchange" not in executed_plan(items_with_orders(rebucketed, rebucketed.read_by_key(DATA_ORDER)))
+def test_ordinary_items_meet_their_orders_without_a_shuffle(rebucketed, facts):
+    plan = executed_plan(items_with_orders(rebucketed, rebucketed.read_by_key(DATA_ORDER)))
+    ordinary_branch = re.search(r"Union\n( +):.*\n(\1:.*\n)*", plan)[0]
+    assert ordinary_branch.count("Bucketed: true") == 2 and "Exchange" not in ordinary_branch
 
 
 def test_rows_are_reduced_before_they_are_shuffled(facts):
