@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from fractions import Fraction
 
@@ -35,6 +35,10 @@ from martwright.sources.files import Location
 # Shingles whose hash ends in a byte below this are probed. That is comfortably more than the quarter of its
 # shingles that a text must have to itself to be ruled out at the usual threshold.
 _PROBED_BELOW = 88
+
+_SUMMARY = "size long, digest long, checksum long"
+_PROBES = "digest long, probes array<long>"
+_WHOLE_SET = "size long, point array<long>, tokens array<long>"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -77,7 +81,8 @@ def drop_near_duplicates(
     key, rank = unused_name(docs, "_key"), unused_name(docs, "_rank")
     groups = _components(docs.select(number, text), threshold, width, TreeShape())
     firsts = materialize(groups.where("id = component_id").select(F.struct("id", "version").alias(key)))
-    kept = docs.withColumn(key, F.struct(number, F.xxhash64(text).alias("version"))).join(firsts, key, "left_semi")
+    keyed = docs.withColumn(key, F.struct(number, F.xxhash64(text).alias("version")))
+    kept = keyed.join(firsts, key, "left_semi")
     ranked = kept.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs))))
     return ranked.where(F.col(rank) == 1).drop(key, rank)
 
@@ -98,12 +103,12 @@ def _components(texts: DataFrame, threshold: float, width: int, shape: TreeShape
     spark, ratio = texts.sparkSession, Fraction(threshold).limit_denominator(10_000)
     texts = texts.where("id IS NOT NULL").withColumn("version", F.xxhash64("text"))
     with _short_lived_shuffles(spark):
-        with temporary_folder(spark, "probes") as folder:
-            summarised = texts.select("id", "version", _summary(F.col("text"), width).alias("summary"))
-            summaries = materialize(summarised.select("id", "version", "summary.*"), folder)
-            members = materialize(_one_per_id(summaries))
-            classes = materialize(_equal_sets(members))
-            suspects = materialize(_not_provably_alone(classes, summaries, ratio))
+        summarised = texts.select("id", "version", _per_set(_SUMMARY, _summarise, width).alias("summary"))
+        members = materialize(_one_per_id(summarised.select("id", "version", "summary.*")))
+        classes = materialize(_equal_sets(members))
+        # Hashing the texts again is cheaper in disk than storing their probes.
+        probed = texts.select("id", _per_set(_PROBES, _probe, width).alias("probed")).select("id", "probed.*")
+        suspects = materialize(_not_provably_alone(classes, probed, ratio))
         with temporary_folder(spark, "sets") as folder:
             sets = _stored_sets(texts, suspects, width, folder)
             points = sets.select("id", "size", "point").join(_trees(sets, ratio), "id")
@@ -135,13 +140,14 @@ def _equal_sets(members: DataFrame) -> DataFrame:
     return members.where("size > 0").groupBy("digest", "checksum", "size").agg(*first, F.count("*").alias("copies"))
 
 
-def _not_provably_alone(classes: DataFrame, summaries: DataFrame, threshold: Fraction) -> DataFrame:
+def _not_provably_alone(classes: DataFrame, probed: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that can still reach the threshold without those of their probes that no other set has.
 
     Whether a shingle is probed depends on its hash alone, so a probe that one set sends is truly its own. Own probes
     are counted per id, which proves nothing about an id with several texts.
     """
-    probes = summaries.select("id", "digest", F.explode("probes").alias("shingle"))
+    # A plain explode would add a filter on the array, for which Spark would hash the texts a second time.
+    probes = probed.select("id", "digest", F.explode_outer("probes").alias("shingle")).where("shingle IS NOT NULL")
     owners = probes.groupBy("shingle").agg(F.min("id").alias("id"), (F.min("digest") == F.max("digest")).alias("own"))
     counted = classes.join(owners.where("own").groupBy("id").count(), "id", "left")
     shareable = F.col("size") - F.coalesce(F.when(F.col("only_text"), F.col("count")), F.lit(0))
@@ -155,7 +161,7 @@ def _stored_sets(texts: DataFrame, suspects: DataFrame, width: int, folder: Loca
     distinct = buckets.align(sieve(texts, suspects, "id")).dropDuplicates(["id", "version"])
     # An equality of the versions would become a second join key, and cost another shuffle.
     chosen = distinct.join(suspects.withColumnRenamed("version", "wanted"), "id").where("version ^ wanted = 0")
-    described = chosen.select("id", "copies", _whole_set(F.col("text"), width).alias("set"))
+    described = chosen.select("id", "copies", _per_set(_WHOLE_SET, _spell_out, width).alias("set"))
     sets = described.select("id", "copies", "set.*")
     buckets.write(sets, folder)
     return buckets.read(dict(sets.dtypes))
@@ -170,7 +176,8 @@ def _trees(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     postings = sets.select("id", "size", F.explode("tokens").alias("shingle"))
     spread = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-    tallies = lookup(postings, spread.where("n > 1"), "shingle", "inner").groupBy("id", "size", "n", "first").count()
+    shared = materialize(spread.where("n > 1"))
+    tallies = lookup(postings, shared, "shingle", "inner").groupBy("id", "size", "n", "first").count()
     from_here_on = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("n"), "first"))
     is_early = from_here_on * threshold.denominator >= F.col("size") * threshold.numerator
     early = materialize(tallies.withColumn("early", is_early).where("early").select("id", "n", "first"))
@@ -179,35 +186,34 @@ def _trees(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return stars.toDF("id", "tree").union(stars.select("root", F.col("root").alias("tree")).distinct())
 
 
-def _summary(text: Column, width: int) -> Column:
-    """A set's ``size``, two sums that identify it, and its ``probes``."""
+def _per_set(fields: str, describe: Callable[[np.ndarray, np.ndarray], dict], width: int) -> Column:
+    """A struct of ``fields`` for each ``text``, which ``describe`` fills from the result of :func:`shingle_sets`."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        described = (describe(*shingle_sets(texts[rows], width)) for rows in chunks(texts, 1 << 18))
+        return pa.concat_arrays([pa.record_batch(columns).to_struct_array() for columns in described])
+
+    return F.arrow_udf(apply, fields)("text")
 
-    def summarise_chunk(texts: pa.Array) -> pa.Array:
-        shingles, sizes = shingle_sets(texts, width)
-        bounds, probed = offsets_of(sizes), np.flatnonzero(shingles.astype(np.uint8) < _PROBED_BELOW)
-        sums = [np.diff(offsets_of(values.view(np.int64))[bounds]) for values in (shingles, mix(shingles))]
-        probes = hash_lists(shingles[probed], np.searchsorted(probed, bounds))
-        return pa.StructArray.from_arrays([sizes, *sums, probes], ["size", "digest", "checksum", "probes"])
 
-    def summarise(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([summarise_chunk(texts[rows]) for rows in chunks(texts, 1 << 18)])
+def _summarise(shingles: np.ndarray, sizes: np.ndarray) -> dict:
+    """Each set's size and two sums that identify it."""
+    return {"size": sizes, "digest": _sums(shingles, sizes), "checksum": _sums(mix(shingles), sizes)}
 
-    return F.arrow_udf(summarise, "size long, digest long, checksum long, probes array<long>")(text)
 
+def _probe(shingles: np.ndarray, sizes: np.ndarray) -> dict:
+    probed = np.flatnonzero(shingles.astype(np.uint8) < _PROBED_BELOW)
+    probes = hash_lists(shingles[probed], np.searchsorted(probed, offsets_of(sizes)))
+    return {"digest": _sums(shingles, sizes), "probes": probes}
 
-def _whole_set(text: Column, width: int) -> Column:
-    """A set's ``size``, its ``point`` for the R-tree, and its ``tokens``."""
 
-    def describe_chunk(texts: pa.Array) -> pa.Array:
-        shingles, sizes = shingle_sets(texts, width)
-        points = hash_lists(count_vectors(shingles, sizes, POINT_BITS).ravel(), np.arange(len(sizes) + 1) << POINT_BITS)
-        tokens = hash_lists(shingles, offsets_of(sizes))
-        return pa.StructArray.from_arrays([sizes, points, tokens], ["size", "point", "tokens"])
+def _spell_out(shingles: np.ndarray, sizes: np.ndarray) -> dict:
+    points = hash_lists(count_vectors(shingles, sizes, POINT_BITS).ravel(), np.arange(len(sizes) + 1) << POINT_BITS)
+    return {"size": sizes, "point": points, "tokens": hash_lists(shingles, offsets_of(sizes))}
 
-    def describe(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([describe_chunk(texts[rows]) for rows in chunks(texts, 1 << 18)])
 
-    return F.arrow_udf(describe, "size long, point array<long>, tokens array<long>")(text)
+def _sums(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(hashes.view(np.int64))[offsets_of(sizes)])
 
 
 @contextmanager
