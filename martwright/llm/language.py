@@ -26,8 +26,8 @@ from martwright.runtime import materialize, temporary_folder
 UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Each distinct word in this much text is scored once.
-_TEXT_BYTES = 8 << 20
+# Each distinct word in this much text is counted or scored once. A task needs about twelve times as much memory.
+_TEXT_BYTES = 4 << 20
 # The most positions times languages in a lattice.
 _LATTICE_CELLS = 1 << 18
 
@@ -132,7 +132,7 @@ def _encoded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each language's words; the null word counts its texts."""
-    for batch in small_batches(batches, 2 * _TEXT_BYTES):
+    for batch in small_batches(batches, _TEXT_BYTES):
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             words, _ = _encoded_words(texts)
