@@ -68,6 +68,7 @@ _INSPECTIONS = {
     "quarantine": inspection.quarantine_summary,
 }
 _MONITORS = {"quality": QualityMonitor, "daily-status": DailyStatusMonitor}
+_RECORD_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -218,6 +219,7 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--database", help="catalog database to create or keep current")
     stream.add_argument("--interval", help="keep watching at this interval, such as '5 minutes'")
+    stream.add_argument("--record-end", choices=_RECORD_ENDS, help="of the files; keeps quoted line breaks as they are")
 
     parser = ArgumentParser(prog="martwright", description="Clean, load and profile marketplace data.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -290,7 +292,8 @@ def _table(name: str) -> Table:
 
 
 def _csv_format(args: Namespace) -> CsvFormat:
-    return CsvFormat(multiline=not args.single_line, markers_as_null=args.markers_as_null)
+    record_end = _RECORD_ENDS.get(getattr(args, "record_end", None))
+    return CsvFormat(False if args.single_line else None, args.markers_as_null, record_end)
 
 
 def _extracts(spark: SparkSession, args: Namespace) -> Extracts:

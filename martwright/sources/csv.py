@@ -43,10 +43,12 @@ class CsvFormat:
     ``multiline`` allows line breaks inside quotes, at the price that a file is read by a single task. By default a
     parallel scan finds out for each table whether it holds any; streams, which cannot look ahead, assume so.
     ``markers_as_null`` reads 'NA' and its like as null in text columns too; in other columns they always are.
+    ``record_end`` tells streams whether their files use LF or CRLF. Other reads find that out for each file.
     """
 
     multiline: bool | None = None
     markers_as_null: bool = False
+    record_end: str | None = None
 
     def options(self) -> dict:
         """Options for Spark's reader: a header that does not match the schema or a broken record is an error."""
@@ -97,10 +99,13 @@ def read_csv(
 def stream_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """Like :func:`read_csv`, as a stream of the files that appear anywhere below a folder.
 
-    A stream cannot look at a file first. Where records end in CRLF, a CRLF inside quotes therefore arrives as LF.
+    A stream cannot look at a file first. Where records end in CRLF, the format must say so, or a CRLF inside quotes
+    arrives as LF.
     """
-    reader = spark.readStream.schema(_as_text(columns)).options(**csv_format.options())
-    return csv_format.typed(reader.options(**WATCH_OPTIONS).csv(path), columns)
+    reader = spark.readStream.schema(_as_text(columns)).options(**csv_format.options(), **WATCH_OPTIONS)
+    if csv_format.record_end:
+        reader = reader.option("lineSep", csv_format.record_end)
+    return csv_format.typed(reader.csv(path), columns)
 
 
 def count_records(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> int:

@@ -7,10 +7,13 @@ import json
 import pytest
 
 from martwright.cli import main
+from martwright.schemas import RAW_ORDERS
+from martwright.sources import extracts
 from martwright.streaming.loads import mark_complete
 from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, TABLES
 from martwright.warehouse.store import Warehouse
 from tests.small_shop import MONDAY, SHOP, TUESDAY, contents, drop_file
+from tests.support import write_csv_file
 
 
 @pytest.fixture
@@ -58,6 +61,20 @@ def test_daily_operation(spark, run, loaded, tmp_path):
     assert "integer" in run("infer-types", reviews)
 
 
+def test_a_large_file_without_quoted_line_breaks_is_split_over_tasks(run, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    write_csv_file(tmp_path / "raw_orders.csv", RAW_ORDERS.fields, [{"order_id": str(n)} for n in range(500)])
+    read_csv, parsed = extracts.read_csv, []
+
+    def watched(*arguments, **options):
+        parsed.append(read_csv(*arguments, **options))
+        return parsed[-1]
+
+    monkeypatch.setattr(extracts, "read_csv", watched)
+    run("run", "preview_orders", "--source", tmp_path)
+    assert parsed[0].selectExpr("spark_partition_id()").distinct().count() > 5
+
+
 def test_any_csv_file_can_be_profiled(spark, run, tmp_path):
     (tmp_path / "parcels.csv").write_text("net.weight,carrier name\n1,a\n2,a\n3,b\n10,b\nNA,\nNA,\n")
     run("profile", tmp_path / "parcels.csv", "--output", tmp_path / "profile")

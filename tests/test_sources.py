@@ -17,6 +17,7 @@ from martwright.sources.database import Database, embedded_database, publish_tab
 from martwright.sources.extracts import Extracts
 from martwright.sources.files import Location
 from martwright.sources.versions import BatchTable, KeyedTable
+from martwright.streaming.files import start
 from martwright.warehouse import exchange
 from tests.support import files_below, rows_of, write_csv_file
 
@@ -45,6 +46,17 @@ def test_files_of_other_systems_keep_their_line_breaks(spark, tmp_path, record_e
     assert rows_of(found) == [tuple(row.values()) for row in rows]
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_a_stream_that_knows_the_record_end_keeps_line_breaks(spark, tmp_path, record_end):
+    rows = [{"id": number, "text": text} for number, text in enumerate(["a\r\nb", "a\nb", "a\rb", None])]
+    (tmp_path / "in").mkdir()
+    write_csv_file(tmp_path / "in" / "a.csv", ["id", "text"], rows, record_end)
+    csv_format, found = csv.CsvFormat(record_end=record_end), []
+    stream = csv.stream_csv(spark, str(tmp_path / "in"), {"id": "int", "text": "string"}, csv_format)
+    start(stream, lambda batch, _: found.extend(rows_of(batch)), str(tmp_path / "progress"), None).awaitTermination()
+    assert found == [tuple(row.values()) for row in rows]
+
+
 def test_one_folder_may_mix_record_ends(spark, tmp_path):
     for name, end in (("a.csv", "\r\n"), ("b.csv", "\n")):
         (tmp_path / name).write_bytes(f'text,file{end}"x\r\ny\nz",{name}{end}plain,{name}{end}'.encode())
