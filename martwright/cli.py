@@ -28,6 +28,7 @@ from martwright.plans import (
     upkeep,
 )
 from martwright.runtime import build_session, scratch_scope
+from martwright.schemas import EXTRACTS
 from martwright.sources.csv import CsvFormat, export_csv_once, infer_types, read_csv_inferred, write_csv
 from martwright.sources.database import Database
 from martwright.sources.extracts import Extracts
@@ -60,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
 
+_EXTRACTS = {extract.name: extract for extract in EXTRACTS}
 _INSPECTIONS = {
     "sizes": inspection.table_sizes,
     "batches": inspection.rows_per_batch,
@@ -109,6 +111,11 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, _extracts(spark, args), **({"location": args.location} if args.location else {}))
 
 
+def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the first rows of every batch of an extract."""
+    return _extracts(spark, args).preview(_EXTRACTS[args.extract], args.first).orderBy("batch", "row_no")
+
+
 def _create(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the catalog database with its ten tables, and describe them."""
     create_tables(spark, args.name, args.location)
@@ -234,6 +241,9 @@ def _parser() -> ArgumentParser:
     command = add(_run, source, csv, result)
     command.add_argument("job", choices=JOBS, metavar="JOB")
     command.add_argument("--location", help="where a job keeps what it stores; by default a scratch folder")
+    command = add(_preview, source, csv, result)
+    command.add_argument("extract", choices=_EXTRACTS)
+    command.add_argument("--first", type=int, default=5, help="rows of each batch")
     command = add(_create, result)
     command.add_argument("name", help="name of the database")
     command.add_argument("location", help="folder of the warehouse")

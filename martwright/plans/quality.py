@@ -17,7 +17,7 @@ from martwright.operators.integrity import Link, accepted, foreign_key_violation
 from martwright.operators.joins import distinct_keys, flag_known, lookup
 from martwright.operators.profiling import missing_patterns
 from martwright.operators.quantiles import exact_quantiles
-from martwright.operators.rows import first_rows, union_all
+from martwright.operators.rows import union_all
 from martwright.runtime import concurrently, given_or_scratch, materialize
 from martwright.schemas import (
     APPROVAL,
@@ -229,9 +229,8 @@ def missing_value_patterns(spark: SparkSession, source: Source) -> DataFrame:
 
 def preview_orders(spark: SparkSession, source: Source, n_rows: int = 2) -> DataFrame:
     """Show the first rows of every batch of orders, in file order."""
-    orders = open_extracts(spark, source).read(RAW_ORDERS).withColumn("batch", batch_label())
     shown = ("batch", "row_no", POSITION, "order_id", "customer_id", "order_status", schemas.PURCHASE)
-    return first_rows(orders, ["batch"], n_rows).select(*shown)
+    return open_extracts(spark, source).preview(RAW_ORDERS, n_rows).select(*shown)
 
 
 def _of_table(extract: Extract, findings: DataFrame) -> DataFrame:

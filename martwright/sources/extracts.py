@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.batches import batch_name
+from martwright.functions.batches import INITIAL, batch_label, batch_name
 from martwright.operators.cleaning import conform
 from martwright.operators.contents import NO_ROWS, day_contents
 from martwright.operators.joins import lookup
-from martwright.operators.rows import union_all
+from martwright.operators.rows import first_rows, union_all
 from martwright.runtime import materialize, scratch_folder, small_frame, temporary_folder
 from martwright.schemas import DELTA_DATE, GAZETTEER, POSITION, Columns, Extract, ddl
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, read_csv, read_header
@@ -72,6 +72,12 @@ class Extracts:
         """The rows of the initial extract."""
         return self.batch(extract, None)
 
+    def preview(self, extract: Extract, n_rows: int) -> DataFrame:
+        """The first rows of each ``batch`` with their ``row_no``: in file order, or by key without positions."""
+        rows = self.read(extract).withColumn("batch", batch_label() if extract.has_deltas else F.lit(INITIAL))
+        shown = [name for name in extract.columns if name != DELTA_DATE]
+        return first_rows(rows, ["batch"], n_rows, order_by=shown[0]).select("batch", "row_no", *shown)
+
     def delta_days(self, *extracts: Extract) -> list[date]:
         """The days on which any of the extracts received a delta, in order."""
         days = union_all(self.read(extract).select(DELTA_DATE) for extract in extracts).dropna().distinct()

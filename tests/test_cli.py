@@ -13,7 +13,7 @@ from martwright.streaming.loads import mark_complete
 from martwright.warehouse.model import CUSTOMER, DATA_ORDER, DATA_REVIEW, TABLES
 from martwright.warehouse.store import Warehouse
 from tests.small_shop import MONDAY, SHOP, TUESDAY, contents, drop_file
-from tests.support import write_csv_file
+from tests.support import rows_of, write_csv_file
 
 
 @pytest.fixture
@@ -75,6 +75,20 @@ def test_a_large_file_without_quoted_line_breaks_is_split_over_tasks(run, config
     assert parsed[0].selectExpr("spark_partition_id()").distinct().count() > 5
 
 
+@pytest.mark.parametrize(
+    ("extract", "field", "expected"),
+    [
+        ("raw_customers", "customer_id", [("2024-03-04", 0, "c3"), ("2024-03-05", 0, "c4"), ("initial", 0, "c1")]),
+        ("raw_closed_deals", "mql_id", [("initial", 0, "m1")]),
+        ("raw_states", "nome", [("initial", 0, "São Paulo")]),
+        ("gazetteer", "place", []),
+    ],
+)
+def test_any_extract_can_be_previewed(spark, run, shop, tmp_path, extract, field, expected):
+    run("preview", extract, "--first", 1, "--source", shop, "--output", tmp_path / "preview")
+    assert rows_of(spark.read.parquet(str(tmp_path / "preview")).select("batch", "row_no", field)) == expected
+
+
 def test_any_csv_file_can_be_profiled(spark, run, tmp_path):
     (tmp_path / "parcels.csv").write_text("net.weight,carrier name\n1,a\n2,a\n3,b\n10,b\nNA,\nNA,\n")
     run("profile", tmp_path / "parcels.csv", "--output", tmp_path / "profile")
