@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import fingerprint
 from martwright.functions.numbers import sum_or_zero
-from martwright.operators.joins import distinct_keys, flag_known, hashed
+from martwright.operators.joins import HOT, distinct_keys, hashed, lookup
 from martwright.operators.rows import union_all
 from martwright.runtime import materialize, shuffle_partitions, small_frame
 from martwright.schemas import POSITION
@@ -97,14 +97,21 @@ def screen_foreign_key(
     n_buckets: int | None = None,
     n_rows: int | None = None,
     scratch: Location | None = None,
+    hot_from: float | None = None,
 ) -> DataFrame:
     """Reject rows whose key ``parent`` lacks, as ``unknown_<key>``. A null key passes, as it does in SQL.
 
     The unknown keys are stored first, in ``scratch`` if given. Spark then knows their size, and if they are few it
-    marks the rows without shuffling them.
+    marks the rows without shuffling them. With ``hot_from``, the same pass counts the keys and adds ``HOT``, which
+    tells whether a row's key has at least so many rows.
     """
-    unknown = materialize(missing_parents(df, key, parent, n_buckets, n_rows), scratch)
-    return reject(flag_known(df, unknown, key, "_unknown"), F.col("_unknown"), f"unknown_{key}").drop("_unknown")
+    is_hot = F.count("*") >= hot_from if hot_from else F.lit(False)
+    named = df.where(F.col(key).isNotNull()).groupBy(key).agg(is_hot.alias(HOT))
+    judged = _with_unknown(named, key, parent, n_buckets, n_rows)
+    notable = materialize(judged.where(F.col("_unknown") | F.col(HOT)), scratch)
+    flags = [F.col(HOT).eqNullSafe(True).alias(HOT)] if hot_from else []
+    marked = lookup(df, notable, key).select(*df.columns, "_unknown", *flags)
+    return reject(marked, F.col("_unknown"), f"unknown_{key}").drop("_unknown")
 
 
 def missing_parents(
@@ -115,10 +122,16 @@ def missing_parents(
     The keys are deduplicated before the join, so a hot one is a single row. A parent that is stored in
     ``n_buckets`` buckets is not shuffled, and not sorted either if ``n_rows`` bounds the children.
     """
-    named = distinct_keys(children, key)
+    return _with_unknown(distinct_keys(children, key), key, parent, n_buckets, n_rows).where("_unknown").select(key)
+
+
+def _with_unknown(
+    named: DataFrame, key: str, parent: DataFrame, n_buckets: int | None, n_rows: int | None
+) -> DataFrame:
+    """To one row per key, add whether ``parent`` lacks it."""
     aligned = named.repartition(n_buckets, key) if n_buckets else named
     matched = hashed(aligned, n_rows, n_buckets).join(parent.selectExpr(key, "true AS _known"), key, "left")
-    return matched.where("_known IS NULL").select(key)
+    return matched.withColumn("_unknown", F.isnull("_known")).drop("_known")
 
 
 def count_key_defects(df: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT = "_hot"
+"""The column that marks the rows of a key too frequent for one task."""
+
 # A name that no caller's column can have.
 _KEY_LENGTH = f"_key_length_{uuid.uuid4().hex[:8]}"
 # The most rows of a batch that one task holds in a hash table.

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import flag_known
+from martwright.operators.joins import HOT, flag_known
 from martwright.runtime import materialize, small_frame, sql_text
 from martwright.schemas import POSITION, Columns, ddl
 from martwright.sources.files import Location
@@ -35,6 +35,11 @@ def bucket_count(spark: SparkSession, n_rows: int) -> int:
     return min(max(1, for_all_cores, math.ceil(n_rows / ROWS_PER_BUCKET)), most_that_spark_accepts)
 
 
+def hot_key_rows() -> float:
+    """The number of rows from which a key's facts are stored apart."""
+    return _HOT_SHARE * ROWS_PER_BUCKET
+
+
 class Facts(NamedTuple):
     """A table that repeats its key: ``ordinary`` rows in their buckets, and those of null and hot keys ``apart``."""
 
@@ -98,11 +103,14 @@ class Buckets:
     def align_facts(self, rows: DataFrame, n_rows: int, scratch: Location | None = None) -> DataFrame:
         """Like :meth:`align` for about ``n_rows`` rows with any keys. Those of null and hot keys are marked ``apart``.
 
-        They are salted over many tasks, and must be written with ``APART`` as a partition column.
+        They are salted over many tasks, and must be written with ``APART`` as a partition column. Unless the rows
+        come with a ``HOT`` column, the hot keys are looked for in a sample.
         """
-        key, n_hot_rows = F.col(self.key), _HOT_SHARE * ROWS_PER_BUCKET
+        key, n_hot_rows = F.col(self.key), hot_key_rows()
         marked = rows.withColumn(APART, key.isNull())
-        if n_rows >= n_hot_rows:
+        if HOT in rows.columns:
+            marked = rows.withColumn(APART, F.col(HOT) | key.isNull()).drop(HOT)
+        elif n_rows >= n_hot_rows:
             share = min(1.0, _HOT_SIGHTINGS / n_hot_rows)
             sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
             hot = materialize(sightings.where(F.col("count") >= share * n_hot_rows), scratch)

@@ -21,17 +21,26 @@ from martwright.warehouse.store import Warehouse
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """Per table, its rows, the stubs among them and its null cells."""
-    return union_all(
-        warehouse.read(table, "is_stub").agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("n_rows"),
+    stored = (
+        warehouse.read(table, "is_stub").selectExpr(f"'{table.name}' AS table_name", "is_stub", _null_cells(table))
+        for table in TABLES
+    )
+    even_if_empty = small_frame(warehouse.spark, [(table.name,) for table in TABLES], "table_name string")
+    return (
+        union_all([*stored, even_if_empty])
+        .groupBy("table_name")
+        .agg(
+            F.count("n_null_cells").alias("n_rows"),
             F.count_if("is_stub").alias("n_stubs"),
-            sum_or_zero(count_true(F.isnull(name) for name in table.columns)).alias("n_null_cells"),
+            sum_or_zero("n_null_cells").alias("n_null_cells"),
         )
-        for table in TABLES
     )
 
 
+def _null_cells(table: Table) -> str:
+    return " + ".join(f"int(`{name}` IS NULL)" for name in table.columns) + " AS n_null_cells"
+
+
 def stored_keys(warehouse: Warehouse) -> DataFrame:
     """Every stored row's primary key and first foreign key as text, and its number of null cells."""
     return union_all(

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -30,6 +30,7 @@ from martwright.operators.integrity import (
 from martwright.operators.rows import number_rows, union_all
 from martwright.runtime import concurrently, materialize
 from martwright.schemas import DELTA_DATE, GAZETTEER, POSITION, RAW_STATES, Extract
+from martwright.sources.bucketed import hot_key_rows
 from martwright.sources.csv import write_csv
 from martwright.sources.extracts import Extracts
 from martwright.sources.files import Location, OwnedFolder
@@ -41,6 +42,9 @@ from martwright.warehouse.store import ARCHIVE, INVALID_TIMES, NORMALIZED, OFFER
 
 MAX_LOADS_AT_ONCE = 6
 
+Rows = DataFrame | Callable[[], DataFrame]
+"""Rows, or a function that makes them when a load needs them, so that this work overlaps with other work."""
+
 # Each table's cleaning function, and what it takes after the raw rows.
 _CLEANING = {
     model.CATEGORY_PRODUCT: (cleaning.clean_categories,),
@@ -77,17 +81,16 @@ class _Outgrown(Exception):
 class Batch:
     """Raw rows offered to one table.
 
-    ``rows`` may be a function, which is called when the load starts. ``day`` is None for the initial extract. A row
-    is loaded once per table and day, whichever route offers it and together with whichever other rows. ``given``
-    supplies lookups that are not warehouse tables, and stand-ins for parents that are not loaded. Without
-    ``add_stubs`` the table is kept on its own, and its parents can never join it. ``audit`` checks all keys once
-    more, independently of the screening, before publishing.
+    ``day`` is None for the initial extract. A row is loaded once per table and day, whichever route offers it and
+    together with whichever other rows. ``given`` supplies lookups that are not warehouse tables, and stand-ins for
+    parents that are not loaded. Without ``add_stubs`` the table is kept on its own, and its parents can never join
+    it. ``audit`` checks all keys once more, independently of the screening, before publishing.
     """
 
     table: Table
-    rows: DataFrame | Callable[[], DataFrame]
+    rows: Rows
     day: date | None = None
-    given: dict[Table | Extract, DataFrame] = field(default_factory=dict)
+    given: dict[Table | Extract, Rows] = field(default_factory=dict)
     add_stubs: bool = True
     audit: bool = False
 
@@ -96,6 +99,10 @@ class Batch:
         return self.table.backfills if self.add_stubs else ()
 
 
+def _made(rows: Rows | None) -> DataFrame | None:
+    return rows() if callable(rows) else rows
+
+
 def in_load_order(batches: Iterable[Batch]) -> list[Batch]:
     """Sort batches by day, and within a day parents first."""
     return sorted(batches, key=lambda batch: (batch.day or date.min, TABLES.index(batch.table)))
@@ -118,7 +125,7 @@ def initial_batches(
     def first_batch(table: Table) -> Batch:
         lookups = {source: extracts.read(source) for source in _CLEANING[table][1:] if isinstance(source, Extract)}
         absent = [parent for parent in table.parents if parent not in tables and not warehouse.is_loaded(parent)]
-        stand_ins = {parent: _STAND_INS[parent](extracts) for parent in absent}
+        stand_ins = {parent: cache(partial(_STAND_INS[parent], extracts)) for parent in absent}
         return Batch(table, partial(checked_rows, table), given=lookups | stand_ins, audit=audit)
 
     return [first_batch(table) for table in TABLES if table in tables and not warehouse.is_loaded(table)]
@@ -193,7 +200,7 @@ class _Load:
     def _stage_new_rows(self, scratch: Location) -> Receipt:
         """Stage the rows that the day has not been offered yet; for a whole replay, return the recorded receipt."""
         table, batch, warehouse = self.table, self.batch, self.warehouse
-        raw = batch.rows if isinstance(batch.rows, DataFrame) else batch.rows()
+        raw = _made(batch.rows)
         for other, outcome in self.earlier:
             if (other.table, other.day) == (table, batch.day):
                 outcome.result()
@@ -220,16 +227,15 @@ class _Load:
         # initial extract only the inserted rows count.
         delta_stubs = self._stub_actions(accepted(rows), n_rows) if batch.day else []
         stage_rows = partial(self._stage_rows, rows, prints, n_rows, scratch)
-        staged, *n_delta_stubs = concurrently(spark, [stage_rows, *delta_stubs])
+        staged, _, *n_delta_stubs = concurrently(spark, [stage_rows, self._make_stand_ins, *delta_stubs])
         inserted = staged.where("accepted").select(*table.columns)
         initial_stubs = [] if batch.day else self._stub_actions(inserted, n_rows)
 
         last_id = F.max(table.row_id or F.lit(None)).alias("last_id")
         tally = staged.groupBy(REASON).agg(F.count("*").alias("n"), last_id).collect
         keep_copy = partial(self._keep_copy, staged, inserted)
-        outcomes, _, *n_initial_stubs = concurrently(spark, [tally, keep_copy, *initial_stubs])
-        if batch.audit:
-            self._audit(inserted, n_rows)
+        audit = partial(self._audit, inserted, n_rows)
+        outcomes, _, _, *n_initial_stubs = concurrently(spark, [tally, keep_copy, audit, *initial_stubs])
 
         counts = {row[REASON]: row.n for row in outcomes}
         return replace(
@@ -242,19 +248,21 @@ class _Load:
         )
 
     def _clean(self, raw: DataFrame) -> DataFrame:
+        """The cleaned rows. Those of a table with row ids are numbered too, unless they are facts."""
         clean, *inputs = _CLEANING[self.table]
-        return clean(raw, *map(self._input, inputs))
+        rows = clean(raw, *map(self._input, inputs))
+        return number_rows(rows, self.table.row_id) if self.table.row_id and not self.table.is_fact else rows
 
     def _note_offer(self, raw: DataFrame) -> tuple[DataFrame, str]:
         prints = materialize(raw.select(POSITION, row_print(self.table.extract)), self.staging / OFFERED)
         return prints, content_of(prints)
 
     def _stage_rows(self, rows: DataFrame, prints: DataFrame, n_rows: int, scratch: Location) -> DataFrame:
-        """Number the rows, then mark those that would break a key. Rejected rows leave gaps in the ids."""
+        """Number the facts, then mark the rows that would break a key. Rejected rows leave gaps in the ids."""
         table = self.table
-        if table.row_id:
+        if table.is_fact:
             # Cleaning neither adds nor drops facts, so their positions can be counted without reading the extract.
-            rows = number_rows(rows, table.row_id, positions=prints if table.is_fact else None)
+            rows = number_rows(rows, table.row_id, positions=prints)
         screened = self._screen(rows, n_rows, scratch).withColumn(DELTA_DATE, F.lit(self.batch.day))
         return self.warehouse.stage_rows(self.staging, table, screened, n_rows)
 
@@ -262,7 +270,8 @@ class _Load:
         table, warehouse = self.table, self.warehouse
         for parent in table.requires:
             known, n_buckets = self._input(parent), warehouse.fit_buckets(parent, n_rows)
-            rows = screen_foreign_key(rows, parent.key, known, n_buckets, n_rows, scratch / parent.name)
+            hot_from = hot_key_rows() if parent.key == table.bucket_key else None
+            rows = screen_foreign_key(rows, parent.key, known, n_buckets, n_rows, scratch / parent.name, hot_from)
         if table.row_id:
             self._wait_for(table)
             rows = rows.withColumn(table.row_id, F.col(table.row_id) + warehouse.ledger.next_id(table.name))
@@ -274,12 +283,21 @@ class _Load:
         n_buckets = warehouse.fit_buckets(table, n_rows) if table.bucket_key else None
         return screen_primary_key(salted, table.key, stored, n_buckets, n_rows)
 
+    def _make_stand_ins(self) -> None:
+        """Have the stand-ins ready by the time that the stubs need them."""
+        for parent in self.batch.backfills:
+            _made(self.batch.given.get(parent))
+
     def _stub_actions(self, children: DataFrame, n_rows: int) -> list[Callable[[], int]]:
         """For each parent that takes stubs, a function that stages those which ``children`` need and counts them."""
 
         def stage(parent: Table) -> int:
             known = self._known_keys(parent)
-            return self.warehouse.stage_stubs(self.staging, parent, children, known, n_rows, self.batch.day)
+            n_stubs = self.warehouse.stage_stubs(self.staging, parent, children, known, n_rows, self.batch.day)
+            if self.batch.audit:
+                completed = known.union(self.warehouse.staged_stubs(self.staging, parent))
+                self._refuse_defects(self._orphans(children, {parent: completed}, n_rows))
+            return n_stubs
 
         return [partial(stage, parent) for parent in self.batch.backfills]
 
@@ -297,18 +315,27 @@ class _Load:
             invalid.write.parquet((self.staging / INVALID_TIMES).uri)
 
     def _audit(self, inserted: DataFrame, n_rows: int) -> None:
-        """Look for null, repeated and orphaned keys among the staged rows, in one query."""
+        """If asked to, look for null, repeated and orphaned keys. Parents that take stubs are checked with these."""
         table = self.table
-        parents = {parent: self._input(parent) for parent in table.looks_up + table.requires}
-        for parent in self.batch.backfills:
-            parents[parent] = self._known_keys(parent).union(self.warehouse.staged_stubs(self.staging, parent))
-        defects = {f"{table.key} is null or repeated": broken_keys(inserted, table.key)}
-        for parent, known in parents.items():
-            orphans = missing_parents(inserted, parent.key, known, self.warehouse.n_buckets(parent), n_rows)
-            defects[f"{parent.key} is missing from {parent.name}"] = orphans
+        if self.batch.audit:
+            parents = {parent: self._input(parent) for parent in table.looks_up + table.requires}
+            broken = {f"{table.key} is null or repeated": broken_keys(inserted, table.key)}
+            self._refuse_defects(broken | self._orphans(inserted, parents, n_rows))
+
+    def _orphans(self, rows: DataFrame, parents: dict[Table, DataFrame], n_rows: int) -> dict[str, DataFrame]:
+        """The keys that each parent lacks, under a description of that defect."""
+        return {
+            f"{parent.key} is missing from {parent.name}": missing_parents(
+                rows, parent.key, known, self.warehouse.n_buckets(parent), n_rows
+            )
+            for parent, known in parents.items()
+        }
+
+    def _refuse_defects(self, defects: dict[str, DataFrame]) -> None:
+        """Fail if any of the described defects has a row; one query looks at them all."""
         found = union_all(keys.select(F.lit(defect).alias("defect")) for defect, keys in defects.items())
         if violation := found.orderBy("defect").first():
-            raise KeyViolation(f"{table.name}.{violation.defect}")
+            raise KeyViolation(f"{self.table.name}.{violation.defect}")
 
     def _stored(self, table: Table) -> DataFrame | None:
         """What ``table`` holds once the earlier loads are published; None if that is nothing."""
@@ -317,13 +344,13 @@ class _Load:
 
     def _known_keys(self, parent: Table) -> DataFrame:
         """The keys that need no stub: those stored, and those of the parent's stand-in."""
-        sources = [rows for rows in (self._stored(parent), self.batch.given.get(parent)) if rows is not None]
+        sources = [rows for rows in (self._stored(parent), _made(self.batch.given.get(parent))) if rows is not None]
         return union_all(rows.select(parent.key) for rows in sources or [self.warehouse.read(parent)])
 
     def _input(self, source: Table | Extract) -> DataFrame:
         """A lookup, or a parent as it stood on the batch's day, even if its later days were loaded first."""
         if source in self.batch.given:
-            return self.batch.given[source]
+            return _made(self.batch.given[source])
         if isinstance(source, Table):
             self._wait_for(source)
             if self.warehouse.is_loaded(source):

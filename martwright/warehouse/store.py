@@ -36,6 +36,7 @@ from martwright.functions.batches import INITIAL, batch_name, label_day
 from martwright.operators.cleaning import conform
 from martwright.operators.contents import PRINT
 from martwright.operators.integrity import REASON, missing_parents
+from martwright.operators.joins import HOT
 from martwright.runtime import small_frame, sql_text
 from martwright.schemas import DELTA_DATE, POSITION, Columns, ddl
 from martwright.sources.bucketed import APART, Buckets, Facts, bucket_count, table_statement
@@ -208,7 +209,8 @@ class Warehouse:
         Those of a table that is bucketed by its primary key must be aligned. Publishing moves the accepted ones into
         the table and quarantines the rest.
         """
-        rows = conform(screened.withColumn("is_stub", F.lit(False)), table.columns | LINEAGE | {REASON: "string"})
+        marks = {REASON: "string"} | ({HOT: "boolean"} if HOT in screened.columns else {})
+        rows = conform(screened.withColumn("is_stub", F.lit(False)), table.columns | LINEAGE | marks)
         split, folder = rows.withColumn("accepted", F.col(REASON).isNull()), staging / ROWS
         if table.is_fact:
             self.fit_buckets(table, n_rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.cli import JOBS
 from martwright.functions.batches import in_batches
 from martwright.operators import integrity, quantiles, rows
-from martwright.operators.joins import lookup
+from martwright.operators.joins import HOT, lookup
 from martwright.plans.serving import cluster_order_facts
 from martwright.sources import bucketed
 from martwright.sources.bucketed import APART, Buckets, bucket_count
@@ -172,6 +172,18 @@ def test_hot_and_null_keys_are_stored_apart_and_still_count(spark, facts, tmp_pa
     assert rows_of(totals) == [(None, None), ("2", 2), ("4", 2), ("5", 2), ("hot", 27_003)]
 
 
+def test_the_foreign_key_check_finds_the_hot_keys_on_the_way(spark, frame, facts, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 1_000)
+    screened = integrity.screen_foreign_key(facts, "key", frame("key string", ["hot", "2"]), hot_from=N_ROWS // 3)
+    outcomes = [(False, None, 1), (False, "unknown_key", 59_999), (True, None, 30_000)]
+    assert rows_of(screened.groupBy(HOT, integrity.REASON).count()) == outcomes
+
+    monkeypatch.setattr(bucketed, "materialize", None)
+    aligned = Buckets(Location(spark, str(tmp_path)), "key", 16).align_facts(screened, N_ROWS)
+    assert largest_share(aligned) < 0.15
+    assert rows_of(aligned.where(APART).groupBy("key").count()) == [("hot", 30_000)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert "GreaterThan(freight_value,100.0)" in executed_plan(JOBS["high_freight_items"](spark, sample))
