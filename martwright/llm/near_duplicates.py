@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.columns import column, row_hash, unused_name
 from martwright.llm.count_tree import POINT_BITS, TreeShape, count_vectors, self_join
-from martwright.llm.sieve import sieve
+from martwright.llm.sieve import sieve, sparse_lookup
 from martwright.llm.words import (
     NON_SPACE_LOWER,
     chunks,
@@ -67,7 +67,7 @@ def jaccard_components(
     table gives no rows.
     """
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text"))
-    return _components(texts, threshold, width, shape).drop("version").withColumnRenamed("id", id_col)
+    return _components(texts, threshold, width, shape).drop("version", "n_rows").withColumnRenamed("id", id_col)
 
 
 def drop_near_duplicates(
@@ -75,16 +75,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row for each group of :func:`jaccard_components`: that of its smallest id.
 
-    Of rows with the same id and text, the one with the smallest hash stays.
+    Of rows with the same id and text, the one with the smallest hash stays. A row that leads its group and has its
+    id to itself needs no verdict, so the bulk of a corpus goes from scan to output without a shuffle.
     """
-    number, text = column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text")
-    key, rank = unused_name(docs, "_key"), unused_name(docs, "_rank")
-    groups = _components(docs.select(number, text), threshold, width, TreeShape())
-    firsts = materialize(groups.where("id = component_id").select(F.struct("id", "version").alias(key)))
-    keyed = docs.withColumn(key, F.struct(number, F.xxhash64(text).alias("version")))
-    kept = keyed.join(firsts, key, "left_semi")
-    ranked = kept.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs))))
-    return ranked.where(F.col(rank) == 1).drop(key, rank)
+    number, text = column(id_col).cast("long"), column(text_col).cast("string")
+    key, wanted, rank = (unused_name(docs, name) for name in ("_key", "_wanted", "_rank"))
+    groups = _components(docs.select(number.alias("id"), text.alias("text")), threshold, width, TreeShape())
+    leads = F.col("id") == F.col("component_id")
+    verdicts = groups.where(~leads | (F.col("n_rows") > 1)).select("id", F.when(leads, F.col("version")))
+    contested = materialize(verdicts.toDF(key, wanted))
+
+    keyed = docs.withColumn(key, number).where(F.col(key).isNotNull())
+    uncontested = sparse_lookup(keyed, contested.select(key), key, "left_anti")
+    rivals = sparse_lookup(keyed, contested.dropna(), key, "inner").where(F.col(wanted) == F.xxhash64(text))
+    ranked = rivals.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs))))
+    return uncontested.unionByName(ranked.where(F.col(rank) == 1).drop(wanted, rank)).drop(key)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +127,7 @@ def _components(texts: DataFrame, threshold: float, width: int, shape: TreeShape
     return lookup(members, outcomes, ["digest", "checksum"]).select(
         "id",
         "version",
+        "n_rows",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -129,9 +135,10 @@ def _components(texts: DataFrame, threshold: float, width: int, shape: TreeShape
 
 
 def _one_per_id(summaries: DataFrame) -> DataFrame:
-    """The summary of each id's chosen text, and whether that is its ``only_text``."""
+    """The summary of each id's chosen text, whether that is its ``only_text``, and its ``n_rows``."""
     chosen = [F.min_by(name, "version").alias(name) for name in ("version", "size", "digest", "checksum")]
-    return summaries.groupBy("id").agg(*chosen, (F.min("version") == F.max("version")).alias("only_text"))
+    only_text = F.min("version") == F.max("version")
+    return summaries.groupBy("id").agg(*chosen, only_text.alias("only_text"), F.count("*").alias("n_rows"))
 
 
 def _equal_sets(members: DataFrame) -> DataFrame:

@@ -55,3 +55,11 @@ def test_one_row_stays_for_each_id_and_group(odd_documents):
 
 def test_an_empty_table_has_no_components(documents):
     assert jaccard_components(documents([])).isEmpty()
+
+
+def test_documents_without_copies_are_not_shuffled(spark, documents, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = [(7 * n) % 40 for n in range(40)]
+    rows = [(n, prose(n, 30), "en", "s") for n in ids] + [(50, prose(3, 30), "en", "s")]
+    documents(rows).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    assert drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs"))).collect() == rows[:-1]
