@@ -79,6 +79,8 @@ def mixed_documents(
     """
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
     keyed = docs.withColumn(key, F.struct(column(id_col).alias("id"), row_hash(docs).alias("version")))
+    # Parquet returns the key with nullable fields. Left to the join, this cast would shuffle all texts a second time.
+    keyed = keyed.withColumn(key, F.col(key).cast(keyed.schema[key].dataType.toNullable()))
     plan = mix_sources(keyed, recipe, id_col=key, source_col=source_col, text_col=text_col)
     middle = quotient(F.col("size"), 2)
     holding = F.filter("spans", lambda span: (middle - span["first_word"]).between(0, span["n_words"] - 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.llm import queries
 from martwright.llm.mixing import Recipe, hypergeometric, mix_sources, mixed_documents, split_quotas
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_intact, prose, words_of
+from tests.support import executed_plan
 
 
 def reshared_targets(sizes: dict) -> dict:
@@ -87,3 +89,9 @@ def test_odd_rows_are_taken_whole_and_as_often_as_asked(odd_documents, documents
 def test_too_many_sources_are_refused(odd_documents):
     with pytest.raises(ValueError, match="sources"):
         mix_sources(odd_documents, Recipe((1,), max_sources=1))
+
+
+def test_texts_and_their_plan_are_each_shuffled_once(documents, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(mixed_documents(documents([prose(n, 20) for n in range(9)]), Recipe((1,), n_shards=1)))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?_key#", plan)) == 2
