@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from martwright.llm.words import positions_in_runs, run_numbers, string_bytes
+from martwright.llm.words import offsets_of, positions_in_runs, run_numbers, string_bytes
+
+# The logarithm of 0, kept finite so that differences are defined, and that of a share which a double cannot add to 1.
+_IMPOSSIBLE = -1e300
+_NEGLIGIBLE = -40.0
 
 
 class PieceTrie(NamedTuple):
@@ -29,55 +34,78 @@ class PieceTrie(NamedTuple):
         links = pd.Index([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]])
         return cls(links, np.array([numbers.get(prefix, -1) for prefix in prefixes[1:]], np.int32))
 
+    def occurrences(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, length and number of every piece in ``data`` that fits the ``room`` at its start, by length."""
+        starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
+        by_length = [(starts[:0], self.pieces[:0])]
+        while len(starts):
+            length = len(by_length)
+            found = self.links.get_indexer(256 * nodes + data.take(starts + (length - 1), mode="clip"))
+            alive = np.flatnonzero((found >= 0) & (room[starts] >= length))
+            starts, found = starts[alive], found[alive]
+            nodes, pieces = found + 1, self.pieces[found]
+            whole = np.flatnonzero(pieces >= 0)
+            by_length.append((starts[whole], pieces[whole]))
+        starts, pieces = zip(*by_length, strict=True)
+        return np.concatenate(starts), run_numbers(list(map(len, starts))), np.concatenate(pieces)
+
 
 class Lattice:
-    """The segmentations of many words, each with a leading space, as one graph.
+    """The segmentations of many words, each with a leading space, as one graph with an edge for every piece.
 
-    A word has a node before each byte and one at its end, and an edge for every piece that occurs in it. A step
-    holds the edges of one start and length in all words, so that the sums advance through all words at once.
+    Where no piece spans the gap between two bytes, every segmentation cuts. So a word falls into stretches whose
+    probabilities multiply, each with a node before every byte and one at its end. A step holds the edges of one
+    start and length in all stretches. The sums thus advance through all of them at once, and a script that is
+    written without spaces takes about as many steps as any other.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
-        data, offsets = string_bytes(words, before=b" ", after=b" ")
-        self.firsts, self.lasts = offsets[:-1], offsets[1:] - 1
-        self.word_of = run_numbers(np.diff(offsets))
-        place = positions_in_runs(np.diff(offsets))
-        room = self.lasts[self.word_of] - np.arange(len(data))
-
-        steps = {}
-        sources, nodes, length = np.argsort(place, kind="stable"), np.zeros(len(data), np.int64), 0
-        while len(sources):
-            found = trie.links.get_indexer(256 * nodes + data[sources + length])
-            length += 1
-            alive = (found >= 0) & (room[sources] >= length)
-            sources, nodes = sources[alive], found[alive] + 1
-            pieces = trie.pieces[nodes - 1]
-            starts, pieces = sources[pieces >= 0], pieces[pieces >= 0]
-            cuts = [*np.flatnonzero(np.diff(place[starts], prepend=-1)).tolist(), len(starts)]
-            for run in map(slice, cuts, cuts[1:]):
-                steps[int(place[starts[run.start]]), length] = (starts[run], length, pieces[run])
-        self.steps = [steps[key] for key in sorted(steps)]
+        data, offsets = string_bytes(words, before=b" ", after=b"")
+        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+        starts, lengths, pieces = trie.occurrences(data, room)
+
+        n_gaps = len(data) + 1
+        n_spanning = np.cumsum(np.bincount(starts + 1, None, n_gaps) - np.bincount(starts + lengths, None, n_gaps))
+        cuts = np.flatnonzero(n_spanning == 0)
+        sizes = np.diff(cuts)
+        nodes = offsets_of(sizes + 1)
+        self.firsts, self.lasts, self.n_nodes = nodes[:-1], nodes[1:] - 1, nodes[-1]
+        self.word_bounds = np.searchsorted(cuts, offsets)
+
+        # NumPy sorts narrow integers in linear time.
+        places = positions_in_runs(sizes).astype(np.min_scalar_type(sizes.max(initial=0)))[starts]
+        order = np.argsort(places, kind="stable")
+        places, lengths, self.pieces = places[order], lengths[order], pieces[order]
+        self.sources = (np.arange(len(data)) + run_numbers(sizes))[starts[order]]
+        self.targets = self.sources + lengths
+        changes = np.flatnonzero((places[1:] != places[:-1]) | (lengths[1:] != lengths[:-1])) + 1
+        self.step_bounds = np.concatenate([[0], changes, [len(order)]])
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The log probability of each word over all its segmentations, for each column of piece log probabilities."""
-        return self._forward(log_probabilities)[self.lasts]
+        return np.add.reduceat(self._forward(log_probabilities)[self.lasts], self.word_bounds[:-1])
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used if every word is cut at random, each segmentation by its probability."""
-        forward = self._forward(log_probabilities)
-        backward = np.full(len(forward), -np.inf)
-        backward[self.lasts] = np.log(word_counts) - forward[self.lasts]
-        counts = np.zeros(len(log_probabilities))
-        for sources, length, pieces in reversed(self.steps):
-            onward = log_probabilities[pieces] + backward[sources + length]
-            backward[sources] = np.logaddexp(backward[sources], onward)
-            np.add.at(counts, pieces, np.exp(forward[sources] + onward))
-        return counts
+        forward, weights = self._forward(log_probabilities), log_probabilities[self.pieces]
+        backward = np.full(self.n_nodes, _IMPOSSIBLE)
+        backward[self.lasts] = np.repeat(np.log(word_counts), np.diff(self.word_bounds)) - forward[self.lasts]
+        for end, first in pairwise(self.step_bounds[::-1]):
+            sources, onward = self.sources[first:end], weights[first:end] + backward[self.targets[first:end]]
+            backward[sources] = _log_add(backward[sources], onward)
+        uses = np.exp(forward[self.sources] + weights + backward[self.targets])
+        return np.bincount(self.pieces, uses, len(log_probabilities))
 
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        sums = np.full((len(self.word_of), *log_probabilities.shape[1:]), -np.inf)
+        sums = np.full((self.n_nodes, *log_probabilities.shape[1:]), _IMPOSSIBLE)
         sums[self.firsts] = 0
-        for sources, length, pieces in self.steps:
-            arriving = sums.take(sources, axis=0) + log_probabilities.take(pieces, axis=0)
-            sums[sources + length] = np.logaddexp(sums.take(sources + length, axis=0), arriving)
+        for step in map(slice, self.step_bounds, self.step_bounds[1:]):
+            arriving = sums.take(self.sources[step], axis=0) + log_probabilities.take(self.pieces[step], axis=0)
+            sums[self.targets[step]] = _log_add(sums.take(self.targets[step], axis=0), arriving)
         return sums
+
+
+def _log_add(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """What ``np.logaddexp`` computes one element at a time, from functions that use vector instructions."""
+    lower = np.maximum(-np.abs(one - other), _NEGLIGIBLE)
+    return np.maximum(one, other) + np.log(1 + np.exp(lower))

@@ -36,6 +36,19 @@ def test_the_lattice_sums_over_every_segmentation():
     assert lattice.expected_counts(np.log(probabilities[:, 0]), counts) == pytest.approx(expected_counts)
 
 
+def test_a_long_text_without_spaces_takes_no_more_steps_than_its_stretches():
+    # No piece holds "bb", so every segmentation cuts between two of these units.
+    unit, repeats, trie = b"babab", 20_000, PieceTrie.of(PIECES)
+    probabilities = np.random.default_rng(1).dirichlet(np.ones(len(PIECES)))
+    first, later = (sum(probabilities[way].prod() for way in segmentations(part)) for part in (b" " + unit, unit))
+    lattice = Lattice(pa.array([unit * repeats]), trie)
+    expected = math.log(first) + (repeats - 1) * math.log(later)
+    assert lattice.log_marginals(np.log(probabilities)) == pytest.approx([expected])
+    assert len(lattice.step_bounds) == len(Lattice(pa.array([unit]), trie).step_bounds)
+    counts = lattice.expected_counts(np.log(probabilities), np.ones(1))
+    assert counts @ list(map(len, PIECES)) == pytest.approx(1 + len(unit) * repeats)
+
+
 def test_held_out_documents_get_their_language(spark, sample, sample_documents):
     rows = queries.language_id(spark, sample).collect()
     assert sorted(row.doc_id for row in rows) == sorted(sample_documents)
