@@ -30,6 +30,8 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 _TEXT_BYTES = 4 << 20
 # The most positions times languages in a lattice.
 _LATTICE_CELLS = 1 << 18
+# The most positions in a lattice for training, whose edges take about 150 bytes per position.
+_TRAINING_POSITIONS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -153,7 +155,7 @@ def _expected_counts(
         for batch in batches:
             for language in batch["lang"].unique():
                 own, index = batch.filter(pc.equal(batch["lang"], language)), languages.index(language.as_py())
-                for part in chunks(own["word"], _LATTICE_CELLS):
+                for part in chunks(own["word"], _TRAINING_POSITIONS):
                     lattice = Lattice(own["word"][part], own_trie)
                     totals[:, index] += lattice.expected_counts(current[:, index], own["n"][part].to_numpy())
         cells = np.flatnonzero(totals)
