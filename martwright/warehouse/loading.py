@@ -5,6 +5,7 @@ leave out the rows that were offered before, clean, number, screen the keys, sta
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -150,10 +151,10 @@ def load_batches(warehouse: Warehouse, batches: Iterable[Batch]) -> list[Receipt
     _refuse_mixing(warehouse, batches)
     started: list[tuple[Batch, Future]] = []
     receipts: list[Receipt] = []
-    pool = ThreadPoolExecutor(MAX_LOADS_AT_ONCE)
+    pool, stored = ThreadPoolExecutor(MAX_LOADS_AT_ONCE), _StoredTables(warehouse)
     try:
         for batch in batches:
-            load = _Load(warehouse, batch, earlier=list(started))
+            load = _Load(warehouse, stored, batch, earlier=list(started))
             started.append((batch, pool.submit(inheritable_thread_target(warehouse.spark)(load.run))))
         for _, outcome in started:
             receipts.append(outcome.result())
@@ -176,11 +177,29 @@ def _refuse_mixing(warehouse: Warehouse, batches: Sequence[Batch]) -> None:
             raise ValueError(f"{table.name} cannot be kept both alone and with its parents in {warehouse.root.uri}")
 
 
+class _StoredTables:
+    """Shares the opened tables among a run's loads, as opening one lists all its files and may use the catalog."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._opened: dict[Table, tuple[int, DataFrame]] = {}
+        self._locks = {table: threading.Lock() for table in TABLES}
+
+    def read(self, table: Table) -> DataFrame:
+        """The published rows with their ``delta_date``. Loads only insert, so the row count tells of any change."""
+        with self._locks[table]:
+            n_rows = self.warehouse.ledger.row_count(table.name)
+            if table not in self._opened or self._opened[table][0] != n_rows:
+                self._opened[table] = n_rows, self.warehouse.read_by_key(table, DELTA_DATE)
+            return self._opened[table][1]
+
+
 class _Load:
     """The load of one batch."""
 
-    def __init__(self, warehouse: Warehouse, batch: Batch, earlier: list[tuple[Batch, Future]]):
+    def __init__(self, warehouse: Warehouse, stored: _StoredTables, batch: Batch, earlier: list[tuple[Batch, Future]]):
         self.warehouse = warehouse
+        self.stored = stored
         self.batch = batch
         self.table = batch.table
         self.earlier = earlier
@@ -340,7 +359,7 @@ class _Load:
     def _stored(self, table: Table) -> DataFrame | None:
         """What ``table`` holds once the earlier loads are published; None if that is nothing."""
         self._wait_for(table)
-        return self.warehouse.read_by_key(table) if self.warehouse.ledger.row_count(table.name) else None
+        return self.stored.read(table) if self.warehouse.ledger.row_count(table.name) else None
 
     def _known_keys(self, parent: Table) -> DataFrame:
         """The keys that need no stub: those stored, and those of the parent's stand-in."""
@@ -354,8 +373,7 @@ class _Load:
         if isinstance(source, Table):
             self._wait_for(source)
             if self.warehouse.is_loaded(source):
-                stored = self.warehouse.read_by_key(source, DELTA_DATE)
-                return stored.where(up_to_batch(self.batch.day)).drop(DELTA_DATE)
+                return self.stored.read(source).where(up_to_batch(self.batch.day)).drop(DELTA_DATE)
         raise LookupError(f"{self.table.name} cannot be loaded without {source.name}")
 
     def _wait_for(self, table: Table) -> None:

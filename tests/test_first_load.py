@@ -146,3 +146,17 @@ def test_a_relational_copy_enforces_the_keys(spark, first_load):
     orphans = first_load.quarantine(DATA_REVIEW).select(*DATA_REVIEW.columns)
     with pytest.raises(Exception, match="foreign key"):
         publish_table(orphans, database, DATA_REVIEW.name, DATA_REVIEW.key)
+
+
+def test_a_table_is_opened_again_only_after_it_has_changed(spark, shop, tmp_path, monkeypatch):
+    warehouse, opened = Warehouse(spark, str(tmp_path)), []
+    read_by_key = warehouse.read_by_key
+
+    def noting(table, *lineage):
+        opened.append((table.name, warehouse.ledger.row_count(table.name)))
+        return read_by_key(table, *lineage)
+
+    monkeypatch.setattr(warehouse, "read_by_key", noting)
+    load_initial(warehouse, Extracts(spark, shop))
+    assert len(opened) == len(set(opened))
+    assert [name for name, _ in opened].count("data_order") == 1
