@@ -84,7 +84,6 @@ def find_leaks(
     rules: LeakRules = LeakRules(),
     *,
     rank: int = 128,
-    sample_passages: int = 100_000,
     block_bytes: int = 4 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -100,7 +99,7 @@ def find_leaks(
     are. Other columns are ignored; if either table is empty there are no rows.
     """
     texts = docs.select(text_key(id_col, text_col).alias("key"), column(text_col).cast("string").alias("text"))
-    term_vectors = fit_term_vectors(texts, rank=rank, sample_passages=sample_passages)
+    term_vectors = fit_term_vectors(texts, rank=rank)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", "text", answer.cast("string").alias("answer")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 1

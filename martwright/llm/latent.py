@@ -7,7 +7,8 @@ terms, which bounds the model whatever the corpus.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from martwright.llm.words import (
     ALPHANUMERIC_LOWER,
+    chunks,
     offsets_of,
     padded_runs,
     positions_in_runs,
     run_numbers,
     small_batches,
     split_words,
+    string_bytes,
 )
 from martwright.runtime import materialize, temporary_folder
 
@@ -32,9 +35,18 @@ N_TERMS = 1 << 13
 
 # One more term, without weight, fills up the last block of a text.
 _PADDING = N_TERMS
-_PASSAGES_PER_TASK = 25_000
+_STORED_TERM = np.dtype(np.uint16)
 _OVERSAMPLING = 8
 
+# These figures divide the work and change no count. A task sends on a whole table of counts, so it takes many passages.
+_PASSAGES_PER_TASK = 2_000_000
+_FEWEST_PASSAGES_PER_TASK = 500_000
+_PASSAGES_PER_TABLE = np.iinfo(np.uint32).max // PASSAGE_WORDS**2
+_PASSAGES_AT_ONCE = 1024
+_TERM_BYTES_AT_ONCE = 1 << 18
+_TERMS_PER_BAND = 128
+_PRODUCT_TASKS = 4
+
 
 class Passages(NamedTuple):
     """Passage ``i`` is rows ``firsts[i]`` and the next of ``blocks``, from word ``starts[i]`` of ``texts[i]``."""
@@ -80,84 +92,151 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
 
 
-def fit_term_vectors(texts: DataFrame, *, rank: int = 128, sample_passages: int = 100_000, seed: int = 0) -> np.ndarray:
+def fit_term_vectors(texts: DataFrame, *, rank: int = 128, seed: int = 0) -> np.ndarray:
     """A vector per term, such that summing those of a passage of ``text`` places it in the latent space.
 
-    Inverse document frequencies are counted over all passages. The SVD (Halko et al., 2011) is fitted on about
-    ``sample_passages`` of them, from documents chosen by the hash of their ``key``. Tasks multiply their rows of the
-    matrix; only products of terms by rank come back.
+    Inverse document frequencies and the SVD (Halko et al., 2011) both cover every passage. The SVD needs only how
+    often each two terms meet in a passage, so that is counted once, exactly. Tasks multiply their rows of these
+    counts; only products of terms by rank come back.
 
     Term vectors are scaled to one length before weighting (Husbands et al., 2005), or the rare words that identify
     a passage would all but vanish. Directions that many passages share, such as their language, are then damped.
     """
-    frequencies = _passage_frequencies(texts)
-    n_passages = frequencies[_PADDING]
-    weights = np.append(np.log1p(n_passages / (frequencies[:_PADDING] + 1)), 0)[:, None]
-    chosen = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(max(int(n_passages), 1))) < sample_passages
-    passages = texts.where(chosen).select("text").mapInArrow(_term_rows, "terms array<int>")
     with temporary_folder(texts.sparkSession, "passages") as folder:
-        sample = materialize(passages.repartition(math.ceil(sample_passages / _PASSAGES_PER_TASK)), folder)
+        corpus = materialize(texts.select("text").mapInArrow(_term_rows, "terms binary"), folder / "terms")
+        frequencies = _passage_frequencies(corpus)
+        n_passages = frequencies[_PADDING]
+        weights = np.append(np.log1p(n_passages / (frequencies[:_PADDING] + 1)), 0)[:, None]
+        pairs = materialize(_pair_counts(corpus, n_passages), folder / "pairs").coalesce(_PRODUCT_TASKS)
         probes = np.random.default_rng(seed).standard_normal((len(weights), rank + _OVERSAMPLING))
-        basis, _ = np.linalg.qr(weights * _gram_product(sample, weights * probes))
-        components = basis @ _damped_axes(sample, weights * basis)[:, :rank]
+        basis, _ = np.linalg.qr(weights * _gram_product(pairs, weights * probes))
+        components = basis @ _damped_axes(pairs, weights * basis)[:, :rank]
         vectors = weights * unit_rows(components)
-        return (vectors @ _damped_axes(sample, vectors)).astype(np.float32)
+        return (vectors @ _damped_axes(pairs, vectors)).astype(np.float32)
 
 
-def _batch_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = split_words(batch["text"], ALPHANUMERIC_LOWER)
-        yield Passages.of(words.hashes(), words.counts).terms()
+        terms = terms_of(words.hashes()).astype(_STORED_TERM)
+        buffers = [None, pa.py_buffer((words.bounds * terms.itemsize).astype(np.int32)), pa.py_buffer(terms)]
+        yield pa.record_batch({"terms": pa.Array.from_buffers(pa.binary(), len(batch), buffers)})
 
 
-def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for terms in _batch_passages(batches):
-        offsets = np.arange(len(terms) + 1, dtype=np.int32) * PASSAGE_WORDS
-        yield pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, terms.ravel())})
+def _batch_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Passages]:
+    for batch in batches:
+        for rows in chunks(batch["terms"], _TERM_BYTES_AT_ONCE):
+            data, offsets = string_bytes(batch["terms"][rows], after=b"")
+            yield Passages.of(data.view(_STORED_TERM), np.diff(offsets) // _STORED_TERM.itemsize)
 
 
-def _passage_frequencies(texts: DataFrame) -> np.ndarray:
+def _passage_frequencies(corpus: DataFrame) -> np.ndarray:
     """How many passages hold each term, followed by the number of all passages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_TERMS + 1, np.int64)
-        for terms in _batch_passages(batches):
-            terms.sort(axis=1)
+        for passages in _batch_passages(batches):
+            terms = np.sort(passages.terms(), axis=1)
             counts[:_PADDING] += np.bincount(terms[np.diff(terms, prepend=-1) > 0], minlength=N_TERMS)[:_PADDING]
             counts[_PADDING] += len(terms)
         yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").sum("n").toArrow()
+    totals = corpus.mapInArrow(count, "term long, n long").groupBy("term").sum("n").toArrow()
     return np.bincount(*(values.to_numpy() for values in totals.columns), minlength=N_TERMS + 1)
 
 
-def _gram_product(sample: DataFrame, matrix: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ matrix``, where ``A`` holds the term counts of the sample's passages."""
-    shared, (n_rows, n_columns) = sample.sparkSession.sparkContext.broadcast(matrix.astype(np.float32)), matrix.shape
+def _pair_counts(corpus: DataFrame, n_passages: float) -> DataFrame:
+    """Per ``term``, the ``counts`` of the ordered pairs of a passage's words that are it and each term up to it."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for term, counts in _unpacked(batches):
+            totals[term] = totals.get(term, np.uint64(0)) + counts
+        yield from _packed(sorted(totals.items()))
+
+    for_all_cores = min(corpus.sparkSession.sparkContext.defaultParallelism, n_passages / _FEWEST_PASSAGES_PER_TASK)
+    n_tasks = math.ceil(max(1, for_all_cores, n_passages / _PASSAGES_PER_TASK))
+    schema = "band long, term long, counts binary"
+    return corpus.coalesce(n_tasks).mapInArrow(_count_pairs, schema).groupBy("band").applyInArrow(add_up, schema)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count into a triangular table, which is sent on and begun anew before a count could overflow."""
+    starts = offsets_of(np.arange(1, N_TERMS + 2))
+    table, n_counted = np.zeros(starts[-1], np.uint32), 0
+    for passages in _batch_passages(batches):
+        for first in range(0, len(passages.firsts), _PASSAGES_AT_ONCE):
+            firsts = passages.firsts[first : first + _PASSAGES_AT_ONCE]
+            if n_counted + len(firsts) > _PASSAGES_PER_TABLE:
+                yield from _packed(enumerate(np.split(table, starts[1:-1])))
+                table[:], n_counted = 0, 0
+            _add_pairs(table, passages.blocks[firsts[0] : firsts[-1] + 2].T.copy(), firsts - firsts[0])
+            n_counted += len(firsts)
+    yield from _packed(enumerate(np.split(table, starts[1:-1])))
+
+
+def _add_pairs(table: np.ndarray, terms: np.ndarray, firsts: np.ndarray) -> None:
+    """Add the passages that start at the columns ``firsts`` of ``terms``, which has a column per block."""
+
+    def cells(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        high = np.maximum(one, other)
+        return ((high * (high + 1) >> 1) + np.minimum(one, other)).ravel()
+
+    np.add.at(table, cells(terms.take(firsts, axis=1)[:, None], terms.take(firsts + 1, axis=1)), np.uint32(2))
+    # The pairs within a block are visited once for both passages that hold it.
+    n_holders = np.bincount(np.append(firsts, firsts + 1)).astype(np.uint32)
+    earlier, later = np.triu_indices(BLOCK_WORDS)
+    n_orders = np.where(earlier == later, 1, 2).astype(np.uint32)
+    np.add.at(table, cells(terms[earlier], terms[later]), np.outer(n_orders, n_holders).ravel())
+
+
+def _packed(rows: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The terms that have any counts, each with these in the narrowest type that holds them."""
+    for part in batched(((term, counts) for term, counts in rows if counts.any()), _TERMS_PER_BAND):
+        terms = np.array([term for term, _ in part])
+        narrow = [counts.astype(np.min_scalar_type(counts.max())).tobytes() for _, counts in part]
+        yield pa.record_batch({"band": terms // _TERMS_PER_BAND, "term": terms, "counts": narrow})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for term, counts in zip(batch["term"].to_pylist(), batch["counts"], strict=True):
+            data = counts.as_buffer()
+            yield term, np.frombuffer(data, f"u{len(data) // (term + 1)}")
+
+
+def _gram_product(pairs: DataFrame, matrix: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ matrix``, where ``A`` holds the term counts of the passages whose ``pairs`` were counted."""
+    shared, shape = pairs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(matrix)), matrix.shape
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((n_columns, n_rows), np.float32)
-        for batch in batches:
-            terms = batch["terms"].flatten().to_numpy().astype(np.intp)
-            for own, values in zip(product, sum_vectors(terms.reshape(-1, PASSAGE_WORDS), shared.value).T, strict=True):
-                own += np.bincount(terms, np.repeat(values, PASSAGE_WORDS), n_rows)
-        yield pa.record_batch({"column": np.arange(n_columns), "values": [own.tobytes() for own in product]})
+        product = np.zeros(shape)
+        for part in batched(_unpacked(batches), _TERMS_PER_BAND):
+            terms = [term for term, _ in part]
+            width = max(terms) + 1
+            # Half of each count belongs on either side of the diagonal.
+            halves = np.zeros((len(terms), width))
+            for own, (term, counts) in zip(halves, part, strict=True):
+                own[: term + 1] = counts / 2
+            product[terms] += halves @ shared.value[:width]
+            product[:width] += halves.T @ shared.value[terms]
+        yield pa.record_batch({"column": np.arange(shape[1]), "values": [own.tobytes() for own in product.T]})
 
     def add_up(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["values"])
+        total = sum(np.frombuffer(part.as_buffer()) for part in parts["values"])
         return pa.table({"column": parts["column"][:1], "values": [total.tobytes()]})
 
     schema = "column long, values binary"
-    columns = sample.mapInArrow(multiply, schema).groupBy("column").applyInArrow(add_up, schema).collect()
+    columns = pairs.mapInArrow(multiply, schema).groupBy("column").applyInArrow(add_up, schema).collect()
     shared.destroy()
-    product = np.zeros(matrix.shape)
+    product = np.zeros(shape)
     for number, values in columns:
-        product[:, number] = np.frombuffer(values, np.float32)
+        product[:, number] = np.frombuffer(values)
     return product
 
 
-def _damped_axes(sample: DataFrame, term_vectors: np.ndarray) -> np.ndarray:
-    """The singular directions of the embedded sample, strongest first; those above the median are scaled to it."""
-    energies, axes = np.linalg.eigh(term_vectors.T @ _gram_product(sample, term_vectors))
+def _damped_axes(pairs: DataFrame, term_vectors: np.ndarray) -> np.ndarray:
+    """The singular directions of the embedded corpus, strongest first; those above the median are scaled to it."""
+    energies, axes = np.linalg.eigh(term_vectors.T @ _gram_product(pairs, term_vectors))
     present = energies[energies > 1e-6 * energies[-1]]
     return (axes / np.sqrt(np.maximum(energies, np.median(present) if len(present) else 1)))[:, ::-1]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 
-from martwright.llm import queries
+from martwright.llm import latent, queries
 from martwright.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from martwright.llm.latent import Passages, fit_term_vectors, terms_of
+from martwright.llm.words import ALPHANUMERIC_LOWER, word_hashes
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_intact, prose, reworded
 
 BENCHMARK = "item_id long, text string"
@@ -51,6 +54,26 @@ def test_odd_rows_on_both_sides(odd_documents, frame):
     assert_clashing_columns_intact(rows + kept)
 
 
+def test_every_text_of_a_large_corpus_shapes_the_latent_space(documents):
+    rare = [" ".join(f"rare{n}x{word}" for word in range(16)) for n in range(40)]
+    docs = documents(rare + ["one and the same filler " * 4_000] * 120)
+    vectors = fit_term_vectors(docs.selectExpr("doc_id AS key", "text"))
+    terms = terms_of(np.concatenate(word_hashes(rare, ALPHANUMERIC_LOWER)))
+    assert np.linalg.norm(vectors[terms], axis=1).min() > 1e-3
+
+
+def test_counted_pairs_multiply_like_the_matrix_of_all_passages(documents):
+    texts = [None, "", "one", "again " * 70_000, *(prose(n, 7 * n) for n in range(1, 30))]
+    hashes = word_hashes(texts, ALPHANUMERIC_LOWER)
+    terms = Passages.of(np.concatenate(hashes), np.array(list(map(len, hashes)))).terms()
+    matrix = np.random.default_rng(0).integers(-9, 9, (latent.N_TERMS + 1, 3)).astype(float)
+    expected = np.zeros_like(matrix)
+    np.add.at(expected, terms, matrix[terms].sum(axis=1, keepdims=True))
+
+    corpus = documents(texts).repartition(3).mapInArrow(latent._term_rows, "terms binary")
+    assert np.array_equal(latent._gram_product(latent._pair_counts(corpus, 10**7), matrix), expected)
+
+
 def test_empty_tables_leak_nothing(documents, frame):
     assert find_leaks(documents([]), frame(BENCHMARK, [(1, prose(1, 20))])).isEmpty()
     assert find_leaks(documents([prose(1, 20)]), frame(BENCHMARK, [])).isEmpty()
