@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import HOT, flag_known
-from martwright.runtime import materialize, small_frame, sql_text
+from martwright.runtime import TABLE_CODEC, materialize, small_frame, sql_text
 from martwright.schemas import POSITION, Columns, ddl
 from martwright.sources.files import Location
 
@@ -122,7 +122,7 @@ class Buckets:
         """Write a new folder, which lies in the table's or can be moved there."""
         with self._catalog_entry() as name:
             writer = aligned.write.bucketBy(self.count, self.key).partitionBy(*partition_by)
-            writer.saveAsTable(name, format="parquet", path=target.qualified())
+            writer.saveAsTable(name, format="parquet", path=target.qualified(), compression=TABLE_CODEC)
 
     def read(self, columns: Columns, parts: Sequence[str] | None = None) -> DataFrame:
         """Read all files of the table, however many writes they came from, or those in the subfolders ``parts``."""

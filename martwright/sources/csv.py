@@ -113,10 +113,11 @@ def count_records(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAUL
     return _read_untyped(spark, path, csv_format).count()
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of CSV files, leaving white space as it is."""
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None) -> None:
+    """Write a new folder of CSV files, compressed by ``codec`` if given, leaving white space as it is."""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.options(**_DIALECT, **untrimmed, timestampNTZFormat=TIME_FORMAT).partitionBy(*partition_by).csv(path)
+    writer = df.write.options(**_DIALECT, **untrimmed, timestampNTZFormat=TIME_FORMAT).partitionBy(*partition_by)
+    writer.csv(path, compression=codec)
 
 
 def export_csv_once(df: DataFrame, path: str) -> bool:

@@ -14,7 +14,7 @@ from martwright.operators.cleaning import conform
 from martwright.operators.contents import NO_ROWS, day_contents
 from martwright.operators.joins import lookup
 from martwright.operators.rows import first_rows, union_all
-from martwright.runtime import materialize, scratch_folder, small_frame, temporary_folder
+from martwright.runtime import TABLE_CODEC, materialize, scratch_folder, small_frame, temporary_folder
 from martwright.schemas import DELTA_DATE, GAZETTEER, POSITION, Columns, Extract, ddl
 from martwright.sources.csv import DEFAULT_FORMAT, CsvFormat, read_csv, read_header
 from martwright.sources.files import Location
@@ -112,7 +112,7 @@ class Extracts:
         with temporary_folder(self.spark, "deltas") as folder:
             deltas = self.read(extract).where(F.col(DELTA_DATE).isin([day for day in days if day]))
             if any(days):
-                deltas = materialize(deltas, folder, partition_by=[DELTA_DATE])
+                deltas = materialize(deltas, folder, partition_by=[DELTA_DATE], codec=TABLE_CODEC)
             yield {day: deltas.where(F.col(DELTA_DATE) == day) if day else self.initial(extract) for day in days}
 
     def _find(self, extract: Extract) -> str | None:
@@ -185,9 +185,9 @@ def _land(rows: DataFrame, extract: Extract, scratch: Location | None = None) ->
     """
     scratch = scratch or scratch_folder(rows.sparkSession, extract.name)
     if POSITION in rows.columns or not extract.ordered:
-        return materialize(conform(rows, extract.columns), scratch)
+        return materialize(conform(rows, extract.columns), scratch, codec=TABLE_CODEC)
     piece = list(_piece())
-    landed = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), scratch / "rows")
+    landed = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), scratch / "rows", codec=TABLE_CODEC)
     pieces = landed.groupBy(*piece).agg(F.count("*").alias("size"), F.min("_number").alias("first"))
     shift = F.sum("size").over(Window.orderBy(*piece)) - F.col("size") - F.col("first")
     shifts = materialize(pieces.select(*piece, shift.alias("_shift")), scratch / "shifts")

@@ -29,7 +29,7 @@ from martwright.operators.integrity import (
     screen_primary_key,
 )
 from martwright.operators.rows import number_rows, union_all
-from martwright.runtime import concurrently, materialize
+from martwright.runtime import TABLE_CODEC, concurrently, materialize
 from martwright.schemas import DELTA_DATE, GAZETTEER, POSITION, RAW_STATES, Extract
 from martwright.sources.bucketed import hot_key_rows
 from martwright.sources.csv import write_csv
@@ -273,7 +273,8 @@ class _Load:
         return number_rows(rows, self.table.row_id) if self.table.row_id and not self.table.is_fact else rows
 
     def _note_offer(self, raw: DataFrame) -> tuple[DataFrame, str]:
-        prints = materialize(raw.select(POSITION, row_print(self.table.extract)), self.staging / OFFERED)
+        offered = raw.select(POSITION, row_print(self.table.extract))
+        prints = materialize(offered, self.staging / OFFERED, codec=TABLE_CODEC)
         return prints, content_of(prints)
 
     def _stage_rows(self, rows: DataFrame, prints: DataFrame, n_rows: int, scratch: Location) -> DataFrame:
@@ -314,8 +315,10 @@ class _Load:
             known = self._known_keys(parent)
             n_stubs = self.warehouse.stage_stubs(self.staging, parent, children, known, n_rows, self.batch.day)
             if self.batch.audit:
-                completed = known.union(self.warehouse.staged_stubs(self.staging, parent))
-                self._refuse_defects(self._orphans(children, {parent: completed}, n_rows))
+                # In a union with the stubs, the stored keys would lose their buckets.
+                unknown = missing_parents(children, parent.key, known, self.warehouse.n_buckets(parent), n_rows)
+                stubs = self.warehouse.staged_stubs(self.staging, parent)
+                self._refuse_defects(self._orphans([unknown], {parent: stubs}, n_rows))
             return n_stubs
 
         return [partial(stage, parent) for parent in self.batch.backfills]
@@ -323,9 +326,10 @@ class _Load:
     def _keep_copy(self, staged: DataFrame, inserted: DataFrame) -> None:
         if self.batch.day:
             cleaned = staged.where(F.col("accepted") | ~F.col(REASON).isin(*cleaning.CLEANING_REASONS))
-            cleaned.select(POSITION, *self.table.columns).write.parquet((self.staging / ARCHIVE).uri)
+            archived = cleaned.select(POSITION, *self.table.columns)
+            archived.write.parquet((self.staging / ARCHIVE).uri, compression=TABLE_CODEC)
         else:
-            write_csv(inserted, (self.staging / NORMALIZED).uri)
+            write_csv(inserted, (self.staging / NORMALIZED).uri, codec="gzip")
 
     def _report_invalid_times(self, raw: DataFrame) -> None:
         if self.table.extract.times:
@@ -334,18 +338,27 @@ class _Load:
             invalid.write.parquet((self.staging / INVALID_TIMES).uri)
 
     def _audit(self, inserted: DataFrame, n_rows: int) -> None:
-        """If asked to, look for null, repeated and orphaned keys. Parents that take stubs are checked with these."""
+        """If asked to, look for null, repeated and orphaned keys. Parents that take stubs are checked with these.
+
+        The staged rows are read in their buckets, so checking the key of those shuffles nothing.
+        """
         table = self.table
         if self.batch.audit:
             parents = {parent: self._input(parent) for parent in table.looks_up + table.requires}
-            broken = {f"{table.key} is null or repeated": broken_keys(inserted, table.key)}
-            self._refuse_defects(broken | self._orphans(inserted, parents, n_rows))
-
-    def _orphans(self, rows: DataFrame, parents: dict[Table, DataFrame], n_rows: int) -> dict[str, DataFrame]:
-        """The keys that each parent lacks, under a description of that defect."""
+            by_key, parts = inserted, [inserted]
+            if table.is_fact:
+                facts = self.warehouse.staged_buckets(self.staging, table).read_facts(table.columns)
+                parts = [facts.ordinary, facts.apart]
+            elif table.bucket_key:
+                by_key = self.warehouse.staged_buckets(self.staging, table).read(table.columns)
+            broken = {f"{table.key} is null or repeated": broken_keys(by_key, table.key)}
+            self._refuse_defects(broken | self._orphans(parts, parents, n_rows))
+
+    def _orphans(self, parts: list[DataFrame], parents: dict[Table, DataFrame], n_rows: int) -> dict[str, DataFrame]:
+        """The keys that any of the ``parts`` names and each parent lacks, under a description of that defect."""
         return {
-            f"{parent.key} is missing from {parent.name}": missing_parents(
-                rows, parent.key, known, self.warehouse.n_buckets(parent), n_rows
+            f"{parent.key} is missing from {parent.name}": union_all(
+                missing_parents(rows, parent.key, known, self.warehouse.n_buckets(parent), n_rows) for rows in parts
             )
             for parent, known in parents.items()
         }

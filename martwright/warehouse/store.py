@@ -8,7 +8,7 @@
     quarantine/<table>/batch=<day>/load=<name>/       rows that were not loaded, with the reason
     released/<table>/batch=<day>/load=<name>/         which of them were loaded later, under which id
     invalid_times/<table>/batch=<day>/load=<name>/    time text that could not be parsed
-    normalized/<table>/batch=initial/load=<name>/     the cleaned initial rows as CSV
+    normalized/<table>/batch=initial/load=<name>/     the cleaned initial rows as gzipped CSV
     archive/<table>/batch=<day>/load=<name>/          each cleaned delta
     offered/<table>/batch=<day>/load=<name>/          a hash of each raw row, to recognise it if it comes again
     staging/                                          loads in progress
@@ -37,7 +37,7 @@ from martwright.operators.cleaning import conform
 from martwright.operators.contents import PRINT
 from martwright.operators.integrity import REASON, missing_parents
 from martwright.operators.joins import HOT
-from martwright.runtime import small_frame, sql_text
+from martwright.runtime import TABLE_CODEC, small_frame, sql_text
 from martwright.schemas import DELTA_DATE, POSITION, Columns, ddl
 from martwright.sources.bucketed import APART, Buckets, Facts, bucket_count, table_statement
 from martwright.sources.files import Location, OwnedFolder
@@ -220,9 +220,13 @@ class Warehouse:
         elif table.bucket_key:
             self.buckets[table.name].write(split, folder, "accepted")
         else:
-            split.write.partitionBy("accepted").parquet(folder.uri)
+            split.write.partitionBy("accepted").parquet(folder.uri, compression=TABLE_CODEC)
         return self.spark.read.schema(split.schema).parquet(folder.uri)
 
+    def staged_buckets(self, staging: Location, table: Table) -> Buckets:
+        """The layout in which :meth:`stage_rows` has written the accepted rows of a bucketed table."""
+        return Buckets(staging / ROWS / "accepted=true", table.bucket_key, self.n_buckets(table))
+
     def stage_stubs(
         self, staging: Location, parent: Table, children: DataFrame, known: DataFrame, n_rows: int, day: date | None
     ) -> int:

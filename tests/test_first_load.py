@@ -47,6 +47,13 @@ def test_each_cleaned_table_is_also_written_as_csv(spark, first_load):
         assert rows_of(exported.select(*table.columns)) == rows_of(stored.drop("is_stub"))
 
 
+def test_tables_and_their_csv_copies_are_compressed(first_load):
+    root = Path(first_load.root.uri)
+    footers = [pq.read_metadata(file) for zone in ("tables", "offered") for file in (root / zone).rglob("*.parquet")]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    assert {"".join(file.suffixes[-2:]) for file in (root / "normalized").rglob("part-*")} == {".csv.gz"}
+
+
 def test_a_finished_load_writes_nothing(spark, odd, loaded):
     before = files_below(Path(loaded))
     for job in (loads.initial_load, loads.load_orders, loads.load_items, loads.load_closed_deals):

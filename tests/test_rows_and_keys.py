@@ -8,7 +8,7 @@ import random
 import pytest
 
 from martwright.operators import cleaning, integrity, joins, profiling, rows
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 KEYED = "src_pos bigint, key string"
 
@@ -27,6 +27,17 @@ def test_row_ids_of_tiny_tables(frame, positions):
     assert rows_of(rows.number_rows(frame("src_pos bigint", positions), "id")) == [(p, 0) for p in positions]
 
 
+def test_consecutive_positions_are_numbered_without_a_shuffle(spark):
+    numbered = rows.number_rows(spark.range(499, -501, -1, numPartitions=4).toDF("src_pos"), "id")
+    assert "Exchange" not in executed_plan(numbered)
+    assert rows_of(numbered) == [(index - 500, index) for index in range(1000)]
+
+
+def test_a_repeat_that_makes_up_for_a_gap_still_gets_its_own_id(frame):
+    numbered = rows.number_rows(frame("src_pos bigint", [0, 0, 3, 3]), "id")
+    assert rows_of(numbered) == [(0, 0), (0, 1), (3, 2), (3, 3)]
+
+
 def test_first_and_last_rows_stay_whole(frame):
     df = frame(f"{KEYED}, value int", [(3, "a", 30), (1, "a", None), (2, None, 20), (4, "a", None), (5, None, 50)])
     assert rows_of(rows.keep_first(df, "key")) == [(1, "a", None), (2, None, 20)]
