@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import calendar_days_between
 from martwright.operators.joins import distinct_keys, lookup
+from martwright.runtime import TABLE_CODEC
 from martwright.schemas import DELIVERY, ESTIMATE, PURCHASE
 from martwright.sources.files import Location
 from martwright.sources.versions import latest_version, write_version
@@ -29,21 +32,17 @@ def items_with_orders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 def sales_mart(warehouse: Warehouse) -> DataFrame:
     """Every stored item with its order's status, punctuality, payments and reviews, its buyer, states and category.
 
-    Payments and reviews are summed per order first, so no link loses or multiplies an item.
+    Payments and reviews are summed per order first, so no link loses or multiplies an item. Buyers, sellers and
+    products are looked up on the keys alone, so that the wide rows are shuffled at most once.
     """
     on_time = (calendar_days_between(ESTIMATE, DELIVERY) <= 0).alias("on_time")
-    orders = warehouse.read_by_key(DATA_ORDER).select("order_id", "customer_id", "order_status", PURCHASE, on_time)
+    orders = warehouse.read_by_key(DATA_ORDER).select("order_id", "order_status", PURCHASE, on_time)
+    orders = orders.join(_buyers(warehouse), "order_id", "left")
     scores = {"score_sum": F.col("review_score"), "n_scores": F.isnotnull("review_score").cast("int")}
     orders = warehouse.read_facts(PAYMENT).add_totals(orders, {"paid": F.col("payment_value")})
     sales = items_with_orders(warehouse, warehouse.read_facts(DATA_REVIEW).add_totals(orders, scores))
-    for table, details in (
-        (CUSTOMER, ["customer_unique_id", "state_name AS customer_state"]),
-        (SELLER, ["state_name AS seller_state"]),
-        (PRODUCT, ["product_category_name_english AS category"]),
-    ):
-        sales = lookup(sales, warehouse.read(table).selectExpr(table.key, *details), table.key)
-    return sales.select(
-        *("orderitem_id", "order_id", "product_id", "seller_id", "price", "freight_value"),
+    return lookup(_with_listing(sales), _with_listing(_listings(warehouse)), "listing").select(
+        *("orderitem_id", "order_id", "listing.product_id", "listing.seller_id", "price", "freight_value"),
         *("order_status", PURCHASE, "on_time", "customer_unique_id", "customer_state", "seller_state", "category"),
         F.round("paid", 2).alias("order_paid"),
         F.try_divide("score_sum", "n_scores").alias("order_score"),
@@ -52,7 +51,8 @@ def sales_mart(warehouse: Warehouse) -> DataFrame:
 
 def write_sales_mart(warehouse: Warehouse, location: str) -> DataFrame:
     """Store the mart as a new version in ``location`` and read it back. If that fails, the earlier one stays."""
-    write_version(Location(warehouse.spark, location), sales_mart(warehouse).write.parquet)
+    write = partial(sales_mart(warehouse).write.parquet, compression=TABLE_CODEC)
+    write_version(Location(warehouse.spark, location), write)
     return read_sales_mart(warehouse.spark, location)
 
 
@@ -62,3 +62,23 @@ def read_sales_mart(spark: SparkSession, location: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no finished sales mart in {location}")
     return spark.read.parquet(version.uri)
+
+
+def _buyers(warehouse: Warehouse) -> DataFrame:
+    """Each order's buyer and their state, in the order table's buckets."""
+    customers = warehouse.read(CUSTOMER).selectExpr("customer_id", "customer_unique_id", "state_name AS customer_state")
+    buyers = lookup(warehouse.read(DATA_ORDER).select("order_id", "customer_id"), customers, "customer_id", "inner")
+    return buyers.drop("customer_id").repartition(warehouse.n_buckets(DATA_ORDER) or 1, "order_id")
+
+
+def _listings(warehouse: Warehouse) -> DataFrame:
+    """Each pair of a product and a seller that any item names, with the category and the seller's state."""
+    pairs = warehouse.read(ITEM).select("product_id", "seller_id").distinct()
+    sellers = warehouse.read(SELLER).selectExpr("seller_id", "state_name AS seller_state")
+    products = warehouse.read(PRODUCT).selectExpr("product_id", "product_category_name_english AS category")
+    return lookup(lookup(pairs, sellers, "seller_id"), products, "product_id")
+
+
+def _with_listing(rows: DataFrame) -> DataFrame:
+    """Put product and seller into one key, which matches even if either of them is null."""
+    return rows.withColumn("listing", F.struct("product_id", "seller_id")).drop("product_id", "seller_id")

@@ -17,7 +17,7 @@ from martwright.sources.bucketed import APART, Buckets, bucket_count
 from martwright.sources.files import Location
 from martwright.sources.versions import MAX_UNFOLDED_BATCHES
 from martwright.warehouse.compaction import compact
-from martwright.warehouse.mart import items_with_orders
+from martwright.warehouse.mart import items_with_orders, sales_mart
 from martwright.warehouse.model import CUSTOMER, DATA_ORDER
 from martwright.warehouse.store import Warehouse
 from martwright.warehouse.upserts import UpsertTable
@@ -140,6 +140,12 @@ def test_ordinary_items_meet_their_orders_without_a_shuffle(rebucketed, facts):
     assert ordinary_branch.count("Bucketed: true") == 2 and "Exchange" not in ordinary_branch
 
 
+def test_the_mart_shuffles_its_wide_rows_once(rebucketed, facts, capsys):
+    sales_mart(rebucketed).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("freight_value" in columns and "order_status" in columns for columns in shuffled) == 1
+
+
 def test_rows_are_reduced_before_they_are_shuffled(facts):
     assert "partial_min_by" in executed_plan(rows.keep_first(facts, "key"))
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(rows.first_rows(facts, ["key"], 2)))
