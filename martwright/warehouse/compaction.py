@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
 from martwright.functions.batches import INITIAL
-from martwright.runtime import concurrently
-from martwright.sources.bucketed import APART, Buckets, bucket_count
+from martwright.operators.joins import HOT
+from martwright.runtime import TABLE_CODEC, concurrently
+from martwright.sources.bucketed import APART, Buckets, bucket_count, hot_key_rows
 from martwright.sources.files import Location, OwnedFolder
 from martwright.warehouse.ledger import Receipt
 from martwright.warehouse.model import TABLES, Table
@@ -20,11 +25,12 @@ def compact(warehouse: Warehouse, coming: Mapping[Table, int] | None = None) ->
     No row changes. Each table is written as a new generation, and one ledger entry switches to all of them at once,
     so a failure leaves the earlier tables in use and tables that share a bucket key always agree on its buckets.
     Replaced generations stay for the readers that still use them, and are left to the storage's retention rules.
-    The buckets also leave room for the rows that are ``coming`` to each table.
+    The buckets also leave room for the rows that are ``coming`` to each table. Their number grows by a whole factor,
+    so that a task can split a bucket on its own, without a shuffle.
     """
     warehouse.finish_interrupted()
     n_rows = {table: warehouse.ledger.row_count(table.name) + (coming or {}).get(table, 0) for table in TABLES}
-    sizes = {table: bucket_count(warehouse.spark, max(map(n_rows.get, _laid_out_with(table)))) for table in TABLES}
+    sizes = {table: _part_count(warehouse, table, max(map(n_rows.get, _laid_out_with(table)))) for table in TABLES}
     tables = [table for table, n_parts in sizes.items() if _needs_rewriting(warehouse, table, n_parts)]
     names = [table.name for table in tables]
     if tables:
@@ -47,6 +53,15 @@ def _laid_out_with(table: Table) -> list[Table]:
     return [other for other in TABLES if other.bucket_key == table.bucket_key] if table.bucket_key else [table]
 
 
+def _part_count(warehouse: Warehouse, table: Table, n_rows: int) -> int:
+    """The least multiple of the present buckets that suits ``n_rows``, unless that is twice the need or more."""
+    needed = bucket_count(warehouse.spark, n_rows)
+    present = max(warehouse.n_buckets(other) or 1 for other in _laid_out_with(table))
+    multiple = present * math.ceil(needed / present)
+    most_that_spark_accepts = int(warehouse.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return multiple if multiple < 2 * needed and multiple <= most_that_spark_accepts else needed
+
+
 def _needs_rewriting(warehouse: Warehouse, table: Table, n_parts: int) -> bool:
     n_writes = 0
     for receipt in warehouse.ledger.receipts:
@@ -61,12 +76,39 @@ def _rewrite(warehouse: Warehouse, table: Table, n_parts: int, staging: Location
     rows, folder = warehouse.read(table, *LINEAGE), staging / REWRITTEN / table.name
     target = folder / "batch=compacted/load=compaction"
     if not table.bucket_key:
-        rows.repartitionByRange(n_parts, table.key).sortWithinPartitions(table.key).write.parquet(target.uri)
+        ordered = rows.repartitionByRange(n_parts, table.key).sortWithinPartitions(table.key)
+        ordered.write.parquet(target.uri, compression=TABLE_CODEC)
         return
     buckets = Buckets(folder, table.bucket_key, n_parts)
     buckets.record()
     if table.is_fact:
         with OwnedFolder(staging, "hot-keys") as scratch:
-            buckets.write(buckets.align_facts(rows, warehouse.ledger.row_count(table.name), scratch), target, APART)
+            buckets.write(_aligned_facts(warehouse, table, buckets, scratch), target, APART)
+    elif _can_split(warehouse, table, n_parts):
+        # No stored key repeats, but grouping by it makes Spark read each bucket in one task.
+        buckets.write(warehouse.read_by_key(table, *LINEAGE).dropDuplicates([table.key]), target)
     else:
         buckets.write(buckets.align(rows), target)
+
+
+def _can_split(warehouse: Warehouse, table: Table, n_parts: int) -> bool:
+    """Whether each new bucket draws on one present bucket alone, and those are small enough for a task each."""
+    present = warehouse.buckets[table.name]
+    divides = bool(present.count) and n_parts % present.count == 0
+    return divides and present.can_hold(warehouse.ledger.row_count(table.name))
+
+
+def _aligned_facts(warehouse: Warehouse, table: Table, buckets: Buckets, scratch: Location) -> DataFrame:
+    """The stored facts, ready for ``buckets``. While the same keys are hot, only the rows apart are shuffled."""
+    n_rows = warehouse.ledger.row_count(table.name)
+    if _can_split(warehouse, table, buckets.count):
+        facts = warehouse.buckets[table.name].read_facts(table.columns | LINEAGE)
+        is_hot = F.col("count") >= hot_key_rows()
+        heated = facts.ordinary.groupBy(facts.key).count().where(is_hot)
+        cooled = facts.apart.groupBy(facts.key).count().where(F.isnotnull(facts.key) & ~is_hot)
+        if not heated.union(cooled).count():
+            # The window marks no row, but makes Spark read each bucket in one task.
+            n_alike = F.count("*").over(Window.partitionBy(facts.key))
+            staying = facts.ordinary.withColumn(APART, n_alike >= hot_key_rows())
+            return staying.unionByName(buckets.align_facts(facts.apart.withColumn(HOT, F.lit(True)), n_rows))
+    return buckets.align_facts(warehouse.read(table, *LINEAGE), n_rows, scratch)

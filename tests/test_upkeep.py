@@ -19,7 +19,7 @@ from martwright.warehouse.refresh import refresh
 from martwright.warehouse.releases import release
 from martwright.warehouse.store import RunStopped, Step, Warehouse
 from tests.small_shop import MONDAY, SHOP, contents
-from tests.support import files_below, rows_of, write_extracts
+from tests.support import executed_plan, files_below, rows_of, write_extracts
 
 EARLY_FACTS = {
     "raw_items": [
@@ -89,6 +89,27 @@ def test_compaction_gives_a_grown_table_more_buckets(spark, location, refreshed,
     assert compact(reopened) == [] and files_below(Path(location)) == before
 
 
+def test_compaction_splits_buckets_without_shuffling_them(spark, location, refreshed, monkeypatch):
+    monkeypatch.setattr(compaction, "bucket_count", lambda *_: 2)
+    compact(Warehouse(spark, location))
+    written, write = {}, bucketed.Buckets.write
+
+    def recording(buckets, rows, *target):
+        written[Path(buckets.folder.uri).name] = rows
+        write(buckets, rows, *target)
+
+    monkeypatch.setattr(bucketed.Buckets, "write", recording)
+    monkeypatch.setattr(compaction, "bucket_count", lambda *_: 3)
+    warehouse = Warehouse(spark, location)
+    compact(warehouse)
+    orders, payments = (executed_plan(written[table.name]) for table in (DATA_ORDER, PAYMENT))
+    assert "Bucketed: true" in orders and "Exchange" not in orders
+    assert "Bucketed: true" in payments and "hashpartitioning(order_id" not in payments
+    assert warehouse.n_buckets(DATA_ORDER) == 4 and compact(warehouse) == []
+    assert contents(warehouse) == contents(refreshed)
+    assert rows_of(mart.sales_mart(warehouse)) == rows_of(mart.sales_mart(refreshed))
+
+
 def test_a_failed_or_stopped_compaction_leaves_the_tables_readable(spark, location, refreshed, monkeypatch):
     before = files_below(Path(location))
     with monkeypatch.context() as patch, pytest.raises(TypeError):
