@@ -28,13 +28,15 @@ def test_row_ids_of_tiny_tables(frame, positions):
 
 
 def test_consecutive_positions_are_numbered_without_a_shuffle(spark):
-    numbered = rows.number_rows(spark.range(499, -501, -1, numPartitions=4).toDF("src_pos"), "id")
+    df = spark.range(499, -501, -1, numPartitions=4).toDF("src_pos")
+    numbered = rows.number_rows(df, "id", positions=df)
     assert "Exchange" not in executed_plan(numbered)
     assert rows_of(numbered) == [(index - 500, index) for index in range(1000)]
 
 
 def test_a_repeat_that_makes_up_for_a_gap_still_gets_its_own_id(frame):
-    numbered = rows.number_rows(frame("src_pos bigint", [0, 0, 3, 3]), "id")
+    df = frame("src_pos bigint", [0, 0, 3, 3])
+    numbered = rows.number_rows(df, "id", positions=df)
     assert rows_of(numbered) == [(0, 0), (0, 1), (3, 2), (3, 3)]
 
 
