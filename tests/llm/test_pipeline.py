@@ -33,6 +33,14 @@ def test_every_decision_takes_effect(spark, documents, frame, tmp_path):
     assert_clashing_columns_intact(rows)
 
 
+def test_leaks_in_rare_words_are_dropped_from_a_large_corpus(spark, documents, frame, tmp_path):
+    items = [" ".join(f"rare{n}x{word}" for word in range(16)) for n in range(40)]
+    frame("item_id long, text string", enumerate(items)).write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(items + ["one and the same filler " * 4_000] * 120)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(40, 160))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, documents, frame, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents([]), frame))
     assert result.columns == ["doc_id", "text", "lang", "source", "curve_index", "shard", "slot"]
