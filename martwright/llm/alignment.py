@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Hashable, Iterable, Sequence
-from itertools import pairwise
+from functools import cached_property
 
 
 class Pattern:
     """A sequence of words, prepared for bit-parallel comparison with many others."""
 
     def __init__(self, words: Sequence[Hashable]):
-        self.length = len(words)
+        self.words, self.length = words, len(words)
         self.places: dict[Hashable, int] = {}
         for place, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << place
@@ -33,7 +33,15 @@ class Pattern:
 
     def common_run(self, words: Iterable[Hashable]) -> int:
         """The length of the longest run of consecutive words that both contain."""
-        ends, longest = [self.places.get(word, 0) for word in words], 0
-        while any(ends):
-            ends, longest = [(earlier << 1) & later for earlier, later in pairwise(ends)], longest + 1
+        letters, own = self._spelling
+        other, longest = "".join([letters.get(word, "\0") for word in words]), 0
+        for last in range(len(other)):
+            # A run that ends here is at most one word longer than the longest so far.
+            longest += other[last - longest : last + 1] in own
         return longest
+
+    @cached_property
+    def _spelling(self) -> tuple[dict[Hashable, str], str]:
+        """A letter for each word, and the pattern in these letters, which turns runs of words into substrings."""
+        letters = {word: chr(number) for number, word in enumerate(self.places, 1)}
+        return letters, "".join(map(letters.get, self.words))

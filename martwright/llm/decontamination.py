@@ -23,15 +23,13 @@ from martwright.llm.latent import (
     terms_of,
     unit_rows,
 )
+from martwright.llm.passage_search import PassageSearch
 from martwright.llm.sieve import sparse_lookup
 from martwright.llm.words import ALPHANUMERIC_LOWER, small_batches, split_words, word_hashes
 from martwright.operators.joins import lookup
 from martwright.operators.rows import union_all
 from martwright.runtime import materialize
 
-# The most cosines that a task computes at once.
-_SCORES_AT_ONCE = 1 << 20
-
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -148,11 +146,11 @@ def _search(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, own_wordings, own_answers, vectors, queries, origins = shared.value
-        prepared = {}
+        search, prepared = PassageSearch(vectors, queries, rules.min_cosine), {}
         for batch in small_batches(batches):
             words, best = split_words(batch["text"], ALPHANUMERIC_LOWER), {}
             hashes = words.hashes()
-            for row, item, start in _candidates(Passages.of(hashes, words.counts), vectors, queries, origins, rules):
+            for row, item, start in _candidates(Passages.of(hashes, words.counts), search, origins):
                 if item not in prepared:
                     prepared[item] = Item.of(own_wordings[item], own_answers[item], rules)
                 if leak := prepared[item].check(hashes[words.bounds[row] : words.bounds[row + 1]], start, rules):
@@ -182,14 +180,9 @@ def _item_passages(
     return unit_rows(np.concatenate(vectors)), np.array(origins, np.int64).reshape(-1, 2)
 
 
-def _candidates(
-    passages: Passages, term_vectors: np.ndarray, queries: np.ndarray, origins: np.ndarray, rules: LeakRules
-) -> Iterator[tuple[int, int, int]]:
+def _candidates(passages: Passages, search: PassageSearch, origins: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """For each close pair of passages: the text, the item, and the word at which the item would start in the text."""
-    step = max(_SCORES_AT_ONCE // max(*queries.shape), 1)
-    for first in range(0, len(passages.firsts), step):
-        cosines = passages.embed(term_vectors, slice(first, first + step)) @ queries.T
-        close, query = np.unravel_index(np.flatnonzero(cosines >= rules.min_cosine), cosines.shape)
+    for close, query in search.close_pairs(passages):
         items, offsets = origins[query].T
-        texts, starts = passages.texts[first + close], passages.starts[first + close] - offsets
+        texts, starts = passages.texts[close], passages.starts[close] - offsets
         yield from zip(texts.tolist(), items.tolist(), starts.tolist(), strict=True)

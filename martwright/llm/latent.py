@@ -7,7 +7,7 @@ terms, which bounds the model whatever the corpus.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from typing import NamedTuple
 
@@ -43,6 +43,7 @@ _PASSAGES_PER_TASK = 2_000_000
 _FEWEST_PASSAGES_PER_TASK = 500_000
 _PASSAGES_PER_TABLE = np.iinfo(np.uint32).max // PASSAGE_WORDS**2
 _PASSAGES_AT_ONCE = 1024
+_BLOCKS_AT_ONCE = 256
 _TERM_BYTES_AT_ONCE = 1 << 18
 _TERMS_PER_BAND = 128
 _PRODUCT_TASKS = 4
@@ -68,11 +69,18 @@ class Passages(NamedTuple):
     def terms(self) -> np.ndarray:
         return np.hstack([self.blocks[self.firsts], self.blocks[self.firsts + 1]])
 
-    def embed(self, term_vectors: np.ndarray, part: slice) -> np.ndarray:
-        """The unit vectors of a run of passages. Each block is summed once for both passages that hold it."""
-        firsts = self.firsts[part]
-        sums = sum_vectors(self.blocks[firsts[0] : firsts[-1] + 2], term_vectors)
-        return unit_rows((sums[:-1] + sums[1:])[firsts - firsts[0]])
+    def embed(self, term_vectors: np.ndarray, part: slice | np.ndarray) -> np.ndarray:
+        """The unit vectors of some passages."""
+        earlier, later = (sum_vectors(self.blocks[self.firsts[part] + half], term_vectors) for half in range(2))
+        return unit_rows(earlier + later)
+
+    def measure(self, term_vectors: np.ndarray, figure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """A ``figure`` of each passage's sum of vectors. Each block is summed once for both passages that hold it."""
+        figures = np.empty(len(self.blocks))
+        for first in range(0, len(self.blocks) - 1, _BLOCKS_AT_ONCE):
+            sums = sum_vectors(self.blocks[first : first + _BLOCKS_AT_ONCE + 1], term_vectors)
+            figures[first : first + len(sums) - 1] = figure(sums[:-1] + sums[1:])
+        return figures[self.firsts]
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -87,9 +95,14 @@ def sum_vectors(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     return sums
 
 
+def row_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length of each row, kept just above zero so that it can divide."""
+    return np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Scale rows to length 1; a row of zeros stays."""
-    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
+    return vectors / row_lengths(vectors)[:, None]
 
 
 def fit_term_vectors(texts: DataFrame, *, rank: int = 128, seed: int = 0) -> np.ndarray:
